@@ -15,7 +15,7 @@ from terrasift.functions.numeric import finite
 # Spellings of a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL")
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'

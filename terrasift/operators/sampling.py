@@ -19,6 +19,7 @@ from terrasift.functions.randomness import DEFAULT_SEED, random_bits
 TEST_SHARE = 0.2
 N_FOLDS = 5
 N_REPEATS = 3
+LAST_REPEAT = N_REPEATS - 1
 
 # A cut is first narrowed down to one of 2**14 equal ranges of the hash.
 _RANGE_BITS = 14

@@ -18,6 +18,10 @@ PRECISION_TARGET = 0.8
 TRAINING_PRECISION_TARGET = 0.85
 RECALL_TARGET = 0.9
 
+# Fixed thresholds from earlier tuning, against which new models are checked: one for F1, one that favours recall.
+BALANCED_THRESHOLD = 0.1466639311252936
+SCREENING_THRESHOLD = 0.042273085564374924
+
 
 def smoothed_f1() -> Column:
     precision, recall = F.col("precision"), F.col("recall")

@@ -19,6 +19,16 @@ from terrasift.sources.schemas import HOST_SPECTYPES, PLANET_CATALOG
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
 
+__all__ = [
+    "profile_catalog_columns",
+    "preview_catalog",
+    "approx_catalog_profile",
+    "drop_duplicate_rows",
+    "classify_spectral_types",
+    "lookup_conflicts",
+    "validate_catalog",
+]
+
 PREVIEW_COLUMNS = ("pl_name", "hostname", "discoverymethod", "st_spectype", "pl_rade", "pl_bmasse")
 # Measures that the physical formulas need to be positive and finite.
 POSITIVE_MEASURES = ("pl_rade", "pl_bmasse", "pl_dens", "pl_orbsmax", "pl_insol", "pl_eqt")

@@ -18,6 +18,18 @@ from terrasift.sources.stores import SnapshotTable
 from terrasift.sources.tables import read_table
 from terrasift.workspace import output_folder
 
+__all__ = [
+    "enrich_catalog",
+    "approx_enrich_catalog",
+    "export_enriched_csv",
+    "backfill_spectral_type",
+    "fill_luminosity_by_class",
+    "complete_orbit",
+    "complete_bulk_properties",
+    "classify_rocky_planets",
+    "earth_similarity_components",
+]
+
 ORBIT_COLUMNS = ("pl_orbsmax", "pl_insol", "pl_eqt")
 LEARNING_COLUMNS = tuple(name for name in PLANET_EXPORT.columns if name != ROW_ID)
 

@@ -16,6 +16,19 @@ from terrasift.operators.revisions import latest_rows
 from terrasift.sources.schemas import MODEL_RUNS, MODEL_SCORES, PLANET_EXPORT
 from terrasift.sources.tables import read_table
 
+__all__ = [
+    "apply_threshold",
+    "binary_metrics",
+    "classification_report",
+    "precision_recall_curve",
+    "average_precision",
+    "approx_average_precision",
+    "fold_score_summary",
+    "select_best_candidate",
+    "last_repeat_scores",
+    "metrics_by_star_class",
+]
+
 RUN = ("model_id", "stage", "repeat_no")
 FOLD = ("model_id", "repeat_no", "fold_no")
 

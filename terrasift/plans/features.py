@@ -25,6 +25,18 @@ from terrasift.sources.schemas import PLANET_CATALOG, PLANET_EXPORT
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
 
+__all__ = [
+    "build_feature_table",
+    "prepare_feature_sets",
+    "imputation_medians",
+    "approx_class_medians",
+    "impute_catalog_from_export",
+    "correlation_matrix",
+    "label_value_counts",
+    "top_similarity",
+    "audit_export_labels",
+]
+
 CATEGORICAL_COLUMNS = (LABEL, "eau_possible", "pl_type", STAR_CLASS)
 CORRELATED_COLUMNS = (*FEATURE_SETS["wide"], LABEL)
 CANDIDATE_SETS = ("physical", "forest", "physical_flags", "forest_flags")

@@ -15,6 +15,14 @@ from terrasift.operators.ordering import top_rows, with_rank
 from terrasift.plans.enrichment import enriched_planets
 from terrasift.workspace import materialize
 
+__all__ = [
+    "habitable_shortlist",
+    "habitability_funnel",
+    "fill_coverage_report",
+    "host_system_summary",
+    "top_similarity_per_class",
+]
+
 SHORTLIST_COLUMNS = (
     "pl_name",
     "hostname",

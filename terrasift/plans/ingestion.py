@@ -11,6 +11,8 @@ from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
 
+__all__ = ["ingest_catalog_csv", "infer_csv_schema", "compare_old_export"]
+
 COMPARED_MEASURES = ("pl_rade", "pl_bmasse", "pl_dens", "pl_orbsmax", "pl_insol", "pl_eqt")
 
 

@@ -18,6 +18,8 @@ from terrasift.sources.schemas import REPORT_CSV_LINES, REPORT_TABLE
 from terrasift.sources.tables import write_table
 from terrasift.workspace import materialize, output_folder
 
+__all__ = ["load_report_table", "publish_fact_view", "fact_not_null_checks", "fact_method_rollup"]
+
 FACT_VIEW = "fact_mesures_planet"
 
 # The columns of the fact view, under the French names that dashboards use, and the table column behind each.

@@ -18,6 +18,8 @@ from terrasift.sources.stores import SnapshotTable
 from terrasift.sources.tables import read_table
 from terrasift.workspace import materialize, output_folder
 
+__all__ = ["upsert_catalog_revisions", "refresh_enriched_catalog"]
+
 
 def upsert_catalog_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge updates, new planets and retractions into the table ``catalog``, and return it.

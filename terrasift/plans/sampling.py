@@ -14,6 +14,15 @@ from terrasift.operators.sampling import N_FOLDS, N_REPEATS, TEST_SHARE
 from terrasift.sources.schemas import PLANET_EXPORT
 from terrasift.sources.tables import read_table
 
+__all__ = [
+    "stratified_split",
+    "stratified_kfold",
+    "repeated_stratified_kfold",
+    "class_weights",
+    "generate_rule_labelled",
+    "generate_class_controlled",
+]
+
 
 def stratified_split(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED

@@ -16,6 +16,17 @@ from terrasift.operators.joins import join_lookup
 from terrasift.plans.evaluation import FOLD, RUN, usable_scores
 from terrasift.sizing import measured
 
+__all__ = [
+    "threshold_best_f1",
+    "approx_best_f1_threshold",
+    "threshold_min_precision",
+    "threshold_min_recall",
+    "threshold_full_recall",
+    "threshold_max_recall",
+    "evaluate_tuned_threshold",
+    "threshold_stability",
+]
+
 
 def threshold_best_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the threshold with the best F1."""

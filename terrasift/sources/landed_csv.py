@@ -10,14 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from terrasift import filesystem
 from terrasift.functions import csv_text
 from terrasift.operators.cleaning import compute_once
 from terrasift.operators.joins import join_lookup
 from terrasift.sizing import measured
-from terrasift.sources.schemas import Table
+from terrasift.sources.schemas import BIGINT, Table
 from terrasift.sources.tables import read_table
 from terrasift.workspace import materialize
 
@@ -153,6 +153,11 @@ class LandedCsv:
         )
 
 
+def record_schema(table: Table) -> StructType:
+    """The schema of ``LandedCsv.records``."""
+    return Table(table.name, {"file_id": BIGINT, "line_no": BIGINT, **table.types}).schema
+
+
 def _read_fields(positions: Column, data_type: DataType) -> Column:
     """The values at ``positions`` of a line's ``fields``, as an array of ``data_type``."""
     written = F.transform(positions, lambda position: F.try_element_at("fields", position.cast("int")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.sources.schemas import PROBE_PLANETS
-from terrasift.sources.tables import conform
+from terrasift.sources.tables import conform, read_table
 
 # Measures of the planets, outwards from the Sun. The Earth similarity is a hand estimate.
 _PLANET_COLUMNS = (
@@ -38,3 +38,11 @@ def solar_system(spark: SparkSession) -> DataFrame:
     """The eight planets, with the columns of ``probe_planets``."""
     planets = spark.createDataFrame(list(_PLANETS), list(_PLANET_COLUMNS))
     return conform(planets.withColumns({name: F.lit(value) for name, value in _SUN.items()}), PROBE_PLANETS)
+
+
+def read_probe_planets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``probe_planets``, or the Solar System if ``data_dir`` has none."""
+    try:
+        return read_table(spark, data_dir, PROBE_PLANETS)
+    except FileNotFoundError:
+        return solar_system(spark)

@@ -16,6 +16,11 @@ from terrasift import filesystem
 _MARKER = "_COMMITTED"
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser recognises and removes from unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         """Given a ``schema``, the table reads as empty before its first write."""
@@ -43,7 +48,7 @@ class _NumberedFolders:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return self.spark.read.parquet(*folders)
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
