@@ -6,6 +6,8 @@ layout and must have their broken lines set aside, so their lines are split with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType
@@ -57,13 +59,24 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(_DECIMAL)
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """``text`` as a value of ``data_type``, null if unreadable. An int may be written ``1.0``, but not ``1.5``."""
-    if isinstance(data_type, StringType):
-        return text
+def parsing_steps(data_type: DataType) -> list[Callable[[Column], Column]]:
+    """The conversions that lead, in order, from a field's text to a value of ``data_type``.
+
+    Missing and unreadable values become null; an int may be written ``1.0``, but not ``1.5``. Each step uses its
+    input more than once, so applying them one projection at a time spares repeated parsing.
+    """
     if isinstance(data_type, DoubleType):
-        return F.when(is_decimal(text), finite(text.try_cast("double")))
+        return [_decimal_value, finite]
     if isinstance(data_type, IntegerType):
-        number = text.try_cast("double")
-        return F.when(is_decimal(text) & (number == F.rint(number)), number.try_cast("int"))
-    return text.try_cast(data_type)
+        return [_decimal_value, _whole_value]
+    if isinstance(data_type, StringType):
+        return [null_if_missing]
+    return [lambda text: text.try_cast(data_type)]
+
+
+def _decimal_value(text: Column) -> Column:
+    return F.when(is_decimal(text), text.try_cast("double"))
+
+
+def _whole_value(number: Column) -> Column:
+    return F.when(number == F.rint(number), number.try_cast("int"))

@@ -18,7 +18,8 @@ _MANTISSA_BITS = 53
 
 def random_bits(key: Column, purpose: str, seed: int) -> Column:
     """64 random bits as a bigint. Draws for different purposes are independent."""
-    return F.xxhash64(F.lit(f"{seed}:{purpose}"), key)
+    # The inner hash is a constant, which Spark computes once instead of hashing the text for every row.
+    return F.xxhash64(F.xxhash64(F.lit(f"{seed}:{purpose}")), key)
 
 
 def uniform(bits: Column, low: float, high: float) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from functools import reduce
 from itertools import product
 from typing import NamedTuple, get_type_hints
@@ -71,7 +71,7 @@ def grid_candidates(
 
     A setting that the grid leaves out keeps its default, and one that the family lacks is an error.
     """
-    types = get_type_hints(family)
+    types = _setting_types(family)
     unknown = sorted(set(grid) - set(types))
     if unknown:
         raise ValueError(f"{family.__name__} has no setting {', '.join(unknown)}; it has {', '.join(types)}")
@@ -98,12 +98,17 @@ def rate_candidates(
 
 def ratings_table(spark: SparkSession, ratings: Mapping[Learner, Rating]) -> DataFrame:
     """One row per candidate: its settings, then its rating."""
-    types = {**get_type_hints(type(next(iter(ratings)))), **get_type_hints(Rating)}
+    types = {**_setting_types(type(next(iter(ratings)))), **get_type_hints(Rating)}
     schema = pa.schema({name: _ARROW_TYPES[python_type] for name, python_type in types.items()})
     rows = [{**asdict(learner), **rating._asdict()} for learner, rating in ratings.items()]
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
+def _setting_types(family: type[Learner]) -> dict[str, type]:
+    hints = get_type_hints(family)
+    return {setting.name: hints[setting.name] for setting in fields(family)}
+
+
 def _rate_wave(data: LearningSet, features: Sequence[str], wave: Sequence[Learner], threshold: float) -> list[Rating]:
     numbered = [(number, task) for number, learner in enumerate(wave) for task in data.fold_tasks(features, learner)]
     fold_scores = data.run([task for _, task in numbered])

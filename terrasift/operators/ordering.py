@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasift.operators.joins import join_lookup
-from terrasift.sizing import fits_single_task, shuffle_partitions
+from terrasift.sizing import fits_single_task, measured, shuffle_partitions
+from terrasift.workspace import materialize
 
 SLICES_PER_TASK = 8
 MAX_SLICES = 16_384
@@ -84,6 +85,31 @@ def with_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
     return join_lookup(keyed, ranks, ["_ranked"]).drop("_ranked")
 
 
+def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Number all rows of each group from 1 in ``place``. Unless the table is small, many tasks share each sort."""
+    if fits_single_task(rows):
+        return rows.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("bigint"))
+    ordered = rows.orderBy(*groups, *order).withColumn("_block", F.spark_partition_id())
+    return number_in_blocks(ordered, groups, "_block", "place").drop("_block")
+
+
+def number_in_blocks(rows: DataFrame, groups: Sequence[str], block: str, name: str) -> DataFrame:
+    """Number the rows of each group from 1, given that they lie in ``block``s that are each in order in one task.
+
+    A row's number is its place in its block plus the row count of the group's lower blocks.
+    """
+    # Stored, so that both readers below see the same positions even if tasks are retried.
+    rows = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))
+    rows_before = F.sum("n").over(Window.partitionBy(*groups).orderBy(block)) - F.col("n")
+    offsets = (
+        rows.groupBy(*groups, block)
+        .agg(F.count("*").alias("n"), F.min("_position").alias("first"))
+        .select(*groups, block, (rows_before + 1 - F.col("first")).alias("_offset"))
+    )
+    numbered = join_lookup(rows, measured(offsets), [*groups, block])
+    return numbered.withColumn(name, F.col("_position") + F.col("_offset")).drop("_position", "_offset")
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, groups: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows overall or per group, numbered from 1 in ``place``.
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.functions.numeric import not_nan
 from terrasift.functions.reshape import as_rows, record
 from terrasift.operators.cleaning import quoted
+from terrasift.operators.joins import join_lookup
+from terrasift.operators.ordering import with_place
+from terrasift.sizing import measured
 
 FAILED_CHECKS = "failed_checks"
 
@@ -37,20 +40,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per non-null value of each categorical column, with the value's share and place, commonest first."""
-    counts = (
+    """Rows per non-null value of each column, with the value's share and place, commonest first."""
+    counts = measured(
         df.select(*(F.col(name).cast("string") for name in columns))
         .unpivot([], list(columns), "column_name", "column_value")
         .where(F.col("column_value").isNotNull())
         .groupBy("column_name", "column_value")
         .agg(F.count("*").alias("n_rows"))
     )
-    column = Window.partitionBy("column_name")
-    return counts.withColumns(
-        {
-            "share": F.col("n_rows") / F.sum("n_rows").over(column),
-            "place": F.row_number().over(column.orderBy(F.desc("n_rows"), "column_value")),
-        }
+    placed = with_place(counts, ["column_name"], [F.desc("n_rows"), F.asc("column_value")])
+    totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("n_values"))
+    return join_lookup(placed, totals, ["column_name"]).select(
+        *counts.columns, (F.col("n_rows") / F.col("n_values")).alias("share"), F.col("place").cast("int")
     )
 
 

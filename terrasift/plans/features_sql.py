@@ -55,14 +55,15 @@ SELECT pl_name, st_spectype_group_en, coalesce(p.pl_orbeccen, (SELECT pl_orbecce
 FROM (SELECT *, {star_class()} AS st_spectype_group_en FROM {CATALOG}) p LEFT JOIN by_class USING (st_spectype_group_en)
 """
 
+# The added row of nulls keeps every pair in the result when the export is empty.
 CORRELATIONS = f"""
 WITH cells AS (
     SELECT row_id, unnest({list(CORRELATED_COLUMNS)}) AS name, unnest([{", ".join(CORRELATED_COLUMNS)}]) AS value
-    FROM ({FEATURE_TABLE})
+    FROM ({FEATURE_TABLE} UNION ALL BY NAME SELECT NULL AS row_id)
 ), pairs AS (
     SELECT a.name AS col_a, b.name AS col_b,
         if(b.value IS NULL, NULL, a.value) AS x, if(a.value IS NULL, NULL, b.value) AS y
-    FROM cells a JOIN cells b USING (row_id)
+    FROM cells a JOIN cells b ON a.row_id IS NOT DISTINCT FROM b.row_id
 )
 SELECT col_a, col_b, count(x) AS n_pairs, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
 FROM pairs GROUP BY ALL

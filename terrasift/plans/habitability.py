@@ -18,6 +18,7 @@ from terrasift.workspace import materialize
 __all__ = [
     "habitable_shortlist",
     "habitability_funnel",
+    "near_miss_planets",
     "fill_coverage_report",
     "host_system_summary",
     "top_similarity_per_class",
@@ -63,6 +64,13 @@ def habitability_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_miss_planets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the planets that fail exactly one habitability condition: a new measurement could change their verdict."""
+    n_failed = sum((~condition).cast("int") for condition in habitability.conditions().values())
+    planets = enriched_planets(spark, data_dir, carry=["pl_name", "hostname"]).where(n_failed == 1)
+    return planets.select(habitability.first_failed_condition().alias("failed_condition"), *SHORTLIST_COLUMNS)
+
+
 def fill_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count measured, filled and missing values per star class, and the habitable verdicts that rest on fills."""
 

@@ -1,7 +1,7 @@
 """DuckDB definitions of the results of ``habitability``."""
 
 from terrasift.plans.enrichment_sql import ENRICHED
-from terrasift.plans.habitability import FILLED_QUANTITIES
+from terrasift.plans.habitability import FILLED_QUANTITIES, SHORTLIST_COLUMNS
 
 HABITABLE_SHORTLIST = f"""
 SELECT rank() OVER (ORDER BY sim_earth DESC NULLS LAST) AS earth_rank, pl_name, hostname, st_spectype_group_en,
@@ -21,8 +21,24 @@ FROM (
 GROUP BY ALL
 """
 
+NEAR_MISSES = f"""
+SELECT failed[1] AS failed_condition, {", ".join(SHORTLIST_COLUMNS)}
+FROM (
+    SELECT *, list_distinct([
+        if(pl_type = 'Rocheuse', NULL, 'rocky'),
+        if(eau_possible = 1, NULL, 'water'),
+        if(gravity_g_earth_calc >= 0.8, NULL, 'gravity'),
+        if(pl_bmasse_calc BETWEEN 0.6 AND 4, NULL, 'mass'),
+        if(st_spectype_group_en IN ('G', 'K', 'F', 'M'), NULL, 'star'),
+        if(st_spectype_group_en <> 'M' OR atm_ok, NULL, 'atmosphere')
+    ]) AS failed
+    FROM {ENRICHED}
+)
+WHERE len(failed) = 1
+"""
+
 _CELLS = " UNION ALL ".join(
-    f"SELECT st_spectype_group_en, pt_habitable, '{name}' AS quantity, {name} AS raw, {name}_calc AS filled FROM planets"
+    f"SELECT *, '{name}' AS quantity, {name} AS raw, {name}_calc AS filled FROM planets"
     for name in FILLED_QUANTITIES
 )
 FILL_COVERAGE = f"""

@@ -11,7 +11,7 @@ from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
 
-__all__ = ["ingest_catalog_csv", "infer_csv_schema", "compare_old_export"]
+__all__ = ["ingest_catalog_csv", "rejected_catalog_lines", "infer_csv_schema", "compare_old_export"]
 
 COMPARED_MEASURES = ("pl_rade", "pl_bmasse", "pl_dens", "pl_orbsmax", "pl_insol", "pl_eqt")
 
@@ -28,6 +28,11 @@ def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(files.records(), output_dir, "catalog_records")
 
 
+def rejected_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that a load would set aside, and why, so that a download can be checked before it is loaded."""
+    return _landed_catalog(spark, data_dir).rejected()
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each landed file's column types from all its lines, to reveal drift and numbers spoiled by text."""
     return _landed_catalog(spark, data_dir).inferred_types()

@@ -54,6 +54,15 @@ def typed_records(line_table: str, table: Table) -> str:
 
 CATALOG_RECORDS = f"FROM {typed_records('catalog_csv_lines', PLANET_CATALOG)}"
 
+REJECTED_LINES = f"""
+WITH {parsed_lines("catalog_csv_lines")}
+SELECT file_id, line_no, line_text,
+    CASE WHEN header IS NULL THEN 'no_usable_header' WHEN is_cut THEN 'unclosed_quote'
+        WHEN len(fields) > len(header) THEN 'too_many_fields' END AS reason
+FROM split LEFT JOIN headers USING (file_id)
+WHERE reason NOT NULL AND (line_text <> '' OR line_no = 1)
+"""
+
 INFERRED_COLUMN_TYPES = f"""
 WITH {parsed_lines("catalog_csv_lines")}
 SELECT file_id, column_no::INT AS column_no, column_name,

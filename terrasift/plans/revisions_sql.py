@@ -15,13 +15,15 @@ UNION ALL
 SELECT {", ".join(PLANET_CATALOG.columns)}, revision_id FROM {WINNERS} WHERE NOT is_retracted
 """
 
-_REBUILT = with_derived_columns(typed_and_distinct(f"(SELECT * EXCLUDE (revision_id) FROM ({REVISED_CATALOG}))"))
+_REVISED_PLANETS = f"(SELECT * EXCLUDE (revision_id) FROM ({REVISED_CATALOG}))"
+REBUILT_ENRICHED_CATALOG = f"FROM {with_derived_columns(typed_and_distinct(_REVISED_PLANETS))}"
+
 VERDICT_CHANGES = f"""
 SELECT pl_name,
     CASE WHEN habitable_before IS NULL THEN 'added' WHEN habitable_after IS NULL THEN 'removed'
         WHEN habitable_after = 1 THEN 'gained' ELSE 'lost' END AS change_kind,
     habitable_before, habitable_after
 FROM (SELECT pl_name, max(pt_habitable) AS habitable_before FROM {ENRICHED} GROUP BY ALL)
-FULL JOIN (SELECT pl_name, max(pt_habitable) AS habitable_after FROM {_REBUILT} GROUP BY ALL) USING (pl_name)
+FULL JOIN (SELECT pl_name, max(pt_habitable) AS habitable_after {REBUILT_ENRICHED_CATALOG} GROUP BY ALL) USING (pl_name)
 WHERE habitable_before IS DISTINCT FROM habitable_after
 """

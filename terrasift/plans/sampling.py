@@ -49,7 +49,7 @@ def repeated_stratified_kfold(
     """Give each row its validation fold in each of several independent stratified shuffles."""
     rows = _labels(spark, data_dir)
     folds = sampling.fold_numbers(rows, range(n_repeats), n_folds=n_folds, seed=seed)
-    dealt = rows.select("*", F.posexplode(F.array(*folds)).alias("repeat_no", "fold_no"))
+    dealt = rows.withColumn("folds", F.array(*folds)).select("*", F.posexplode("folds").alias("repeat_no", "fold_no"))
     return dealt.select(ROW_ID, "repeat_no", LABEL, "fold_no")
 
 
@@ -74,7 +74,7 @@ def generate_rule_labelled(
 def generate_class_controlled(
     spark: SparkSession, data_dir: str, n_rows: int | None = None, positive_share: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw a stress table with an exact share of positives for each range profile, by default as large as the export."""
+    """Draw a stress table per range profile with an exact share of positives, by default as large as the export."""
     size = _size(spark, data_dir, n_rows)
     tables = (
         synthetic.class_controlled(spark, size, name, positive_share, seed).select(F.lit(name).alias("profile"), "*")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.columns import LABEL, SCORE, THRESHOLD
+from terrasift.functions.reshape import as_rows, record
 from terrasift.operators import coarse_curves, curves, metrics, thresholds
 from terrasift.operators.joins import join_lookup
 from terrasift.plans.evaluation import FOLD, RUN, usable_scores
@@ -24,6 +25,7 @@ __all__ = [
     "threshold_full_recall",
     "threshold_max_recall",
     "evaluate_tuned_threshold",
+    "compare_threshold_policies",
     "threshold_stability",
 ]
 
@@ -87,19 +89,31 @@ def evaluate_tuned_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One choice uses the training scores, the other the out-of-fold scores of the model's last repeat.
     """
-    scores, stage = usable_scores(spark, data_dir), F.col("stage")
-    validated = scores.where(stage == "cv")
-    last_repeats = measured(validated.groupBy("model_id").agg(F.max("repeat_no").alias("repeat_no")))
-    tuning = (
-        join_lookup(validated, last_repeats, ["model_id", "repeat_no"], "left_semi")
-        .unionByName(scores.where(stage == "train"))
-        .withColumnRenamed("stage", "tuned_on")
-    )
+    tuning = _last_repeat(spark, data_dir).unionByName(usable_scores(spark, data_dir, "train"))
     choice = ["model_id", "tuned_on"]
-    tuned = thresholds.choose(curves.precision_recall_curve(tuning, choice), choice, thresholds.best_f1())
-    tuned = measured(tuned.select(*choice, THRESHOLD))
-    held_out = join_lookup(scores.where(stage == "test"), tuned, ["model_id"], "inner")
-    return metrics.binary_metrics(metrics.with_prediction(held_out, F.col(THRESHOLD)), [*choice, THRESHOLD])
+    curve = curves.precision_recall_curve(tuning.withColumnRenamed("stage", "tuned_on"), choice)
+    return _on_held_out(spark, data_dir, thresholds.choose(curve, choice, thresholds.best_f1()), choice)
+
+
+def compare_threshold_policies(spark: SparkSession, data_dir: str, full_recall_floor: float = 0.3) -> DataFrame:
+    """Tune every threshold policy on each model's last out-of-fold scores, and measure it on the held-out rows.
+
+    This shows whether a precision or recall target survives on unseen data. An unreachable target gives no row.
+    """
+    policies = {
+        "best_f1": thresholds.best_f1(),
+        "min_precision": thresholds.min_precision(thresholds.PRECISION_TARGET),
+        "min_recall": thresholds.min_recall(thresholds.RECALL_TARGET),
+        "full_recall": thresholds.full_recall(full_recall_floor),
+        "max_recall": thresholds.max_recall(),
+    }
+    tuned = (
+        curves.precision_recall_curve(_last_repeat(spark, data_dir), ["model_id"])
+        .groupBy("model_id")
+        .agg(as_rows(record(policy=name, threshold=policy[THRESHOLD]) for name, policy in policies.items()))
+        .where(F.col(THRESHOLD).isNotNull())
+    )
+    return _on_held_out(spark, data_dir, tuned, ["model_id", "policy"])
 
 
 def threshold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +133,17 @@ def threshold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.precision_recall_curve(usable_scores(spark, data_dir), RUN)
+
+
+def _last_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's out-of-fold scores from the highest repeat in which it has any."""
+    validated = usable_scores(spark, data_dir, "cv")
+    last_repeats = measured(validated.groupBy("model_id").agg(F.max("repeat_no").alias("repeat_no")))
+    return join_lookup(validated, last_repeats, ["model_id", "repeat_no"], "left_semi")
+
+
+def _on_held_out(spark: SparkSession, data_dir: str, tuned: DataFrame, choice: Sequence[str]) -> DataFrame:
+    """Metrics on a model's held-out rows for each of its few ``tuned`` thresholds, which ``choice`` identifies."""
+    cuts = measured(tuned.select(*choice, THRESHOLD))
+    held_out = join_lookup(usable_scores(spark, data_dir, "test"), cuts, ["model_id"], "inner")
+    return metrics.binary_metrics(metrics.with_prediction(held_out, F.col(THRESHOLD)), [*choice, THRESHOLD])

@@ -4,6 +4,7 @@ from terrasift.plans.evaluation_sql import CONFUSION_MEASURES, FOLD, RUN, USABLE
 
 _CURVES = curve(USABLE, RUN)
 _POINT = 'threshold, tp, fp, "precision", recall'
+_F1 = '2 * "precision" * recall / ("precision" + recall + 1e-9)'
 
 
 def _best_by(objective: str, groups: str = RUN) -> str:
@@ -11,10 +12,17 @@ def _best_by(objective: str, groups: str = RUN) -> str:
 
 
 def _best_f1(scores: str, groups: str) -> str:
-    return f"""(
-        SELECT *, 2 * "precision" * recall / ("precision" + recall + 1e-9) AS f1
-        FROM {curve(scores, groups)} {_best_by("f1", groups)}
-    )"""
+    return f"(SELECT *, {_F1} AS f1 FROM {curve(scores, groups)} {_best_by('f1', groups)})"
+
+
+def _on_held_out(tuned: str, choice: str) -> str:
+    return f"""
+    SELECT model_id, {choice}, threshold, {CONFUSION_MEASURES}
+    FROM (
+        SELECT model_id, {choice}, threshold, pt_habitable, (score >= threshold)::INT AS predicted
+        FROM {USABLE} JOIN {tuned} USING (model_id) WHERE stage = 'test'
+    )
+    GROUP BY model_id, {choice}, threshold"""
 
 
 BEST_F1_THRESHOLDS = f"FROM {_best_f1(USABLE, RUN)}"
@@ -35,19 +43,24 @@ UNION ALL BY NAME SELECT {RUN}, precision_floor, false AS reachable FROM attempt
 
 MAX_RECALL_THRESHOLDS = f"FROM {_CURVES} {_best_by('recall')}"
 
-_TUNING_ROWS = f"""(
-    FROM {USABLE} WHERE stage = 'train'
-    UNION ALL FROM {VALIDATED} QUALIFY repeat_no = max(repeat_no) OVER (PARTITION BY model_id)
-)"""
-TUNED_THRESHOLD_METRICS = f"""
-SELECT model_id, tuned_on, threshold, {CONFUSION_MEASURES}
-FROM (
-    SELECT model_id, tuned.stage AS tuned_on, threshold, pt_habitable, (score >= threshold)::INT AS predicted
-    FROM {USABLE} held_out JOIN {_best_f1(_TUNING_ROWS, "model_id, stage")} tuned USING (model_id)
-    WHERE held_out.stage = 'test'
+_LAST_REPEAT = f"(FROM {VALIDATED} QUALIFY repeat_no = max(repeat_no) OVER (PARTITION BY model_id))"
+_TUNING_ROWS = f"(SELECT *, stage AS tuned_on FROM (FROM {USABLE} WHERE stage = 'train' UNION ALL FROM {_LAST_REPEAT}))"
+TUNED_THRESHOLD_METRICS = _on_held_out(_best_f1(_TUNING_ROWS, "model_id, tuned_on"), "tuned_on")
+
+# What each policy maximises, and among which points.
+_POLICIES = {
+    "best_f1": (_F1, "true"),
+    "min_precision": ("recall", '"precision" >= 0.8'),
+    "min_recall": ('"precision"', "recall >= 0.9"),
+    "full_recall": ('"precision"', 'recall = 1 AND "precision" >= 0.3'),
+    "max_recall": ("recall", "true"),
+}
+_POLICY_THRESHOLDS = " UNION ALL ".join(
+    f"""SELECT model_id, '{name}' AS policy, threshold FROM {curve(_LAST_REPEAT, "model_id")}
+    WHERE {admissible} {_best_by(objective, "model_id")}"""
+    for name, (objective, admissible) in _POLICIES.items()
 )
-GROUP BY model_id, tuned_on, threshold
-"""
+POLICY_METRICS = _on_held_out(f"({_POLICY_THRESHOLDS})", "policy")
 
 THRESHOLD_SPREADS = f"""
 SELECT model_id, count(*) AS n_folds, min(threshold) AS min_threshold, max(threshold) AS max_threshold,

@@ -7,6 +7,7 @@ field spans lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from terrasift import filesystem
 from terrasift.functions import csv_text
 from terrasift.operators.cleaning import compute_once
 from terrasift.operators.joins import join_lookup
+from terrasift.operators.ordering import number_in_blocks
 from terrasift.sizing import measured
 from terrasift.sources.schemas import BIGINT, Table
 from terrasift.sources.tables import read_table
-from terrasift.workspace import materialize
 
 # Why a line is set aside. The first applies to all lines of its file.
 NO_USABLE_HEADER = "no_usable_header"
@@ -62,8 +63,9 @@ class LandedCsv:
     def rejected(self) -> DataFrame:
         """The lines set aside, with their ``reason``. A rejected file's first line is among them."""
         lines = self.lines.where((F.col("line_text") != "") | (F.col("line_no") == 1))
-        checked = self._split_and_check(lines, {})
-        return checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line_text", "reason")
+        reason = F.col("reason")
+        is_rejected = F.when(F.col("line_no") == 1, reason == NO_USABLE_HEADER).otherwise(reason.isNotNull())
+        return self._split_and_check(lines, {}).where(is_rejected).select("file_id", "line_no", "line_text", reason)
 
     def account(self, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
         """Per file, what became of the lines after its header, counted from the tables that were written."""
@@ -131,7 +133,7 @@ class LandedCsv:
     def _position_of(self, column: str) -> Column:
         """Where the header names ``column``, counted from 1; null if it does not."""
         found = [F.nullifzero(F.array_position("header", name)) for name in self.table.spellings_of(column)]
-        return F.coalesce(*found)
+        return F.coalesce(*found).cast("int")
 
     def _accepted_lines(self, from_header: dict[str, Column]) -> DataFrame:
         body = self.lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
@@ -160,15 +162,15 @@ def record_schema(table: Table) -> StructType:
 
 def _read_fields(positions: Column, data_type: DataType) -> Column:
     """The values at ``positions`` of a line's ``fields``, as an array of ``data_type``."""
-    written = F.transform(positions, lambda position: F.try_element_at("fields", position.cast("int")))
-    texts = F.transform(F.transform(written, csv_text.unquote), csv_text.null_if_missing)
-    return F.transform(texts, lambda text: csv_text.parse_as(text, data_type))
+    written = F.transform(positions, lambda position: F.try_element_at("fields", position))
+    return reduce(F.transform, [csv_text.unquote, *csv_text.parsing_steps(data_type)], written)
 
 
 def landing_folder(spark: SparkSession, data_dir: str, line_table: Table) -> str | None:
-    """The folder of raw CSV files that stands in for a table of lines, if there is one: its name without extension."""
+    """The folder of raw CSV files, named like the table, that stands in for an absent table of lines."""
     folder = f"{data_dir}/{line_table.name}"
-    return folder if filesystem.exists(spark, folder) else None
+    stands_in = filesystem.exists(spark, folder) and not filesystem.exists(spark, f"{folder}.parquet")
+    return folder if stands_in else None
 
 
 def read_lines(spark: SparkSession, data_dir: str, line_table: Table) -> DataFrame:
@@ -189,17 +191,5 @@ def with_file_position(text: DataFrame) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines of ``with_file_position``, which must still be in scan order, without sorting any file.
-
-    A line's number is its place in its split plus the line count of the file's earlier splits.
-    """
-    scanned = materialize(scanned.withColumn("sequence", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    splits = (
-        scanned.groupBy("file_id", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.min("sequence").alias("first"))
-        .select("file_id", "split_start", (lines_so_far - F.col("n_lines") + 1 - F.col("first")).alias("offset"))
-    )
-    return join_lookup(scanned, measured(splits), ["file_id", "split_start"]).select(
-        "file_id", (F.col("sequence") + F.col("offset")).alias("line_no"), "line_text"
-    )
+    """Number the lines of ``with_file_position``, which must still be in scan order, without sorting any file."""
+    return number_in_blocks(scanned, ["file_id"], "split_start", "line_no").select("file_id", "line_no", "line_text")

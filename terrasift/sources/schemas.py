@@ -1,4 +1,7 @@
-"""Declared schemas of the input tables. ``pl_`` columns describe a planet, ``st_`` its star; ``_calc`` is gap-filled."""
+"""Declared schemas of the input tables.
+
+Columns starting ``pl_`` describe a planet and ``st_`` its star; those ending ``_calc`` are gap-filled.
+"""
 
 from __future__ import annotations
 

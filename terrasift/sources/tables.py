@@ -5,15 +5,16 @@ A table lives in the data folder as ``<name>.parquet`` or ``<name>.csv``, either
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField
 
 from terrasift import filesystem
-from terrasift.functions.csv_text import null_if_missing, parse_as
+from terrasift.functions.csv_text import MISSING_VALUES, parsing_steps
 from terrasift.operators.cleaning import quoted
-from terrasift.sources.schemas import Table
+from terrasift.sources.schemas import STRING, Table
 
 
 class MissingColumnsError(ValueError):
@@ -43,16 +44,10 @@ def read_csv(spark: SparkSession, path: str, table: Table, keep_extra: bool = Fa
     Files of differing layouts, or with broken lines, go through ``terrasift.sources.landed_csv`` instead.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    text = text.withColumns({name: null_if_missing(text[quoted(name)]) for name in text.columns})
-    return conform(text, table, keep_extra, parse_as)
+    return conform(text.replace(list(MISSING_VALUES), None), table, keep_extra)
 
 
-def conform(
-    df: DataFrame,
-    table: Table,
-    keep_extra: bool = False,
-    convert: Callable[[Column, DataType], Column] = lambda column, data_type: column.cast(data_type),
-) -> DataFrame:
+def conform(df: DataFrame, table: Table, keep_extra: bool = False) -> DataFrame:
     """Give ``df`` the names, order and types of ``table``. Names match whatever their case, as elsewhere in Spark."""
     unclaimed = {field.name.lower(): field for field in df.schema}
     declared, missing = [], []
@@ -63,7 +58,7 @@ def conform(
             continue
         found = unclaimed.pop(spelling)
         as_declared = (found.name, found.dataType) == (name, data_type)
-        declared.append(name if as_declared else convert(df[quoted(found.name)], data_type).alias(name))
+        declared.append(name if as_declared else _converted(found, data_type).alias(name))
     if missing:
         raise MissingColumnsError(f"{table.name} lacks required columns: {', '.join(missing)}")
     extra = [quoted(field.name) for field in unclaimed.values()] if keep_extra else []
@@ -75,3 +70,10 @@ def write_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
     path = f"{output_dir}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _converted(field: StructField, data_type: DataType) -> Column:
+    column = F.col(quoted(field.name))
+    if field.dataType != STRING:
+        return column.cast(data_type)
+    return reduce(lambda value, step: step(value), parsing_steps(data_type), column)

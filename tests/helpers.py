@@ -84,3 +84,16 @@ def _same_value(found, wanted):
     if isinstance(found, float) and isinstance(wanted, (int, float)):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
+
+
+def average_precision(rows):
+    """By definition, for a pandas frame: the mean over positives of the precision at their score."""
+    labels, scores = rows.pt_habitable.to_numpy(), rows.score.to_numpy()
+    return sum(labels[scores >= score].mean() for score in scores[labels == 1]) / max(labels.sum(), 1)
+
+
+def best_f1(rows):
+    """By trying the score of every positive in a pandas frame: the best threshold and its F1."""
+    labels, scores = rows.pt_habitable.to_numpy(), rows.score.to_numpy()
+    f1 = {t: 2 * labels[scores >= t].sum() / ((scores >= t).sum() + labels.sum()) for t in sorted(scores[labels == 1])}
+    return max(f1.items(), key=lambda item: item[1])

@@ -34,6 +34,7 @@ from tests.helpers import assert_matches_sql
 DEFINITIONS = {
     habitability.habitable_shortlist: habitability_sql.HABITABLE_SHORTLIST,
     habitability.habitability_funnel: habitability_sql.HABITABILITY_FUNNEL,
+    habitability.near_miss_planets: habitability_sql.NEAR_MISSES,
     habitability.fill_coverage_report: habitability_sql.FILL_COVERAGE,
     habitability.host_system_summary: habitability_sql.HOST_SYSTEMS,
     habitability.top_similarity_per_class: habitability_sql.MOST_SIMILAR_PER_CLASS,
@@ -54,6 +55,7 @@ DEFINITIONS = {
     revisions.upsert_catalog_revisions: revisions_sql.REVISED_CATALOG,
     revisions.refresh_enriched_catalog: revisions_sql.VERDICT_CHANGES,
     ingestion.ingest_catalog_csv: ingestion_sql.CATALOG_RECORDS,
+    ingestion.rejected_catalog_lines: ingestion_sql.REJECTED_LINES,
     ingestion.infer_csv_schema: ingestion_sql.INFERRED_COLUMN_TYPES,
     ingestion.compare_old_export: ingestion_sql.PLANET_CHANGES,
     reporting.load_report_table: reporting_sql.LINES_PER_OUTCOME,
@@ -84,6 +86,7 @@ DEFINITIONS = {
     thresholds.threshold_full_recall: thresholds_sql.FULL_RECALL_THRESHOLDS,
     thresholds.threshold_max_recall: thresholds_sql.MAX_RECALL_THRESHOLDS,
     thresholds.evaluate_tuned_threshold: thresholds_sql.TUNED_THRESHOLD_METRICS,
+    thresholds.compare_threshold_policies: thresholds_sql.POLICY_METRICS,
     thresholds.threshold_stability: thresholds_sql.THRESHOLD_SPREADS,
     streamed_ingestion.stream_ingest_catalog_csv: ingestion_sql.CATALOG_RECORDS,
     streamed_monitoring.stream_daily_metrics: streamed_monitoring_sql.DAILY_METRICS,
