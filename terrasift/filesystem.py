@@ -34,12 +34,16 @@ def change_stamp(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, so that it can mark other work as finished."""
     system, target = resolve(spark, path)
-    stream = system.create(target, True)
+    draft = target.suffix(".draft")
+    stream = system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(draft, target):
+        raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -34,6 +35,10 @@ class BoostedTrees:
     # Each level of each tree is a Spark job, so a task needs many rows to be worth scheduling thousands of times.
     min_rows_per_task: ClassVar[int] = 50_000
 
+    def cost(self, n_features: int) -> float:
+        """Roughly how many feature values a fit looks at per row."""
+        return self.n_estimators * self.max_depth * self.feature_share * n_features
+
     def weights(self, counts: ByLabel) -> ByLabel:
         return ByLabel(1.0, self.positive_weight)
 
@@ -69,6 +74,12 @@ class RandomForest:
     # All trees grow in the same few jobs, which makes for much work per row.
     min_rows_per_task: ClassVar[int] = 5_000
 
+    def cost(self, n_features: int) -> float:
+        """Roughly how many feature values a fit looks at per row."""
+        rule = {"sqrt": math.sqrt, "log2": math.log2}.get(self.max_features)
+        per_node = rule(n_features) if rule else float(self.max_features) * n_features
+        return self.n_estimators * self.max_depth * math.ceil(per_node)
+
     def weights(self, counts: ByLabel) -> ByLabel:
         return balanced_weights(counts)
 

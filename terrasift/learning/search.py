@@ -64,24 +64,20 @@ class Rating(NamedTuple):
     std_f1: float
 
 
-def grid_candidates(
-    family: type[Learner], grid: Grid, budget: int | None = None, seed: int = DEFAULT_SEED
-) -> list[Learner]:
-    """The grid's combinations, smallest ensembles first and equal sizes in random order; the first ``budget`` if set.
-
-    A setting that the grid leaves out keeps its default, and one that the family lacks is an error.
-    """
+def grid_candidates(family: type[Learner], grid: Grid) -> list[Learner]:
+    """All the grid's combinations. A setting left out keeps its default; one that the family lacks is an error."""
     types = _setting_types(family)
     unknown = sorted(set(grid) - set(types))
     if unknown:
         raise ValueError(f"{family.__name__} has no setting {', '.join(unknown)}; it has {', '.join(types)}")
     options = [dict.fromkeys(map(types[name], values)) for name, values in grid.items()]
-    candidates = [family(**dict(zip(grid, values))) for values in product(*options)]
-    random.Random(seed).shuffle(candidates)
-    candidates = sorted(candidates, key=lambda learner: learner.n_estimators * learner.max_depth)[:budget]
-    if not candidates:
-        raise ValueError("the search has no candidates")
-    return candidates
+    return [family(**dict(zip(grid, values))) for values in product(*options)]
+
+
+def cheapest_first(candidates: Sequence[Learner], n_features: int, seed: int = DEFAULT_SEED) -> list[Learner]:
+    """Order by cost. Equal costs are shuffled, so that a partial search varies all the other settings."""
+    shuffled = random.Random(seed).sample(candidates, len(candidates))
+    return sorted(shuffled, key=lambda learner: learner.cost(n_features))
 
 
 def rate_candidates(

@@ -12,7 +12,7 @@ from terrasift.columns import STAR_CLASS
 from terrasift.functions import habitability, physics
 from terrasift.operators import enrichment
 from terrasift.operators.cleaning import count_copies, null_non_finite
-from terrasift.operators.joins import join_lookup
+from terrasift.operators.joins import join_dimension
 from terrasift.operators.medians import exact_medians
 from terrasift.workspace import materialize
 
@@ -110,7 +110,8 @@ class FillValues:
             ECCENTRICITY: F.coalesce(ECCENTRICITY, F.lit(self.overall.get(ECCENTRICITY))),
             "st_lum_calc": F.coalesce(LOG_LUMINOSITY, of_class[LOG_LUMINOSITY]),
         }
-        return join_lookup(null_non_finite(planets), medians, [STAR_CLASS]).withColumns(filled).drop(*of_class.values())
+        with_medians = join_dimension(null_non_finite(planets), medians, STAR_CLASS)
+        return with_medians.withColumns(filled).drop(*of_class.values())
 
 
 def prepare_features(planets: DataFrame, fill_values: FillValues | None = None) -> DataFrame:

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from terrasift.operators.cleaning import quoted
 from terrasift.sizing import fits_broadcast, shuffle_partitions
 
 # Keys that may be salted. Any further key holds under 1/256 of the rows and is left to adaptive skew handling.
 MAX_HOT_KEYS = 256
 # A hot key is cut into pieces of about 1/8 of a task's fair share, so that they spread evenly when hashed.
 PIECES_PER_TASK = 8
+# The most rows of a dimension that ``join_dimension`` writes into the query as constants.
+MAX_INLINED_ROWS = 100
 # The most copies of one row that ``repeat_rows`` makes in one place.
 COPIES_PER_CHUNK = 10_000
 
@@ -35,13 +39,31 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     elif not rows.isStreaming:
         pieces = _pieces_per_key(rows, keys)
         # The input partition tells even exact copies apart, and unlike row order it is the same after a retry.
-        origin = F.xxhash64(F.spark_partition_id(), rows[0])
+        origin = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.drop(*keys).columns[:1]))
         rows = rows.withColumn(_SALT, F.pmod(origin, pieces).cast("int"))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys.append(_SALT)
     return join_null_safe(rows, lookup, keys, how).drop(_SALT)
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left-join a table with one row per ``key``, such as one per model or star class.
+
+    A handful of rows become constants of the query, which takes neither a shuffle nor a broadcast and suits a
+    stream too. A larger dimension goes through ``join_lookup``.
+    """
+    entries = dimension.take(MAX_INLINED_ROWS + 1)
+    if not 0 < len(entries) <= MAX_INLINED_ROWS or any(entry[key] is None for entry in entries):
+        return join_lookup(rows, dimension, [key])
+    constants = {
+        field.name: F.lit([entry[field.name] for entry in entries]).cast(ArrayType(field.dataType))
+        for field in dimension.schema
+    }
+    index = (F.array_position(constants.pop(key), F.col(key)) - 1).cast("int")
+    looked_up = {name: F.get(values, "_index") for name, values in constants.items()}
+    return rows.withColumn("_index", index).withColumns(looked_up).drop("_index")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A plain join in which null matches null; the key columns of ``left`` are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -57,8 +79,7 @@ def repeat_rows(df: DataFrame, copies: str, most_copies: int) -> DataFrame:
     count = F.col(copies)
     if most_copies > COPIES_PER_CHUNK:
         starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_CHUNK))
-        chunks = df.withColumn("_start", F.explode(starts))
-        df = chunks.repartition(shuffle_partitions(df.sparkSession), *chunks.columns)
+        df = df.withColumn("_start", F.explode(starts)).repartition(shuffle_partitions(df.sparkSession))
         count = F.least(count - F.col("_start"), F.lit(COPIES_PER_CHUNK))
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).drop(copies, "_start", "_copy")
 

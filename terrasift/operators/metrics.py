@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terrasift.columns import LABEL, PREDICTED, SCORE, THRESHOLD
 from terrasift.functions.numeric import not_nan, share
 from terrasift.functions.reshape import record
-from terrasift.operators.joins import join_lookup
+from terrasift.operators.joins import join_dimension
 
 DEFAULT_THRESHOLD = 0.5
 MEASURES = ("precision", "recall", "f1")
@@ -31,7 +31,7 @@ def with_prediction(scores: DataFrame, threshold: Column | float = DEFAULT_THRES
 
 def with_model_prediction(scores: DataFrame, models: DataFrame) -> DataFrame:
     """Predict with each model's registered threshold, or the default if it has none."""
-    joined = join_lookup(scores, models.select("model_id", THRESHOLD), ["model_id"])
+    joined = join_dimension(scores, models.select("model_id", THRESHOLD), "model_id")
     return with_prediction(joined, F.coalesce(not_nan(F.col(THRESHOLD)), F.lit(DEFAULT_THRESHOLD)))
 
 

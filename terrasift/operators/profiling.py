@@ -63,11 +63,10 @@ def not_null_checks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(as_rows(results)).withColumn("passed", F.col("failures") == 0)
 
 
-def split_by_checks(df: DataFrame, failures: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The rows that meet none of the ``failures`` conditions, and the others with the names of those they meet."""
-    names = [F.when(condition, name) for name, condition in failures.items()]
-    is_clean = F.coalesce(*names).isNull()
-    return df.where(is_clean), df.where(~is_clean).withColumn(FAILED_CHECKS, F.array_compact(F.array(*names)))
+def with_failed_checks(df: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+    """Add ``failed_checks``, the names of the ``failures`` conditions that the row meets."""
+    names = (F.when(condition, name).otherwise("") for name, condition in failures.items())
+    return df.withColumn(FAILED_CHECKS, F.array_remove(F.array(*names), ""))
 
 
 def summarise_failed_checks(failing: DataFrame, checks: Sequence[str], key: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from terrasift.columns import LABEL, ROW_ID
 from terrasift.functions.randomness import DEFAULT_SEED, random_bits
+from terrasift.functions.reshape import record
 
 TEST_SHARE = 0.2
 N_FOLDS = 5
@@ -69,14 +70,30 @@ def _part_numbers(
 ) -> list[Column]:
     """Per purpose, the number of cuts at or before a row. ``cuts`` maps a label's size to positions from 0."""
     is_positive = F.col(LABEL) == 1
-    draws = [random_bits(F.col(key), purpose, seed) for purpose in purposes]
-    drawn = rows.select(
-        is_positive.alias("is_positive"), F.col(key).alias("key"), F.posexplode(F.array(*draws)).alias("draw", "bits")
-    ).withColumn("range", F.shiftright("bits", 64 - _RANGE_BITS))
-
+    tickets = [record(bits=random_bits(F.col(key), purpose, seed), key=F.col(key)) for purpose in purposes]
+    drawn = rows.select(is_positive.alias("is_positive"), F.posexplode(F.array(*tickets)).alias("draw", "ticket"))
+    boundaries = _rows_at_cuts(drawn, cuts).collect()
+    ticket_type = drawn.schema["ticket"].dataType
+
+    def part(draw: int, ticket: Column) -> Column:
+        own = [
+            record(is_positive=row.is_positive, ticket=record(**row.ticket.asDict()).cast(ticket_type))
+            for row in boundaries
+            if row.draw == draw
+        ]
+        if not own:
+            return F.lit(0)
+        return F.size(F.filter(F.array(*own), lambda cut: (cut.is_positive == is_positive) & (cut.ticket <= ticket)))
+
+    return [part(draw, ticket) for draw, ticket in enumerate(tickets)]
+
+
+def _rows_at_cuts(drawn: DataFrame, cuts: Callable[[Column], list[Column]]) -> DataFrame:
+    """The row at each cut of each draw and label, in ticket order. Only the hash ranges holding a cut are sorted."""
     stratum = ["draw", "is_positive"]
+    drawn = drawn.withColumn("range", F.shiftright("ticket.bits", 64 - _RANGE_BITS))
     ranges = Window.partitionBy(*stratum)
-    # At most one row per purpose, label and cut.
+    # At most one row per draw, label and cut, and so safe to broadcast.
     wanted = (
         drawn.groupBy(*stratum, "range")
         .agg(F.count("*").alias("n"))
@@ -85,17 +102,10 @@ def _part_numbers(
         .withColumn("place", F.col("position") - (F.col("end") - F.col("n")) + 1)
         .where(F.col("place").between(1, F.col("n")))
     )
-    place_in_range = F.row_number().over(Window.partitionBy(*stratum, "cut").orderBy("bits", "key"))
-    boundaries = (
+    place_in_range = F.row_number().over(Window.partitionBy(*stratum, "cut").orderBy("ticket.bits", "ticket.key"))
+    return (
         drawn.join(F.broadcast(wanted), [*stratum, "range"])
-        .withColumn("is_boundary", place_in_range == F.col("place"))
-        .where("is_boundary")
-        .select(*stratum, "bits", "key")
-        .collect()
+        .withColumn("is_at_cut", place_in_range == F.col("place"))
+        .where("is_at_cut")
+        .select(*stratum, "ticket")
     )
-
-    parts = [F.lit(0)] * len(draws)
-    for draw, positive, bits, first_key in boundaries:
-        reached = (draws[draw] > bits) | ((draws[draw] == bits) & (F.col(key) >= first_key))
-        parts[draw] += ((is_positive == positive) & reached).cast("int")
-    return parts

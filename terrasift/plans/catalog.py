@@ -113,19 +113,22 @@ def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside rows with a missing identifier or an unphysical value, and count the failures of each check.
 
-    Every row goes, unchanged, to either ``clean_catalog`` or ``quarantined_catalog``, the latter with the
-    names of the checks it fails. A null or NaN number is an ordinary gap and fails nothing.
+    One pass writes every row, unchanged and with the names of the checks it fails, to either
+    ``validated_catalog/outcome=clean`` or ``validated_catalog/outcome=quarantine``. A null or NaN number is an
+    ordinary gap and fails nothing.
     """
-    output_dir = output_folder(spark, output_dir)
     eccentricity = not_nan(F.col("pl_orbeccen"))
     failures = {
         **{f"{name}_null": F.isnull(name) for name in ("hostname", "discoverymethod")},
         **{f"{name}_range": (F.col(name) <= 0) | (F.col(name) == math.inf) for name in POSITIVE_MEASURES},
         "pl_orbeccen_range": (eccentricity < 0) | (eccentricity >= 1),
     }
-    catalog = read_table(spark, data_dir, PLANET_CATALOG, keep_extra=True)
-    clean, failing = profiling.split_by_checks(catalog, failures)
-    write_table(clean, output_dir, "clean_catalog")
-    quarantined = write_table(failing, output_dir, "quarantined_catalog")
+    checked = (
+        read_table(spark, data_dir, PLANET_CATALOG, keep_extra=True)
+        .transform(profiling.with_failed_checks, failures)
+        .withColumn("outcome", F.when(F.size(profiling.FAILED_CHECKS) == 0, "clean").otherwise("quarantine"))
+    )
+    stored = write_table(checked, output_folder(spark, output_dir), "validated_catalog", partition_by="outcome")
+    quarantined = stored.where(F.col("outcome") == "quarantine")
     summary = profiling.summarise_failed_checks(quarantined, list(failures), "pl_name")
     return summary.withColumnRenamed("n_keys", "n_planets")

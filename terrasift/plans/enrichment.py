@@ -12,16 +12,18 @@ from terrasift.functions import physics
 from terrasift.functions.numeric import flag
 from terrasift.operators import enrichment
 from terrasift.operators.cleaning import null_non_finite
+from terrasift.operators.ordering import with_place
 from terrasift.sources.csv_export import export_csv
 from terrasift.sources.schemas import HOST_SPECTYPES, PLANET_CATALOG, PLANET_EXPORT
 from terrasift.sources.stores import SnapshotTable
-from terrasift.sources.tables import read_table
-from terrasift.workspace import output_folder
+from terrasift.sources.tables import read_table, write_table
+from terrasift.workspace import output_folder, scratch_scope
 
 __all__ = [
     "enrich_catalog",
     "approx_enrich_catalog",
     "export_enriched_csv",
+    "build_learning_export",
     "backfill_spectral_type",
     "fill_luminosity_by_class",
     "complete_orbit",
@@ -52,7 +54,8 @@ def enrich_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     All catalogue columns pass through, followed by the 20 derived ones. Replaces the table ``enriched_catalog``.
     """
-    return enriched_table(spark, output_folder(spark, output_dir)).replace(enriched_planets(spark, data_dir))
+    with scratch_scope(spark):
+        return enriched_table(spark, output_folder(spark, output_dir)).replace(enriched_planets(spark, data_dir))
 
 
 def approx_enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +75,22 @@ def approx_enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_enriched_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the enriched catalogue to the CSV folder ``enriched_csv``; return the learning columns as read back."""
-    enriched = enriched_planets(spark, data_dir)
-    return export_csv(enriched, output_folder(spark, output_dir), "enriched_csv").select(*LEARNING_COLUMNS)
+    with scratch_scope(spark):
+        enriched = enriched_planets(spark, data_dir)
+        return export_csv(enriched, output_folder(spark, output_dir), "enriched_csv").select(*LEARNING_COLUMNS)
+
+
+def build_learning_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the raw catalogue into the labelled table ``planet_export.parquet``, with rows numbered by content.
+
+    The output folder can then serve as the data folder of every feature, search and training job.
+    """
+    raw_columns = [name for name in LEARNING_COLUMNS if name in PLANET_CATALOG.types]
+    with scratch_scope(spark):
+        planets = enriched_planets(spark, data_dir, carry=raw_columns).select(*LEARNING_COLUMNS)
+        numbered = with_place(planets, [], [F.asc_nulls_last(name) for name in LEARNING_COLUMNS])
+        export = numbered.select(F.col("place").alias(ROW_ID), *LEARNING_COLUMNS)
+        return write_table(export, output_folder(spark, output_dir), f"{PLANET_EXPORT.name}.parquet")
 
 
 def backfill_spectral_type(spark: SparkSession, data_dir: str) -> DataFrame:

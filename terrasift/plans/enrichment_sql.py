@@ -107,6 +107,12 @@ SELECT * REPLACE (nullif(pl_name, '') AS pl_name, nullif(hostname, '') AS hostna
 FROM (SELECT {", ".join(LEARNING_COLUMNS)} FROM {ENRICHED})
 """
 
+LEARNING_EXPORT = f"""
+SELECT row_number() OVER (ORDER BY {", ".join(f"{name} NULLS LAST" for name in LEARNING_COLUMNS)}) AS row_id,
+    {", ".join(LEARNING_COLUMNS)}
+FROM {ENRICHED}
+"""
+
 BACKFILLED_SPECTRAL_TYPES = """
 SELECT p.pl_name, p.hostname, coalesce(p.st_spectype, h.st_spectype) AS st_spectype, h.st_spectype AS st_spectype_new,
     CASE WHEN p.st_spectype NOT NULL THEN 'catalog' WHEN h.st_spectype NOT NULL THEN 'lookup' ELSE 'none' END

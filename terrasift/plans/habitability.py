@@ -46,7 +46,8 @@ def habitable_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     planets = enriched_planets(spark, data_dir, carry=["pl_name", "hostname"])
     habitable = materialize(planets.where(F.col(LABEL) == 1).select(*SHORTLIST_COLUMNS))
     ranked = with_rank(habitable, F.coalesce("sim_earth", F.lit(-1.0)), "earth_rank")
-    return ranked.select("earth_rank", *SHORTLIST_COLUMNS).orderBy("earth_rank", "pl_name")
+    # The last sort key only lets a long run of equal rows spread over several tasks.
+    return ranked.select("earth_rank", *SHORTLIST_COLUMNS).orderBy("earth_rank", "pl_name", F.spark_partition_id())
 
 
 def habitability_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

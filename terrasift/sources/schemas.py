@@ -117,8 +117,8 @@ REPORT_TABLE = Table(
     },
     {
         "masse_10_24kg": ("Masse_(10^24kg)", "Masse_10^24kg", "masse_10_24kg"),
-        "gravity_g_earth": ("Gravity_(G_earth)", "Gravity_G_earth", "gravity_g_earth"),
-        "score_roch": ("Score_roch", "score_roch"),
+        "gravity_g_earth": ("Gravity_(G_earth)", "Gravity_G_earth"),
+        "score_roch": ("Score_roch",),
     },
 )
 

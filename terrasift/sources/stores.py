@@ -35,11 +35,12 @@ class _NumberedFolders:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{number:010d}"
 
-    def _write(self, df: DataFrame, number: int) -> None:
-        marker = f"{self._folder(number)}/{_MARKER}"
-        if not filesystem.exists(self.spark, marker):
-            df.write.mode("overwrite").parquet(self._folder(number))
-            filesystem.write_text(self.spark, marker, "")
+    def _write(self, df: DataFrame, number: int) -> DataFrame:
+        folder = self._folder(number)
+        if not filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+            df.write.mode("overwrite").parquet(folder)
+            filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def _read(self, numbers: Iterable[int]) -> DataFrame:
         folders = [self._folder(number) for number in numbers]
@@ -62,14 +63,14 @@ class SnapshotTable(_NumberedFolders):
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self) -> DataFrame:
-        return self._read(self.committed()[-1:])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current version, or an earlier one."""
+        number = self.version() if version is None else version
+        return self._read([number] if number >= 0 else [])
 
     def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``df``, which may be derived from this table, the current version, and read it back."""
-        number = self.version() + 1 if version is None else version
-        self._write(df, number)
-        return self.spark.read.schema(df.schema).parquet(self._folder(number))
+        return self._write(df, self.version() + 1 if version is None else version)
 
 
 class AppendTable(_NumberedFolders):
@@ -77,8 +78,7 @@ class AppendTable(_NumberedFolders):
 
     def append(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch and read it back."""
-        self._write(df, batch_id)
-        return self._read([batch_id])
+        return self._write(df, batch_id)
 
     def read(self, after: int = -1) -> DataFrame:
         return self._read(number for number in self.committed() if number > after)
@@ -111,6 +111,5 @@ class UpsertTable:
             self._snapshot.replace(self.read(), version=batch_id)
 
     def read(self) -> DataFrame:
-        latest = self._snapshot.committed()[-1:]
-        recent = self._changes.read(after=max(latest, default=-1))
-        return self._merge(self._snapshot._read(latest).unionByName(recent))
+        version = self._snapshot.version()
+        return self._merge(self._snapshot.read(version).unionByName(self._changes.read(after=version)))

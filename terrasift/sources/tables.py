@@ -65,10 +65,10 @@ def conform(df: DataFrame, table: Table, keep_extra: bool = False) -> DataFrame:
     return df.select(*declared, *extra)
 
 
-def write_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+def write_table(df: DataFrame, output_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as the Parquet table ``name`` of ``output_dir``, replacing an earlier one, and read it back."""
     path = f"{output_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -157,7 +157,8 @@ def first_deliveries(batch: DataFrame, stored: AppendTable) -> DataFrame:
 
 
 def _live_revisions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return stream_table(spark, data_dir, CATALOG_REVISIONS, pace).where(~F.col("is_retracted"))
+    """The revisions that are not retractions, with non-finite numbers as null."""
+    return null_non_finite(stream_table(spark, data_dir, CATALOG_REVISIONS, pace).where(~F.col("is_retracted")))
 
 
 def _append_once(revisions: DataFrame, process: Callable[[DataFrame], DataFrame], path: str, pace: Pace) -> DataFrame:
@@ -189,7 +190,7 @@ def _revision_enricher(spark: SparkSession, data_dir: str, output_dir: str) -> C
     host_types = spark.read.parquet(f"{basis}/host_types")
 
     def enrich(revisions: DataFrame) -> DataFrame:
-        typed = enrichment.complete_spectral_types(measured(null_non_finite(revisions)), host_types)
+        typed = enrichment.complete_spectral_types(measured(revisions), host_types)
         return enrichment.derive_columns(typed, luminosities)
 
     return enrich

@@ -23,7 +23,7 @@ def test_a_report_is_shown_and_saved(spark, sample_dir, tmp_path, capsys):
 def test_a_job_leaves_other_files_of_its_output_folder_alone(sample_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     cli.main(["validate_catalog", "--data", sample_dir, "--output", str(tmp_path), "--show", "0"])
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["clean_catalog", "notes.txt", "quarantined_catalog"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "validated_catalog"]
 
 
 def test_options_are_json_and_objects_update_settings():

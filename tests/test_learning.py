@@ -155,8 +155,9 @@ def test_grids_expand_fully_and_unknown_settings_are_refused():
     assert len(set(search.grid_candidates(RandomForest, search.FOREST_GRID))) == 540
     assert len(set(search.grid_candidates(RandomForest, search.SHALLOW_FOREST_GRID))) == 1440
     assert len(set(search.grid_candidates(BoostedTrees, search.BOOSTED_GRID))) == 864
-    cheapest = search.grid_candidates(BoostedTrees, search.BOOSTED_GRID, budget=3)
-    assert [(each.n_estimators, each.max_depth) for each in cheapest] == [(300, 3)] * 3
+    by_cost = search.cheapest_first(search.grid_candidates(BoostedTrees, search.BOOSTED_GRID), n_features=13)
+    assert len(set(by_cost)) == 864
+    assert [(each.n_estimators, each.max_depth) for each in by_cost[:3]] == [(300, 3)] * 3
     assert search.grid_candidates(RandomForest, {"max_features": [0.5, "0.5"]}) == [RandomForest(max_features="0.5")]
     with pytest.raises(ValueError, match="reg_lambda"):
         search.grid_candidates(BoostedTrees, {"reg_lambda": [1, 5]})

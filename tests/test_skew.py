@@ -37,6 +37,15 @@ def test_join_spreads_a_hot_key_even_if_its_rows_are_exact_copies(spark):
     assert largest_task_share(joins.join_lookup(rows, lookup, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("keys", [[], [2, 1], [1, None], range(joins.MAX_INLINED_ROWS + 2)], ids=str)
+def test_a_dimension_of_any_size_is_joined_whole(spark, keys):
+    values = {key: None if key == 2 else float(n) for n, key in enumerate(keys)}
+    wanted = [1, 1, 2, None, -7, joins.MAX_INLINED_ROWS + 1]
+    rows = frame(spark, "key bigint", [(key,) for key in wanted])
+    joined = joins.join_dimension(rows, frame(spark, "key bigint, v double", values.items()), "key")
+    assert_same_rows(tuples(joined), [(key, values.get(key)) for key in wanted])
+
+
 def test_join_refuses_kinds_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         joins.join_lookup(spark.range(1), spark.range(1), ["id"], "full")

@@ -40,6 +40,7 @@ DEFINITIONS = {
     habitability.top_similarity_per_class: habitability_sql.MOST_SIMILAR_PER_CLASS,
     enrichment.enrich_catalog: enrichment_sql.ENRICHED_CATALOG,
     enrichment.export_enriched_csv: enrichment_sql.EXPORTED_LEARNING_COLUMNS,
+    enrichment.build_learning_export: enrichment_sql.LEARNING_EXPORT,
     enrichment.backfill_spectral_type: enrichment_sql.BACKFILLED_SPECTRAL_TYPES,
     enrichment.fill_luminosity_by_class: enrichment_sql.FILLED_LUMINOSITIES,
     enrichment.complete_orbit: enrichment_sql.COMPLETED_ORBITS,

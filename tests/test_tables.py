@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from terrasift import workspace
-from terrasift.plans.enrichment import enrich_catalog, enriched_table
+from terrasift.plans.catalog import validate_catalog
+from terrasift.plans.enrichment import build_learning_export, enrich_catalog, enriched_table
+from terrasift.plans.features import build_feature_table
 from terrasift.sources.csv_export import export_csv
 from terrasift.sources.schemas import DOUBLE, HOST_SPECTYPES, INT, PLANET_CATALOG, STRING, Table
 from terrasift.sources.stores import AppendTable, SnapshotTable, UpsertTable
@@ -44,6 +46,20 @@ def test_enrichment_passes_other_columns_through_and_a_rerun_replaces_the_table(
     assert sorted(tuples(enriched_table(spark, f"{tmp_path}/out").read().select("`sy.note`"))) == [("x",), ("y",)]
 
 
+def test_validation_puts_every_row_in_exactly_one_table(spark, sample_dir, tmp_path):
+    n_failing = validate_catalog(spark, sample_dir, str(tmp_path)).where("check_name = 'any_check'").first().n_rows
+    clean = spark.read.parquet(f"{tmp_path}/validated_catalog/outcome=clean")
+    quarantine = spark.read.parquet(f"{tmp_path}/validated_catalog/outcome=quarantine")
+    assert quarantine.count() == quarantine.where("size(failed_checks) > 0").count() == n_failing
+    placed, catalog = clean.union(quarantine).drop("failed_checks"), read_table(spark, sample_dir, PLANET_CATALOG)
+    assert placed.count() == catalog.count() and placed.exceptAll(catalog).isEmpty()
+
+
+def test_an_export_built_from_the_catalogue_feeds_the_learning_jobs(spark, sample_dir, tmp_path):
+    export = build_learning_export(spark, sample_dir, str(tmp_path))
+    assert build_feature_table(spark, str(tmp_path)).select("row_id").distinct().count() == export.count() > 0
+
+
 def test_csv_export_reads_back_exactly(spark, tmp_path):
     texts = ['a,"b"', '"', '""', " pad ", " ", "#hash", "back\\", '\\"', "a\nb", "a\r\nb\r", "NA", "null", "ξé𝒜", None]
     rows = [(text, 0.1 + 0.2, True) for text in texts] + [(None, None, None), ("tiny", 5e-324, False)]
