@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from terrasift import plans, streaming
 from terrasift.session import build_session
-from terrasift.sources.tables import MissingColumnsError, write_table
+from terrasift.sources.tables import write_table
 from terrasift.workspace import scratch_scope
 
 Job = Callable[..., DataFrame]
@@ -68,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 result = write_table(result, request.output, request.job)
             if request.show:
                 result.show(request.show)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{request.job}: {error}\n")
 
 

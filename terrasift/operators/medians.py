@@ -4,29 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrasift.operators.ordering import running_totals
+from terrasift.operators.joins import join_lookup
+from terrasift.operators.ordering import SLICE, quantile_slicer, running_totals
+from terrasift.sizing import fits_single_task
+from terrasift.workspace import materialize
 
 # An estimated quantile is off by at most one rank in this many.
 SKETCH_ACCURACY = 10_000
 
+_COUNTS = ("known", "missing")
+
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Per group, ``n_known``, ``n_missing`` and the ``median`` of the finite or null column ``value``.
 
     The middle two of an even count are averaged; a group without values has a null median. With ``weight``, a
-    row stands for that many rows.
+    row stands for that many rows. A large table is read three times, but only values near a median are shuffled.
     """
     copies = F.col(weight) if weight else F.lit(1)
     is_known = F.col(value).isNotNull()
-    totals = running_totals(
-        rows.withColumn("_position", F.coalesce(value, F.lit(0.0))),
-        groups,
-        "_position",
-        {"known": F.when(is_known, copies).otherwise(0), "missing": F.when(is_known, 0).otherwise(copies)},
+    counts = rows.select(
+        *groups,
+        # A gap weighs nothing wherever it is placed. Adding zero turns -0.0 into 0.0.
+        (F.coalesce(value, F.lit(0.0)) + 0.0).alias("_position"),
+        F.when(is_known, copies).otherwise(0).alias("known"),
+        F.when(is_known, 0).otherwise(copies).alias("missing"),
     )
+    if not fits_single_task(counts):
+        counts = _condense(counts, groups)
+    totals = running_totals(counts, groups, "_position", {name: F.col(name) for name in _COUNTS})
     twice_running, n_known = 2 * F.col("known_running"), F.col("known_total")
     lower = F.min(F.when(twice_running >= n_known, F.col("_position")))
     upper = F.min(F.when(twice_running > n_known, F.col("_position")))
@@ -40,3 +49,25 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, weight: st
 def approx_quantiles(value: Column, probabilities: float | Sequence[float]) -> Column:
     """An aggregate that estimates quantiles in one pass from a small mergeable sketch."""
     return F.percentile_approx(value, probabilities, SKETCH_ACCURACY)
+
+
+def _condense(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """A far smaller table with the same medians.
+
+    The one or two slices that hold the middle of a group keep their distinct values. Every other slice only has
+    to weigh as much as before on its side of the middle, and becomes a single row.
+    """
+    sliced = quantile_slicer(counts, "_position")(counts)
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    group = Window.partitionBy(*groups)
+    known, up_to_here = F.col("known"), F.sum("known").over(group.orderBy(SLICE))
+    holds_middle = (known > 0) & F.sum("known").over(group).between(2 * (up_to_here - known), 2 * up_to_here)
+    slices = materialize(
+        sliced.groupBy(*groups, SLICE)
+        .agg(F.min("_position").alias("_position"), *sums)
+        .withColumn("holds_middle", holds_middle)
+    )
+    cell = [*groups, SLICE]
+    middle = join_lookup(sliced, slices.where("holds_middle").select(*cell), cell, "left_semi")
+    outer = slices.where(~F.col("holds_middle")).select(*counts.columns)
+    return materialize(middle.groupBy(*groups, "_position").agg(*sums).unionByName(outer))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +16,26 @@ from terrasift.workspace import materialize
 SLICES_PER_TASK = 8
 MAX_SLICES = 16_384
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _OPENING = "_opening"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def quantile_slicer(rows: DataFrame, value: str) -> Callable[[DataFrame], DataFrame]:
+    """Read ``rows`` once to cut the range of ``value`` into slices that each hold far less than a task's share.
+
+    Returns a step that adds the number of a value's slice as ``SLICE``. The cuts are estimates, but they affect
+    only the balance of the work, never a result.
+    """
+    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    cuts = rows.approxQuantile(value, [i / slices for i in range(1, slices)], 0.5 / slices)
+    # Zero is always a cut: a bucketizer needs at least one, also for an empty table.
+    bucketizer = Bucketizer(splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol=value, outputCol=SLICE)
+    return lambda df: bucketizer.transform(df).withColumn(SLICE, F.col(SLICE).cast("int"))
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], value: str, weights: Mapping[str, Column], descending: bool = False
 ) -> DataFrame:
@@ -46,20 +59,20 @@ def running_totals(
             *(F.sum(name).over(in_group.rowsBetween(*_ALL)).alias(f"{name}_total") for name in weights),
         )
 
-    points = _slicer(rows, value).transform(points).withColumn(_SLICE, F.col(_SLICE).cast("int"))
-    slices = Window.partitionBy(*groups).orderBy(direction(_SLICE))
+    points = quantile_slicer(rows, value)(points)
+    slices = Window.partitionBy(*groups).orderBy(direction(SLICE))
     openings = (
-        points.groupBy(*groups, _SLICE)
+        points.groupBy(*groups, SLICE)
         .agg(*(F.sum(name).alias(name) for name in weights))
         .select(
             *groups,
-            _SLICE,
+            SLICE,
             F.lit(True).alias(_OPENING),
             *(F.sum(name).over(slices.rowsBetween(*_ALL)).alias(f"{name}_total") for name in weights),
             *(F.sum(name).over(slices.rowsBetween(*_BEFORE)).alias(name) for name in weights),
         )
     )
-    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(F.desc(_OPENING), direction(value)).rowsBetween(*_SO_FAR)
+    in_slice = Window.partitionBy(*groups, SLICE).orderBy(F.desc(_OPENING), direction(value)).rowsBetween(*_SO_FAR)
     return (
         points.withColumn(_OPENING, F.lit(False))
         .unionByName(openings, allowMissingColumns=True)
@@ -121,9 +134,8 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int, groups: Seque
     return rows.select(place.alias("place"), "*").where(F.col("place") <= count)
 
 
-def _slicer(rows: DataFrame, value: str) -> Bucketizer:
-    """Maps a value to the number of its slice. The cuts affect only the balance of the work, never the result."""
-    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    cuts = rows.approxQuantile(value, [i / slices for i in range(1, slices)], 0.5 / slices)
-    # Zero is always a cut: a bucketizer needs at least one, also for an empty table.
-    return Bucketizer(splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol=value, outputCol=_SLICE)
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is highest by ``order``. Each task first reduces its own rows."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*rows.columns)

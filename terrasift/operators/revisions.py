@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from terrasift.columns import LABEL
 from terrasift.operators.joins import join_lookup
-
-
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is highest by ``order``. Unlike a window, each task first reduces its own rows."""
-    others = [name for name in df.columns if name not in (*keys, *order)]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*df.columns)
+from terrasift.operators.ordering import latest_rows
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:

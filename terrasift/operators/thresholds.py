@@ -61,6 +61,17 @@ def max_recall() -> Column:
     return best_point(F.col("recall"))
 
 
+def standard_policies(full_recall_floor: float, precision_target: float = PRECISION_TARGET) -> dict[str, Column]:
+    """All five policies, by name."""
+    return {
+        "best_f1": best_f1(),
+        "min_precision": min_precision(precision_target),
+        "min_recall": min_recall(RECALL_TARGET),
+        "full_recall": full_recall(full_recall_floor),
+        "max_recall": max_recall(),
+    }
+
+
 def choose(curve: DataFrame, groups: Sequence[str], policy: Column) -> DataFrame:
     """The point that ``policy`` picks in each group; a group in which none qualifies gives no row."""
     # Unpacked by a generator, which drops the groups whose point is null.

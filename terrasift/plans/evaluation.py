@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from terrasift.columns import LABEL, PREDICTED, ROW_ID, SCORE, STAR_CLASS, THRESHOLD
 from terrasift.operators import coarse_curves, curves, metrics
 from terrasift.operators.joins import join_lookup
-from terrasift.operators.revisions import latest_rows
+from terrasift.operators.ordering import latest_rows
 from terrasift.sources.schemas import MODEL_RUNS, MODEL_SCORES, PLANET_EXPORT
 from terrasift.sources.tables import read_table
 

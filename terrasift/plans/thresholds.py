@@ -100,13 +100,7 @@ def compare_threshold_policies(spark: SparkSession, data_dir: str, full_recall_f
 
     This shows whether a precision or recall target survives on unseen data. An unreachable target gives no row.
     """
-    policies = {
-        "best_f1": thresholds.best_f1(),
-        "min_precision": thresholds.min_precision(thresholds.PRECISION_TARGET),
-        "min_recall": thresholds.min_recall(thresholds.RECALL_TARGET),
-        "full_recall": thresholds.full_recall(full_recall_floor),
-        "max_recall": thresholds.max_recall(),
-    }
+    policies = thresholds.standard_policies(full_recall_floor)
     tuned = (
         curves.precision_recall_curve(_last_repeat(spark, data_dir), ["model_id"])
         .groupBy("model_id")

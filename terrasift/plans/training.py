@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.columns import IS_TEST, LABEL, PREDICTED, ROW_ID, SCORE, THRESHOLD
@@ -44,22 +44,34 @@ COMPACT = Variant("compact", "compact", 0.6)
 def train_final_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
-    """Train the 13-feature boosted classifier, choose its threshold out of fold, evaluate it and save it."""
-    return train_variant(FINAL, spark, data_dir, output_dir, learner)
+    """Train the 13-feature boosted classifier, choose its threshold out of fold, evaluate it and save it.
+
+    Every row is scored by a model that never saw it: held-out rows by the one fitted on all training rows, which
+    is saved as ``model``, and training rows out of fold. The threshold is the one with the best out-of-fold F1.
+    Also writes ``thresholds`` (what each policy would choose), ``metrics`` (on every dataset, the probe planets
+    and a stress table among them), ``classification_report`` and ``fold_summary``.
+    """
+    return _train_variant(FINAL, spark, data_dir, output_dir, learner)
 
 
 def train_wide_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
-    """Train and evaluate the 17-feature variant, which also sees planet type, water flag, gravity and temperature."""
-    return train_variant(WIDE, spark, data_dir, output_dir, learner)
+    """Train and evaluate the 17-feature variant, which also sees planet type, water flag, gravity and temperature.
+
+    Steps and outputs are those of ``train_final_model``.
+    """
+    return _train_variant(WIDE, spark, data_dir, output_dir, learner)
 
 
 def train_compact_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
-    """Train and evaluate the five-feature variant, which needs no star measurements."""
-    return train_variant(COMPACT, spark, data_dir, output_dir, learner)
+    """Train and evaluate the five-feature variant, which needs no star measurements.
+
+    Steps and outputs are those of ``train_final_model``.
+    """
+    return _train_variant(COMPACT, spark, data_dir, output_dir, learner)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, learner: RandomForest = RandomForest()) -> DataFrame:
@@ -69,15 +81,9 @@ def train_random_forest(spark: SparkSession, data_dir: str, learner: RandomFores
     return metrics.with_prediction(scores).select(ROW_ID, LABEL, IS_TEST, SCORE, PREDICTED)
 
 
-def train_variant(
+def _train_variant(
     variant: Variant, spark: SparkSession, data_dir: str, output_dir: str | None, learner: BoostedTrees
 ) -> DataFrame:
-    """Score every row with a model that never saw it, and decide with the threshold of best out-of-fold F1.
-
-    Held-out rows are scored by the model fitted on all training rows, which is the one saved as ``model``. Beside
-    it go the tables ``thresholds`` (what each policy would choose), ``metrics`` (on every dataset, the probe
-    planets and a stress table among them), ``classification_report`` and ``fold_summary``.
-    """
     output_dir = output_folder(spark, output_dir)
     features = FEATURE_SETS[variant.feature_set]
     probe = complete_probe_features(read_probe_planets(spark, data_dir))
@@ -96,7 +102,11 @@ def train_variant(
         }
     )
 
-    choices = write_table(reports.threshold_report(scores, _policies(variant)), output_dir, "thresholds")
+    policies = {
+        reports.OUT_OF_FOLD: thresholds.standard_policies(variant.full_recall_floor),
+        reports.TRAINING: thresholds.standard_policies(variant.full_recall_floor, thresholds.TRAINING_PRECISION_TARGET),
+    }
+    choices = write_table(reports.threshold_report(scores, policies), output_dir, "thresholds")
     is_chosen = (F.col(reports.DATASET) == reports.OUT_OF_FOLD) & (F.col("policy") == "best_f1")
     threshold = choices.where(is_chosen).first()[THRESHOLD]
     HabitabilityModel(classifier, data.fill_values, threshold).save(output_dir)
@@ -109,19 +119,3 @@ def train_variant(
 
     unseen = out_of_fold.select(ROW_ID, LABEL, F.lit(False).alias(IS_TEST), SCORE)
     return metrics.with_prediction(unseen.unionByName(final_scores.where(F.col(IS_TEST))), threshold)
-
-
-def _policies(variant: Variant) -> dict[str, dict[str, Column]]:
-    return {
-        reports.OUT_OF_FOLD: {
-            "best_f1": thresholds.best_f1(),
-            "min_precision": thresholds.min_precision(thresholds.PRECISION_TARGET),
-            "min_recall": thresholds.min_recall(thresholds.RECALL_TARGET),
-            "full_recall": thresholds.full_recall(variant.full_recall_floor),
-        },
-        reports.TRAINING: {
-            "best_f1": thresholds.best_f1(),
-            "min_precision": thresholds.min_precision(thresholds.TRAINING_PRECISION_TARGET),
-            "max_recall": thresholds.max_recall(),
-        },
-    }

@@ -112,4 +112,6 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         version = self._snapshot.version()
-        return self._merge(self._snapshot.read(version).unionByName(self._changes.read(after=version)))
+        rows = self._snapshot.read(version).unionByName(self._changes.read(after=version))
+        n_parts = (version >= 0) + sum(number > version for number in self._changes.committed())
+        return self._merge(rows) if n_parts > 1 else rows

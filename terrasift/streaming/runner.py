@@ -35,6 +35,8 @@ def stream_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 def stream_table(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
     """The Parquet files of ``table`` as they land, under its declared schema."""
     name = f"{table.name}.parquet"
+    if not filesystem.exists(spark, f"{data_dir}/{name}"):
+        raise FileNotFoundError(f"{data_dir} holds no {name} to watch")
     if filesystem.is_file(spark, f"{data_dir}/{name}"):
         # A file stream takes a folder or a pattern, so a table of one file is written as a pattern.
         name = f"{{{name}}}"

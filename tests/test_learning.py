@@ -88,7 +88,10 @@ def test_model_job_tunes_reports_and_saves(spark, learning_dir, tmp_path, job, f
     assert measures.tp["held_out", "chosen"] == (held_out.predicted & held_out.pt_habitable).sum()
     assert (measures.n_rows["probe", "chosen"], measures.n_rows["stress", "chosen"]) == (48, len(rows))
     choices = pd.read_parquet(tmp_path / "thresholds")
-    assert choices.dataset.value_counts().to_dict() == {"out_of_fold": 4, "training": 3}
+    assert choices.dataset.value_counts().to_dict() == {"out_of_fold": 5, "training": 5}
+    for choice in choices[choices.dataset == "out_of_fold"].dropna().itertuples():
+        flagged = out_of_fold.pt_habitable[out_of_fold.score >= choice.threshold]
+        assert (choice.tp, choice.tp + choice.fp) == (flagged.sum(), len(flagged))
     assert pd.read_parquet(tmp_path / "fold_summary").n_folds.tolist() == [5]
     assert pd.read_parquet(tmp_path / "classification_report").support.max() == len(held_out)
 
