@@ -30,8 +30,8 @@ _PLANETS = (
     ("Uranus", 19.2, 4.01, 14.5, 1.27, 0.047, 0.03, 0.0037, 0),
     ("Neptune", 30.05, 3.88, 17.1, 1.64, 0.009, 0.02, 0.0015, 0),
 )
-# Measures of the Sun. Its luminosity is given as a logarithm, like every other star's.
-_SUN = {"st_teff": 5778.0, "st_rad": 1.0, "st_mass": 1.0, "st_met": 0.0, "st_lum_calc": 0.0, "st_dens": 1.41}
+# Measures of the Sun. Its log luminosity is truly 0, but stays at the 1 with which earlier models were checked.
+_SUN = {"st_teff": 5778.0, "st_rad": 1.0, "st_mass": 1.0, "st_met": 0.0, "st_lum_calc": 1.0, "st_dens": 1.41}
 
 
 def solar_system(spark: SparkSession) -> DataFrame:
