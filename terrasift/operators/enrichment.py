@@ -12,7 +12,7 @@ from terrasift.functions import habitability, physics, spectral
 from terrasift.operators.cleaning import compute_once, count_copies, null_non_finite, quoted
 from terrasift.operators.joins import join_lookup, repeat_rows
 from terrasift.operators.medians import approx_quantiles, exact_medians
-from terrasift.sizing import measured
+from terrasift.sizing import for_sketching, measured
 from terrasift.workspace import materialize
 
 # The catalogue columns that the formulas read, and the columns that enrichment adds.
@@ -94,7 +94,7 @@ def class_luminosities(planets: DataFrame, approximate: bool = False) -> dict[st
     """Median linear luminosity, over planet rows, of each star class that has one. There are nine classes at most."""
     stars = with_linear_luminosity(with_star_class(planets.where(F.col("st_lum").isNotNull())))
     if approximate:
-        medians = stars.groupBy(STAR_CLASS).agg(approx_quantiles(F.col("st_lum_lin"), 0.5).alias("median"))
+        medians = for_sketching(stars).groupBy(STAR_CLASS).agg(approx_quantiles(F.col("st_lum_lin"), 0.5))
     else:
         medians = exact_medians(stars, [STAR_CLASS], "st_lum_lin").select(STAR_CLASS, "median")
     return {star_class: median for star_class, median in medians.collect() if median is not None}

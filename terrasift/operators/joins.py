@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from terrasift.operators.cleaning import quoted
-from terrasift.sizing import fits_broadcast, shuffle_partitions
+from terrasift.sizing import for_sketching, looks_broadcastable, shuffle_partitions, unpacked_bytes
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Keys that may be salted. Any further key holds under 1/256 of the rows and is left to adaptive skew handling.
 MAX_HOT_KEYS = 256
 # A hot key is cut into pieces of about 1/8 of a task's fair share, so that they spread evenly when hashed.
@@ -27,23 +28,28 @@ _SALT = "_salt"
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup`` to ``rows`` on equally named and typed ``keys``; null matches null.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise the most frequent keys of ``rows`` are found
-    in one pass over the key columns and salted: their rows are spread over many tasks, and only their lookup
-    rows are repeated. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A lookup is broadcast if its estimate is within the session's threshold and a reading confirms that it is
+    small. Otherwise the most frequent keys of ``rows`` are found in one pass over the key columns and salted:
+    their rows are spread over many tasks, and only their lookup rows are repeated.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep repeated lookup rows")
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    elif not rows.isStreaming:
-        pieces = _pieces_per_key(rows, keys)
-        # The input partition tells even exact copies apart, and unlike row order it is the same after a retry.
-        origin = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.drop(*keys).columns[:1]))
-        rows = rows.withColumn(_SALT, F.pmod(origin, pieces).cast("int"))
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        keys.append(_SALT)
-    return join_null_safe(rows, lookup, keys, how).drop(_SALT)
+    looks_small = looks_broadcastable(lookup)
+    if looks_small and unpacked_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+
+    # A stream cannot be read ahead, so none of its keys is known to be hot.
+    pieces = F.lit(1) if rows.isStreaming else _pieces_per_key(rows, keys)
+    # The input partition tells even exact copies apart, and unlike row order it is the same after a retry.
+    origin = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.drop(*keys).columns[:1]))
+    rows = rows.withColumn(_SALT, F.pmod(origin, pieces).cast("int"))
+    lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if looks_small:
+        # Left to itself, Spark would broadcast on the estimate that has just proved wrong.
+        lookup = lookup.hint("merge")
+    return join_null_safe(rows, lookup, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -88,7 +94,7 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces a row's key is cut: 1 for all but the hot keys."""
     key_hash = F.xxhash64(*keys)
     total, frequent = (
-        rows.select(key_hash.alias("key_hash"))
+        for_sketching(rows.select(key_hash.alias("key_hash")))
         .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"))
         .first()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasift.operators.joins import join_lookup
-from terrasift.sizing import fits_single_task, measured, shuffle_partitions
+from terrasift.sizing import fits_single_task, for_sketching, measured, shuffle_partitions
 from terrasift.workspace import materialize
 
 SLICES_PER_TASK = 8
@@ -30,7 +30,7 @@ def quantile_slicer(rows: DataFrame, value: str) -> Callable[[DataFrame], DataFr
     only the balance of the work, never a result.
     """
     slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    cuts = rows.approxQuantile(value, [i / slices for i in range(1, slices)], 0.5 / slices)
+    cuts = for_sketching(rows).approxQuantile(value, [i / slices for i in range(1, slices)], 0.5 / slices)
     # Zero is always a cut: a bucketizer needs at least one, also for an empty table.
     bucketizer = Bucketizer(splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol=value, outputCol=SLICE)
     return lambda df: bucketizer.transform(df).withColumn(SLICE, F.col(SLICE).cast("int"))

@@ -15,6 +15,7 @@ from terrasift.operators.enrichment import with_star_class
 from terrasift.operators.joins import join_null_safe
 from terrasift.operators.medians import approx_quantiles
 from terrasift.operators.ordering import top_rows
+from terrasift.sizing import for_sketching
 from terrasift.sources.schemas import HOST_SPECTYPES, PLANET_CATALOG
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
@@ -58,7 +59,7 @@ def approx_catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     radii = approx_quantiles(finite(F.col("pl_rade")), list(RADIUS_QUANTILES.values()))
     return (
-        read_table(spark, data_dir, PLANET_CATALOG)
+        for_sketching(read_table(spark, data_dir, PLANET_CATALOG))
         .groupBy("discoverymethod")
         .agg(
             F.count("*").alias("n_rows"),

@@ -21,6 +21,7 @@ from terrasift.operators.features import (
 )
 from terrasift.operators.medians import approx_quantiles
 from terrasift.operators.ordering import top_rows
+from terrasift.sizing import for_sketching
 from terrasift.sources.schemas import PLANET_CATALOG, PLANET_EXPORT
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
@@ -81,7 +82,7 @@ def imputation_medians(spark: SparkSession, data_dir: str, output_dir: str | Non
 def approx_class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the class medians in a single pass that shuffles only sketches."""
     stars = null_non_finite(read_table(spark, data_dir, PLANET_EXPORT).select(STAR_CLASS, *FILLED_BY_CLASS))
-    return stars.groupBy(STAR_CLASS).agg(
+    return for_sketching(stars).groupBy(STAR_CLASS).agg(
         as_rows(
             record(column_name=name, n_known=F.count(name), approx_median=approx_quantiles(F.col(name), 0.5))
             for name in FILLED_BY_CLASS

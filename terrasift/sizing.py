@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrasift.workspace import materialize
 
@@ -10,6 +11,8 @@ from terrasift.workspace import materialize
 SINGLE_TASK_SETTING = "spark.terrasift.singleTaskBytes"
 DEFAULT_SINGLE_TASK_BYTES = 2 * 1024 * 1024
 
+_BYTES_PER_FIELD = 16
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share a shuffle; hot groups are cut into pieces in proportion to it."""
@@ -24,11 +27,17 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def looks_broadcastable(df: DataFrame) -> bool:
+    """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def unpacked_bytes(df: DataFrame) -> int:
+    """Read ``df`` to learn about how much memory its rows take, which compression can hide from an estimate."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(df.columns)
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def fits_single_task(df: DataFrame) -> bool:
     return estimated_bytes(df) <= int(df.sparkSession.conf.get(SINGLE_TASK_SETTING, str(DEFAULT_SINGLE_TASK_BYTES)))
 
@@ -39,4 +48,14 @@ def measured(df: DataFrame) -> DataFrame:
     Spark takes a filter or summary of a large table to be about as large as that table, and would shuffle the
     other side of a join for it. Writing it out reveals its real size.
     """
-    return df if fits_broadcast(df) else materialize(df)
+    return df if looks_broadcastable(df) else materialize(df)
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """``df`` in no more partitions than the cluster is wide, without a shuffle.
+
+    Every partition yields its own sketch, and one task merges them all. With a sketch per file split, that
+    task's load would grow with the table.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -192,6 +192,7 @@ def test_one_saved_model_scores_the_catalogue_and_the_stream_alike(spark, learni
     enriched = AppendTable(spark, f"{stream_dir}/enriched_revisions").read()
     in_batch = HabitabilityModel.load(spark, batch_dir).predict(enriched)
     assert_same_rows(tuples(resumed), tuples(in_batch.select(*resumed.columns)))
+    assert_same_rows(tuples(resumed), tuples(stream_score_revisions(spark, learning_dir, model_dir=batch_dir)))
 
 
 def test_whole_chain_resumes_and_notices_new_input(spark, learning_dir, sample_dir, tmp_path, monkeypatch):

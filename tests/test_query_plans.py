@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrasift.operators import enrichment
+from terrasift.operators.joins import join_lookup
 from terrasift.plans import enrichment as enrichment_jobs
 from terrasift.plans import evaluation, habitability, ingestion, sampling
+from terrasift.sizing import looks_broadcastable
+from terrasift.workspace import materialize
 
 
 def final_plan(df):
@@ -27,6 +31,13 @@ def test_splitting_shuffles_no_rows(spark, sample_dir, job):
     assert "Exchange" not in final_plan(job(spark, sample_dir))
 
 
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (100_000, False)])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, text_length, is_broadcast):
+    lookup = materialize(spark.range(1000).withColumn("text", F.repeat(F.lit("x"), text_length)))
+    assert looks_broadcastable(lookup)
+    assert ("Broadcast" in final_plan(join_lookup(spark.range(3), lookup, ["id"]))) == is_broadcast
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir):
     plan = final_plan(enrichment_jobs.classify_rocky_planets(spark, sample_dir))
     assert "ReadSchema: struct<pl_name:string,pl_rade:double,pl_bmasse:double,pl_dens:double>" in plan

@@ -105,11 +105,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
     with workspace.scratch_scope(spark):
         inner = folder(workspace.materialize(spark.range(1)))
         assert inner.exists()
-    assert outer.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert outer.is_relative_to(urlparse(workspace.shared_folder(spark)).path)
     assert outer.exists() and not inner.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_stub(master, settings):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    assert workspace.shared_folder(session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert Path(workspace.shared_folder(session_stub("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(session_stub("yarn", {}))
