@@ -6,8 +6,7 @@ import math
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-
+from terrasift.learning.estimators import BoostedEstimator, ForestEstimator
 from terrasift.operators.sampling import ByLabel, balanced_weights
 
 # Split points per feature for boosting. The label turns on narrow bands of flux and mass, which coarse bins blur.
@@ -42,9 +41,9 @@ class BoostedTrees:
     def weights(self, counts: ByLabel) -> ByLabel:
         return ByLabel(1.0, self.positive_weight)
 
-    def estimator(self, counts: ByLabel) -> GBTClassifier:
+    def estimator(self, counts: ByLabel) -> BoostedEstimator:
         total_weight = counts.negative + counts.positive * self.positive_weight
-        return GBTClassifier(
+        return BoostedEstimator(
             maxIter=self.n_estimators,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
@@ -83,8 +82,8 @@ class RandomForest:
     def weights(self, counts: ByLabel) -> ByLabel:
         return balanced_weights(counts)
 
-    def estimator(self, counts: ByLabel) -> RandomForestClassifier:
-        return RandomForestClassifier(
+    def estimator(self, counts: ByLabel) -> ForestEstimator:
+        return ForestEstimator(
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_samples_leaf,

@@ -48,6 +48,14 @@ def test_gaps_can_be_learned_from_and_one_label_is_enough(spark, learner):
         Classifier.fit(rows.limit(0), ["x"], learner)
 
 
+@pytest.mark.parametrize("learner", [BOOSTED, FOREST], ids=["boosted", "forest"])
+def test_single_trees_are_wrapped_only_on_request(spark, learner):
+    rows = frame(spark, "x double, pt_habitable int", [(0, 0), (1, 1)] * 5).coalesce(1)
+    (ensemble,) = Classifier.fit(rows, ["x"], learner).ensemble.stages
+    assert "trees" not in vars(ensemble)
+    assert len(ensemble.trees) == learner.n_estimators
+
+
 def test_random_labels_can_be_memorised_but_not_predicted_out_of_fold(spark, learning_dir):
     export = read_table(spark, learning_dir, PLANET_EXPORT)
     noise = export.withColumn("pt_habitable", (F.pmod(F.hash("row_id"), 10) == 0).cast("int"))
