@@ -95,10 +95,10 @@ class LearningSet:
         """Run tasks that each fit a model: side by side while one fit leaves cores idle, else one after another."""
         spark = self.rows.sparkSession
         room = 4 * spark.sparkContext.defaultParallelism // self.n_partitions
-        with_job_properties = inheritable_thread_target(spark)
         pool = ThreadPoolExecutor(min(max(room, 1), MAX_CONCURRENT_FITS))
         try:
-            futures = [pool.submit(copy_context().run, with_job_properties(task)) for task in tasks]
+            # Each task needs its own copy of the job properties, in which Spark tracks the running query.
+            futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)

@@ -2,6 +2,8 @@
 
 import math
 import shutil
+import threading
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -56,6 +58,18 @@ def test_single_trees_are_wrapped_only_on_request(spark, learner):
     assert len(ensemble.trees) == learner.n_estimators
 
 
+def test_concurrent_fits_do_not_share_their_job_properties(spark):
+    data = LearningSet(spark.range(1), fill_values=None, n_rows=1, n_partitions=1, repeats=(), seed=0)
+    both_have_set = threading.Barrier(2, timeout=60)
+
+    def set_and_read(value):
+        spark.sparkContext.setLocalProperty("fit", value)
+        both_have_set.wait()
+        return spark.sparkContext.getLocalProperty("fit")
+
+    assert data.run([partial(set_and_read, "first"), partial(set_and_read, "second")]) == ["first", "second"]
+
+
 def test_random_labels_can_be_memorised_but_not_predicted_out_of_fold(spark, learning_dir):
     export = read_table(spark, learning_dir, PLANET_EXPORT)
     noise = export.withColumn("pt_habitable", (F.pmod(F.hash("row_id"), 10) == 0).cast("int"))
