@@ -48,8 +48,9 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default those of the planet catalogue."""
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     request = parser.parse_args(arguments)
     job = jobs[request.job]
@@ -77,12 +78,12 @@ def _stores_tables(job: Job) -> bool:
 
 
 def _option_defaults(job: Job) -> dict[str, Any]:
-    parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if each.name not in ("spark", "data_dir", "output_dir")}
+    _session, _data_dir, *parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.name != "output_dir"}
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="terrasift", description="Run a planet-catalogue job on Spark.")
+    parser = argparse.ArgumentParser(prog="terrasift", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)

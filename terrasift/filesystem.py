@@ -34,12 +34,16 @@ def change_stamp(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, so that it can mark other work as finished."""
     system, target = resolve(spark, path)
     draft = target.suffix(".draft")
     stream = system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, target):

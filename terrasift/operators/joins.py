@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from terrasift.operators.cleaning import quoted
-from terrasift.sizing import for_sketching, looks_broadcastable, shuffle_partitions, unpacked_bytes
+from terrasift.sizing import looks_broadcastable, merging_task, shuffle_partitions, unpacked_bytes
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Keys that may be salted. Any further key holds under 1/256 of the rows and is left to adaptive skew handling.
@@ -93,9 +93,15 @@ def repeat_rows(df: DataFrame, copies: str, most_copies: int) -> DataFrame:
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces a row's key is cut: 1 for all but the hot keys."""
     key_hash = F.xxhash64(*keys)
+    tracked = 4 * MAX_HOT_KEYS
     total, frequent = (
-        for_sketching(rows.select(key_hash.alias("key_hash")))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"))
+        rows.select(key_hash.alias("key_hash"), merging_task(rows.sparkSession).alias("task"))
+        .groupBy("task")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key_hash, {tracked})").alias("sketch"))
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {MAX_HOT_KEYS})"),
+        )
         .first()
     )
     piece_size = max(1.0, total / (shuffle_partitions(rows.sparkSession) * PIECES_PER_TASK))

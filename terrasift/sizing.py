@@ -51,6 +51,14 @@ def measured(df: DataFrame) -> DataFrame:
     return df if looks_broadcastable(df) else materialize(df)
 
 
+def merging_task(spark: SparkSession) -> Column:
+    """A grouping column for merging sketches in two levels.
+
+    Every input split yields its own sketch. One task merging them all would have a load that grows with the table.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(spark)))
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """``df`` in no more partitions than the cluster is wide, without a shuffle.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,12 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result lets later scans skip columns, and Spark knows its true size when it picks
     a join strategy.
     """
-    path = new_folder(df.sparkSession, "table")
-    scope = _tables_in_scope.get()
-    if scope is not None:
-        scope.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, _new_table(df.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(step())``, after which the tables that ``step`` made on its way are removed."""
+    path = _new_table(spark)
+    with scratch_scope(spark):
+        return _store(step(), path)
 
 
 @contextmanager
@@ -69,3 +71,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             system, target = filesystem.resolve(spark, path)
             system.delete(target, True)
+
+
+def _new_table(spark: SparkSession) -> str:
+    path = new_folder(spark, "table")
+    scope = _tables_in_scope.get()
+    if scope is not None:
+        scope.append(path)
+    return path
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
