@@ -1,0 +1,74 @@
+"""SimHash fingerprints of sliding word windows, and an index that finds all fingerprints within a Hamming radius."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from terrasift.llm.hashing import ramps
+
+N_BLOCKS = 4
+_BLOCK_VALUES = 1 << 16
+_PAIRS_AT_ONCE = 1 << 21
+
+
+class WindowHasher:
+    """Fingerprints of any windows of one sequence of weighted word hashes, each in constant time (Charikar, 2002)."""
+
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray, longest: int):
+        # Several counters share a machine word. Carries between them cancel when one running sum is taken from another.
+        self._counter = np.min_scalar_type(longest * int(weights.max(initial=1)))
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(self._counter, copy=False).view(np.uint64)
+        bits *= weights.astype(np.uint64)[:, None]
+        self._votes = np.zeros((len(hashes) + 1, bits.shape[1]), np.uint64)
+        np.cumsum(bits, axis=0, out=self._votes[1:])
+        self._weights = np.append(0, np.cumsum(weights, dtype=np.int64))
+
+    def fingerprints(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """A bit is set if the words that have it hold more than half of the window's weight."""
+        votes = (self._votes.take(starts + size, axis=0) - self._votes.take(starts, axis=0)).view(self._counter)
+        half = ((self._weights[starts + size] - self._weights[starts]) // 2).astype(self._counter)
+        return np.packbits(votes > half[:, None]).view(np.uint64)
+
+
+def block_variants(radius: int) -> np.ndarray:
+    """All ways in which the closest block of two fingerprints within ``radius`` can differ."""
+    masks = np.arange(_BLOCK_VALUES, dtype=np.uint16)
+    return masks[np.bitwise_count(masks) <= radius // N_BLOCKS]
+
+
+class HammingIndex:
+    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012).
+
+    Fingerprints that differ in at most r bits differ in at most r // 4 bits of one of their four blocks. Each is
+    listed under all such variants of each block, so four look-ups are certain to find every one within the radius.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        self._fingerprints = fingerprints
+        self._radius = radius
+        self._tables = []
+        variants = block_variants(radius)
+        for block in _blocks(fingerprints):
+            keys = (block[:, None] ^ variants).ravel()
+            counts = np.bincount(keys, minlength=_BLOCK_VALUES).astype(np.int32)
+            entries = (np.argsort(keys, kind="stable") // len(variants)).astype(np.int32)
+            self._tables.append((counts, np.cumsum(counts, dtype=np.int32) - counts, entries, counts.max()))
+
+    def within_radius(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of probes and of indexed fingerprints that are close, in bounded batches. A pair may recur."""
+        for block, (counts, starts, entries, longest) in zip(_blocks(probes), self._tables):
+            n_listed = counts.take(block)
+            hits = np.flatnonzero(n_listed)
+            step = max(1, _PAIRS_AT_ONCE // max(longest, 1))
+            for low in range(0, len(hits), step):
+                some = hits[low : low + step]
+                n = n_listed[some]
+                probe, entry = np.repeat(some, n), entries.take(np.repeat(starts.take(block[some]), n) + ramps(n))
+                is_close = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(entry)) <= self._radius
+                yield probe[is_close], entry[is_close]
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, N_BLOCKS).T
