@@ -9,10 +9,12 @@ import numpy as np
 from terrasift.llm.descent import minimise
 
 # A feature enters the model as ramps that start at these distances from its centre, in robust deviations.
-KNOTS = np.array([1.5, 3.0, 6.0])
+KNOTS = np.array([2.0, 4.0, 8.0, 16.0])
 # The spread assumed of a feature, all of which are shares or logarithms, where positives hardly vary.
 MIN_SPREAD = 0.01
-WEIGHT_DECAY = 2e-3
+# The most by which an estimated prior is lowered, relative to itself.
+MAX_CAUTION = 0.15
+WEIGHT_DECAY = 6e-3
 STEPS = 300
 RATE = 0.1
 
@@ -66,6 +68,9 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     Above a score that negatives do not reach, the share of unlabelled rows is the prior times the share of positive
     rows. Scores come from models fitted on the other half of each sample, and the cut is the one with the lowest
     upper confidence bound on that ratio.
+
+    The result errs on the low side by its sampling error. Too high a prior makes the risk of negatives look like zero
+    while some are still accepted; too low a one only makes all scores a little more cautious.
     """
     if min(len(positive), len(unlabelled)) < 2:
         return 0.5
@@ -76,7 +81,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     positive_above, unlabelled_above = (1 - np.searchsorted(scores, cuts) / len(scores) for scores in (cuts, others))
     slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (cuts, others))
     best = np.argmin((unlabelled_above + slack) / positive_above)
-    return float(np.clip(unlabelled_above[best] / positive_above[best], 0.01, 1))
+    return float(np.clip(unlabelled_above[best] / positive_above[best], 0.01, 1) / (1 + min(slack, MAX_CAUTION)))
 
 
 def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
