@@ -23,7 +23,15 @@ from terrasift.llm.workers import kernel_column, list_array
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How byte-level vocabularies cut a text into pieces before merging.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and numbers added after Unicode 16, the version by which the ``tokenizers`` library cuts. To it they are signs.
+LATER_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+"""
 # A worker remembers the tokens of at most so many pieces, of at most so many characters: about 50 MB.
 MAX_CACHED_PIECES = 300_000
 MAX_CACHED_LENGTH = 32
@@ -31,6 +39,10 @@ MAX_CACHED_LENGTH = 32
 TOKEN_IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct({"token_ids": TOKEN_IDS, "decoded": pa.string()})
 
+_SPLITTER = regex.compile(SPLIT_PATTERN)
+_LATER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_CHARACTERS) + "]"
+_STRICT_SPLITTER = regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--{_LATER}]", SPLIT_PATTERN), regex.VERSION1)
+
 # A node of the tree holds rank << 32 | position, so that its minimum is the leftmost pair of the lowest rank.
 _POSITION_BITS = 32
 _NO_MERGE = 1 << 62
@@ -118,7 +130,8 @@ class Vocabulary:
         self._spellings = pa.array([spelled.get(number) for number in range(max(spelled) + 1)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self._encode_text(text or "") for text in texts.to_pylist()]
+        splitters = [_STRICT_SPLITTER if late else _SPLITTER for late in pc.match_substring_regex(texts, _LATER).tolist()]
+        packed = list(map(self._encode_text, texts.fill_null("").to_pylist(), splitters))
         return list_array(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -132,13 +145,13 @@ class Vocabulary:
         token_ids = self.encode(texts)
         return pa.StructArray.from_arrays([token_ids, self.decode(token_ids)], type=_ROUND_TRIP)
 
-    def _encode_text(self, text: str) -> bytes:
+    def _encode_text(self, text: str, splitter: regex.Pattern) -> bytes:
         packed: list[bytes] = []
         for part in self._added_pattern.split(text):
             if part in self._added:
                 packed.append(array("i", [self._added[part]]).tobytes())
             else:
-                packed += map(self._pieces.__getitem__, SPLIT_PATTERN.findall(part, concurrent=False))
+                packed += map(self._pieces.__getitem__, splitter.findall(part, concurrent=False))
         return b"".join(packed)
 
 
