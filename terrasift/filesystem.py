@@ -21,6 +21,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` from its root and with its scheme, so that two spellings of one place are equal."""
+    system, target = resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder if it is absent, and return its full path."""
+    system, target = resolve(spark, path)
+    system.mkdirs(target)
+    return full_path(spark, path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     system, target = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(target) or ()]

@@ -25,12 +25,15 @@ COPIES_PER_CHUNK = 10_000
 _SALT = "_salt"
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sizes: str | None = None
+) -> DataFrame:
     """Join ``lookup`` to ``rows`` on equally named and typed ``keys``; null matches null.
 
     A lookup is broadcast if its estimate is within the session's threshold and a reading confirms that it is
     small. Otherwise the most frequent keys of ``rows`` are found in one pass over the key columns and salted:
-    their rows are spread over many tasks, and only their lookup rows are repeated.
+    their rows are spread over many tasks, and only their lookup rows are repeated. That pass is saved if ``sizes``
+    names a column of ``lookup`` with each key's number of ``rows``.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
@@ -40,8 +43,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if looks_small and unpacked_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
 
-    # A stream cannot be read ahead, so none of its keys is known to be hot.
-    pieces = F.lit(1) if rows.isStreaming else _pieces_per_key(rows, keys)
+    key_hash = F.xxhash64(*keys)
+    total, frequent = _largest_keys(lookup, key_hash, sizes) if sizes else _frequent_keys(rows, key_hash)
+    pieces = _pieces_per_key(key_hash, frequent, total / (shuffle_partitions(rows.sparkSession) * PIECES_PER_TASK))
     # The input partition tells even exact copies apart, and unlike row order it is the same after a retry.
     origin = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.drop(*keys).columns[:1]))
     rows = rows.withColumn(_SALT, F.pmod(origin, pieces).cast("int"))
@@ -55,8 +59,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per ``key``, such as one per model or star class.
 
-    A handful of rows become constants of the query, which takes neither a shuffle nor a broadcast and suits a
-    stream too. A larger dimension goes through ``join_lookup``.
+    A handful of rows become constants of the query, which takes neither a shuffle nor a broadcast. A larger
+    dimension goes through ``join_lookup``.
     """
     entries = dimension.take(MAX_INLINED_ROWS + 1)
     if not 0 < len(entries) <= MAX_INLINED_ROWS or any(entry[key] is None for entry in entries):
@@ -90,9 +94,14 @@ def repeat_rows(df: DataFrame, copies: str, most_copies: int) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).drop(copies, "_start", "_copy")
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces a row's key is cut: 1 for all but the hot keys."""
-    key_hash = F.xxhash64(*keys)
+def _largest_keys(lookup: DataFrame, key_hash: Column, sizes: str) -> tuple[int, dict[int, int]]:
+    """The rows that the largest keys hold together, and those keys' hashes and row counts."""
+    largest = dict(lookup.select(key_hash, sizes).orderBy(F.desc(sizes)).take(MAX_HOT_KEYS))
+    return sum(largest.values()), largest
+
+
+def _frequent_keys(rows: DataFrame, key_hash: Column) -> tuple[int, dict[int, int]]:
+    """The number of rows, and the hashes and estimated row counts of the most frequent keys."""
     tracked = 4 * MAX_HOT_KEYS
     total, frequent = (
         rows.select(key_hash.alias("key_hash"), merging_task(rows.sparkSession).alias("task"))
@@ -104,8 +113,13 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
         )
         .first()
     )
-    piece_size = max(1.0, total / (shuffle_partitions(rows.sparkSession) * PIECES_PER_TASK))
-    hot = {item: math.ceil(count / piece_size) for item, count in frequent if count > piece_size}
+    return total, dict(frequent)
+
+
+def _pieces_per_key(key_hash: Column, frequent: dict[int, int], piece_size: float) -> Column:
+    """Into how many pieces a row's key is cut: 1 for all but the hot keys."""
+    piece_size = max(1.0, piece_size)
+    hot = {item: math.ceil(count / piece_size) for item, count in frequent.items() if count > piece_size}
     if not hot:
         return F.lit(1)
     pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrasift.operators.cleaning import null_non_finite
 from terrasift.operators.revisions import compare_versions
-from terrasift.sources.landed_csv import LandedCsv, read_lines
+from terrasift.sources.landed_csv import OUTCOME, LandedCsv, loaded_records, read_lines
 from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
@@ -19,13 +19,11 @@ COMPARED_MEASURES = ("pl_rade", "pl_bmasse", "pl_dens", "pl_orbsmax", "pl_insol"
 def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn landed catalogue CSV files of differing layouts into one typed table.
 
-    Writes the records to ``catalog_records``, and broken lines and unusable files, with the reason, to
-    ``catalog_rejects``. A rerun replaces both, so nothing is loaded twice.
+    One pass writes the records to ``catalog_records/outcome=loaded``, and broken lines and unusable files, with the
+    reason, to ``catalog_records/outcome=rejected``. A rerun replaces both, so nothing is loaded twice.
     """
-    output_dir = output_folder(spark, output_dir)
-    files = _landed_catalog(spark, data_dir)
-    write_table(files.rejected(), output_dir, "catalog_rejects")
-    return write_table(files.records(), output_dir, "catalog_records")
+    parsed = _landed_catalog(spark, data_dir).parsed()
+    return loaded_records(write_table(parsed, output_folder(spark, output_dir), "catalog_records", OUTCOME))
 
 
 def rejected_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:

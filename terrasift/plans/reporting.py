@@ -10,17 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift import filesystem
+from terrasift.operators.enrichment import enrich
 from terrasift.operators.joins import join_null_safe
 from terrasift.operators.medians import exact_medians
 from terrasift.operators.profiling import not_null_checks
-from terrasift.sources.landed_csv import LandedCsv, read_lines
-from terrasift.sources.schemas import REPORT_CSV_LINES, REPORT_TABLE
-from terrasift.sources.tables import write_table
-from terrasift.workspace import materialize, output_folder
-
-__all__ = ["load_report_table", "publish_fact_view", "fact_not_null_checks", "fact_method_rollup"]
+from terrasift.plans.ingestion import ingest_catalog_csv
+from terrasift.sources.landed_csv import LOADED, OUTCOME, LandedCsv, loaded_records, read_lines
+from terrasift.sources.schemas import HOST_SPECTYPES, REPORT_CSV_LINES, REPORT_TABLE
+from terrasift.sources.tables import read_table, write_table
+from terrasift.workspace import materialize, output_folder, scratch_scope
+
+__all__ = [
+    "load_report_table",
+    "publish_fact_view",
+    "download_to_fact_view",
+    "fact_not_null_checks",
+    "fact_method_rollup",
+]
 
 FACT_VIEW = "fact_mesures_planet"
+DOWNLOAD_TABLE = "enriched_download"
 
 # The columns of the fact view, under the French names that dashboards use, and the table column behind each.
 FACT_COLUMNS = {
@@ -52,10 +62,11 @@ REQUIRED_FACTS = ("nom_planete", "nom_etoile_hote", "methode_decouverte", "type_
 def load_report_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the warehouse table ``dataframefinal`` with the reporting CSV files, and account for every line.
 
-    Broken lines and unusable files go to ``report_rejects`` with the reason.
+    The table lies in ``report_records/outcome=loaded``. The same pass writes broken lines and unusable files, with
+    the reason, to ``report_records/outcome=rejected``.
     """
     files = _landed_reports(spark, data_dir)
-    return files.account(*_load(files, output_folder(spark, output_dir)))
+    return files.account(_load(files, output_folder(spark, output_dir)))
 
 
 def publish_fact_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,11 +76,21 @@ def publish_fact_view(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_folder(spark, output_dir)
     _load(_landed_reports(spark, data_dir), output_dir)
-    renamed = ", ".join(_renamings(list(FACT_COLUMNS)))
-    spark.sql(f"CREATE OR REPLACE VIEW {FACT_VIEW} AS SELECT {renamed} FROM {REPORT_TABLE.name}")
-    facts = spark.table(FACT_VIEW)
-    write_table(not_null_checks(facts, REQUIRED_FACTS), output_dir, "fact_test_results")
-    return facts
+    return _publish(spark, REPORT_TABLE.name, output_dir)
+
+
+def download_to_fact_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the landed catalogue download, enrich it, publish the fact view over it, test it and return its rows.
+
+    Writes ``catalog_records`` with its quarantine, replaces the warehouse table ``enriched_download`` and the view
+    ``fact_mesures_planet``, and records the tests in ``fact_test_results``. A file that lands twice changes nothing.
+    """
+    output_dir = output_folder(spark, output_dir)
+    catalog = ingest_catalog_csv(spark, data_dir, output_dir).drop("file_id", "line_no")
+    with scratch_scope(spark):
+        enriched = write_table(enrich(catalog, read_table(spark, data_dir, HOST_SPECTYPES)), output_dir, DOWNLOAD_TABLE)
+    _register(enriched, DOWNLOAD_TABLE, f"{output_dir}/{DOWNLOAD_TABLE}")
+    return _publish(spark, DOWNLOAD_TABLE, output_dir)
 
 
 def fact_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +131,25 @@ def _landed_reports(spark: SparkSession, data_dir: str) -> LandedCsv:
     return LandedCsv(read_lines(spark, data_dir, REPORT_CSV_LINES), REPORT_TABLE)
 
 
-def _load(files: LandedCsv, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def _load(files: LandedCsv, output_dir: str) -> DataFrame:
     """Write the warehouse table and the quarantine, and read both back."""
-    quarantined = write_table(files.rejected(), output_dir, "report_rejects")
-    name = REPORT_TABLE.name
-    files.records().write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{output_dir}/{name}")
-    return quarantined.sparkSession.table(name), quarantined
+    stored = write_table(files.parsed(), output_dir, "report_records", OUTCOME)
+    _register(loaded_records(stored), REPORT_TABLE.name, f"{output_dir}/report_records/{OUTCOME}={LOADED}")
+    return stored
+
+
+def _register(stored: DataFrame, name: str, folder: str) -> None:
+    """Point the external table ``name`` at the Parquet files of ``stored``, of which there may be none."""
+    spark = stored.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, filesystem.make_folder(spark, folder), "parquet", stored.schema)
+
+
+def _publish(spark: SparkSession, table: str, output_dir: str) -> DataFrame:
+    spark.sql(f"CREATE OR REPLACE VIEW {FACT_VIEW} AS SELECT {', '.join(_renamings(list(FACT_COLUMNS)))} FROM {table}")
+    facts = spark.table(FACT_VIEW)
+    write_table(not_null_checks(facts, REQUIRED_FACTS), output_dir, "fact_test_results")
+    return facts
 
 
 def _renamings(facts: Sequence[str]) -> list[str]:

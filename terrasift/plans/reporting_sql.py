@@ -1,6 +1,7 @@
 """DuckDB definitions of the results of ``reporting``."""
 
-from terrasift.plans.ingestion_sql import parsed_lines, typed_records
+from terrasift.plans.enrichment_sql import typed_and_distinct, with_derived_columns
+from terrasift.plans.ingestion_sql import CATALOG_RECORDS, parsed_lines, typed_records
 from terrasift.plans.reporting import FACT_COLUMNS, REQUIRED_FACTS
 from terrasift.sources.schemas import REPORT_TABLE
 
@@ -13,10 +14,11 @@ FROM (SELECT DISTINCT file_id FROM report_csv_lines) LEFT JOIN body USING (file_
 GROUP BY file_id
 """
 
-FACT_VIEW_ROWS = f"""
-SELECT {", ".join(f"{source} AS {name}" for name, source in FACT_COLUMNS.items())}
-FROM {typed_records("report_csv_lines", REPORT_TABLE)}
-"""
+_FACTS = ", ".join(f"{source} AS {name}" for name, source in FACT_COLUMNS.items())
+FACT_VIEW_ROWS = f"SELECT {_FACTS} FROM {typed_records('report_csv_lines', REPORT_TABLE)}"
+
+_DOWNLOAD = f"(SELECT * EXCLUDE (file_id, line_no) {CATALOG_RECORDS})"
+ENRICHED_FACT_VIEW_ROWS = f"SELECT {_FACTS} FROM {with_derived_columns(typed_and_distinct(_DOWNLOAD))}"
 
 NOT_NULL_RESULTS = f"WITH facts AS ({FACT_VIEW_ROWS}) " + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS n_rows, n_rows - count({name}) AS failures, failures = 0 AS passed

@@ -19,7 +19,7 @@ from terrasift.operators.cleaning import compute_once
 from terrasift.operators.joins import join_lookup
 from terrasift.operators.ordering import number_in_blocks
 from terrasift.sizing import measured
-from terrasift.sources.schemas import BIGINT, Table
+from terrasift.sources.schemas import BIGINT, STRING, Table
 from terrasift.sources.tables import read_table
 
 # Why a line is set aside. The first applies to all lines of its file.
@@ -27,6 +27,8 @@ NO_USABLE_HEADER = "no_usable_header"
 UNCLOSED_QUOTE = "unclosed_quote"
 TOO_MANY_FIELDS = "too_many_fields"
 
+OUTCOME, LOADED, REJECTED = "outcome", "loaded", "rejected"
+
 
 class LandedCsv:
     """The records of ``table`` in a table of CSV lines.
@@ -42,43 +44,53 @@ class LandedCsv:
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:
         """``file_id``, ``line_no`` and the typed ``columns`` (by default all) of every accepted line."""
-        columns = list(columns or self.table.columns)
+        return loaded_records(self.parsed(columns))
+
+    def rejected(self) -> DataFrame:
+        """The lines set aside, with their ``reason``. A rejected file's first line is among them."""
+        return rejected_lines(self.parsed([]))
+
+    def parsed(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Records and rejected lines from one pass, told apart by ``outcome``; each has nulls in the other's columns.
+
+        A load stores this partitioned by ``outcome``, and reads its parts with ``loaded_records`` and
+        ``rejected_lines``.
+        """
+        columns = self.table.columns if columns is None else columns
         by_type: dict[DataType, list[str]] = {}
         for name in columns:
             by_type.setdefault(self.table.types[name], []).append(name)
 
         # Each file's layout is worked out once, on its header: per type, the positions of that type's columns.
+        is_loaded = F.col("reason").isNull()
         positions, values, picks = {}, {}, {}
         for data_type, names in by_type.items():
             array = f"_{data_type.typeName()}s"
             positions[array] = F.array(*(self._position_of(name) for name in names))
-            values[array] = _read_fields(F.col(array), data_type)
+            values[array] = F.when(is_loaded, _read_fields(F.col(array), data_type))
             picks.update({name: f"{array}[{index}] AS `{name}`" for index, name in enumerate(names)})
+        values["line_text"] = F.when(~is_loaded, F.col("line_text"))
+        values[OUTCOME] = F.when(is_loaded, LOADED).otherwise(REJECTED)
+
+        is_first = F.col("line_no") == 1
         return (
-            self._accepted_lines(positions)
+            self._split_and_check(self.lines.where(is_first | (F.col("line_text") != "")), positions)
+            .where(~is_first | F.col("width").isNull())
             .withColumns(values)
-            .selectExpr("file_id", "line_no", *(picks[name] for name in columns))
+            .selectExpr("file_id", "line_no", *(picks[name] for name in columns), "line_text", "reason", OUTCOME)
         )
 
-    def rejected(self) -> DataFrame:
-        """The lines set aside, with their ``reason``. A rejected file's first line is among them."""
-        lines = self.lines.where((F.col("line_text") != "") | (F.col("line_no") == 1))
-        reason = F.col("reason")
-        is_rejected = F.when(F.col("line_no") == 1, reason == NO_USABLE_HEADER).otherwise(reason.isNotNull())
-        return self._split_and_check(lines, {}).where(is_rejected).select("file_id", "line_no", "line_text", reason)
-
-    def account(self, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
-        """Per file, what became of the lines after its header, counted from the tables that were written."""
+    def account(self, stored: DataFrame) -> DataFrame:
+        """Per file, what became of the lines after its header, counted from the ``parsed`` table as it was written."""
         outcomes = (
-            self.lines.select("file_id", "line_no", F.when(F.col("line_text") == "", "empty").alias("outcome"))
-            .union(loaded.select("file_id", "line_no", F.lit("loaded")))
-            .union(quarantined.select("file_id", "line_no", F.lit("rejected")))
+            self.lines.select("file_id", "line_no", F.when(F.col("line_text") == "", "empty").alias(OUTCOME))
+            .union(stored.select("file_id", "line_no", OUTCOME))
             .union(self._headers.select("file_id", F.lit(1), F.lit("header")))
         )
-        outcome, in_body = F.col("outcome"), F.col("line_no") != 1
+        outcome, in_body = F.col(OUTCOME), F.col("line_no") != 1
         return outcomes.groupBy("file_id").agg(
             (F.count_if(outcome == "header") > 0).alias("file_accepted"),
-            *(F.count_if(in_body & (outcome == name)).alias(f"n_{name}") for name in ("loaded", "rejected", "empty")),
+            *(F.count_if(in_body & (outcome == name)).alias(f"n_{name}") for name in (LOADED, REJECTED, "empty")),
         )
 
     def inferred_types(self) -> DataFrame:
@@ -87,7 +99,7 @@ class LandedCsv:
         A column of whole numbers with a gap counts as double, as does a column without values.
         """
         cells = (
-            self._accepted_lines({})
+            self._accepted_lines()
             .select("file_id", F.posexplode("fields").alias("index", "text"))
             .withColumn("text", csv_text.unquote(F.col("text")))
             .withColumn("text", csv_text.null_if_missing(F.col("text")))
@@ -135,9 +147,9 @@ class LandedCsv:
         found = [F.nullifzero(F.array_position("header", name)) for name in self.table.spellings_of(column)]
         return F.coalesce(*found).cast("int")
 
-    def _accepted_lines(self, from_header: dict[str, Column]) -> DataFrame:
+    def _accepted_lines(self) -> DataFrame:
         body = self.lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-        return self._split_and_check(body, from_header).where(F.col("reason").isNull())
+        return self._split_and_check(body, {}).where(F.col("reason").isNull())
 
     def _split_and_check(self, lines: DataFrame, from_header: dict[str, Column]) -> DataFrame:
         """``lines`` with their ``fields``, any ``reason`` to reject them, and columns computed from their header."""
@@ -155,9 +167,18 @@ class LandedCsv:
         )
 
 
-def record_schema(table: Table) -> StructType:
-    """The schema of ``LandedCsv.records``."""
-    return Table(table.name, {"file_id": BIGINT, "line_no": BIGINT, **table.types}).schema
+def parsed_schema(table: Table) -> StructType:
+    """The schema of ``LandedCsv.parsed``."""
+    rejection = dict.fromkeys(["line_text", "reason", OUTCOME], STRING)
+    return Table(table.name, {"file_id": BIGINT, "line_no": BIGINT, **table.types, **rejection}).schema
+
+
+def loaded_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col(OUTCOME) == LOADED).drop("line_text", "reason", OUTCOME)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col(OUTCOME) == REJECTED).select("file_id", "line_no", "line_text", "reason")
 
 
 def _read_fields(positions: Column, data_type: DataType) -> Column:

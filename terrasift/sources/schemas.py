@@ -20,11 +20,12 @@ TIMESTAMP = T.TimestampType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and required columns, with the other spellings under which a column may arrive."""
+    """A table's name and required columns, their other spellings, and those of them that never hold a null."""
 
     name: str
     types: Mapping[str, T.DataType]
     spellings: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    never_null: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -82,11 +83,12 @@ CATALOG_REVISIONS = Table(
         "is_retracted": BOOLEAN,
         **PLANET_CATALOG.types,
     },
+    never_null=("revision_id", "revised_at", "received_at", "is_retracted", "pl_name"),
 )
 
 _CSV_LINE = {"file_id": BIGINT, "line_no": BIGINT, "line_text": STRING}
-CATALOG_CSV_LINES = Table("catalog_csv_lines", _CSV_LINE)
-REPORT_CSV_LINES = Table("report_csv_lines", _CSV_LINE)
+CATALOG_CSV_LINES = Table("catalog_csv_lines", _CSV_LINE, never_null=tuple(_CSV_LINE))
+REPORT_CSV_LINES = Table("report_csv_lines", _CSV_LINE, never_null=tuple(_CSV_LINE))
 
 # The records in the reporting CSV files, and the warehouse table that holds them.
 REPORT_TABLE = Table(
@@ -199,4 +201,5 @@ MODEL_SCORES = Table(
         "score": DOUBLE,
         "scored_at": TIMESTAMP,
     },
+    never_null=("score_id", "model_id", "stage", "repeat_no", "row_id", "pt_habitable", "scored_at"),
 )

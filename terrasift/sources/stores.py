@@ -6,14 +6,18 @@ therefore leaves the earlier state as it was, on file systems with or without at
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from terrasift import filesystem
 
 _MARKER = "_COMMITTED"
+_KEY_RANGES = 32
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,15 +36,23 @@ class _NumberedFolders:
         """Numbers of the finished writes, ascending."""
         return sorted(int(marker.split("/")[-2]) for marker in filesystem.glob(self.spark, f"{self.path}/*/{_MARKER}"))
 
+    def holds(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._marker(number))
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{number:010d}"
 
-    def _write(self, df: DataFrame, number: int) -> DataFrame:
-        folder = self._folder(number)
-        if not filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
-            df.write.mode("overwrite").parquet(folder)
-            filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
-        return self.spark.read.schema(df.schema).parquet(folder)
+    def _marker(self, number: int) -> str:
+        return f"{self._folder(number)}/{_MARKER}"
+
+    def _write(self, df: DataFrame, number: int, prepare: Callable[[DataFrame], str] | None = None) -> DataFrame:
+        is_new = not self.holds(number)
+        if is_new:
+            df.write.mode("overwrite").parquet(self._folder(number))
+        stored = self.spark.read.schema(df.schema).parquet(self._folder(number))
+        if is_new:
+            filesystem.write_text(self.spark, self._marker(number), prepare(stored) if prepare else "")
+        return stored
 
     def _read(self, numbers: Iterable[int]) -> DataFrame:
         folders = [self._folder(number) for number in numbers]
@@ -68,9 +80,18 @@ class SnapshotTable(_NumberedFolders):
         number = self.version() if version is None else version
         return self._read([number] if number >= 0 else [])
 
-    def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``df``, which may be derived from this table, the current version, and read it back."""
-        return self._write(df, self.version() + 1 if version is None else version)
+    def replace(
+        self, df: DataFrame, version: int | None = None, prepare: Callable[[DataFrame], str] | None = None
+    ) -> DataFrame:
+        """Make ``df``, which may be derived from this table, the current version, and read it back.
+
+        ``prepare`` sees the written rows before they count, and returns a note that is committed with them.
+        """
+        return self._write(df, self.version() + 1 if version is None else version, prepare)
+
+    def note(self) -> str:
+        """What was committed with the current version."""
+        return filesystem.read_text(self.spark, self._marker(self.version()))
 
 
 class AppendTable(_NumberedFolders):
@@ -80,8 +101,51 @@ class AppendTable(_NumberedFolders):
         """Store the batch and read it back."""
         return self._write(df, batch_id)
 
-    def read(self, after: int = -1) -> DataFrame:
-        return self._read(number for number in self.committed() if number > after)
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """All batches, or the given ones."""
+        return self._read(self.committed() if batch_ids is None else batch_ids)
+
+
+class SeenKeys(_NumberedFolders):
+    """The integer keys of batches numbered 0, 1, 2 and so on, kept so that looking some up stays cheap.
+
+    Keys lie in sorted runs that merge like the digits of a binary counter. After n batches there is one run for
+    each binary 1 of n, so at most 20 after a million, and their names follow from n without listing anything.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, StructType().add(key, LongType()))
+        self.key = key
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The keys of all earlier batches. A batch that is repeated after a stop sees the same ones again."""
+        return self._read(self._runs(batch_id))
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows whose key is in no earlier batch.
+
+        Only some narrow ranges around the rows' own keys are read, so Parquet statistics skip the rest of each run
+        even if one key is very old.
+        """
+        key = F.col(self.key)
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first() if batch_id else (None, None)
+        if lowest is None:
+            return rows
+        cell = F.floor(key / ((highest - lowest + 1) / _KEY_RANGES))
+        ranges = rows.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+        is_near = reduce(or_, (key.between(low, high) for _, low, high in ranges))
+        return rows.join(self.before(batch_id).where(is_near), self.key, "left_anti")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        absorbed = self._read(set(self._runs(batch_id)) - set(self._runs(batch_id + 1)))
+        self._write(rows.select(self.key).union(absorbed).orderBy(self.key), batch_id)
+
+    @staticmethod
+    def _runs(n_batches: int) -> Iterator[int]:
+        """The runs that hold the first ``n_batches``, each named after its last batch."""
+        while n_batches:
+            yield n_batches - 1
+            n_batches &= n_batches - 1
 
 
 class UpsertTable:
@@ -98,7 +162,7 @@ class UpsertTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        snapshot_every: int,
+        snapshot_every: int = 20,
     ):
         self._snapshot = SnapshotTable(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", schema)
@@ -106,12 +170,16 @@ class UpsertTable:
         self._snapshot_every = snapshot_every
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
+        """Store the next batch. Only the batches since the last snapshot are looked at."""
         self._changes.append(self._merge(df), batch_id)
-        if batch_id - self._snapshot.version() >= self._snapshot_every:
-            self._snapshot.replace(self.read(), version=batch_id)
+        version = next(filter(self._snapshot.holds, range(batch_id, -1, -1)), -1)
+        if batch_id - version >= self._snapshot_every:
+            self._snapshot.replace(self._merged(version, range(version + 1, batch_id + 1)), version=batch_id)
 
     def read(self) -> DataFrame:
         version = self._snapshot.version()
-        rows = self._snapshot.read(version).unionByName(self._changes.read(after=version))
-        n_parts = (version >= 0) + sum(number > version for number in self._changes.committed())
-        return self._merge(rows) if n_parts > 1 else rows
+        return self._merged(version, [number for number in self._changes.committed() if number > version])
+
+    def _merged(self, version: int, batch_ids: Sequence[int]) -> DataFrame:
+        rows = self._snapshot.read(version).unionByName(self._changes.read(batch_ids))
+        return self._merge(rows) if (version >= 0) + len(batch_ids) > 1 else rows

@@ -6,10 +6,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrasift.sources.landed_csv import LandedCsv, landing_folder, number_lines, record_schema, with_file_position
+from terrasift.sources import landed_csv
 from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG
 from terrasift.sources.stores import AppendTable
-from terrasift.streaming.runner import Pace, run_stream, stream_reader, stream_table
+from terrasift.streaming.runner import Pace, run_stream, run_table_stream, stream_reader
 from terrasift.workspace import output_folder
 
 __all__ = ["stream_ingest_catalog_csv"]
@@ -18,25 +18,20 @@ __all__ = ["stream_ingest_catalog_csv"]
 def stream_ingest_catalog_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load each newly landed CSV file once, into ``streamed_records`` and, with reasons, ``streamed_rejects``.
+    """Load each newly landed CSV file once into ``streamed_records``, where ``outcome`` marks the rejected lines.
 
     A CSV file must land whole: moved into the landing folder, or with all its lines added to the table at once.
     """
-    output_dir = output_folder(spark, output_dir)
-    records = AppendTable(spark, f"{output_dir}/streamed_records", record_schema(PLANET_CATALOG))
-    rejects = AppendTable(spark, f"{output_dir}/streamed_rejects")
+    path = f"{output_folder(spark, output_dir)}/streamed_records"
+    table = AppendTable(spark, path, landed_csv.parsed_schema(PLANET_CATALOG))
 
-    folder = landing_folder(spark, data_dir, CATALOG_CSV_LINES)
-    if folder:
-        landed = with_file_position(stream_reader(spark, pace).text(folder))
+    def store_lines(lines: DataFrame, batch_id: int) -> None:
+        table.append(landed_csv.LandedCsv(lines, PLANET_CATALOG).parsed(), batch_id)
+
+    if folder := landed_csv.landing_folder(spark, data_dir, CATALOG_CSV_LINES):
+        landed = landed_csv.with_file_position(stream_reader(spark, pace).text(folder))
+        run_stream(landed, lambda batch, number: store_lines(landed_csv.number_lines(batch), number), path, pace)
     else:
         # One CSV file may span several Parquet files, which must not be dealt into different batches.
-        landed = stream_table(spark, data_dir, CATALOG_CSV_LINES, replace(pace, files_per_batch=None))
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        files = LandedCsv(number_lines(batch) if folder else batch, PLANET_CATALOG)
-        rejects.append(files.rejected(), batch_id)
-        records.append(files.records(), batch_id)
-
-    run_stream(landed, store_batch, f"{output_dir}/streamed_records_checkpoint", pace)
-    return records.read()
+        run_table_stream(spark, data_dir, CATALOG_CSV_LINES, store_lines, path, replace(pace, files_per_batch=None))
+    return landed_csv.loaded_records(table.read())

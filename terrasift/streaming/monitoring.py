@@ -9,30 +9,39 @@ from terrasift.columns import PREDICTED
 from terrasift.functions.times import utc_date
 from terrasift.operators import metrics
 from terrasift.sources.schemas import MODEL_RUNS, MODEL_SCORES
-from terrasift.sources.stores import SnapshotTable
+from terrasift.sources.stores import UpsertTable, empty_table
 from terrasift.sources.tables import read_table
-from terrasift.streaming.runner import Pace, run_stream, stream_table
+from terrasift.streaming.runner import Pace, run_table_stream
 from terrasift.workspace import output_folder
 
 __all__ = ["stream_daily_metrics"]
 
+_DAY = ("model_id", "stage", "scored_day")
+
 
 def stream_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each model's daily confusion counts, precision, recall, F1 and failed scores in ``daily_metrics``.
 
-    The state is one row of counts per model, stage and UTC day. That is small enough to keep without a
-    watermark, so a score counts toward its own day however late it is logged.
+    A batch adds its own counts to the models, stages and UTC days that it touches, and writes no other row. There is
+    no watermark, so a score counts toward its own day however late it is logged.
     """
-    output_dir = output_folder(spark, output_dir)
-    scores = stream_table(spark, data_dir, MODEL_SCORES, pace)
-    daily = (
-        metrics.with_model_prediction(scores, read_table(spark, data_dir, MODEL_RUNS))
-        .groupBy("model_id", "stage", utc_date(F.col("scored_at")).alias("scored_day"))
-        .agg(F.count_if(F.isnull(PREDICTED)).alias("n_failed"), *metrics.confusion_aggregates())
-        .transform(metrics.with_measures)
-    )
-    table = SnapshotTable(spark, f"{output_dir}/daily_metrics", daily.schema)
-    run_stream(daily, lambda days, _: table.replace(days), f"{output_dir}/daily_metrics_checkpoint", pace, "complete")
+    models = read_table(spark, data_dir, MODEL_RUNS)
+
+    def counts(scores: DataFrame) -> DataFrame:
+        return (
+            metrics.with_model_prediction(scores.withColumn("scored_day", utc_date(F.col("scored_at"))), models)
+            .groupBy(*_DAY)
+            .agg(F.count_if(F.isnull(PREDICTED)).alias("n_failed"), *metrics.confusion_aggregates())
+        )
+
+    path = f"{output_folder(spark, output_dir)}/daily_metrics"
+    table = UpsertTable(spark, path, _totals(counts(empty_table(spark, MODEL_SCORES.schema))).schema, _totals)
+    run_table_stream(spark, data_dir, MODEL_SCORES, lambda rows, number: table.upsert(counts(rows), number), path, pace)
     return table.read()
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_failed", *metrics.CONFUSION_CELLS))
+    return metrics.with_measures(counts.groupBy(*_DAY).agg(*sums))

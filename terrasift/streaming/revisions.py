@@ -1,7 +1,7 @@
 """Jobs over the stream of catalogue revisions, which arrive late, out of order and sometimes twice.
 
 No watermark is used, since neither a late revision nor a late copy may be mishandled. Rather than holding every
-id ever seen in stream state, a job recognises copies by the ids in the table it has already written.
+id ever seen in stream state, a job recognises copies by a compacted table of the ids it has handled.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from terrasift.operators.revisions import winning_revisions
 from terrasift.plans.scoring import fit_and_save_model
 from terrasift.sizing import measured
 from terrasift.sources.schemas import CATALOG_REVISIONS, HOST_SPECTYPES, PLANET_CATALOG, PLANET_EXPORT
-from terrasift.sources.stores import AppendTable, UpsertTable, empty_table
+from terrasift.sources.stores import AppendTable, SeenKeys, UpsertTable, empty_table
 from terrasift.sources.tables import read_table, write_table
-from terrasift.streaming.runner import Pace, run_stream, stream_table
+from terrasift.streaming.runner import BatchHandler, Pace, run_table_stream
 from terrasift.workspace import materialize, output_folder, scratch_scope
 
 __all__ = [
@@ -60,20 +60,19 @@ def stream_distinct_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each revision once, whole, to ``revision_history``; return the history with each arrival's delay."""
-    revisions = stream_table(spark, data_dir, CATALOG_REVISIONS, pace)
-    history = _append_once(revisions, lambda fresh: fresh, f"{output_folder(spark, output_dir)}/revision_history", pace)
+    path = f"{output_folder(spark, output_dir)}/revision_history"
+    history = _append_once(spark, data_dir, lambda fresh: fresh, path, pace)
     delay = whole_seconds_between(F.col("revised_at"), F.col("received_at")).alias("delay_seconds")
     return history.select("revision_id", "pl_name", "is_retracted", "revised_at", "received_at", delay)
 
 
 def stream_latest_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), snapshot_every: int = 20
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each revised planet's winning revision in ``latest_revisions``; retracted planets stay, flagged."""
     path = f"{output_folder(spark, output_dir)}/latest_revisions"
-    table = UpsertTable(spark, path, CATALOG_REVISIONS.schema, winning_revisions, snapshot_every)
-    revisions = null_non_finite(stream_table(spark, data_dir, CATALOG_REVISIONS, pace))
-    run_stream(revisions, table.upsert, f"{path}_checkpoint", pace)
+    table = UpsertTable(spark, path, CATALOG_REVISIONS.schema, lambda rows: winning_revisions(null_non_finite(rows)))
+    run_table_stream(spark, data_dir, CATALOG_REVISIONS, table.upsert, path, pace)
     return table.read().select(
         "pl_name", "revision_id", "revised_at", "is_retracted", "hostname", "pl_rade", "pl_bmasse", "pl_insol"
     )
@@ -83,26 +82,22 @@ def stream_not_null_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Test per UTC day that revisions name a host and a discovery method; keeps ``daily_checks`` up to date."""
-    output_dir = output_folder(spark, output_dir)
     failures = [f"null_{name}" for name in REQUIRED_COLUMNS]
-    findings = _live_revisions(spark, data_dir, pace).select(
-        "revision_id",
-        utc_date(F.col("revised_at")).alias("revised_day"),
-        F.lit(1).alias("n_revisions"),
-        *(F.isnull(name).cast("int").alias(failure) for name, failure in zip(REQUIRED_COLUMNS, failures)),
-    )
+
+    def findings(revisions: DataFrame) -> DataFrame:
+        return _live(revisions).select(
+            utc_date(F.col("revised_at")).alias("revised_day"),
+            F.lit(1).alias("n_revisions"),
+            *(F.isnull(name).cast("int").alias(failure) for name, failure in zip(REQUIRED_COLUMNS, failures)),
+        )
 
     def per_day(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("revised_day").agg(*(F.sum(name).alias(name) for name in ("n_revisions", *failures)))
         return totals.withColumn("passed", sum(map(F.col, failures)) == 0)
 
-    checked = AppendTable(spark, f"{output_dir}/checked_revisions", findings.schema)
-    daily = UpsertTable(spark, f"{output_dir}/daily_checks", per_day(findings).schema, per_day, snapshot_every=1)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        daily.upsert(checked.append(first_deliveries(batch, checked), batch_id), batch_id)
-
-    run_stream(findings, store_batch, f"{output_dir}/daily_checks_checkpoint", pace)
+    path = f"{output_folder(spark, output_dir)}/daily_checks"
+    daily = UpsertTable(spark, path, per_day(findings(empty_table(spark, CATALOG_REVISIONS.schema))).schema, per_day)
+    _run_first_deliveries(spark, data_dir, lambda fresh, batch_id: daily.upsert(findings(fresh), batch_id), path, pace)
     return daily.read()
 
 
@@ -112,8 +107,7 @@ def stream_enrich_revisions(
     """Enrich and label revised planets as they arrive, appending them to ``enriched_revisions``."""
     output_dir = output_folder(spark, output_dir)
     enrich = _revision_enricher(spark, data_dir, output_dir)
-    enriched = _append_once(_live_revisions(spark, data_dir, pace), enrich, f"{output_dir}/enriched_revisions", pace)
-    return enriched.select(*ENRICHED_COLUMNS)
+    return _append_once(spark, data_dir, enrich, f"{output_dir}/enriched_revisions", pace).select(*ENRICHED_COLUMNS)
 
 
 def stream_score_revisions(
@@ -140,37 +134,33 @@ def stream_score_revisions(
     def score(revisions: DataFrame) -> DataFrame:
         return model.predict(enrich(revisions)).select("revision_id", "st_spectype", "pl_name", LABEL, SCORE, PREDICTED)
 
-    return _append_once(_live_revisions(spark, data_dir, pace), score, f"{output_dir}/revision_scores", pace)
+    return _append_once(spark, data_dir, score, f"{output_dir}/revision_scores", pace)
 
 
-def first_deliveries(batch: DataFrame, stored: AppendTable) -> DataFrame:
-    """One copy of each revision in ``batch`` that ``stored`` does not hold yet.
+def _run_first_deliveries(spark: SparkSession, data_dir: str, store_batch: BatchHandler, path: str, pace: Pace) -> None:
+    """Hand ``store_batch`` one copy of each revision that no earlier batch held."""
+    seen = SeenKeys(spark, f"{path}/seen_ids", "revision_id")
 
-    Only stored ids within the batch's id range are read, so Parquet statistics skip most of a long history.
-    """
-    revisions = batch.dropDuplicates(["revision_id"])
-    if not stored.committed():
-        return revisions
-    lowest, highest = batch.agg(F.min("revision_id"), F.max("revision_id")).first()
-    seen = stored.read().select("revision_id").where(F.col("revision_id").between(lowest, highest))
-    return revisions.join(seen, "revision_id", "left_anti")
+    def store_fresh(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.unseen(batch, batch_id).dropDuplicates(["revision_id"])
+        store_batch(fresh, batch_id)
+        seen.add(fresh, batch_id)
+
+    run_table_stream(spark, data_dir, CATALOG_REVISIONS, store_fresh, path, pace)
 
 
-def _live_revisions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+def _live(revisions: DataFrame) -> DataFrame:
     """The revisions that are not retractions, with non-finite numbers as null."""
-    return null_non_finite(stream_table(spark, data_dir, CATALOG_REVISIONS, pace).where(~F.col("is_retracted")))
+    return null_non_finite(revisions.where(~F.col("is_retracted")))
 
 
-def _append_once(revisions: DataFrame, process: Callable[[DataFrame], DataFrame], path: str, pace: Pace) -> DataFrame:
-    """Append the outcome of ``process`` for each revision's first delivery; it must keep every ``revision_id``."""
-    spark = revisions.sparkSession
+def _append_once(
+    spark: SparkSession, data_dir: str, process: Callable[[DataFrame], DataFrame], path: str, pace: Pace
+) -> DataFrame:
+    """Append the outcome of ``process`` for each revision's first delivery."""
     table = AppendTable(spark, path)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(process(first_deliveries(batch, table)), batch_id)
-
-    run_stream(revisions, store_batch, f"{path}_checkpoint", pace)
-    return table.read() if table.committed() else process(empty_table(spark, revisions.schema))
+    _run_first_deliveries(spark, data_dir, lambda fresh, batch_id: table.append(process(fresh), batch_id), path, pace)
+    return table.read() if table.holds(0) else process(empty_table(spark, CATALOG_REVISIONS.schema))
 
 
 def _revision_enricher(spark: SparkSession, data_dir: str, output_dir: str) -> Callable[[DataFrame], DataFrame]:
@@ -190,7 +180,7 @@ def _revision_enricher(spark: SparkSession, data_dir: str, output_dir: str) -> C
     host_types = spark.read.parquet(f"{basis}/host_types")
 
     def enrich(revisions: DataFrame) -> DataFrame:
-        typed = enrichment.complete_spectral_types(measured(revisions), host_types)
+        typed = enrichment.complete_spectral_types(measured(_live(revisions)), host_types)
         return enrichment.derive_columns(typed, luminosities)
 
     return enrich

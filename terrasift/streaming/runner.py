@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from terrasift import filesystem
 from terrasift.sources.schemas import Table
+from terrasift.sources.tables import MissingColumnsError
 from terrasift.workspace import scratch_scope
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+_FILE = "_file"
+_OWNER = "_STREAM_ID"
+_REMEDY = "restore both from one backup, or start again in a new output folder"
+
+
+class CheckpointMismatchError(ValueError):
+    """A stream's result and its checkpoint do not belong together, so going on would lose rows."""
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,38 +46,73 @@ def stream_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files of ``table`` as they land, under its declared schema."""
+def run_table_stream(
+    spark: SparkSession, data_dir: str, table: Table, store_batch: BatchHandler, result_path: str, pace: Pace
+) -> None:
+    """``run_stream`` over the Parquet files of ``table`` as they land, under its declared schema.
+
+    A file that lacks a column, or has a null where none may be, stops the stream before its batch is stored.
+    """
     name = f"{table.name}.parquet"
     if not filesystem.exists(spark, f"{data_dir}/{name}"):
         raise FileNotFoundError(f"{data_dir} holds no {name} to watch")
     if filesystem.is_file(spark, f"{data_dir}/{name}"):
         # A file stream takes a folder or a pattern, so a table of one file is written as a pattern.
         name = f"{{{name}}}"
-    return stream_reader(spark, pace).schema(table.schema).parquet(f"{data_dir}/{name}")
+    stream = stream_reader(spark, pace).schema(table.schema).parquet(f"{data_dir}/{name}")
 
+    def check_and_store(batch: DataFrame, batch_id: int) -> None:
+        _check_files(batch, table)
+        store_batch(batch.drop(_FILE), batch_id)
+
+    run_stream(stream.withColumn(_FILE, F.col("_metadata.file_path")), check_and_store, result_path, pace)
 
-def run_stream(
-    stream: DataFrame,
-    store_batch: Callable[[DataFrame, int], None],
-    checkpoint_dir: str,
-    pace: Pace,
-    output_mode: str = "append",
-) -> None:
-    """Hand each batch and its number to ``store_batch`` until the stream ends.
+
+def run_stream(stream: DataFrame, store_batch: BatchHandler, result_path: str, pace: Pace) -> None:
+    """Hand each batch and its number to ``store_batch``, which writes below ``result_path``, until the stream ends.
 
     After a stop Spark repeats the unfinished batch under the same number. The tables of ``sources.stores``
-    ignore a number they already hold, which makes every row count exactly once.
+    ignore a number they already hold, which makes every row count exactly once. Numbers mean something only within
+    one checkpoint, here ``<result_path>_checkpoint``, so the result and the checkpoint must be kept together.
     """
+    spark = stream.sparkSession
+    checkpoint = f"{result_path}_checkpoint"
+    owner_file = f"{result_path}/{_OWNER}"
+    owner = filesystem.read_text(spark, owner_file) if filesystem.exists(spark, owner_file) else None
+    if owner not in (None, _query_id(spark, checkpoint)):
+        raise CheckpointMismatchError(f"{result_path} was not written from {checkpoint}; {_REMEDY}")
+    if not filesystem.exists(spark, result_path) and filesystem.glob(spark, f"{checkpoint}/commits/[0-9]*"):
+        raise CheckpointMismatchError(f"{checkpoint} has delivered batches, but {result_path} is gone; {_REMEDY}")
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
+        if not filesystem.exists(spark, owner_file):
+            filesystem.write_text(spark, owner_file, _query_id(spark, checkpoint))
+        with scratch_scope(spark):
             store_batch(batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_and_tidy).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint_dir).start()
+    writer = stream.writeStream.foreachBatch(store_and_tidy).trigger(**trigger)
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps across restarts; empty before its first start."""
+    metadata = f"{checkpoint}/metadata"
+    return json.loads(filesystem.read_text(spark, metadata))["id"] if filesystem.exists(spark, metadata) else ""
+
+
+def _check_files(batch: DataFrame, table: Table) -> None:
+    """An absent column reads as null, so only the files with a wholly null column need to be opened again."""
+    present = batch.groupBy(_FILE).agg(F.count("*"), *(F.count(name) for name in table.columns))
+    for path, n_rows, *counts in present.toLocalIterator():
+        n_values = dict(zip(table.columns, counts))
+        if 0 in counts:
+            stored = {name.lower() for name in batch.sparkSession.read.parquet(unquote(path)).columns}
+            if missing := [name for name in table.columns if name.lower() not in stored]:
+                raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
+        if with_nulls := [name for name in table.never_null if n_values[name] < n_rows]:
+            raise ValueError(f"{path} has nulls in {', '.join(with_nulls)}")

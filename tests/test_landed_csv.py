@@ -76,7 +76,7 @@ def test_raw_files_keep_their_line_numbers_when_read_in_many_splits(spark, tmp_p
 def test_ingesting_again_loads_nothing_twice_and_every_line_is_placed(spark, sample_dir, tmp_path):
     ingestion.ingest_catalog_csv(spark, sample_dir, str(tmp_path))
     records = ingestion.ingest_catalog_csv(spark, sample_dir, str(tmp_path))
-    rejects = spark.read.parquet(f"{tmp_path}/catalog_rejects").where("line_no > 1")
+    rejects = spark.read.parquet(f"{tmp_path}/catalog_records/outcome=rejected").where("line_no > 1")
     lines = read_lines(spark, sample_dir, CATALOG_CSV_LINES).where("line_no > 1 AND line_text <> ''")
     placed, expected = (tuples(df.select("file_id", "line_no")) for df in (records.unionByName(rejects, True), lines))
     assert_same_rows(placed, expected)

@@ -61,6 +61,7 @@ DEFINITIONS = {
     ingestion.compare_old_export: ingestion_sql.PLANET_CHANGES,
     reporting.load_report_table: reporting_sql.LINES_PER_OUTCOME,
     reporting.publish_fact_view: reporting_sql.FACT_VIEW_ROWS,
+    reporting.download_to_fact_view: reporting_sql.ENRICHED_FACT_VIEW_ROWS,
     reporting.fact_not_null_checks: reporting_sql.NOT_NULL_RESULTS,
     reporting.fact_method_rollup: reporting_sql.METHOD_ROLLUP,
     features.build_feature_table: features_sql.FEATURE_TABLE,

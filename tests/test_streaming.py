@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from terrasift import filesystem
 from terrasift.plans import ingestion_sql
-from terrasift.sources.schemas import CATALOG_CSV_LINES, CATALOG_REVISIONS, MODEL_SCORES
-from terrasift.sources.stores import AppendTable
+from terrasift.sources.landed_csv import rejected_lines
+from terrasift.sources.schemas import CATALOG_CSV_LINES, CATALOG_REVISIONS, MODEL_RUNS, MODEL_SCORES
+from terrasift.sources.stores import AppendTable, SeenKeys
 from terrasift.streaming import ingestion, monitoring, monitoring_sql, revisions, revisions_sql
-from terrasift.streaming.runner import Pace
+from terrasift.streaming.runner import CheckpointMismatchError, Pace
+from tests.awkward_tables import START
 from tests.helpers import assert_matches_sql, tuples, write_rows
 
 STREAMS = {
@@ -76,10 +78,64 @@ def test_raw_csv_files_are_loaded_as_they_land(spark, tmp_path):
     # The cut line is made up for the test.
     (landing / "two.csv").write_text('pl_rade,pl_name\n4,"cut\n3,c\n')
     assert loaded() == [("a", 1, 2), ("b", 2, 4), ("c", 3, 3)]
-    rejects = AppendTable(spark, f"{tmp_path}/out/streamed_rejects").read()
+    rejects = rejected_lines(AppendTable(spark, f"{tmp_path}/out/streamed_records").read())
     assert tuples(rejects.select("line_text", "reason")) == [('4,"cut', "unclosed_quote")]
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "catalog_revisions.parquet").mkdir()
     assert revisions.stream_distinct_revisions(spark, str(tmp_path)).isEmpty()
+
+
+def revision(revision_id, **changes):
+    usual = {"revised_at": START, "received_at": START, "is_retracted": False, "pl_name": "P"}
+    return {"revision_id": revision_id, **usual, **changes}
+
+
+def test_a_result_and_a_checkpoint_are_refused_without_each_other(spark, tmp_path):
+    write_rows(tmp_path, CATALOG_REVISIONS, [revision(1)], part=0)
+    revisions.stream_distinct_revisions(spark, str(tmp_path), f"{tmp_path}/out")
+    write_rows(tmp_path, CATALOG_REVISIONS, [revision(2)], part=1)
+    for survivor, message in (("revision_history", "was not written from"), ("revision_history_checkpoint", "is gone")):
+        shutil.copytree(f"{tmp_path}/out/{survivor}", f"{tmp_path}/only_{survivor}/{survivor}")
+        with pytest.raises(CheckpointMismatchError, match=message):
+            revisions.stream_distinct_revisions(spark, str(tmp_path), f"{tmp_path}/only_{survivor}")
+
+
+@pytest.mark.parametrize("column", ["is_retracted", "hostname"])
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, tmp_path, column):
+    write_rows(tmp_path, CATALOG_REVISIONS, [revision(1)], part=0)
+    folder = tmp_path / "catalog_revisions.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns(column), folder / "part 1.parquet")
+    with pytest.raises(StreamingQueryException, match=f"1.parquet lacks required columns: {column}"):
+        revisions.stream_not_null_checks(spark, str(tmp_path))
+
+
+def test_a_null_where_none_may_be_stops_the_stream(spark, tmp_path):
+    write_rows(tmp_path, CATALOG_REVISIONS, [revision(1), revision(2, is_retracted=None)])
+    with pytest.raises(StreamingQueryException, match="has nulls in is_retracted"):
+        revisions.stream_latest_revisions(spark, str(tmp_path))
+
+
+def test_a_batch_reads_few_files_of_ids_and_still_recognises_a_very_late_copy(spark, tmp_path):
+    seen = SeenKeys(spark, str(tmp_path), "id")
+    for batch_id in range(17):
+        assert len(seen.before(batch_id).inputFiles()) == batch_id.bit_count()
+        seen.add(spark.range(10 * batch_id, 10 * batch_id + 10), batch_id)
+    assert sorted(tuples(seen.before(17))) == [(key,) for key in range(170)]
+    late = spark.range(-1, 1).union(spark.range(169, 171))
+    assert sorted(tuples(seen.unseen(late, 17))) == [(-1,), (170,)]
+    assert sorted(tuples(seen.unseen(late, 16))) == [(-1,), (169,), (170,)]
+
+
+def test_a_batch_of_scores_writes_only_the_days_that_it_touches(spark, tmp_path):
+    def score(day):
+        usual = {"model_id": 1, "stage": "test", "repeat_no": 0, "row_id": 1, "pt_habitable": 1, "score": 0.9}
+        return {"score_id": day, "scored_at": START.replace(day=day), **usual}
+
+    write_rows(tmp_path, MODEL_RUNS, [])
+    for part, days in enumerate([(1, 2, 3), (2,)]):
+        write_rows(tmp_path, MODEL_SCORES, map(score, days), part)
+        daily = monitoring.stream_daily_metrics(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(tuples(daily.selectExpr("day(scored_day)", "tp"))) == [(1, 1), (2, 2), (3, 1)]
+    assert AppendTable(spark, f"{tmp_path}/out/daily_metrics/changes").read([1]).count() == 1
