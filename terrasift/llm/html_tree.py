@@ -85,6 +85,10 @@ class Pages:
         self.forest = Forest(np.array(parents), np.array(depths))
         self.page = np.cumsum(np.array(depths) == 0) - 1
         self._kinds = np.array(kinds)
+        # A table or list around a title or several paragraphs only serves the layout.
+        is_layout = self.forest.sum_up(3 * self.is_kind("title") + self.is_kind("paragraph")) >= 3
+        is_layout &= self.is_kind("list", "item")
+        self._kinds[is_layout] = self._kinds[is_layout] & ~(_BIT["list"] | _BIT["item"]) | _BIT["box"]
         self._lengths = np.fromiter(map(len, self.texts), np.int64)
         self.plain_lengths = np.maximum(self._lengths - np.array(link_lengths), 0)
 

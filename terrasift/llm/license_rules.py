@@ -121,7 +121,7 @@ NEUTRAL = ("all-rights-reserved", "or-later", "compliance", "copy-available", "s
 # Parts of words, one of which any notice has. Texts and sentences without them are passed over.
 KEYWORDS = (
     "licen right permission distribut warrant liable public advertising endorse misrepresent provided later under "
-    "governed covered subject"
+    "governed covered subject sold used"
 ).split()
 # A sentence that has one of these, and is not known, may change the terms.
 LEGAL_WORDS = r"\b(?:(?:sub)?licens(?:e|es|ed|ing)|permission is|redistribut\w+|(?:may|must|shall) not be (?:used|sold))\b"

@@ -17,6 +17,8 @@ from terrasift.llm.license_rules import KEYWORDS, LEGAL_WORDS, NEUTRAL, RULES, S
 UNKNOWN = "unknown"
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# A known sentence holds a keyword, and is far shorter than so many characters.
+_REACH = 500
 # A sentence ends at a full stop that is no abbreviation's, or at a line without letters or digits. A mere line break
 # does not end it, since notices are wrapped and set in comments.
 _SENTENCE_END = r"[.!?](?<!\b(?i:v|ver|inc|ltd)\.)[\"')]*+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n"
@@ -42,10 +44,13 @@ def scan_licenses(
     terms is unknown, or part of no whole licence; an unknown one also interrupts a rule. A null or empty text has
     no licence and needs no review.
     """
-    text = whole_text()
-    relevant = F.filter(F.split(text, _SENTENCE_END), lambda sentence: _mentions(sentence, keywords))
+    # Testing for possible first letters before trying the words makes the search several times faster.
+    initials = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*keywords))
+    before_keyword = f"(?i)(?={initials})(?={'|'.join(keywords)})"
+    nearby = F.array_join(F.transform(F.split(whole_text(), before_keyword), _both_ends), "")
+    relevant = F.filter(F.split(nearby, _SENTENCE_END), lambda sentence: sentence.rlike(before_keyword))
     identified = F.transform(F.transform(relevant, _normalised), lambda sentence: _identifiers(sentence, sentences))
-    sequence = F.when(_mentions(text, keywords), F.flatten(identified)).otherwise(F.array())
+    sequence = F.when(whole_text().rlike(before_keyword), F.flatten(identified)).otherwise(F.array())
     docs = docs.withColumn("license_sentences", sequence)
 
     def results(matched: Column) -> dict[str, Column]:
@@ -60,10 +65,10 @@ def scan_licenses(
     return with_results(docs, _apply_rules(F.col("license_sentences"), rules), results)
 
 
-def _mentions(text: Column, keywords: Sequence[str]) -> Column:
-    # Testing for a possible first letter before trying the words makes the search several times faster.
-    initials = "".join(sorted({word[0] for word in keywords}))
-    return text.rlike(f"(?i)(?=[{initials}])(?:{'|'.join(keywords)})")
+def _both_ends(stretch: Column) -> Column:
+    """A stretch from one keyword to the next without its middle, which no known sentence reaches."""
+    ends = F.concat_ws("\n\n", F.left(stretch, F.lit(_REACH)), F.right(stretch, F.lit(_REACH)))
+    return F.when(F.length(stretch) > 2 * _REACH, ends).otherwise(stretch)
 
 
 def _normalised(sentence: Column) -> Column:
