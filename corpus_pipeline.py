@@ -20,9 +20,9 @@ from terrasift.llm.jobs import fit_on_labels
 from terrasift.llm.line_dedup import strip_repeated_lines
 from terrasift.llm.near_dedup import drop_near_duplicates
 from terrasift.llm.quality import keep_quality
+from terrasift.llm.scratch import store_step
 from terrasift.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from terrasift.sources.tables import read_table
-from terrasift.workspace import materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, DOCUMENTS, keep_extra=True)
     for _, stage in STAGES:
-        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
+        docs = store_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

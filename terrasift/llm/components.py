@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrasift.llm.scratch import store
 from terrasift.llm.workers import ship_library
-from terrasift.workspace import materialize
 
 # Contraction goes on until at most so many edges are left, about 2 MB, which one task then finishes.
 MAX_TASK_EDGES = 100_000
@@ -28,15 +28,15 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     while not steps or edges.count() > max_task_edges:
         priority = F.xxhash64("b", F.lit(len(steps))) if steps else F.col("b")
         around = edges.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends").withColumn("b", F.explode("ends"))
-        step = materialize(around.groupBy("node").agg(F.min_by("b", priority).alias("component")))
+        step = store(around.groupBy("node").agg(F.min_by("b", priority).alias("component")))
         contracted = _renamed(_renamed(edges, "a", step), "b", step).where("a != b")
-        edges = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = store(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         steps.append(step)
 
     ship_library(edges.sparkSession)
     components = edges.repartition(1).mapInArrow(_label_nodes, "node long, component long")
     for step in reversed(steps):
-        components = materialize(_renamed(step, "component", components))
+        components = store(_renamed(step, "component", components))
     return components
 
 

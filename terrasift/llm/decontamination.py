@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from terrasift.llm.documents import document_key, join_results, unused_name
 from terrasift.llm.hashing import Runs, folded_words, ramps, shingles
+from terrasift.llm.scratch import store
 from terrasift.llm.simhash import N_BLOCKS, HammingIndex, WindowHasher, block_variants
 from terrasift.llm.workers import kernel_column, kernel_rows
 from terrasift.operators.joins import join_lookup
-from terrasift.workspace import materialize
 
 # The size that the look-up tables of one part of the benchmark may reach.
 MAX_INDEX_BYTES = 64 * 1024 * 1024
@@ -71,8 +71,8 @@ def find_leaks(
     if n_parts == 1:
         return docs.withColumn(output, leaks(0))
     passes = (docs.select(document_key().alias("doc"), leaks(part).alias("leaks")) for part in range(n_parts))
-    found = reduce(DataFrame.union, (materialize(one.select("doc", F.explode("leaks").alias("leak"))) for one in passes))
-    by_document = materialize(found.groupBy("doc").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    found = reduce(DataFrame.union, (store(one.select("doc", F.explode("leaks").alias("leak"))) for one in passes))
+    by_document = store(found.groupBy("doc").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
     return join_results(docs, by_document, lambda row: {output: F.coalesce(row["leaks"], F.array())})
 
 
@@ -85,16 +85,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, test: LeakTest = Le
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """``item_id``, ``text``, ``n_words`` and the ``weights`` of the item's shingles, counted over all items."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
-    items = materialize(items.withColumn("item", F.struct("item_id", F.md5("text"))))
+    items = store(items.withColumn("item", F.struct("item_id", F.md5("text"))))
     columns = pa.schema({"n_words": pa.int64(), "shingle": pa.int64()})
-    held = materialize(kernel_rows(items.select("item", "text"), partial(_item_shingles, shingle_words), columns))
+    held = store(kernel_rows(items.select("item", "text"), partial(_item_shingles, shingle_words), columns))
     rarity = held.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     weights = (
-        join_lookup(held, materialize(rarity), ["shingle"])
+        join_lookup(held, store(rarity), ["shingle"])
         .groupBy("item", "n_words")
         .agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"))
     )
-    return materialize(items.join(weights, "item"))
+    return store(items.join(weights, "item"))
 
 
 def _item_shingles(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, list]:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from terrasift.llm.documents import hash_sample
 from terrasift.llm.html_tree import CLUTTER, FLOW, Pages
 from terrasift.llm.page_layouts import labelled_layouts
+from terrasift.llm.scratch import store
 from terrasift.llm.tree_crf import edge_marginals, fit_weights
 from terrasift.llm.workers import kernel_column
-from terrasift.workspace import materialize
 
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 
@@ -62,7 +62,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataF
 
     A page counts as marked if it has one ``<article>``, and that holds most of its unlinked text.
     """
-    sample = materialize(hash_sample(pages.select("html"), sample_pages))
+    sample = store(hash_sample(pages.select("html"), sample_pages))
     return sample.withColumn("main_text", kernel_column(pages.sparkSession, _marked_texts, "html", pa.string()))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasift.llm.documents import bind, document_id, document_key, join_results, whole_text
+from terrasift.llm.scratch import store
 from terrasift.llm.suffix_array import lcp_intervals, slice_width, suffix_array
-from terrasift.workspace import materialize
 
 MIN_LINES = 2
 MIN_CHARS = 50
@@ -22,7 +22,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int =
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     filled = F.filter(F.transform(_lines(), _trimmed), lambda line: line != "")
-    lines = materialize(
+    lines = store(
         docs.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(filled).alias("pos", "line"))
         .select("doc", "pos", F.unhex(F.md5("line")).alias("symbol"), F.length("line").alias("weight"))
@@ -69,7 +69,7 @@ def strip_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
 def _runs_by_document(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     source = document_id(F.col("first.doc")).alias("source_doc_id")
     runs = F.sort_array(F.collect_list(F.struct("pos", "length", "n_copies", source)))
-    return materialize(repeated_runs(docs, min_lines, min_chars).groupBy("doc").agg(runs.alias("runs")))
+    return store(repeated_runs(docs, min_lines, min_chars).groupBy("doc").agg(runs.alias("runs")))
 
 
 def _lines() -> Column:

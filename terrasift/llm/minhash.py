@@ -25,17 +25,18 @@ class MinHash:
 
     Words lie between ASCII white space, with A to Z in lower case. A text's set holds the 64-bit hashes of its runs
     of ``shingle_words`` words, or of all its words if it has fewer. Two texts are linked if the Jaccard similarity
-    of their sets is at least ``min_percent`` percent.
+    of their sets is at least ``min_percent`` percent. ``block_slots`` bounds the texts that one task compares at once.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     n_bands: int = 40
     band_rows: int = 4
+    block_slots: int = 512
 
     def __post_init__(self):
-        if min(self.shingle_words, self.n_bands, self.band_rows) < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("sizes must be positive, and min_percent from 1 to 100")
+        if min(self.shingle_words, self.n_bands, self.band_rows, self.block_slots, self.min_percent) < 1:
+            raise ValueError("all settings must be positive")
 
     @property
     def miss_probability(self) -> float:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.llm.documents import document_id, document_key, unused_name
-from terrasift.llm.minhash import MinHash
+from terrasift.llm.minhash import SIGNATURE, MinHash
+from terrasift.llm.scratch import store
 from terrasift.llm.similarity import similar_groups
-from terrasift.workspace import materialize
+from terrasift.llm.workers import kernel_column
 
 # A pair exactly at the threshold is missed once in four million.
 DOCUMENT_MINHASH = MinHash(n_bands=40, band_rows=4)
@@ -36,7 +37,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -
     If that document has several rows, the one that reads lowest as text stays.
     """
     counted = _groups(docs, minhash).groupBy("key", "first").count()
-    special = materialize(counted.where("key != first OR count > 1"))
+    special = store(counted.where("key != first OR count > 1"))
     name = unused_name(docs, "_key")
     is_listed = document_key() == F.col(name)
     kept = docs.join(special.select(F.col("key").alias(name)), is_listed, "left_anti")
@@ -48,4 +49,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    return similar_groups(docs.select(document_key().alias("key"), "text"), minhash)
+    keyed = docs.select(document_key().alias("key"), "text")
+    signature = kernel_column(docs.sparkSession, minhash.signatures, "text", SIGNATURE)
+    signed = keyed.select("key", signature.alias("signature")).select("key", "signature.*")
+    return similar_groups(signed, lambda wanted: keyed.join(store(wanted), "key"), minhash)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from terrasift.llm.hashing import Ragged, ramps
 from terrasift.llm.hnsw import NO_NODE, Graph, draw_levels
+from terrasift.llm.scratch import store
 from terrasift.llm.workers import list_array, ship_library
 from terrasift.operators.ordering import top_rows
-from terrasift.workspace import materialize
 
 _NODE = "dims int, shard int, node int, level int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
 _QUERIES_PER_WAVE = 256
@@ -57,7 +57,7 @@ class NeighbourIndex:
         vectors = _usable(vectors)
         n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
         shards = vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard").groupBy("shard", "dims")
-        return cls(materialize(shards.applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)))
+        return cls(store(shards.applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)))
 
     def search(self, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 16_384) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own id; all of them if there are fewer.
@@ -88,7 +88,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda value: value != 0))
     distinct = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max(embedding).alias("embedding"))
-    return materialize(distinct.withColumn("dims", F.size("embedding")))
+    return store(distinct.withColumn("dims", F.size("embedding")))
 
 
 def _dealt(n_parts: int) -> Column:

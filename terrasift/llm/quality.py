@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from terrasift.llm.documents import hash_sample, unused_name
 from terrasift.llm.hashing import Ragged, hash_runs, is_space, shingles, spaced_words, text_bytes
 from terrasift.llm.pu_learning import PuModel
+from terrasift.llm.scratch import store
 from terrasift.llm.workers import kernel_column, list_array
-from terrasift.workspace import materialize
 
 # The most trusted texts, and the most unlabelled texts, on which a model is fitted.
 SAMPLE_ROWS = 20_000
@@ -79,7 +79,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 def trusted_documents(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents of at most ``sample_rows`` of the given ``doc_id``s. That bound lets the ids be broadcast."""
-    ids = materialize(hash_sample(trusted_ids.select("doc_id").dropna(), sample_rows))
+    ids = store(hash_sample(trusted_ids.select("doc_id").dropna(), sample_rows))
     return docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
 

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, islice
 
@@ -21,28 +21,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.llm.components import connected_components, lowest_reachable
-from terrasift.llm.minhash import SIGNATURE, MinHash
+from terrasift.llm.minhash import MinHash
+from terrasift.llm.scratch import store
 from terrasift.llm.workers import kernel_column, list_array
 from terrasift.operators.joins import join_lookup
-from terrasift.workspace import materialize
 
-# A block holds about so many nodes, where a node counts once for each ``SHINGLES_PER_SLOT`` shingles begun.
-BLOCK_SLOTS = 512
+# A node takes one slot of a block for each so many shingles begun.
 SHINGLES_PER_SLOT = 1024
 
 _LINKS_PER_BATCH = 50_000
 
 
-def similar_groups(texts: DataFrame, minhash: MinHash, block_slots: int = BLOCK_SLOTS) -> DataFrame:
-    """Group the rows of ``texts``, which is read twice, by chains of links.
+def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], minhash: MinHash) -> DataFrame:
+    """Group texts by chains of links. A text without words is in no link.
 
-    ``key`` is of any ordered type and not null; rows with one ``key`` have one ``text``. Returns for each row its
-    ``key``, ``n_shingles``, and the ``first`` and ``last`` key of its group. A text without words is in no link.
+    ``signed`` has the fields of ``MinHash.signatures`` and a ``key``, which identifies the text, is of any ordered
+    type and is not null. ``texts_of`` takes a table of ``node`` and ``key``, and gives ``node`` and ``text``; it is
+    asked only for the texts that need verifying. Returns for each row its ``key``, ``n_shingles``, and the ``first``
+    and ``last`` key of its group.
     """
-    spark = texts.sparkSession
-    signature = kernel_column(spark, minhash.signatures, "text", SIGNATURE)
-    signed = materialize(texts.select("key", signature.alias("signature")).select("key", "signature.*"))
-    nodes = materialize(
+    signed = store(signed)
+    nodes = store(
         signed.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
         .agg(F.min("key").alias("first"), F.max("key").alias("last"), F.any_value("bands").alias("bands"))
@@ -50,14 +49,14 @@ def similar_groups(texts: DataFrame, minhash: MinHash, block_slots: int = BLOCK_
     )
     members = _neighbourhoods(nodes)
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", F.col("first").alias("key"))
-    packed = kernel_column(spark, minhash.packed_sets, "text", pa.binary())
-    sets = materialize(texts.join(materialize(candidates), "key").select("node", packed.alias("set")).distinct())
+    packed = kernel_column(signed.sparkSession, minhash.packed_sets, "text", pa.binary())
+    sets = store(texts_of(candidates).select("node", packed.alias("set")).distinct())
 
-    linked = materialize(nodes.drop("bands").join(_components(members, sets, minhash, block_slots), "node"))
-    extents = materialize(linked.groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    linked = store(nodes.drop("bands").join(_components(members, sets, minhash), "node"))
+    extents = store(linked.groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last")))
     near_copies = join_lookup(linked.select("digest", "component"), extents, ["component"]).drop("component")
     exact_copies = nodes.where("first != last").join(linked, "node", "left_anti").select("digest", "first", "last")
-    grouped = join_lookup(signed.drop("bands"), materialize(near_copies.unionByName(exact_copies)), ["digest"])
+    grouped = join_lookup(signed.drop("bands"), store(near_copies.unionByName(exact_copies)), ["digest"])
     return grouped.select("key", "n_shingles", *(F.coalesce(end, "key").alias(end) for end in ("first", "last")))
 
 
@@ -65,28 +64,29 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """The distinct pairs of ``hub`` and ``node``, with the node's ``n_shingles``. A hub is its own member too."""
     entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"))
-    return materialize(join_lookup(entries, shared, ["bucket"], "inner").drop("bucket").distinct())
+    shared = store(buckets.where("size > 1"))
+    return store(join_lookup(entries, shared, ["bucket"], "inner", "size").drop("bucket", "size").distinct())
 
 
-def _components(members: DataFrame, sets: DataFrame, minhash: MinHash, block_slots: int) -> DataFrame:
-    members = members.withColumn("load", F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_SLOT) / block_slots, F.lit(0.5)))
-    large = materialize(members.groupBy("hub").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1"))
+def _components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    slots = F.ceil(F.col("n_shingles") / SHINGLES_PER_SLOT)
+    members = members.withColumn("load", F.least(slots / minhash.block_slots, F.lit(0.5)))
+    large = store(members.groupBy("hub").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     # The hub takes part in every tile, and ties them together.
     blocks = F.when(F.col("node") == F.col("hub"), _all_blocks(n_blocks)).otherwise(F.array(_own_block(n_blocks)))
     tiles = join_lookup(members, large, ["hub"]).select("hub", F.explode(blocks).alias("tile"), "node")
-    components = connected_components(materialize(_verify(tiles, sets, minhash)))
+    components = connected_components(store(_verify(tiles, sets, minhash)))
     if large.isEmpty():
         return components
 
     crowded = join_lookup(members, large, ["hub"], "left_semi").join(components, "node", "left")
-    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "node")))
-    undecided = materialize(_able_to_link(crowded, sets, minhash))
+    crowded = store(crowded.withColumn("component", F.coalesce("component", "node")))
+    undecided = store(_able_to_link(crowded, sets, minhash))
     if undecided.isEmpty():
         return components
     links = _verify(_crossing_tiles(undecided), sets, minhash)
-    return connected_components(materialize(links.union(components.select("node", "component"))))
+    return connected_components(store(links.union(components.select("node", "component"))))
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -109,7 +109,7 @@ def _able_to_link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
         .groupBy("component")
         .agg(F.sum("n").alias("n_shared"))
     )
-    bounded = join_lookup(members, materialize(shared), ["component"], "inner")
+    bounded = join_lookup(members, store(shared), ["component"], "inner")
     return bounded.where(100 * F.col("n_shared") >= minhash.min_percent * F.col("n_shingles")).drop("n_shared")
 
 
@@ -131,7 +131,7 @@ def _crossing_tiles(members: DataFrame) -> DataFrame:
     own_column = F.transform(_all_blocks(n_rows), lambda row: row * n_columns + _own_block(n_columns))
     own_row = F.transform(_all_blocks(n_columns), lambda column: _own_block(n_rows) * n_columns + column)
     tiles = F.when(F.col("component") == F.col("largest"), own_column).otherwise(F.array_union(own_column, own_row))
-    return join_lookup(members, materialize(grids), ["hub"], "inner").select("hub", F.explode(tiles).alias("tile"), "node")
+    return join_lookup(members, store(grids), ["hub"], "inner").select("hub", F.explode(tiles).alias("tile"), "node")
 
 
 def _own_block(n_blocks: Column) -> Column:

@@ -8,6 +8,7 @@ and others, 2003). Copies of a passage choose the same windows, wherever their l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -18,18 +19,18 @@ from pyspark.sql import functions as F
 
 from terrasift.llm.documents import bind, document_key, join_results
 from terrasift.llm.hashing import Ragged, ramps, shingles, spaced_words, text_bytes
-from terrasift.llm.minhash import MinHash
+from terrasift.llm.minhash import SIGNATURE, MinHash
+from terrasift.llm.scratch import store, store_step
 from terrasift.llm.similarity import similar_groups
 from terrasift.llm.workers import kernel_rows
 from terrasift.operators.joins import join_lookup
-from terrasift.workspace import materialize
 
 MIN_WORDS = 50
 WINDOW_WORDS = 36
 # Short bands favour recall: a pair exactly at the threshold is missed once in 6,000, one at 0.85 once in four million.
 PARAGRAPH_MINHASH = MinHash(n_bands=16, band_rows=3)
 
-_PARAGRAPH = pa.schema({"start": pa.int32(), "end": pa.int32(), "text": pa.string()})
+_PARAGRAPH = pa.schema({"start": pa.int32(), "end": pa.int32(), **{field.name: field.type for field in SIGNATURE}})
 _WINDOW = pa.schema({"start": pa.int32(), "end": pa.int32(), "window": pa.int64()})
 
 
@@ -43,15 +44,8 @@ def repeated_passages(
     if not 0 < window_words <= min_words:
         raise ValueError("window_words must be from 1 to min_words")
     keyed = docs.select(document_key().alias("doc"), "text")
-
-    paragraphs = kernel_rows(keyed, partial(_paragraphs, min_words), _PARAGRAPH)
-    clusters = similar_groups(paragraphs.select(F.struct("doc", "start", "end").alias("key"), "text"), minhash)
-    similar = clusters.where("first.doc.id != last.doc.id").select("key.*", F.col("first.doc.id").alias("source_id"))
-
-    windows = materialize(kernel_rows(keyed, partial(_minimal_windows, min_words, window_words), _WINDOW))
-    holders = windows.groupBy("window").agg(F.min("doc.id").alias("source_id"), F.max("doc.id").alias("last_id"))
-    shared = materialize(holders.where("source_id != last_id").drop("last_id"))
-    return similar.unionByName(join_lookup(windows, shared, ["window"], "inner").drop("window"))
+    similar = store_step(docs.sparkSession, partial(_similar_paragraphs, keyed, min_words, minhash))
+    return similar.unionByName(store_step(docs.sparkSession, partial(_equal_windows, keyed, min_words, window_words)))
 
 
 def remove_repeated_passages(
@@ -72,7 +66,7 @@ def remove_repeated_passages(
     in_order = Window.partitionBy("doc", "is_copy").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_doc_id"))
-    found = materialize(
+    found = store(
         passages.withColumn("is_copy", F.col("doc.id") != F.col("source_id"))
         .repartition("doc")
         .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
@@ -95,17 +89,45 @@ def remove_repeated_passages(
     return join_results(docs, found, results)
 
 
+def _similar_paragraphs(keyed: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        def cut_out(data: Column) -> Column:
+            return F.transform("wanted", lambda at: at.withField("text", _between(data, at["start"], at["end"])))
+
+        places = F.collect_list(F.struct("node", "key.start", "key.end")).alias("wanted")
+        by_document = store(wanted.groupBy("key.doc").agg(places))
+        return keyed.join(by_document, "doc").select(F.inline(bind(F.col("text").cast("binary"), cut_out)))
+
+    signed = kernel_rows(keyed, partial(_signed_paragraphs, min_words, minhash), _PARAGRAPH)
+    signed = signed.select(F.struct("doc", "start", "end").alias("key"), *SIGNATURE.names)
+    clusters = similar_groups(signed, texts_of, minhash)
+    return clusters.where("first.doc.id != last.doc.id").select("key.*", F.col("first.doc.id").alias("source_id"))
+
+
+def _equal_windows(keyed: DataFrame, min_words: int, window_words: int) -> DataFrame:
+    windows = store(kernel_rows(keyed, partial(_minimal_windows, min_words, window_words), _WINDOW))
+    holders = windows.groupBy("window").agg(
+        F.min("doc.id").alias("source_id"), F.max("doc.id").alias("last_id"), F.count("*").alias("size")
+    )
+    shared = store(holders.where("source_id != last_id").drop("last_id"))
+    return join_lookup(windows, shared, ["window"], "inner", "size").drop("window", "size")
+
+
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start).cast("string")
+
+
 def _without_spans(spans: Column) -> Column:
     def gaps(data: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.zip_with(starts, ends, lambda start, end: _between(data, start, end))
 
     remainder = F.array_join(bind(F.col("text").cast("binary"), gaps), "")
     return F.when(F.size(spans) > 0, remainder).otherwise(F.col("text"))
 
 
-def _paragraphs(min_words: int, texts: pa.Array) -> tuple[list[int], list]:
-    """The long lines of each text, each with its line feed."""
+def _signed_paragraphs(min_words: int, minhash: MinHash, texts: pa.Array) -> tuple[Sequence[int], list]:
+    """The place and signature of each long line. Its line feed counts as part of it."""
     found = []
     for row, data in enumerate(texts.cast(pa.binary()).fill_null(b"").to_pylist()):
         start = 0
@@ -113,8 +135,8 @@ def _paragraphs(min_words: int, texts: pa.Array) -> tuple[list[int], list]:
             if len(line) >= 2 * min_words - 1 and len(line.split(None, min_words)) >= min_words:
                 found.append((row, start, min(start + len(line) + 1, len(data)), line))
             start += len(line) + 1
-    rows, *columns = zip(*found) if found else ([], [], [], [])
-    return rows, columns
+    rows, starts, ends, lines = zip(*found) if found else [()] * 4
+    return rows, [starts, ends, *minhash.signatures(pa.array(lines, pa.string())).flatten()]
 
 
 def _minimal_windows(min_words: int, window_words: int, texts: pa.Array) -> tuple[np.ndarray, list]:

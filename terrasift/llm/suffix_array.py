@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrasift.llm.scratch import store
 from terrasift.operators.joins import join_lookup
-from terrasift.workspace import materialize
 
 _UP_TO_PEERS = (Window.unboundedPreceding, Window.currentRow)
 _PEERS = (Window.currentRow, Window.currentRow)
@@ -36,15 +36,15 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     ``weight``, the unique ``rank`` and ``lcp``, the number of symbols shared with the suffix ranked before.
     """
     width = slice_width(symbols.count())
-    suffixes = materialize(_rank_by_first_symbol(symbols, width))
+    suffixes = store(_rank_by_first_symbol(symbols, width))
     settled = [suffixes.where("size = 1")]
     depth = 1
     while (largest := suffixes.agg(F.max("size")).first()[0] or 0) > 1:
-        suffixes = materialize(_double(suffixes, depth, width, largest))
+        suffixes = store(_double(suffixes, depth, width, largest))
         settled.append(suffixes.where("size = 1 AND was_tied").drop("was_tied"))
         depth *= 2
-    ranked = materialize(reduce(DataFrame.unionByName, settled).drop("size", "stretch").hint("rebalance"))
-    return materialize(_with_common_prefixes(ranked).where(F.col("weight").isNotNull()))
+    ranked = store(reduce(DataFrame.unionByName, settled).drop("size", "stretch").hint("rebalance"))
+    return store(_with_common_prefixes(ranked).where(F.col("weight").isNotNull()))
 
 
 def lcp_intervals(suffixes: DataFrame, width: int) -> DataFrame:
@@ -81,9 +81,9 @@ def lcp_intervals(suffixes: DataFrame, width: int) -> DataFrame:
 
 def _rank_by_first_symbol(symbols: DataFrame, width: int) -> DataFrame:
     """The repeated symbols and a unique terminator after each stretch of them, grouped and ranked by symbol."""
-    repeated = materialize(symbols.groupBy("symbol").agg(F.count("*").alias("key_size")).where("key_size > 1"))
+    repeated = store(symbols.groupBy("symbol").agg(F.count("*").alias("key_size")).where("key_size > 1"))
     in_order = Window.partitionBy("doc").orderBy("pos")
-    stretches = join_lookup(symbols, repeated, ["symbol"], "inner").distinct().select(
+    stretches = join_lookup(symbols, repeated, ["symbol"], "inner", "key_size").distinct().select(
         "*",
         (F.col("pos") - F.row_number().over(in_order)).alias("stretch"),
         F.lead("pos").over(in_order).eqNullSafe(F.col("pos") + 1).alias("goes_on"),
@@ -99,7 +99,7 @@ def _rank_by_first_symbol(symbols: DataFrame, width: int) -> DataFrame:
         F.when(is_end, 1).otherwise(F.col("key_size")).alias("key_size"),
         F.lit(0).cast("bigint").alias("rank"),
     )
-    ranked = _split_in_slices(materialize(keyed), F.pmod(F.xxhash64("key"), F.lit(width)), width)
+    ranked = _split_in_slices(store(keyed), F.pmod(F.xxhash64("key"), F.lit(width)), width)
     return ranked.select(
         "doc", "stretch", "pos", "weight", F.col("rank").alias("symbol"), "rank", "size", F.lit(0).alias("parted_at")
     )
