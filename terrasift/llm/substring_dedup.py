@@ -95,7 +95,7 @@ def _similar_paragraphs(keyed: DataFrame, min_words: int, minhash: MinHash) -> D
             return F.transform("wanted", lambda at: at.withField("text", _between(data, at["start"], at["end"])))
 
         places = F.collect_list(F.struct("node", "key.start", "key.end")).alias("wanted")
-        by_document = store(wanted.groupBy("key.doc").agg(places))
+        by_document = store(wanted.groupBy("key.doc").agg(places)).hint("shuffle_hash")
         return keyed.join(by_document, "doc").select(F.inline(bind(F.col("text").cast("binary"), cut_out)))
 
     signed = kernel_rows(keyed, partial(_signed_paragraphs, min_words, minhash), _PARAGRAPH)
