@@ -45,10 +45,11 @@ def join_results(docs: DataFrame, found: DataFrame, results: Callable[[Column],
     """Add the columns that ``results`` derives from a document's row in ``found``, which is null if it has none.
 
     ``found`` is a stored table with one row per ``doc``, a ``document_key``. Both sides of the join are then plain
-    shuffles, which adaptive execution splits if one document is repeated very often.
+    shuffles, which adaptive execution splits if one document is repeated very often. The texts are not sorted.
     """
     name = unused_name(docs, "_found")
-    joined = docs.join(found.select(F.struct("*").alias(name)), document_key() == F.col(name)["doc"], "left")
+    found = found.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    joined = docs.join(found, document_key() == F.col(name)["doc"], "left")
     return joined.withColumns(results(F.col(name))).drop(name)
 
 
