@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     steps: list[DataFrame] = []
     while not steps or edges.count() > max_task_edges:
         priority = F.xxhash64("b", F.lit(len(steps))) if steps else F.col("b")
-        around = edges.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends").withColumn("b", F.explode("ends"))
+        around = edges.withColumn("node", F.explode(F.array("a", "b"))).withColumn("b", F.explode(F.array("a", "b")))
         step = store(around.groupBy("node").agg(F.min_by("b", priority).alias("component")))
         contracted = _renamed(_renamed(edges, "a", step), "b", step).where("a != b")
         edges = store(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

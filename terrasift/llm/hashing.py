@@ -121,7 +121,7 @@ def folded_words(texts: pa.Array) -> Runs:
 
 
 def shingles(words: Ragged, size: int) -> Ragged:
-    """Hashes of all runs of ``size`` words, in text order. A shorter text is one shingle; one without words has none."""
+    """Hashes of all runs of ``size`` words, in order. A shorter text is one shingle; one without words has none."""
     # Zeros after each text pad a short one, and keep its shingle from reaching into the next.
     spaced = np.zeros(len(words.values) + size * (len(words.lengths) + 1), np.uint64)
     spaced[np.arange(len(words.values)) + size * words.owners] = words.values

@@ -50,7 +50,9 @@ class ContentModel:
         return pa.array(pages.joined(marginals[CONTENT] >= 0.5), pa.string())
 
 
-def fit_content_model(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, n_layouts: int = N_LAYOUTS) -> ContentModel:
+def fit_content_model(
+    labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, n_layouts: int = N_LAYOUTS
+) -> ContentModel:
     """Fit on a sample of the rows that have ``html`` and ``main_text``, together with ``n_layouts`` stock layouts."""
     usable = labelled.select("html", "main_text").dropna().where(F.length("html") <= MAX_SAMPLE_CHARS)
     sample = sorted(map(tuple, hash_sample(usable, sample_pages).collect()))

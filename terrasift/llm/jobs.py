@@ -73,7 +73,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str, minhash: MinHash =
 def flag_contaminated(spark: SparkSession, data_dir: str, test: LeakTest = LeakTest()) -> DataFrame:
     """For every document, whether it holds benchmark items, and which."""
     checked = find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, BENCHMARK), test)
-    return checked.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_leaks"), "leaks")
+    n_leaks = F.size("leaks")
+    return checked.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), "leaks")
 
 
 def list_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ _GRANTED = (
     r"|(?<!not |not be |never |longer )(?:licensed|released|distributed|published|available|provided|covered|governed"
     r"|subject|modify it|this document|to you) (?:under|by|to) (?:\S+ ){0,12}?)"
 )
-_BEFORE_VERSION = "(?: software)?(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
+_BEFORE_VERSION = "(?: software| license| as published by the free software foundation| either| version){0,4}"
 
 
 def _any_version(versions: list[str]) -> str:
@@ -84,7 +84,7 @@ SENTENCES = {
     "zlib-permission": "permission is granted to anyone to use this software for any purpose including commercial",
     "zlib-origin": "the origin of this software must not be misrepresented",
     "unencumbered": "this is free and unencumbered software released into the public domain",
-    "public-domain": "(?<!unencumbered software |not )(?:is|placed|released|dedicated) (?:in|into|to) the public domain",
+    "public-domain": "(?<!not )(?:is|placed|released|dedicated) (?:in|into|to) the public domain",
     "all-rights-reserved": "all rights reserved",
     "compliance": "you may not use this file except in compliance with the license",
     "copy-available": "you (?:may obtain|should have received) a copy of the|if a copy of the mpl was not distributed",
@@ -105,7 +105,7 @@ RULES = (
     ("0BSD", "isc-permission as-is"),
     ("BSL-1.0", "boost-permission"),
     ("Zlib", "zlib-permission zlib-origin"),
-    ("Unlicense", "unencumbered"),
+    ("Unlicense", "unencumbered public-domain"),
     *(
         (f"{family}-{version}-{scope}", f"{family}-{version} {sentence}")
         for family in _GNU_FAMILIES
@@ -124,4 +124,4 @@ KEYWORDS = (
     "governed covered subject sold used"
 ).split()
 # A sentence that has one of these, and is not known, may change the terms.
-LEGAL_WORDS = r"\b(?:(?:sub)?licens(?:e|es|ed|ing)|permission is|redistribut\w+|(?:may|must|shall) not be (?:used|sold))\b"
+LEGAL_WORDS = r"\b(?:(?:sub)?licens\w+|permission is|redistribut\w+|(?:may|must|shall) not be (?:used|sold))\b"

@@ -88,7 +88,7 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """The sequence as text, with ``[licence]`` for the sentences of each matched rule and ``<identifier>`` for others."""
+    """The sequence as text: ``[licence]`` for the sentences of each matched rule, ``<identifier>`` for others."""
     patterns = ["".join(f"<{name}>" for name in needed.split()) for _, needed in rules]
     ordered = F.arrays_zip(F.lit(patterns).alias("pattern"), F.lit([f"[{name}]" for name, _ in rules]).alias("license"))
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrasift.llm.documents import bind, document_id, document_key, join_results, whole_text
+from terrasift.llm.documents import bind, document_id, document_key, join_results, unused_name, whole_text
 from terrasift.llm.scratch import store
 from terrasift.llm.suffix_array import lcp_intervals, slice_width, suffix_array
 

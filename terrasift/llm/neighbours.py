@@ -25,6 +25,7 @@ from terrasift.llm.workers import list_array, ship_library
 from terrasift.operators.ordering import top_rows
 
 _NODE = "dims int, shard int, node int, level int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
+_ANSWER = "query_id long, vec_id long, score double"
 _QUERIES_PER_WAVE = 256
 
 
@@ -56,8 +57,8 @@ class NeighbourIndex:
         ship_library(vectors.sparkSession)
         vectors = _usable(vectors)
         n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-        shards = vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard").groupBy("shard", "dims")
-        return cls(store(shards.applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)))
+        shards = vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
+        return cls(store(shards.groupBy("shard", "dims").applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)))
 
     def search(self, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 16_384) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own id; all of them if there are fewer.
@@ -77,7 +78,7 @@ class NeighbourIndex:
 
         blocks = by_task(queries.withColumn("block", _dealt(n_blocks)), "shard", n_shards)
         found = blocks.cogroup(by_task(self.nodes, "block", n_blocks)).applyInArrow(
-            lambda asked, nodes: _search_shard(asked, nodes, k, max(beam, k + 1)), "query_id long, vec_id long, score double"
+            lambda asked, nodes: _search_shard(asked, nodes, k, max(beam, k + 1)), _ANSWER
         )
         nearest = top_rows(found, [F.desc("score"), F.asc("vec_id")], k, ["query_id"])
         return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

@@ -29,7 +29,7 @@ def slice_width(n_rows: int) -> int:
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
-    """Sort the suffixes of ``symbols``, a stored table of ``doc``, consecutive ``pos``, binary ``symbol`` and ``weight``.
+    """Sort the suffixes of a stored table of ``doc``, consecutive ``pos``, binary ``symbol`` and ``weight``.
 
     A symbol that occurs once is in no common prefix. It only ends the stretch of repeated symbols before it, as the
     end of a sequence does, and its own suffix is left out. Repeated rows count once. Returns ``doc``, ``pos``,
@@ -90,7 +90,8 @@ def _rank_by_first_symbol(symbols: DataFrame, width: int) -> DataFrame:
     )
     is_end = F.col("is_end")
     terminator = F.concat(F.col("symbol"), F.struct("doc", "pos").cast("string").cast("binary"))
-    keyed = stretches.withColumn("is_end", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("goes_on"))))).select(
+    ended = stretches.withColumn("is_end", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("goes_on")))))
+    keyed = ended.select(
         "doc",
         "stretch",
         (F.col("pos") + is_end.cast("int")).alias("pos"),
@@ -186,7 +187,8 @@ def _with_common_prefixes(ranked: DataFrame) -> DataFrame:
     for name, doc, pos in (("own", "doc", "pos"), ("theirs", "other.doc", "other.pos")):
         at_offset = (F.col(f"{name}.doc") == F.col(doc)) & (F.col(f"{name}.pos") == F.col(pos) + F.col("offset"))
         compared = compared.join(ranked.select(F.struct("doc", "pos", "symbol").alias(name)), at_offset)
-    mismatches = compared.where("own.symbol != theirs.symbol").groupBy("doc", "pos").agg(F.min("offset").alias("shared"))
+    differing = compared.where("own.symbol != theirs.symbol")
+    mismatches = differing.groupBy("doc", "pos").agg(F.min("offset").alias("shared"))
     bounds = ranked.withColumnRenamed("parted_at", "shared").unionByName(mismatches, allowMissingColumns=True)
     prefix_end = F.max(F.col("pos") + F.col("shared")).over(in_order.rangeBetween(*_UP_TO_PEERS))
     return bounds.select("doc", "pos", "weight", "rank", (prefix_end - F.col("pos")).alias("lcp"))

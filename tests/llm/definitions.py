@@ -29,7 +29,7 @@ def shingle_set(text):
 def lowest_linked(texts):
     """For texts by key, the lowest key that each reaches through pairs with a Jaccard similarity of 0.75 or more."""
     sets = {key: shingle_set(text) for key, text in texts.items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b])) > 0]
+    links = [(a, b) for a, b in combinations(sets, 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) > 0]
     return lowest_connected(sets, links)
 
 
@@ -72,6 +72,7 @@ def base_secret_spans(text):
 
 def leak_similarities(texts, items):
     """Per text and item that share anything, the highest weighted share of the item's shingles in any window."""
+
     def shingles(text):
         return runs_of(re.findall(r"[^\W_]+", (text or "").casefold()), 5)
 

@@ -69,7 +69,8 @@ def test_empty_tables(spark):
 
 
 def test_the_job_flags_what_a_scan_of_all_windows_flags(spark, learning_dir):
-    texts, items = stored(learning_dir, "documents", "doc_id", "text"), stored(learning_dir, "benchmark", "item_id", "text")
+    texts = stored(learning_dir, "documents", "doc_id", "text")
+    items = stored(learning_dir, "benchmark", "item_id", "text")
     expected = {doc_id for (doc_id, _), share in leak_similarities(texts, items).items() if share >= 0.75}
     flags = dict(jobs.flag_contaminated(spark, learning_dir).select("doc_id", "contaminated").collect())
     assert expected and flags == {doc_id: doc_id in expected for doc_id in texts}

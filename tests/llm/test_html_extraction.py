@@ -43,7 +43,8 @@ ODD_PAGES = {
     None: "",
     "": "",
     f"<nav>{MENU}</nav><footer>Nothing here</footer>": "",
-    "<article><p>a&nbsp;&amp;\n b&#233;<B>o</B>ld<br>x &lt;p&gt; 1 < 2<P title='>'>next": "a & béold x <p> 1 < 2\n\nnext",
+    "<article><p>a&nbsp;&amp;\n b&#233;<B>o</B>ld<br>x": "a & béold x",
+    "<article><p>&lt;p&gt; 1 < 2<P title='>'>next": "<p> 1 < 2\n\nnext",
     '<article><p>a<script>"</p>"</script><!-- <p>b --><span hidden><span>c</span>d</span>e<style>f': "ae",
     "Just words, and no markup at all.": "Just words, and no markup at all.",
     "<div>" * 3000 + ARTICLE: MAIN_TEXT,

@@ -53,7 +53,8 @@ def test_removed_runs_name_their_lines_and_source(worked):
 @pytest.mark.usefixtures("large_table_plans")
 def test_a_corpus_of_few_lines_and_many_copies_matches_the_definition(spark):
     rng = random.Random(1)
-    texts = ["\n".join(rng.choices(["a", "b", "c", "", "long"], [9, 3, 1, 1, 1], k=rng.randrange(14))) for _ in range(80)]
+    lines, weights = ["a", "b", "c", "", "long"], [9, 3, 1, 1, 1]
+    texts = ["\n".join(rng.choices(lines, weights, k=rng.randrange(14))) for _ in range(80)]
     texts += [max(texts, key=len)] * 40
     rng.shuffle(texts)
     found = remove_repeated_lines(documents(spark, list(enumerate(texts))), min_lines=4, min_chars=4).orderBy("doc_id")
@@ -62,7 +63,8 @@ def test_a_corpus_of_few_lines_and_many_copies_matches_the_definition(spark):
 
 def test_suffixes_are_sorted_and_common_prefixes_exact(spark):
     rng = random.Random(2)
-    texts = ["a" * 19, "ab" * 9, *["abcab"] * 25, *("".join(rng.choices("aab", k=rng.randint(1, 20))) for _ in range(25))]
+    texts = ["a" * 19, "ab" * 9, *["abcab"] * 25]
+    texts += ["".join(rng.choices("aab", k=rng.randint(1, 20))) for _ in range(25)]
     rows = [(doc, pos, letter.encode(), 1) for doc, text in enumerate(texts) for pos, letter in enumerate(text)]
     array = suffix_array(frame(spark, "doc int, pos int, symbol binary, weight int", rows)).orderBy("rank").collect()
     suffixes = [texts[row.doc][row.pos :] for row in array]

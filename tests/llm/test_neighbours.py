@@ -25,7 +25,7 @@ def recall(found, vectors, k):
 
 def test_a_graph_has_layers_and_finds_neighbours_among_clusters_of_unequal_length():
     rng = np.random.default_rng(0)
-    vectors = (rng.normal(size=(20, 24))[rng.integers(0, 20, 3000)] + rng.normal(0, 0.3, (3000, 24)))
+    vectors = rng.normal(size=(20, 24))[rng.integers(0, 20, 3000)] + rng.normal(0, 0.3, (3000, 24))
     vectors *= rng.lognormal(0, 0.3, (3000, 1))
     graph = Graph(vectors, draw_levels(3000, 16), 16)
     graph.build(64)
@@ -48,7 +48,8 @@ def test_shards_and_query_blocks_merge_even_if_a_third_of_the_vectors_are_equal(
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [2, 1]), (5, [2, 1]), (3, [2, -1]), (3, [-9, 0]), (4, [-1e200, 0]), (6, [1, 1, 1])]
-    unusable = [(None, [9, 9]), (7, None), (8, []), (9, [0, 0]), (10, [9, None]), (11, [9, math.nan]), (12, [math.inf, 0])]
+    unusable = [(None, [9, 9]), (7, None), (8, []), (9, [0, 0])]
+    unusable += [(10, [9, None]), (11, [9, math.nan]), (12, [math.inf, 0])]
     table = with_clashing_columns(frame(spark, VECTORS, usable + unusable))
     found = NeighbourIndex.build(table).search(table.where("vec_id = 0 OR vec_id > 5"), 20)
     assert sorted(tuples(found)) == [(0, 1, 3, 2), (0, 2, 5, 2), (0, 3, 4, -1e200)]

@@ -36,7 +36,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     found = bpe.decode(corpus_pipeline.run(spark, str(tmp_path)), bpe.Vocabulary()).collect()
     assert len(found) == 601 and {row.doc_id: row.decoded for row in found} == {**clean, None: own_part}
-    assert all(row.round_trips and (row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in found)
+    assert all(row.round_trips for row in found)
+    assert all((row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in found)
     assert_own_columns_survive(found)
 
 

@@ -61,7 +61,8 @@ def test_whole_texts_are_judged_and_odd_rows_have_their_defined_result(spark):
 def test_with_nothing_to_learn_from_every_text_with_words_is_kept(spark):
     empty = documents(spark, [])
     model = quality.fit_quality_model(empty, empty)
-    assert [row.score for row in quality.score_quality(documents(spark, [(1, "a"), (2, "")]), model).collect()] == [0.5, 0]
+    scored = quality.score_quality(documents(spark, [(1, "a"), (2, "")]), model)
+    assert [row.score for row in scored.collect()] == [0.5, 0]
     assert quality.score_quality(empty, model).collect() == []
 
 
@@ -71,7 +72,8 @@ def test_the_job_is_accurate_on_held_out_labels(spark, learning_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) >= 0.9
+        unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) >= 0.9
 
 
 def test_neither_held_out_labels_nor_row_order_shape_the_model(spark, sample_dir):

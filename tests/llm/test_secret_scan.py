@@ -15,9 +15,11 @@ FILES = "doc_id long, text string, project string, source string"
 
 def test_base_spans_are_those_of_leftmost_matching_in_code_points(spark, tmp_path):
     rng = random.Random(9)
-    parts = ["token", "PassWD", "api_Key", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "Q7" * 4, "3fa9c0" * 2, "é", "𝒜"]
+    parts = ["token", "PassWD", "api_Key", "ſecret", "=", ": ", '"', " ", "\n"]
+    parts += ["AKIA", "Q7" * 4, "3fa9c0" * 2, "é", "𝒜"]
     texts = ["".join(rng.choices(parts, [3, 2, 2, 1, 6, 2, 1, 1, 1, 3, 9, 9, 1, 2], k=60)) for _ in range(300)]
-    texts += [None, "", "token=token: abcdefg", "0" * 23, "0" * 24, "é" * 500_000 + ' token="' + "ab12" * 9, "a" * 10**5]
+    texts += [None, "", "token=token: abcdefg", "0" * 23, "0" * 24]
+    texts += ["é" * 500_000 + ' token="' + "ab12" * 9, "a" * 10**5]
     texts.append(" ".join(f"{number:024x}" for number in range(5000)))
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
     write_rows(tmp_path, DOCUMENTS, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
@@ -46,7 +48,8 @@ def test_verdicts_follow_distinct_owners_and_repositories(spark):
 
 
 def test_a_wider_match_becomes_a_span_only_if_it_is_live(spark, tmp_path):
-    texts = ["db://me:k3Jd81Lq@host", "db://me:password@host", "Bearer aB3dE5gH7jK9mN1pQ"] + ["db://me:w9Xc52Rt@host"] * 5
+    texts = ["db://me:k3Jd81Lq@host", "db://me:password@host", "Bearer aB3dE5gH7jK9mN1pQ"]
+    texts += ["db://me:w9Xc52Rt@host"] * 5
     write_rows(tmp_path, DOCUMENTS, [{"doc_id": n, "text": text, "source": str(n)} for n, text in enumerate(texts)])
     found = jobs.list_secrets(spark, str(tmp_path)).orderBy("doc_id").select("spans", "n_live", "n_example")
     assert tuples(found) == [("url:8:16", 1, 0), ("", 0, 0), ("bearer:7:24", 1, 0), *[("", 0, 1)] * 5]

@@ -38,7 +38,8 @@ def cleaned(spark):
 
 
 def test_a_chain_of_near_copies_keeps_only_its_first_paragraph(cleaned):
-    assert [cleaned[doc_id].text for doc_id in (1, 2, 3, None)] == [ROWS[0][1], "𝒜 start\nfinish é", "", "without an id"]
+    expected = {1: ROWS[0][1], 2: "𝒜 start\nfinish é", 3: "", None: "without an id"}
+    assert {doc_id: cleaned[doc_id].text for doc_id in expected} == expected
     assert cleaned[10].text == dict(ROWS)[10].replace(f"{PARAGRAPH}\n", "")
     assert [tuple(span) for span in cleaned[2].removed_spans] == [(11, 12 + len(EDITED.encode()), 1)]
     assert cleaned[1].shares_passage and cleaned[1].n_bytes_removed == 0
