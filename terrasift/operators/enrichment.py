@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from terrasift.columns import LABEL, STAR_CLASS
 from terrasift.functions import habitability, physics, spectral
+from terrasift.operators import sketches
 from terrasift.operators.cleaning import compute_once, count_copies, null_non_finite, quoted
 from terrasift.operators.joins import join_lookup, repeat_rows
-from terrasift.operators.medians import approx_quantiles, exact_medians
-from terrasift.sizing import for_sketching, measured
+from terrasift.operators.medians import exact_medians
+from terrasift.sizing import looks_broadcastable, measured
 from terrasift.workspace import materialize
 
 # The catalogue columns that the formulas read, and the columns that enrichment adds.
@@ -50,10 +51,11 @@ def enrich(
     The distinct rows are stored once, because the class medians need them before the formulas can run. ``carry``
     names the columns to keep beside those the formulas use; by default all are kept.
     """
-    planets = distinct_planets(catalog, lookup)
-    if carry is not None:
-        planets = planets.select(*dict.fromkeys([*carry, *MEASURED_COLUMNS]))
-    planets = materialize(planets)
+    if carry is None:
+        planets = materialize(distinct_planets(catalog, lookup))
+    else:
+        kept = list(dict.fromkeys([*carry, *MEASURED_COLUMNS]))
+        planets = materialize(distinct_planets(_digest_texts(catalog, [*kept, "hostname"]), lookup).select(*kept))
     return derive_columns(planets, class_luminosities(planets, approximate))
 
 
@@ -65,9 +67,13 @@ def distinct_planets(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
 def complete_spectral_types(planets: DataFrame, host_types: DataFrame) -> DataFrame:
     """Give a planet without a spectral type one row for each row of its host in ``host_types``.
 
-    Planets that have a type go around the join.
+    A small lookup meets all planets in one scan. A large one needs a shuffle, which the typed planets go around.
     """
     untyped = F.col("st_spectype").isNull()
+    if looks_broadcastable(host_types):
+        offers = host_types.select("hostname", F.lit(True).alias("_untyped"), F.col("st_spectype").alias("_offered"))
+        joined = join_lookup(planets.withColumn("_untyped", untyped), offers, ["hostname", "_untyped"])
+        return joined.withColumn("st_spectype", F.coalesce("st_spectype", "_offered")).drop("_untyped", "_offered")
     looked_up = join_lookup(planets.where(untyped).drop("st_spectype"), host_types, ["hostname"])
     return planets.where(~untyped).unionByName(looked_up)
 
@@ -94,7 +100,7 @@ def class_luminosities(planets: DataFrame, approximate: bool = False) -> dict[st
     """Median linear luminosity, over planet rows, of each star class that has one. There are nine classes at most."""
     stars = with_linear_luminosity(with_star_class(planets.where(F.col("st_lum").isNotNull())))
     if approximate:
-        medians = for_sketching(stars).groupBy(STAR_CLASS).agg(approx_quantiles(F.col("st_lum_lin"), 0.5))
+        medians = sketches.estimate(stars, [STAR_CLASS], {"median": sketches.quantiles(F.col("st_lum_lin"), 0.5)})
     else:
         medians = exact_medians(stars, [STAR_CLASS], "st_lum_lin").select(STAR_CLASS, "median")
     return {star_class: median for star_class, median in medians.collect() if median is not None}
@@ -201,3 +207,10 @@ def with_atmosphere(df: DataFrame) -> DataFrame:
     score = habitability.atmosphere_score(F.col("gravity_g_earth_calc"), F.col("pl_insol_calc"), F.col(STAR_CLASS))
     scored = df.withColumn("atm_survival_score", score)
     return scored.withColumn("atm_ok", habitability.keeps_atmosphere(F.col("atm_survival_score")))
+
+
+def _digest_texts(catalog: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Replace the text columns that only tell rows apart, such as long citations, by one hash of them all."""
+    texts = [name for name, kind in catalog.drop(*needed).dtypes if kind == "string"]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, texts))), 256))
+    return catalog.withColumn("_digest", digest).drop(*texts) if texts else catalog

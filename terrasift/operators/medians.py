@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasift.operators.joins import join_lookup
@@ -12,9 +12,6 @@ from terrasift.operators.ordering import SLICE, quantile_slicer, running_totals
 from terrasift.sizing import fits_single_task
 from terrasift.workspace import materialize
 
-# An estimated quantile is off by at most one rank in this many.
-SKETCH_ACCURACY = 10_000
-
 _COUNTS = ("known", "missing")
 
 
@@ -46,11 +43,6 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, weight: st
     )
 
 
-def approx_quantiles(value: Column, probabilities: float | Sequence[float]) -> Column:
-    """An aggregate that estimates quantiles in one pass from a small mergeable sketch."""
-    return F.percentile_approx(value, probabilities, SKETCH_ACCURACY)
-
-
 def _condense(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """A far smaller table with the same medians.
 

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from terrasift.columns import LABEL, ROW_ID
 from terrasift.functions.randomness import DEFAULT_SEED, random_bits
 from terrasift.functions.reshape import record
+from terrasift.sizing import estimated_bytes
 
 TEST_SHARE = 0.2
 N_FOLDS = 5
 N_REPEATS = 3
 LAST_REPEAT = N_REPEATS - 1
 
-# A cut is first narrowed down to one of 2**14 equal ranges of the hash.
-_RANGE_BITS = 14
+# A cut is first narrowed down to one of about as many equal ranges of the hash as the square root of the table's size.
+_MIN_RANGE_BITS, _MAX_RANGE_BITS = 8, 22
 
 
 class ByLabel(NamedTuple):
@@ -91,7 +92,8 @@ def _part_numbers(
 def _rows_at_cuts(drawn: DataFrame, cuts: Callable[[Column], list[Column]]) -> DataFrame:
     """The row at each cut of each draw and label, in ticket order. Only the hash ranges holding a cut are sorted."""
     stratum = ["draw", "is_positive"]
-    drawn = drawn.withColumn("range", F.shiftright("ticket.bits", 64 - _RANGE_BITS))
+    range_bits = min(max(estimated_bytes(drawn).bit_length() // 2, _MIN_RANGE_BITS), _MAX_RANGE_BITS)
+    drawn = drawn.withColumn("range", F.shiftright("ticket.bits", 64 - range_bits))
     ranges = Window.partitionBy(*stratum)
     # At most one row per draw, label and cut, and so safe to broadcast.
     wanted = (

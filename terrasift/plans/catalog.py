@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.columns import STAR_CLASS
 from terrasift.functions.numeric import finite, not_nan
-from terrasift.operators import profiling
+from terrasift.operators import profiling, sketches
 from terrasift.operators.cleaning import count_copies, null_non_finite
 from terrasift.operators.enrichment import with_star_class
 from terrasift.operators.joins import join_null_safe
-from terrasift.operators.medians import approx_quantiles
 from terrasift.operators.ordering import top_rows
-from terrasift.sizing import for_sketching
 from terrasift.sources.schemas import HOST_SPECTYPES, PLANET_CATALOG
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
@@ -34,8 +32,6 @@ PREVIEW_COLUMNS = ("pl_name", "hostname", "discoverymethod", "st_spectype", "pl_
 # Measures that the physical formulas need to be positive and finite.
 POSITIVE_MEASURES = ("pl_rade", "pl_bmasse", "pl_dens", "pl_orbsmax", "pl_insol", "pl_eqt")
 RADIUS_QUANTILES = {"radius_p05": 0.05, "radius_p50": 0.5, "radius_p95": 0.95}
-# Distinct counts use 2**14 registers, for a standard error of 0.8%.
-_SKETCH_SIZE_LOG2 = 14
 
 
 def profile_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +47,14 @@ def preview_catalog(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
 
 def approx_catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct planets and hosts and the spread of radii per discovery method, in one pass of sketches."""
-
-    def distinct_values(name: str) -> Column:
-        # Hashed first, because the sketch would skip empty text.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_SIZE_LOG2))
-
-    radii = approx_quantiles(finite(F.col("pl_rade")), list(RADIUS_QUANTILES.values()))
-    return (
-        for_sketching(read_table(spark, data_dir, PLANET_CATALOG))
-        .groupBy("discoverymethod")
-        .agg(
-            F.count("*").alias("n_rows"),
-            distinct_values("pl_name").alias("approx_planets"),
-            distinct_values("hostname").alias("approx_hosts"),
-            *(radii[index].alias(name) for index, name in enumerate(RADIUS_QUANTILES)),
-        )
-    )
+    estimates = {
+        "n_rows": sketches.exact_count(F.lit(1)),
+        "approx_planets": sketches.distinct_count(F.col("pl_name")),
+        "approx_hosts": sketches.distinct_count(F.col("hostname")),
+        "radii": sketches.quantiles(finite(F.col("pl_rade")), list(RADIUS_QUANTILES.values())),
+    }
+    profile = sketches.estimate(read_table(spark, data_dir, PLANET_CATALOG), ["discoverymethod"], estimates)
+    return profile.withColumns({name: F.col("radii")[i] for i, name in enumerate(RADIUS_QUANTILES)}).drop("radii")
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

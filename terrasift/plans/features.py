@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrasift.columns import LABEL, ROW_ID, STAR_CLASS
 from terrasift.functions import habitability
 from terrasift.functions.reshape import as_rows, record
-from terrasift.operators import enrichment, profiling
+from terrasift.operators import enrichment, profiling, sketches
 from terrasift.operators.cleaning import null_non_finite
 from terrasift.operators.correlation import pairwise_correlations
 from terrasift.operators.features import (
@@ -19,9 +19,7 @@ from terrasift.operators.features import (
     FillValues,
     prepare_features,
 )
-from terrasift.operators.medians import approx_quantiles
 from terrasift.operators.ordering import top_rows
-from terrasift.sizing import for_sketching
 from terrasift.sources.schemas import PLANET_CATALOG, PLANET_EXPORT
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
@@ -82,12 +80,10 @@ def imputation_medians(spark: SparkSession, data_dir: str, output_dir: str | Non
 def approx_class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the class medians in a single pass that shuffles only sketches."""
     stars = null_non_finite(read_table(spark, data_dir, PLANET_EXPORT).select(STAR_CLASS, *FILLED_BY_CLASS))
-    return for_sketching(stars).groupBy(STAR_CLASS).agg(
-        as_rows(
-            record(column_name=name, n_known=F.count(name), approx_median=approx_quantiles(F.col(name), 0.5))
-            for name in FILLED_BY_CLASS
-        )
-    )
+    counts = {f"n_{name}": sketches.exact_count(F.col(name)) for name in FILLED_BY_CLASS}
+    medians = {name: sketches.quantiles(F.col(name), 0.5) for name in FILLED_BY_CLASS}
+    cells = (record(column_name=name, n_known=F.col(f"n_{name}"), approx_median=F.col(name)) for name in medians)
+    return sketches.estimate(stars, [STAR_CLASS], counts | medians).select(STAR_CLASS, as_rows(cells))
 
 
 def impute_catalog_from_export(spark: SparkSession, data_dir: str) -> DataFrame:

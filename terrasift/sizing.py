@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.workspace import materialize
@@ -29,7 +31,9 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def looks_broadcastable(df: DataFrame) -> bool:
     """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return estimated_bytes(df) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def unpacked_bytes(df: DataFrame) -> int:
@@ -57,13 +61,3 @@ def merging_task(spark: SparkSession) -> Column:
     Every input split yields its own sketch. One task merging them all would have a load that grows with the table.
     """
     return F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(spark)))
-
-
-def for_sketching(df: DataFrame) -> DataFrame:
-    """``df`` in no more partitions than the cluster is wide, without a shuffle.
-
-    Every partition yields its own sketch, and one task merges them all. With a sketch per file split, that
-    task's load would grow with the table.
-    """
-    spark = df.sparkSession
-    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

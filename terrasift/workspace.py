@@ -47,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the result lets later scans skip columns, and Spark knows its true size when it picks
-    a join strategy.
+    a join strategy. The table is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     return _store(df, _new_table(df.sparkSession))
 
@@ -71,6 +71,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             system, target = filesystem.resolve(spark, path)
             system.delete(target, True)
+            system.cancelDeleteOnExit(target)
 
 
 def _new_table(spark: SparkSession) -> str:
@@ -83,4 +84,6 @@ def _new_table(spark: SparkSession) -> str:
 
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
+    system, target = filesystem.resolve(df.sparkSession, path)
+    system.deleteOnExit(target)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from terrasift.operators import enrichment
+from terrasift.operators import enrichment, sketches
 from terrasift.operators.joins import join_lookup
 from terrasift.plans import enrichment as enrichment_jobs
-from terrasift.plans import evaluation, habitability, ingestion, sampling
+from terrasift.plans import catalog, evaluation, features, habitability, ingestion, sampling
 from terrasift.sizing import looks_broadcastable
+from terrasift.sources.landed_csv import LandedCsv, read_lines
+from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG
 from terrasift.workspace import materialize
 
 
@@ -60,3 +62,29 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, sample_dir):
 def test_filtering_on_the_label_does_not_repeat_the_formulas(spark, sample_dir):
     derived = enrichment.derive_columns(spark.read.parquet(f"{sample_dir}/planet_catalog.parquet"), {"M": 0.02})
     assert final_plan(derived.where("pt_habitable = 1")).count("SQRT") == final_plan(derived).count("SQRT")
+
+
+@pytest.mark.parametrize("job", [catalog.approx_catalog_profile, features.approx_class_medians])
+def test_sketches_merge_in_two_levels_above_a_scan_of_full_width(spark, sample_dir, job):
+    plan = final_plan(job(spark, sample_dir))
+    assert "Coalesce" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_sketched_scan_keeps_all_its_tasks_and_the_estimates_their_bounds(spark):
+    rows = spark.range(0, 400_000, 1, 40).select(F.col("id").cast("double"), F.spark_partition_id().alias("task"))
+    wanted = {"tasks": sketches.distinct_count(F.col("task")), "median": sketches.quantiles(F.col("id"), 0.5)}
+    assert sketches.estimate(rows, [], wanted).first() == (40, pytest.approx(200_000, abs=400))
+
+
+def test_a_load_splits_each_line_once(spark, sample_dir):
+    plan = final_plan(LandedCsv(read_lines(spark, sample_dir, CATALOG_CSV_LINES), PLANET_CATALOG).parsed())
+    assert plan.count("Join") == plan.count("Generate inline") == 1
+
+
+def test_a_report_scans_the_catalogue_once_and_shuffles_no_citation(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(enrichment, "materialize", lambda df: plans.append(final_plan(df)) or materialize(df))
+    habitability.habitability_funnel(spark, sample_dir)
+    (shuffle,) = re.findall("Exchange hashpartitioning.*pl_rade.*", plans[0])
+    assert "_digest" in shuffle and "disc_refname" not in shuffle
+    assert len(re.findall(r"FileScan parquet \[pl_name", plans[0])) == 1
