@@ -5,13 +5,13 @@ from __future__ import annotations
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasift.columns import LABEL, STAR_CLASS
 from terrasift.functions import habitability
 from terrasift.functions.reshape import as_rows, record
-from terrasift.operators.ordering import top_rows, with_rank
+from terrasift.operators.ordering import latest_rows, top_rows, with_rank
 from terrasift.plans.enrichment import enriched_planets
 from terrasift.workspace import materialize
 
@@ -66,10 +66,17 @@ def habitability_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_miss_planets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the planets that fail exactly one habitability condition: a new measurement could change their verdict."""
+    """List the planets that fail exactly one habitability condition: a new measurement could change their verdict.
+
+    There is one row per planet and failed condition, the most Earth-like that the catalogue has. A planet that is
+    habitable by any of its rows is left out.
+    """
     n_failed = sum((~condition).cast("int") for condition in habitability.conditions().values())
-    planets = enriched_planets(spark, data_dir, carry=["pl_name", "hostname"]).where(n_failed == 1)
-    return planets.select(habitability.first_failed_condition().alias("failed_condition"), *SHORTLIST_COLUMNS)
+    planets = enriched_planets(spark, data_dir, carry=["pl_name", "hostname"]).where(n_failed <= 1)
+    close = planets.select(habitability.first_failed_condition().alias("failed_condition"), *SHORTLIST_COLUMNS)
+    is_habitable = F.bool_or(F.isnull("failed_condition")).over(Window.partitionBy("pl_name"))
+    best = latest_rows(close, ["pl_name", "failed_condition"], ["sim_earth"])
+    return best.withColumn("is_habitable", is_habitable).where("NOT is_habitable").drop("is_habitable")
 
 
 def fill_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

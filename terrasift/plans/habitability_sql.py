@@ -31,10 +31,14 @@ FROM (
         if(pl_bmasse_calc BETWEEN 0.6 AND 4, NULL, 'mass'),
         if(st_spectype_group_en IN ('G', 'K', 'F', 'M'), NULL, 'star'),
         if(st_spectype_group_en <> 'M' OR atm_ok, NULL, 'atmosphere')
-    ]) AS failed
+    ]) AS failed, max(pt_habitable) OVER (PARTITION BY pl_name) AS best_verdict
     FROM {ENRICHED}
 )
-WHERE len(failed) = 1
+WHERE len(failed) = 1 AND best_verdict = 0
+QUALIFY row_number() OVER (
+    PARTITION BY pl_name, failed[1]
+    ORDER BY sim_earth DESC NULLS LAST, {", ".join(f"{name} DESC NULLS LAST" for name in SHORTLIST_COLUMNS)}
+) = 1
 """
 
 _CELLS = " UNION ALL ".join(

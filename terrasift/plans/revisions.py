@@ -15,7 +15,7 @@ from terrasift.operators.revisions import verdict_changes, winning_revisions, wi
 from terrasift.plans.enrichment import enrich_catalog, enriched_table
 from terrasift.sources.schemas import CATALOG_REVISIONS, HOST_SPECTYPES, PLANET_CATALOG
 from terrasift.sources.stores import SnapshotTable
-from terrasift.sources.tables import read_table
+from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import materialize, output_folder
 
 __all__ = ["upsert_catalog_revisions", "refresh_enriched_catalog"]
@@ -24,17 +24,19 @@ __all__ = ["upsert_catalog_revisions", "refresh_enriched_catalog"]
 def upsert_catalog_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge updates, new planets and retractions into the table ``catalog``, and return it.
 
-    The first run stores the downloaded catalogue. A revised planet has one row, with its ``revision_id``.
+    The first run starts from the downloaded catalogue. A revised planet has one row, with its ``revision_id``.
     """
     output_dir = output_folder(spark, output_dir)
     table = SnapshotTable(spark, f"{output_dir}/catalog")
-    if not table.exists():
+    if table.exists():
+        stored = table.read()
+    else:
         download = null_non_finite(read_table(spark, data_dir, PLANET_CATALOG, keep_extra=True))
-        table.replace(download.withColumn("revision_id", F.lit(None).cast("bigint")))
+        stored = download.withColumn("revision_id", F.lit(None).cast("bigint"))
 
     winners = _record_winners(spark, data_dir, output_dir)
     revised = winners.where(~F.col("is_retracted")).select(*PLANET_CATALOG.columns, "revision_id")
-    return table.replace(without_revised(table.read(), winners).unionByName(revised, allowMissingColumns=True))
+    return table.replace(without_revised(stored, winners).unionByName(revised, allowMissingColumns=True))
 
 
 def refresh_enriched_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,10 +45,16 @@ def refresh_enriched_catalog(spark: SparkSession, data_dir: str, output_dir: str
     The table is built first if it is absent. Unrevised rows are already typed and distinct, so only revised ones
     meet the lookup; after a change to the lookup itself, run ``enrich_catalog`` first. The medians and formulas are
     redone for all rows, which makes the result that of a full rebuild.
+
+    The report is stored in ``refresh_reports`` before the new table counts. Running the latest refresh again, as
+    after a stop, changes nothing and returns that report.
     """
     output_dir = output_folder(spark, output_dir)
     table = enriched_table(spark, output_dir)
     before = table.read() if table.exists() else enrich_catalog(spark, data_dir, output_dir)
+    version, delivery = table.version(), _delivery_stamp(spark, data_dir)
+    if table.note() == delivery:
+        return spark.read.parquet(f"{output_dir}/refresh_reports/{version}")
 
     winners = _record_winners(spark, data_dir, output_dir)
     revised = enrichment.complete_spectral_types(
@@ -56,7 +64,19 @@ def refresh_enriched_catalog(spark: SparkSession, data_dir: str, output_dir: str
     unrevised = without_revised(before.drop(*enrichment.DERIVED_COLUMNS), winners)
     planets = unrevised.unionByName(revised, allowMissingColumns=True)
     luminosities = enrichment.class_luminosities(materialize(planets.select("st_spectype", "st_lum")))
-    return verdict_changes(before, table.replace(enrichment.derive_columns(planets, luminosities)))
+
+    def store_report(after: DataFrame) -> str:
+        write_table(verdict_changes(before, after), output_dir, f"refresh_reports/{version + 1}")
+        return delivery
+
+    table.replace(enrichment.derive_columns(planets, luminosities), version + 1, store_report)
+    return spark.read.parquet(f"{output_dir}/refresh_reports/{version + 1}")
+
+
+def _delivery_stamp(spark: SparkSession, data_dir: str) -> str:
+    """Text that is the same for the same set of revisions, whatever their order and copies."""
+    ids = read_table(spark, data_dir, CATALOG_REVISIONS).select("revision_id").distinct()
+    return "{} revisions with checksum {}".format(*ids.agg(F.count("*"), F.bit_xor(F.xxhash64("revision_id"))).first())
 
 
 def _record_winners(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

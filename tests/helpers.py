@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A catalogue row that meets every habitability condition, with an Earth similarity of 1.
+EARTH = {"st_spectype": "G2", "pl_rade": 1.0, "pl_bmasse": 1.0, "pl_dens": 5.51, "pl_insol": 1.0, "pl_eqt": 288.0}
+
 
 def frame(spark, schema, rows):
     """A DataFrame from a DDL schema and tuples, keeping NaN apart from null."""

@@ -4,11 +4,12 @@ import random
 
 import pytest
 
+from terrasift import filesystem
 from terrasift.plans import revisions, revisions_sql
 from terrasift.plans.enrichment import enriched_table
 from terrasift.sources.schemas import CATALOG_REVISIONS, HOST_SPECTYPES, PLANET_CATALOG
-from tests.awkward_tables import catalog_rows, lookup_rows, revision_rows
-from tests.helpers import assert_matches_sql, write_rows
+from tests.awkward_tables import START, catalog_rows, lookup_rows, revision_rows
+from tests.helpers import EARTH, assert_matches_sql, tuples, write_rows
 
 
 @pytest.fixture
@@ -40,3 +41,31 @@ def test_refreshes_equal_a_full_rebuild_and_repeating_one_changes_nothing(spark,
         assert changes.isEmpty() == (delivery == everything)
         stored = enriched_table(spark, f"{tmp_path}/out").read()
         assert_matches_sql(stored, revisions_sql.REBUILT_ENRICHED_CATALOG, everything)
+
+
+def test_a_refresh_that_stopped_at_its_commit_or_is_replayed_returns_the_same_report(spark, tmp_path, monkeypatch):
+    hot = {**EARTH, "pl_insol": 9.0}
+    planets = {"cooled": hot, "heated": EARTH, "withdrawn": EARTH, "untouched": EARTH}
+    changes = {"cooled": EARTH, "heated": hot, "withdrawn": {"is_retracted": True}, "found": hot}
+    write_rows(tmp_path, HOST_SPECTYPES, [])
+    write_rows(tmp_path, PLANET_CATALOG, [{"pl_name": name, **row} for name, row in planets.items()])
+    usual = {"revised_at": START, "received_at": START, "is_retracted": False}
+    numbered = [{"revision_id": n, "pl_name": name, **usual, **changes[name]} for n, name in enumerate(changes)]
+    write_rows(tmp_path, CATALOG_REVISIONS, numbered)
+    write_text = filesystem.write_text
+
+    def stop_after_the_refresh_commits(spark, path, text):
+        write_text(spark, path, text)
+        if "checksum" in text:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(filesystem, "write_text", stop_after_the_refresh_commits)
+        revisions.refresh_enriched_catalog(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(tuples(revisions.refresh_enriched_catalog(spark, str(tmp_path), f"{tmp_path}/out"))) == [
+        ("cooled", "gained", 0, 1),
+        ("found", "added", None, 0),
+        ("heated", "lost", 1, 0),
+        ("withdrawn", "removed", 1, None),
+    ]
+    assert enriched_table(spark, f"{tmp_path}/out").version() == 1
