@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -17,15 +16,14 @@ from pyspark.sql import functions as F
 from terrasift.columns import IS_TEST, LABEL, ROW_ID, SCORE
 from terrasift.functions.randomness import DEFAULT_SEED
 from terrasift.learning.learners import Learner
-from terrasift.learning.model import Classifier
+from terrasift.learning.model import Classifier, fit_partitions
 from terrasift.operators import sampling
 from terrasift.operators.features import FillValues, prepare_features
 from terrasift.workspace import materialize
 
 Result = TypeVar("Result")
 
-MAX_ROWS_PER_TASK = 2_000_000
-MAX_CONCURRENT_FITS = 16
+MAX_CONCURRENT_FITS = 32
 
 
 @dataclass(frozen=True)
@@ -49,24 +47,17 @@ class LearningSet:
         seed: int = DEFAULT_SEED,
         store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> LearningSet:
-        """Prepare and split labelled ``planets`` with a unique ``row_id``, and ``store`` the result.
-
-        The rows are laid out by key, in partitions that suit ``learner``, so the models do not depend on how the
-        input happened to be stored.
-        """
+        """Prepare and split labelled ``planets`` with a unique ``row_id``, and ``store`` the result."""
         repeats = tuple(repeats)
         fill_values = FillValues.fit(planets)
         is_test = sampling.holdout_flag(planets, share=test_share, seed=seed) if test_share else F.lit(False)
         folds = sampling.fold_numbers(planets.where(~is_test), repeats, seed=seed) if repeats else []
         n_rows = planets.count()
-        cores = planets.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(1, min(n_rows // learner.min_rows_per_task, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        n_partitions = fit_partitions(n_rows, learner)
         rows = (
             prepare_features(planets, fill_values)
             .withColumn(IS_TEST, is_test)
             .withColumns({_fold_column(repeat): F.when(~F.col(IS_TEST), fold) for repeat, fold in zip(repeats, folds)})
-            .repartition(n_partitions, ROW_ID)
-            .sortWithinPartitions(ROW_ID)
         )
         return cls(store(rows), fill_values, n_rows, n_partitions, repeats, seed)
 
@@ -78,6 +69,12 @@ class LearningSet:
     def held_out(self) -> DataFrame:
         return self.rows.where(F.col(IS_TEST))
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits the cluster has room for. This affects only the time that they take."""
+        room = 4 * self.rows.sparkSession.sparkContext.defaultParallelism // self.n_partitions
+        return min(max(room, 1), MAX_CONCURRENT_FITS)
+
     def fit(self, features: Sequence[str], learner: Learner) -> Classifier:
         """Fit on all training rows."""
         return Classifier.fit(self.training, features, learner, self.seed)
@@ -87,6 +84,13 @@ class LearningSet:
         folds = [(repeat, fold) for repeat in self.repeats for fold in range(sampling.N_FOLDS)]
         return [partial(self._score_fold, features, learner, repeat, fold) for repeat, fold in folds]
 
+    def cross_validate_all(self, models: Sequence[tuple[Sequence[str], Learner]]) -> DataFrame:
+        """``cross_validate`` for pairs of features and learner, told apart by their place ``model_no``."""
+        numbered = [(number, task) for number, model in enumerate(models) for task in self.fold_tasks(*model)]
+        folds = self.run([task for _, task in numbered])
+        named = (fold.withColumn("model_no", F.lit(number)) for (number, _), fold in zip(numbered, folds))
+        return reduce(DataFrame.unionByName, named)
+
     def cross_validate(self, features: Sequence[str], learner: Learner) -> DataFrame:
         """An out-of-fold ``score`` for every training row and repeat, with its ``repeat_no`` and ``fold_no``."""
         return reduce(DataFrame.unionByName, self.run(self.fold_tasks(features, learner)))
@@ -94,8 +98,7 @@ class LearningSet:
     def run(self, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
         """Run tasks that each fit a model: side by side while one fit leaves cores idle, else one after another."""
         spark = self.rows.sparkSession
-        room = 4 * spark.sparkContext.defaultParallelism // self.n_partitions
-        pool = ThreadPoolExecutor(min(max(room, 1), MAX_CONCURRENT_FITS))
+        pool = ThreadPoolExecutor(self.fits_at_once)
         try:
             # Each task needs its own copy of the job properties, in which Spark tracks the running query.
             futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
 from terrasift.learning.estimators import BoostedEstimator, ForestEstimator
+from terrasift.operators.features import features_of
 from terrasift.operators.sampling import ByLabel, balanced_weights
 
 # Split points per feature for boosting. The label turns on narrow bands of flux and mass, which coarse bins blur.
@@ -31,13 +32,10 @@ class BoostedTrees:
     min_leaf_weight: float = 1.0
     positive_weight: float = 50.0
 
+    family: ClassVar[str] = "boosted"
     # Each level of each tree is a Spark job, so a task needs many rows to be worth scheduling thousands of times.
     min_rows_per_task: ClassVar[int] = 50_000
 
-    def cost(self, n_features: int) -> float:
-        """Roughly how many feature values a fit looks at per row."""
-        return self.n_estimators * self.max_depth * self.feature_share * n_features
-
     def weights(self, counts: ByLabel) -> ByLabel:
         return ByLabel(1.0, self.positive_weight)
 
@@ -70,15 +68,10 @@ class RandomForest:
     criterion: str = "gini"
     min_impurity_decrease: float = 0.0
 
+    family: ClassVar[str] = "forest"
     # All trees grow in the same few jobs, which makes for much work per row.
     min_rows_per_task: ClassVar[int] = 5_000
 
-    def cost(self, n_features: int) -> float:
-        """Roughly how many feature values a fit looks at per row."""
-        rule = {"sqrt": math.sqrt, "log2": math.log2}.get(self.max_features)
-        per_node = rule(n_features) if rule else float(self.max_features) * n_features
-        return self.n_estimators * self.max_depth * math.ceil(per_node)
-
     def weights(self, counts: ByLabel) -> ByLabel:
         return balanced_weights(counts)
 
@@ -94,3 +87,29 @@ class RandomForest:
 
 
 Learner = BoostedTrees | RandomForest
+FAMILIES = {learner.family: learner for learner in (BoostedTrees, RandomForest)}
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """A model to fit: its feature set and learner, and optionally the search it belongs to and its threshold."""
+
+    feature_set: str
+    learner: Learner
+    search_name: str | None = None
+    threshold: float | None = None
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return features_of(self.feature_set)
+
+    @classmethod
+    def of(cls, given: Recipe | Mapping) -> Recipe:
+        """Also from JSON: ``{"feature_set": "wide", "family": "forest", "learner": {"max_depth": 4}}``."""
+        if isinstance(given, Recipe):
+            return given
+        fields = dict(given)
+        family = fields.pop("family", BoostedTrees.family)
+        if family not in FAMILIES:
+            raise ValueError(f"unknown model family {family!r}; choose from {', '.join(FAMILIES)}")
+        return cls(learner=FAMILIES[family](**fields.pop("learner", {})), **fields)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift import filesystem
-from terrasift.columns import LABEL, SCORE
+from terrasift.columns import LABEL, ROW_ID, SCORE
 from terrasift.functions.numeric import finite
 from terrasift.functions.randomness import DEFAULT_SEED
 from terrasift.learning.learners import Learner
@@ -24,6 +25,8 @@ from terrasift.workspace import shared_folder
 
 # MLlib's trees take no gaps. A value below every measurement lets a tree split the gaps off if that helps.
 MISSING_FEATURE = -1e30
+AMPLE_PARTITIONS = 256
+MAX_ROWS_PER_TASK = 2_000_000
 
 _VECTOR = "_features"
 # Declares two classes, so that rows with only one label still give a model with two probabilities.
@@ -31,16 +34,29 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MANIFEST = "model.json"
 
 
+def fit_partitions(n_rows: int, learner: Learner) -> int:
+    """Into how many partitions a fit deals its rows. MLlib samples per partition, so this is part of the model.
+
+    It follows from the row count alone, never from the cluster: one partition for each ``min_rows_per_task`` rows up
+    to ``AMPLE_PARTITIONS``, and more only to stay within ``MAX_ROWS_PER_TASK``.
+    """
+    return max(1, min(n_rows // learner.min_rows_per_task, AMPLE_PARTITIONS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted tree ensemble and the feature columns it reads, in order."""
+    """A fitted tree ensemble, the feature columns it reads, in order, and the partitions it was fitted on."""
 
     features: tuple[str, ...]
     ensemble: PipelineModel
+    n_partitions: int | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], learner: Learner, seed: int = DEFAULT_SEED) -> Classifier:
-        """Learn the label from ``rows``, which also decide the class weights."""
+        """Learn the label from ``rows``, which also decide the class weights.
+
+        Rows are dealt and ordered by their content, so a seed gives the same model on any machine and file layout.
+        """
         counts = count_labels(rows)
         if not sum(counts):
             raise ValueError("there are no rows to train on")
@@ -50,9 +66,12 @@ class Classifier:
             _feature_vector(features).alias(_VECTOR),
             F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL),
             learner.weights(counts).column().alias("weight"),
+            F.xxhash64(*features, LABEL, *{ROW_ID} & set(rows.columns)).alias("order"),
         )
+        n_partitions = fit_partitions(sum(counts), learner)
+        examples = examples.repartition(n_partitions, "order").sortWithinPartitions("order")
         estimator = learner.estimator(counts).setParams(featuresCol=_VECTOR, weightCol="weight", seed=seed)
-        return cls(tuple(features), PipelineModel([estimator.fit(examples)]))
+        return cls(tuple(features), PipelineModel([estimator.fit(examples)]), n_partitions)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1. Rows with gaps are scored too."""
@@ -78,7 +97,11 @@ class HabitabilityModel:
         folder = f"{output_dir}/model"
         self.classifier.ensemble.write().overwrite().save(folder)
         stored = write_table(self.fill_values.to_table(), folder, "fill_values")
-        manifest = {"features": self.classifier.features, "threshold": self.threshold}
+        manifest = {
+            "features": self.classifier.features,
+            "threshold": self.threshold,
+            "n_partitions": self.classifier.n_partitions,
+        }
         filesystem.write_text(stored.sparkSession, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=2))
 
     @staticmethod
@@ -92,7 +115,7 @@ class HabitabilityModel:
         if not cls.is_saved(spark, output_dir):
             raise FileNotFoundError(f"{folder} holds no saved model")
         manifest = json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))
-        classifier = Classifier(tuple(manifest["features"]), PipelineModel.load(folder))
+        classifier = Classifier(tuple(manifest["features"]), PipelineModel.load(folder), manifest.get("n_partitions"))
         fill_values = FillValues.from_table(spark.read.parquet(f"{folder}/fill_values"))
         return cls(classifier, fill_values, manifest["threshold"])
 

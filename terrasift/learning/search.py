@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, fields
-from functools import reduce
+from functools import partial
 from itertools import product
 from typing import NamedTuple, get_type_hints
 
@@ -13,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.functions.randomness import DEFAULT_SEED
 from terrasift.learning.dataset import LearningSet
 from terrasift.learning.learners import Learner
+from terrasift.learning.model import Classifier
 from terrasift.operators import curves, metrics
+from terrasift.operators.sampling import N_FOLDS
+from terrasift.sources.stores import AppendTable
 from terrasift.workspace import scratch_scope
 
 Grid = Mapping[str, Sequence]
@@ -50,7 +51,7 @@ BOOSTED_GRID: Grid = {
 }
 
 # Candidates are rated this many at a time, and their fold scores discarded, so scratch space does not grow.
-_CANDIDATES_PER_WAVE = 4
+CANDIDATES_PER_WAVE = 4
 _ARROW_TYPES = {int: pa.int32(), float: pa.float64(), str: pa.string()}
 
 
@@ -64,6 +65,12 @@ class Rating(NamedTuple):
     std_f1: float
 
 
+class Outcome(NamedTuple):
+    ratings: dict[Learner, Rating]
+    best: Learner
+    classifier: Classifier
+
+
 def grid_candidates(family: type[Learner], grid: Grid) -> list[Learner]:
     """All the grid's combinations. A setting left out keeps its default; one that the family lacks is an error."""
     types = _setting_types(family)
@@ -74,22 +81,30 @@ def grid_candidates(family: type[Learner], grid: Grid) -> list[Learner]:
     return [family(**dict(zip(grid, values))) for values in product(*options)]
 
 
-def cheapest_first(candidates: Sequence[Learner], n_features: int, seed: int = DEFAULT_SEED) -> list[Learner]:
-    """Order by cost. Equal costs are shuffled, so that a partial search varies all the other settings."""
-    shuffled = random.Random(seed).sample(candidates, len(candidates))
-    return sorted(shuffled, key=lambda learner: learner.cost(n_features))
-
-
-def rate_candidates(
-    data: LearningSet, features: Sequence[str], candidates: Sequence[Learner], threshold: float
-) -> dict[Learner, Rating]:
-    """Cross-validate every candidate on the same splits; F1 is measured at ``threshold``."""
-    ratings = {}
-    for start in range(0, len(candidates), _CANDIDATES_PER_WAVE):
-        wave = candidates[start : start + _CANDIDATES_PER_WAVE]
-        with scratch_scope(data.rows.sparkSession):
-            ratings.update(zip(wave, _rate_wave(data, features, wave, threshold)))
-    return ratings
+def find_best(
+    data: LearningSet, features: Sequence[str], candidates: Sequence[Learner], threshold: float, progress: AppendTable
+) -> Outcome:
+    """Cross-validate every candidate on the same splits, with F1 at ``threshold``, and refit the best one.
+
+    Each wave's ratings are appended to ``progress``, and candidates that are already rated there are not fitted again.
+    """
+    spark = data.rows.sparkSession
+    ratings = _stored_ratings(progress, type(candidates[0]))
+    waiting = [candidate for candidate in candidates if candidate not in ratings]
+    refits: dict[Learner, Classifier] = {}
+    while waiting:
+        wave, waiting = waiting[:CANDIDATES_PER_WAVE], waiting[CANDIDATES_PER_WAVE:]
+        # If the last wave leaves room, its candidates are refitted beside it rather than the winner alone afterwards.
+        has_room = len(wave) * (len(data.repeats) * N_FOLDS + 1) <= data.fits_at_once
+        early = wave if has_room and not waiting else []
+        with scratch_scope(spark):
+            rate = partial(_rate_wave, data, features, wave, threshold)
+            rated, *fitted = data.run([rate, *(partial(data.fit, features, candidate) for candidate in early)])
+        progress.append(ratings_table(spark, rated), len(ratings))
+        ratings |= rated
+        refits = dict(zip(early, fitted))
+    best = max(candidates, key=lambda candidate: ratings[candidate].mean_ap)
+    return Outcome({each: ratings[each] for each in candidates}, best, refits.get(best) or data.fit(features, best))
 
 
 def ratings_table(spark: SparkSession, ratings: Mapping[Learner, Rating]) -> DataFrame:
@@ -105,16 +120,19 @@ def _setting_types(family: type[Learner]) -> dict[str, type]:
     return {setting.name: hints[setting.name] for setting in fields(family)}
 
 
-def _rate_wave(data: LearningSet, features: Sequence[str], wave: Sequence[Learner], threshold: float) -> list[Rating]:
-    numbered = [(number, task) for number, learner in enumerate(wave) for task in data.fold_tasks(features, learner)]
-    fold_scores = data.run([task for _, task in numbered])
-    scores = reduce(
-        DataFrame.unionByName,
-        (fold.withColumn("candidate", F.lit(number)) for (number, _), fold in zip(numbered, fold_scores)),
-    )
+def _stored_ratings(progress: AppendTable, family: type[Learner]) -> dict[Learner, Rating]:
+    rows = progress.read().collect() if progress.committed() else []
+    n_settings = len(fields(family))
+    return {family(*row[:n_settings]): Rating(*row[n_settings:]) for row in rows}
+
+
+def _rate_wave(
+    data: LearningSet, features: Sequence[str], wave: Sequence[Learner], threshold: float
+) -> dict[Learner, Rating]:
+    scores = data.cross_validate_all([(features, learner) for learner in wave])
     summary = (
-        curves.rate_predictions(metrics.with_prediction(scores, threshold), ["candidate", "repeat_no", "fold_no"])
+        curves.rate_predictions(metrics.with_prediction(scores, threshold), ["model_no", "repeat_no", "fold_no"])
         .withColumn("f1", F.when(F.col("repeat_no") == data.repeats[0], F.col("f1")))
-        .transform(curves.summarise_folds, ["candidate"])
+        .transform(curves.summarise_folds, ["model_no"])
     )
-    return [Rating(*row[1:]) for row in sorted(summary.collect())]
+    return {wave[number]: Rating(*rating) for number, *rating in summary.collect()}

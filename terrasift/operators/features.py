@@ -52,6 +52,12 @@ FEATURE_SETS = {
 }
 
 
+def features_of(feature_set: str) -> tuple[str, ...]:
+    if feature_set not in FEATURE_SETS:
+        raise ValueError(f"unknown feature set {feature_set!r}; choose from {', '.join(FEATURE_SETS)}")
+    return FEATURE_SETS[feature_set]
+
+
 @dataclass(frozen=True)
 class FillValues:
     """Exact medians learned from one table, for filling the gaps of that table or of any other.

@@ -24,10 +24,10 @@ __all__ = ["score_catalog_with_saved_model", "catalog_to_predictions"]
 _STAGE_MARKER = "_FINISHED_FOR"
 
 
-def fit_and_save_model(export: DataFrame, learner: BoostedTrees, output_dir: str) -> None:
-    """Fit the 13-feature model on all labelled rows, holding none out, and save it in ``output_dir``."""
+def fit_and_save_model(export: DataFrame, learner: BoostedTrees, output_dir: str, test_share: float = 0) -> None:
+    """Fit the 13-feature model on the labelled rows, by default holding none out, and save it in ``output_dir``."""
     with scratch_scope(export.sparkSession):
-        data = LearningSet.prepare(export, learner, test_share=0)
+        data = LearningSet.prepare(export, learner, test_share=test_share)
         HabitabilityModel(data.fit(FEATURE_SETS["boosted"], learner), data.fill_values).save(output_dir)
 
 

@@ -6,26 +6,37 @@ that anything about life was discovered.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from terrasift import filesystem
 from terrasift.columns import IS_TEST, LABEL, PREDICTED, ROW_ID, SCORE, THRESHOLD
 from terrasift.learning import reports
 from terrasift.learning.dataset import LearningSet
-from terrasift.learning.learners import BoostedTrees, RandomForest
+from terrasift.learning.learners import BoostedTrees, RandomForest, Recipe
 from terrasift.learning.model import HabitabilityModel
 from terrasift.operators import curves, metrics, synthetic, thresholds
 from terrasift.operators.features import FEATURE_SETS, complete_probe_features, with_encoded_type
-from terrasift.operators.sampling import LAST_REPEAT
-from terrasift.sources.schemas import PLANET_EXPORT
-from terrasift.sources.solar_system import read_probe_planets
-from terrasift.sources.tables import read_table, write_table
+from terrasift.operators.joins import join_dimension
+from terrasift.operators.sampling import LAST_REPEAT, N_REPEATS
+from terrasift.sources.schemas import MODEL_RUNS, MODEL_SCORES, PLANET_EXPORT, PROBE_PLANETS
+from terrasift.sources.tables import conform, read_table, write_table
 from terrasift.workspace import materialize, output_folder
 
-__all__ = ["train_final_model", "train_wide_model", "train_compact_model", "train_random_forest"]
+__all__ = [
+    "train_final_model",
+    "train_wide_model",
+    "train_compact_model",
+    "train_random_forest",
+    "train_and_log_models",
+]
 
 
 class Variant(NamedTuple):
@@ -40,6 +51,8 @@ FINAL = Variant("boosted", "base", 0.3)
 WIDE = Variant("wide", "wide", 0.3)
 COMPACT = Variant("compact", "compact", 0.6)
 
+LOGGED_MODELS = {1: Recipe("forest", RandomForest()), 2: Recipe("boosted", BoostedTrees())}
+
 
 def train_final_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: BoostedTrees = BoostedTrees()
@@ -81,14 +94,78 @@ def train_random_forest(spark: SparkSession, data_dir: str, learner: RandomFores
     return metrics.with_prediction(scores).select(ROW_ID, LABEL, IS_TEST, SCORE, PREDICTED)
 
 
+def train_and_log_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Mapping[int, Recipe | Mapping] = LOGGED_MODELS,
+) -> DataFrame:
+    """Train and cross-validate models by id on shared splits, and log them for the evaluation and threshold jobs.
+
+    Replaces ``model_runs.parquet``, ``model_scores.parquet`` and the ``planet_export.parquet`` that the scores refer
+    to, so the output folder can serve as those jobs' data folder. Returns the log as read back, with each model's
+    family and feature set.
+    """
+    output_dir = output_folder(spark, output_dir)
+    if filesystem.full_path(spark, output_dir) == filesystem.full_path(spark, data_dir):
+        raise ValueError("the log would replace tables of the data folder; choose another output folder")
+    recipes = {int(model_id): Recipe.of(model) for model_id, model in models.items()}
+    if not recipes:
+        raise ValueError("there are no models to train")
+    export = read_table(spark, data_dir, PLANET_EXPORT)
+    data = LearningSet.prepare(export, next(iter(recipes.values())).learner, range(N_REPEATS))
+
+    def final_scores(recipe: Recipe) -> DataFrame:
+        scores = data.fit(recipe.features, recipe.learner).score(data.rows)
+        stage = F.when(F.col(IS_TEST), "test").otherwise("train")
+        return materialize(scores.select(ROW_ID, LABEL, SCORE, stage.alias("stage"), F.lit(0).alias("repeat_no")))
+
+    tasks = [
+        (model_id, task)
+        for model_id, recipe in recipes.items()
+        for task in (partial(final_scores, recipe), *data.fold_tasks(recipe.features, recipe.learner))
+    ]
+    parts = data.run([task for _, task in tasks])
+    parts = (part.withColumn("model_id", F.lit(model_id)) for (model_id, _), part in zip(tasks, parts))
+    log = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna({"stage": "cv"})
+    log = log.withColumns({"score_id": F.monotonically_increasing_id(), "scored_at": F.current_timestamp()})
+
+    write_table(export, output_dir, f"{PLANET_EXPORT.name}.parquet")
+    register = write_table(_register(spark, recipes), output_dir, f"{MODEL_RUNS.name}.parquet")
+    scores = write_table(conform(log, MODEL_SCORES), output_dir, f"{MODEL_SCORES.name}.parquet")
+    described = ["model_id", "model_family", "feature_set"]
+    return join_dimension(scores, register.select(*described), "model_id").select(
+        "score_id", *described, "stage", "repeat_no", "fold_no", ROW_ID, LABEL, SCORE
+    )
+
+
+def probe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-labelled planets, with the features of every boosted variant."""
+    return complete_probe_features(read_table(spark, data_dir, PROBE_PLANETS))
+
+
+def stress_rows(spark: SparkSession, n_rows: int, features: tuple[str, ...]) -> DataFrame:
+    """The stress table that suits a model with these features."""
+    variant = next((each for each in (WIDE, COMPACT) if FEATURE_SETS[each.feature_set] == features), FINAL)
+    return with_encoded_type(synthetic.class_controlled(spark, n_rows, variant.stress_profile))
+
+
+def _register(spark: SparkSession, recipes: Mapping[int, Recipe]) -> DataFrame:
+    entries = [
+        dict(asdict(recipe), model_id=model_id, model_family=recipe.learner.family, params=asdict(recipe.learner))
+        for model_id, recipe in recipes.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(MODEL_RUNS.schema)))
+
+
 def _train_variant(
     variant: Variant, spark: SparkSession, data_dir: str, output_dir: str | None, learner: BoostedTrees
 ) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
     features = FEATURE_SETS[variant.feature_set]
-    probe = complete_probe_features(read_probe_planets(spark, data_dir))
+    probe = probe_rows(spark, data_dir)
     data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, [LAST_REPEAT])
-    stress = with_encoded_type(synthetic.class_controlled(spark, data.n_rows, variant.stress_profile))
+    stress = stress_rows(spark, data.n_rows, features)
 
     classifier, *folds = data.run([partial(data.fit, features, learner), *data.fold_tasks(features, learner)])
     out_of_fold = reduce(DataFrame.unionByName, folds)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasift.columns import LABEL, ROW_ID, SCORE, THRESHOLD
 from terrasift.learning import reports
 from terrasift.learning.dataset import LearningSet
-from terrasift.learning.learners import BoostedTrees, RandomForest
+from terrasift.learning.learners import BoostedTrees, Learner, RandomForest, Recipe
+from terrasift.learning.model import HabitabilityModel
 from terrasift.operators import curves, metrics, synthetic
-from terrasift.operators.features import FEATURE_SETS
-from terrasift.operators.sampling import LAST_REPEAT, N_REPEATS
+from terrasift.operators.features import FEATURE_SETS, features_of, prepare_features
+from terrasift.operators.sampling import LAST_REPEAT, N_REPEATS, TEST_SHARE, holdout_flag
 from terrasift.operators.thresholds import BALANCED_THRESHOLD, SCREENING_THRESHOLD
+from terrasift.plans.scoring import fit_and_save_model
+from terrasift.plans.training import probe_rows, stress_rows
 from terrasift.sources.schemas import PLANET_EXPORT
-from terrasift.sources.solar_system import read_probe_planets
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import materialize, output_folder
 
@@ -24,39 +27,78 @@ __all__ = [
     "out_of_fold_scores",
     "cross_val_average_precision",
     "cross_val_f1",
+    "cross_validate_models",
     "compare_feature_sets",
     "evaluate_probe_set",
     "evaluate_stress_set",
+    "evaluate_saved_model",
 ]
 
+COMPARED_MODELS = {
+    "forest": Recipe("forest", RandomForest()),
+    "wide": Recipe("wide", BoostedTrees()),
+    "compact": Recipe("compact", BoostedTrees()),
+}
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()) -> DataFrame:
-    """Score every training row with a boosted model that never saw it, as input for choosing a threshold.
+_SPLIT = ("repeat_no", "fold_no")
+
+
+def out_of_fold_scores(
+    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(), feature_set: str = "boosted"
+) -> DataFrame:
+    """Score every training row with a model that never saw it, as input for choosing a threshold.
 
     Of the repeated shuffles only the last one counts, so only its folds are fitted.
     """
     data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, [LAST_REPEAT])
-    return data.cross_validate(FEATURE_SETS["boosted"], learner).select(ROW_ID, LABEL, "fold_no", SCORE)
+    return data.cross_validate(features_of(feature_set), learner).select(ROW_ID, LABEL, "fold_no", SCORE)
 
 
 def cross_val_average_precision(
-    spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()
+    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(), feature_set: str = "boosted"
 ) -> DataFrame:
-    """Measure the boosted model's stability: its average precision on each of 15 stratified splits."""
+    """Measure a model's stability: its average precision on each of 15 stratified splits."""
     data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, range(N_REPEATS))
-    split = ["repeat_no", "fold_no"]
-    curve = curves.precision_recall_curve(data.cross_validate(FEATURE_SETS["boosted"], learner), split)
-    return _with_spread(curves.average_precision(curve, split), "average_precision", "ap")
+    curve = curves.precision_recall_curve(data.cross_validate(features_of(feature_set), learner), _SPLIT)
+    return _with_spread(curves.average_precision(curve, _SPLIT), F.col("average_precision"), "ap")
 
 
 def cross_val_f1(
-    spark: SparkSession, data_dir: str, learner: RandomForest = RandomForest(), threshold: float = BALANCED_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = RandomForest(),
+    threshold: float = BALANCED_THRESHOLD,
+    feature_set: str = "forest",
 ) -> DataFrame:
-    """Check a fixed decision threshold: the forest's confusion counts and F1 on each of five stratified folds."""
+    """Check a fixed decision threshold: a model's confusion counts and F1 on each of five stratified folds."""
     data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, [0])
-    predictions = metrics.with_prediction(data.cross_validate(FEATURE_SETS["forest"], learner), threshold)
+    predictions = metrics.with_prediction(data.cross_validate(features_of(feature_set), learner), threshold)
     folds = metrics.binary_metrics(predictions, ["fold_no", THRESHOLD]).drop("precision", "recall")
-    return _with_spread(folds, "f1", "f1")
+    return _with_spread(folds, F.col("f1"), "f1")
+
+
+def cross_validate_models(
+    spark: SparkSession,
+    data_dir: str,
+    models: Mapping[str, Recipe | Mapping] = COMPARED_MODELS,
+    threshold: float = BALANCED_THRESHOLD,
+) -> DataFrame:
+    """Refit named models of any family and feature set on the same 15 splits, and compare them split by split.
+
+    Each row also has its model's mean and spread: of average precision over all splits, and of F1 over the first
+    shuffle's five.
+    """
+    recipes = [Recipe.of(model) for model in models.values()]
+    if not recipes:
+        raise ValueError("there are no models to validate")
+    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), recipes[0].learner, range(N_REPEATS))
+    scores = data.cross_validate_all([(recipe.features, recipe.learner) for recipe in recipes])
+    named = scores.withColumn("model_name", F.lit(list(models))[F.col("model_no")])
+    splits = curves.rate_predictions(metrics.with_prediction(named, threshold), ["model_name", *_SPLIT]).select(
+        "model_name", *_SPLIT, "n_rows", "n_positive", "average_precision", THRESHOLD, *metrics.CONFUSION_CELLS, "f1"
+    )
+    splits = _with_spread(splits, F.col("average_precision"), "ap", "model_name")
+    return _with_spread(splits, F.when(F.col("repeat_no") == 0, F.col("f1")), "f1", "model_name")
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()) -> DataFrame:
@@ -85,12 +127,17 @@ def evaluate_probe_set(
     output_dir: str | None = None,
     learner: BoostedTrees = BoostedTrees(),
     threshold: float = SCREENING_THRESHOLD,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score hand-labelled planets from outside the training data; their metrics go to ``probe_metrics``."""
-    probe = read_probe_planets(spark, data_dir)
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner)
-    scores = data.fit(FEATURE_SETS["boosted"], learner).score(probe).select("pl_name", LABEL, SCORE)
-    return _report_outside_set(reports.PROBE, scores, threshold, output_folder(spark, output_dir))
+    """Score hand-labelled planets from outside the training data; their metrics go to ``probe_metrics``.
+
+    ``model_dir`` is the output folder of a training job. Without it, a model is first fitted and saved.
+    """
+    output_dir = output_folder(spark, output_dir)
+    probe = probe_rows(spark, data_dir)
+    classifier = _saved_model(spark, data_dir, output_dir, model_dir, learner).classifier
+    scores = classifier.score(probe)
+    return _report_outside_set(reports.PROBE, scores.select("pl_name", LABEL, SCORE), threshold, output_dir)
 
 
 def evaluate_stress_set(
@@ -99,12 +146,64 @@ def evaluate_stress_set(
     output_dir: str | None = None,
     learner: BoostedTrees = BoostedTrees(),
     threshold: float = SCREENING_THRESHOLD,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score a drawn table that is as large as the export but unlike it; its metrics go to ``stress_metrics``."""
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner)
-    stress = synthetic.class_controlled(spark, data.n_rows)
-    scores = data.fit(FEATURE_SETS["boosted"], learner).score(stress).select(synthetic.SAMPLE_ID, LABEL, SCORE)
-    return _report_outside_set(reports.STRESS, scores, threshold, output_folder(spark, output_dir))
+    """Score a drawn table that is as large as the export but unlike it; its metrics go to ``stress_metrics``.
+
+    ``model_dir`` is the output folder of a training job. Without it, a model is first fitted and saved.
+    """
+    output_dir = output_folder(spark, output_dir)
+    n_rows = read_table(spark, data_dir, PLANET_EXPORT).count()
+    classifier = _saved_model(spark, data_dir, output_dir, model_dir, learner).classifier
+    scores = classifier.score(stress_rows(spark, n_rows, classifier.features))
+    return _report_outside_set(reports.STRESS, scores.select(synthetic.SAMPLE_ID, LABEL, SCORE), threshold, output_dir)
+
+
+def evaluate_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: BoostedTrees = BoostedTrees(),
+    threshold: float = SCREENING_THRESHOLD,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Measure one saved model on the held-out rows, the probe planets and a stress table, without fitting it again.
+
+    ``model_dir`` is the output folder of a training job on the same export, and is only read. Without it, a model is
+    first fitted and saved.
+    """
+    export, probe = read_table(spark, data_dir, PLANET_EXPORT), probe_rows(spark, data_dir)
+    model = _saved_model(spark, data_dir, output_folder(spark, output_dir), model_dir, learner)
+    sets = {
+        "test": prepare_features(export.where(holdout_flag(export)), model.fill_values),
+        reports.PROBE: probe,
+        reports.STRESS: stress_rows(spark, export.count(), model.classifier.features),
+    }
+    scores = materialize(reports.stack_datasets({name: model.classifier.score(rows) for name, rows in sets.items()}))
+    rated = curves.rate_predictions(metrics.with_prediction(scores, threshold), [reports.DATASET])
+    every_set = spark.range(1).select(F.explode(F.lit(list(sets))).alias(reports.DATASET))
+    return (
+        every_set.join(rated, reports.DATASET, "left")
+        .fillna(0)
+        .select(
+            F.col(reports.DATASET).alias("eval_set"),
+            "n_rows",
+            "n_positive",
+            F.lit(float(threshold)).alias(THRESHOLD),
+            *metrics.CONFUSION_CELLS,
+            *metrics.MEASURES,
+            "average_precision",
+        )
+    )
+
+
+def _saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None, learner: BoostedTrees
+) -> HabitabilityModel:
+    """The model in ``model_dir``, or else one fitted on the training rows with 13 features and saved."""
+    if model_dir is None:
+        fit_and_save_model(read_table(spark, data_dir, PLANET_EXPORT), learner, output_dir, TEST_SHARE)
+    return HabitabilityModel.load(spark, model_dir or output_dir)
 
 
 def _report_outside_set(name: str, scores: DataFrame, threshold: float, output_dir: str) -> DataFrame:
@@ -113,9 +212,9 @@ def _report_outside_set(name: str, scores: DataFrame, threshold: float, output_d
     return predictions
 
 
-def _with_spread(folds: DataFrame, measure: str, name: str) -> DataFrame:
-    """Repeat the mean and population deviation of ``measure`` on each row; there is one row per fold."""
-    all_folds = Window.partitionBy()
+def _with_spread(folds: DataFrame, measure: Column, name: str, *groups: str) -> DataFrame:
+    """Repeat the mean and population deviation of ``measure`` on each row of a group; there is one row per fold."""
+    all_folds = Window.partitionBy(*groups)
     return folds.withColumns(
         {f"mean_{name}": F.avg(measure).over(all_folds), f"std_{name}": F.stddev_pop(measure).over(all_folds)}
     )

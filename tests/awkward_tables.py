@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 from terrasift.sources import schemas
 from tests.helpers import write_rows
+from tests.solar_system import SOLAR_SYSTEM
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 ODD_NUMBERS = [None, None, None, None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -999.0]
@@ -44,6 +45,7 @@ def write_awkward_tables(folder, seed=7):
         (schemas.PLANET_EXPORT, export_rows),
         (schemas.MODEL_RUNS, model_rows),
         (schemas.MODEL_SCORES, score_rows),
+        (schemas.PROBE_PLANETS, lambda _: list(SOLAR_SYSTEM)),
     ]
     for table, build in builders:
         rows = build(rng)

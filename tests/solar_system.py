@@ -1,13 +1,5 @@
 """The Solar System as a hand-labelled probe set: of its eight planets, only Earth is habitable."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from terrasift.sources.schemas import PROBE_PLANETS
-from terrasift.sources.tables import conform, read_table
-
 # Measures of the planets, outwards from the Sun. The Earth similarity is a hand estimate.
 _PLANET_COLUMNS = (
     "pl_name",
@@ -33,16 +25,4 @@ _PLANETS = (
 # Measures of the Sun. Its log luminosity is truly 0, but stays at the 1 with which earlier models were checked.
 _SUN = {"st_teff": 5778.0, "st_rad": 1.0, "st_mass": 1.0, "st_met": 0.0, "st_lum_calc": 1.0, "st_dens": 1.41}
 
-
-def solar_system(spark: SparkSession) -> DataFrame:
-    """The eight planets, with the columns of ``probe_planets``."""
-    planets = spark.createDataFrame(list(_PLANETS), list(_PLANET_COLUMNS))
-    return conform(planets.withColumns({name: F.lit(value) for name, value in _SUN.items()}), PROBE_PLANETS)
-
-
-def read_probe_planets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``probe_planets``, or the Solar System if ``data_dir`` has none."""
-    try:
-        return read_table(spark, data_dir, PROBE_PLANETS)
-    except FileNotFoundError:
-        return solar_system(spark)
+SOLAR_SYSTEM = [dict(zip(_PLANET_COLUMNS, planet)) | _SUN for planet in _PLANETS]

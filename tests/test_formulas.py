@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from terrasift.functions import habitability
 from terrasift.operators import enrichment
 from terrasift.operators.features import FillValues, complete_probe_features
-from terrasift.sources.solar_system import solar_system
 from tests.helpers import assert_same_rows, frame, session_settings, tuples
+from tests.solar_system import SOLAR_SYSTEM
 
 MEASURES = [name for name in enrichment.MEASURED_COLUMNS if name != "st_spectype"]
 PLANET = "st_spectype string, " + ", ".join(f"{name} double" for name in MEASURES)
@@ -103,7 +103,8 @@ def test_earth_is_habitable_and_fully_similar_to_itself(spark):
 
 
 def test_rule_reproduces_the_hand_labels_of_the_solar_system(spark):
-    planets = complete_probe_features(solar_system(spark)).withColumn("st_spectype_group_en", F.lit("G"))
+    planets = complete_probe_features(spark.createDataFrame(SOLAR_SYSTEM))
+    planets = planets.withColumn("st_spectype_group_en", F.lit("G"))
     judged = enrichment.with_atmosphere(enrichment.with_planet_type(planets))
     assert judged.count() == 8
     assert tuples(judged.where(habitability.habitable_flag() == 1).select("pl_name")) == [("Earth",)]

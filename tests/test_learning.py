@@ -7,21 +7,31 @@ from functools import partial
 
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from terrasift.learning import search
 from terrasift.learning.dataset import LearningSet
-from terrasift.learning.learners import BoostedTrees, RandomForest
+from terrasift.learning.learners import BoostedTrees, RandomForest, Recipe
 from terrasift.learning.model import Classifier, HabitabilityModel
 from terrasift.operators.features import FEATURE_SETS
-from terrasift.plans import scoring, training, validation
+from terrasift.plans import evaluation, scoring, thresholds, training, validation
 from terrasift.plans import search as search_jobs
 from terrasift.plans.enrichment_sql import ENRICHED
-from terrasift.sources.schemas import PLANET_EXPORT
+from terrasift.sources.schemas import MODEL_RUNS, MODEL_SCORES, PLANET_EXPORT, PROBE_PLANETS
 from terrasift.sources.stores import AppendTable
 from terrasift.sources.tables import read_table
 from terrasift.streaming.revisions import stream_enrich_revisions, stream_score_revisions
-from tests.helpers import assert_matches_sql, assert_same_rows, average_precision, best_f1, frame, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    average_precision,
+    best_f1,
+    frame,
+    session_settings,
+    tuples,
+    write_rows,
+)
 
 BOOSTED = BoostedTrees(n_estimators=6, learning_rate=0.3)
 FOREST = RandomForest(n_estimators=10, max_depth=6)
@@ -89,7 +99,7 @@ def test_random_labels_can_be_memorised_but_not_predicted_out_of_fold(spark, lea
         (training.train_compact_model, "compact"),
     ],
 )
-def test_model_job_tunes_reports_and_saves(spark, learning_dir, tmp_path, job, feature_set):
+def test_model_job_tunes_reports_and_saves(spark, learning_dir, tmp_path, monkeypatch, job, feature_set):
     export = read_table(spark, learning_dir, PLANET_EXPORT)
     rows = job(spark, learning_dir, str(tmp_path), BOOSTED).toPandas()
     held_out, out_of_fold = rows[rows.is_test], rows[~rows.is_test]
@@ -117,9 +127,14 @@ def test_model_job_tunes_reports_and_saves(spark, learning_dir, tmp_path, job, f
     assert pd.read_parquet(tmp_path / "fold_summary").n_folds.tolist() == [5]
     assert pd.read_parquet(tmp_path / "classification_report").support.max() == len(held_out)
 
+    monkeypatch.delattr(Classifier, "fit")
+    again = validation.evaluate_saved_model(spark, learning_dir, threshold=threshold, model_dir=str(tmp_path))
+    at_training = measures.xs("chosen", level=1).rename({"held_out": "test"}).loc[["test", "probe", "stress"]]
+    assert_same_rows(tuples(again), at_training[again.columns[1:]].itertuples())
+
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_model_job_scores_every_awkward_row_and_falls_back_on_the_solar_system(spark, awkward_dir, tmp_path):
+def test_model_job_scores_every_awkward_row(spark, awkward_dir, tmp_path):
     rows = training.train_wide_model(spark, awkward_dir, str(tmp_path), BoostedTrees(n_estimators=2)).toPandas()
     assert len(rows) == read_table(spark, awkward_dir, PLANET_EXPORT).count()
     assert_decisions(rows, rows.threshold)
@@ -133,7 +148,7 @@ def test_random_forest_is_accurate_and_independent_of_file_layout(spark, learnin
     assert_fifth_held_out(rows)
     assert_decisions(rows)
     assert average_precision(rows[rows.is_test]) >= 0.5
-    pd.testing.assert_frame_equal(rows, again)
+    pd.testing.assert_frame_equal(*(each.sort_values("row_id", ignore_index=True) for each in (rows, again)))
 
 
 def test_every_training_row_gets_one_out_of_fold_score(spark, learning_dir):
@@ -168,21 +183,80 @@ def test_feature_sets_are_compared_on_one_holdout(spark, learning_dir):
     ("job", "name", "n_rows", "floor"),
     [(validation.evaluate_probe_set, "probe", 48, 0.6), (validation.evaluate_stress_set, "stress", 4000, 0.45)],
 )
-def test_outside_sets_are_scored_and_reported(spark, learning_dir, tmp_path, job, name, n_rows, floor):
+def test_outside_sets_are_scored_and_reported(spark, learning_dir, tmp_path, monkeypatch, job, name, n_rows, floor):
     rows = job(spark, learning_dir, str(tmp_path), BOOSTED, threshold=0.2).toPandas()
     assert len(rows) == n_rows
     assert_decisions(rows, 0.2)
     (reported,) = pd.read_parquet(tmp_path / f"{name}_metrics").average_precision
     assert reported == pytest.approx(average_precision(rows)) and reported >= floor
+    monkeypatch.delattr(Classifier, "fit")
+    assert_same_rows(tuples(job(spark, learning_dir, threshold=0.2, model_dir=str(tmp_path))), rows.itertuples(False))
+
+
+def test_an_absent_probe_table_or_model_is_an_error_and_an_empty_probe_gives_zeros(spark, sample_dir, tmp_path):
+    shutil.copyfile(f"{sample_dir}/planet_export.parquet", tmp_path / "planet_export.parquet")
+    for job in (validation.evaluate_probe_set, validation.evaluate_saved_model, training.train_final_model):
+        with pytest.raises(FileNotFoundError, match="probe_planets"):
+            job(spark, str(tmp_path))
+    write_rows(tmp_path, PROBE_PLANETS, [])
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        validation.evaluate_saved_model(spark, str(tmp_path), model_dir=str(tmp_path))
+    sets = validation.evaluate_saved_model(spark, str(tmp_path), learner=BoostedTrees(n_estimators=1), threshold=0.5)
+    assert tuples(sets.where("eval_set = 'probe'")) == [("probe", 0, 0, 0.5, 0, 0, 0, 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("learner", [BoostedTrees(n_estimators=3, subsample=0.8), FOREST], ids=["boosted", "forest"])
+def test_a_fit_over_several_partitions_is_the_same_on_any_number_of_cores(spark, learning_dir, monkeypatch, learner):
+    monkeypatch.setattr(type(learner), "min_rows_per_task", 1000)
+
+    def scores_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        widths = dict.fromkeys(["spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"], str(cores))
+        with session_settings(spark, widths):
+            data = LearningSet.prepare(read_table(spark, learning_dir, PLANET_EXPORT).repartition(cores), learner)
+            classifier = data.fit(FEATURE_SETS["forest"], learner)
+            assert classifier.n_partitions == 3
+            return sorted(tuples(classifier.score(data.rows).select("row_id", "score")))
+
+    assert scores_on(2) == scores_on(7)
+
+
+def test_models_of_both_families_are_validated_and_logged_on_the_same_splits(spark, learning_dir, tmp_path):
+    forest = Recipe("forest", RandomForest(n_estimators=4, max_depth=4), "trial", threshold=0.3)
+    stump = {"feature_set": "compact", "learner": {"n_estimators": 1, "max_depth": 1}, "search_name": "trial"}
+    log = training.train_and_log_models(spark, learning_dir, str(tmp_path), {7: forest, "8": stump}).toPandas()
+    assert log.score_id.is_unique and log.score.between(0, 1).all()
+    assert not log.duplicated(["model_id", "stage", "repeat_no", "row_id"]).any()
+    assert log.stage.value_counts().to_dict() == {"cv": 2 * 3 * 3200, "train": 2 * 3200, "test": 2 * 800}
+    assert log.fold_no.notna().equals(log.stage == "cv")
+    assert log.groupby(["stage", "repeat_no", "row_id"]).fold_no.nunique().max() == 1
+    assert spark.read.parquet(f"{tmp_path}/model_scores.parquet").schema == MODEL_SCORES.schema
+    assert sorted(tuples(read_table(spark, str(tmp_path), MODEL_RUNS))) == [
+        (7, "trial", "forest", "forest", (4, 4, None), 0.3),
+        (8, "trial", "boosted", "compact", (1, 1, 0.05), None),
+    ]
+    ranking = evaluation.select_best_candidate(spark, str(tmp_path)).toPandas().set_index("model_id")
+    assert ranking.is_best.to_dict() == {7: True, 8: False}
+    assert thresholds.evaluate_tuned_threshold(spark, str(tmp_path)).count() == 4
+    with pytest.raises(ValueError, match="another output folder"):
+        training.train_and_log_models(spark, str(tmp_path), f"file://{tmp_path}/")
+
+    splits = validation.cross_validate_models(spark, learning_dir, {"7": forest, "8": stump}, 0.3).toPandas()
+    logged = log[log.stage == "cv"].groupby(["model_id", "repeat_no", "fold_no"])
+    assert len(splits) == 30
+    for split in splits.itertuples():
+        fold = logged.get_group((int(split.model_name), split.repeat_no, split.fold_no))
+        first_shuffle = splits[(splits.model_name == split.model_name) & (splits.repeat_no == 0)]
+        assert (split.n_rows, split.tp) == (len(fold), fold.pt_habitable[fold.score >= 0.3].sum())
+        assert split.average_precision == pytest.approx(average_precision(fold))
+        assert split.mean_ap == pytest.approx(ranking.mean_ap[int(split.model_name)])
+        assert split.std_f1 == pytest.approx(first_shuffle.f1.std(ddof=0))
 
 
 def test_grids_expand_fully_and_unknown_settings_are_refused():
     assert len(set(search.grid_candidates(RandomForest, search.FOREST_GRID))) == 540
     assert len(set(search.grid_candidates(RandomForest, search.SHALLOW_FOREST_GRID))) == 1440
     assert len(set(search.grid_candidates(BoostedTrees, search.BOOSTED_GRID))) == 864
-    by_cost = search.cheapest_first(search.grid_candidates(BoostedTrees, search.BOOSTED_GRID), n_features=13)
-    assert len(set(by_cost)) == 864
-    assert [(each.n_estimators, each.max_depth) for each in by_cost[:3]] == [(300, 3)] * 3
     assert search.grid_candidates(RandomForest, {"max_features": [0.5, "0.5"]}) == [RandomForest(max_features="0.5")]
     with pytest.raises(ValueError, match="reg_lambda"):
         search.grid_candidates(BoostedTrees, {"reg_lambda": [1, 5]})
@@ -190,7 +264,7 @@ def test_grids_expand_fully_and_unknown_settings_are_refused():
 
 @pytest.mark.parametrize("job", [search_jobs.forest_grid_search_shallow, search_jobs.boosted_grid_search])
 def test_search_refits_and_keeps_its_best_candidate(spark, learning_dir, tmp_path, job):
-    found = job(spark, learning_dir, str(tmp_path), {"n_estimators": [4], "max_depth": [1, 5]}, None).toPandas()
+    found = job(spark, learning_dir, str(tmp_path), {"n_estimators": [4], "max_depth": [1, 5]}).toPandas()
     stump, deep = found.sort_values("max_depth").itertuples()
     assert deep.mean_ap > stump.mean_ap and (deep.is_best, stump.is_best) == (True, False)
     assert deep.n_splits == stump.n_splits == 15
@@ -200,6 +274,32 @@ def test_search_refits_and_keeps_its_best_candidate(spark, learning_dir, tmp_pat
     assert set(pd.read_parquet(tmp_path / "thresholds").dataset) == {"training", "held_out"}
 
 
+def test_a_search_covers_its_whole_grid_and_resumes_without_repeating_fits(spark, sample_dir, tmp_path, monkeypatch):
+    grid = {"n_estimators": [2, 3], "max_depth": [1, 2, 3]}
+    validated, cuts = [], ["power cut"]
+
+    def scores_without_fitting(data, features, learner, repeat, fold):
+        if (learner.n_estimators, learner.max_depth) == (3, 3) and cuts:
+            raise OSError(cuts[0])
+        validated.append(learner)
+        score = "id" if (learner.n_estimators, learner.max_depth) == (2, 2) else "0.5"
+        named = ["int(id) AS pt_habitable", f"double({score}) AS score", f"{repeat} AS repeat_no", f"{fold} AS fold_no"]
+        return spark.range(0, 2, 1, 1).selectExpr(*named)
+
+    monkeypatch.setattr(LearningSet, "_score_fold", scores_without_fitting)
+    with pytest.raises(OSError, match="power cut"):
+        search_jobs.forest_grid_search(spark, sample_dir, str(tmp_path), grid)
+    validated.clear()
+    cuts.clear()
+    found = search_jobs.forest_grid_search(spark, sample_dir, str(tmp_path), grid)
+    assert sorted((each.n_estimators, each.max_depth) for each in validated) == [(3, 2)] * 15 + [(3, 3)] * 15
+    assert sorted(tuples(found.select("n_estimators", "max_depth", "mean_ap", "is_best"))) == [
+        (trees, depth, *((1.0, True) if (trees, depth) == (2, 2) else (0.5, False)))
+        for trees in (2, 3)
+        for depth in (1, 2, 3)
+    ]
+
+
 def test_one_saved_model_scores_the_catalogue_and_the_stream_alike(spark, learning_dir, tmp_path, monkeypatch):
     batch_dir, stream_dir = f"{tmp_path}/batch", f"{tmp_path}/stream"
     scores = scoring.score_catalog_with_saved_model(spark, learning_dir, batch_dir, learner=BOOSTED)
