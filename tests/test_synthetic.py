@@ -8,6 +8,44 @@ from terrasift.operators import synthetic
 from terrasift.plans import sampling
 from tests.helpers import tuples
 
+# What each column is drawn from: a tuple is a range, a list holds the choices.
+RULE_LABELLED = {
+    "pl_orbsmax_calc": (0.05, 5),
+    "pl_rade": (0.3, 3),
+    "pl_bmasse_calc": (0.05, 10),
+    "pl_dens_calc": (2, 8),
+    "pl_orbeccen": (0, 0.6),
+    "st_teff": [3000, 4000, 5000, 5778, 6500],
+    "st_rad": (0.2, 1.5),
+    "st_mass": (0.2, 1.5),
+    "st_met": (-1, 0.5),
+    "st_lum_calc": (-3, 1),
+    "st_dens": (0.5, 5),
+    "st_spectype_group_en": ["M", "G", "K", "F"],
+}
+# The same for the positives and the negatives of a stress table.
+STRESS = {
+    "pl_orbsmax_calc": ((0.8, 1.5), (0.05, 5)),
+    "pl_rade": ((0.8, 1.7), (0.2, 3.5)),
+    "pl_bmasse_calc": ((0.6, 4), (0.05, 15)),
+    "pl_dens_calc": ((4.5, 6.5), (0.5, 8.5)),
+    "pl_orbeccen": ((0, 0.2), (0, 0.8)),
+    "st_teff": ([5000, 5778, 6000], [3000, 4000, 5000, 6000, 6500]),
+    "st_rad": ((0.8, 1.2), (0.2, 2)),
+    "st_mass": ((0.8, 1.2), (0.2, 2)),
+    "st_met": ((-0.2, 0.3), (-1, 0.5)),
+    "st_lum_calc": ((-0.3, 0.2), (-3, 1)),
+    "st_dens": ((1, 2), (0.5, 5)),
+    "st_spectype_group_en": (["G", "K", "F"], ["M", "G", "K", "F"]),
+    "score_roch": ([3], (0, 2.5)),
+    "pl_type": (["Rocheuse"], ["Rocheuse", "Gazeuse/Mixte"]),
+    "eau_possible": ([1], [0]),
+    "pt_habitable": ([1], [0]),
+}
+POSITIVES, NEGATIVES = ({name: both[side] for name, both in STRESS.items()} for side in (0, 1))
+TINY_NEGATIVES = {**NEGATIVES, "pl_rade": (0.2, 0.3), "pl_bmasse_calc": (0.05, 0.5), "pl_dens_calc": (0.5, 3)}
+ROCKY_AND_TEMPERATE = {"spare_density": (0, 1.5), "pl_insol_calc": (0.5, 1.5)}
+
 
 @pytest.fixture(scope="module")
 def n_rows(spark, learning_dir):
@@ -21,7 +59,7 @@ def stress_tables(spark, learning_dir):
 
 def assert_drawn_from(rows, ranges):
     for name, values in ranges.items():
-        if isinstance(values, synthetic.Between):
+        if isinstance(values, tuple):
             assert rows[name].between(*values).all(), name
             shares = np.histogram(rows[name], bins=4, range=values)[0] / len(rows)
         else:
@@ -48,8 +86,8 @@ def assert_temperature_and_similarity(rows):
 def test_rule_labelled_planets_follow_the_rule(spark, learning_dir, n_rows):
     rows = sampling.generate_rule_labelled(spark, learning_dir).toPandas()
     assert sorted(rows.sample_id) == list(range(n_rows))
-    assert_drawn_from(rows, synthetic.RULE_LABELLED)
-    correlations = rows[list(synthetic.RULE_LABELLED)].corr(numeric_only=True)
+    assert_drawn_from(rows, RULE_LABELLED)
+    correlations = rows[list(RULE_LABELLED)].corr(numeric_only=True)
     assert_allclose(correlations, np.eye(len(correlations)), atol=0.06)
 
     flux, gravity, mass = rows.pl_insol_calc, rows.gravity_g_earth_calc, rows.pl_bmasse_calc
@@ -68,14 +106,14 @@ def test_stress_tables_have_an_exact_share_of_positives_from_their_own_ranges(st
     rows = stress_tables[profile]
     assert sorted(rows.sample_id) == list(range(n_rows))
     positives, negatives = rows[rows.sample_id < n_rows // 5], rows[rows.sample_id >= n_rows // 5]
-    assert_drawn_from(negatives, synthetic.TINY_NEGATIVES if profile == "compact" else synthetic.NEGATIVES)
+    assert_drawn_from(negatives, TINY_NEGATIVES if profile == "compact" else NEGATIVES)
     assert_allclose(rows.gravity_g_earth_calc * rows.pl_rade**2, rows.pl_bmasse_calc, rtol=1e-12)
     assert_temperature_and_similarity(rows)
 
-    ranges, lit_by_star = dict(synthetic.POSITIVES), rows
+    ranges, lit_by_star = dict(POSITIVES), rows
     if profile != "base":
         positives = positives.assign(spare_density=positives.pl_dens_calc - 2.2 * positives.pl_rade**3)
-        ranges, lit_by_star = {**ranges, **synthetic.ROCKY_AND_TEMPERATE}, negatives
+        ranges, lit_by_star = {**ranges, **ROCKY_AND_TEMPERATE}, negatives
         del ranges["pl_dens_calc"]
     if profile == "wide":
         assert_allclose(positives.score_roch * positives.pl_rade**3, positives.pl_dens_calc)
