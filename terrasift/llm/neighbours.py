@@ -58,7 +58,8 @@ class NeighbourIndex:
         vectors = _usable(vectors)
         n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
         shards = vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
-        return cls(store(shards.groupBy("shard", "dims").applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)))
+        nodes = shards.groupBy("shard", "dims").applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)
+        return cls(store(nodes))
 
     def search(self, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 16_384) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own id; all of them if there are fewer.
