@@ -141,6 +141,8 @@ def _load(files: LandedCsv, output_dir: str) -> DataFrame:
 def _register(stored: DataFrame, name: str, folder: str) -> None:
     """Point the external table ``name`` at the Parquet files of ``stored``, of which there may be none."""
     spark = stored.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table; replacing it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, filesystem.make_folder(spark, folder), "parquet", stored.schema)
 

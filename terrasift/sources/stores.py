@@ -138,7 +138,8 @@ class SeenKeys(_NumberedFolders):
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         absorbed = self._read(set(self._runs(batch_id)) - set(self._runs(batch_id + 1)))
-        self._write(rows.select(self.key).union(absorbed).orderBy(self.key), batch_id)
+        merged = rows.select(self.key).union(absorbed)
+        self._write(merged.repartitionByRange(self.key).sortWithinPartitions(self.key), batch_id)
 
     @staticmethod
     def _runs(n_batches: int) -> Iterator[int]:
