@@ -102,18 +102,18 @@ def _largest_keys(lookup: DataFrame, key_hash: Column, sizes: str) -> tuple[int,
 
 def _frequent_keys(rows: DataFrame, key_hash: Column) -> tuple[int, dict[int, int]]:
     """The number of rows, and the hashes and estimated row counts of the most frequent keys."""
-    tracked = 4 * MAX_HOT_KEYS
-    total, frequent = (
+    frequent = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
+    every_key = F.struct(F.lit(None).cast("bigint").alias("item"), F.count("*").alias("count"))
+    counts = dict(
         rows.select(key_hash.alias("key_hash"), merging_task(rows.sparkSession).alias("task"))
         .groupBy("task")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key_hash, {tracked})").alias("sketch"))
-        .agg(
-            F.coalesce(F.sum("n"), F.lit(0)),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {MAX_HOT_KEYS})"),
-        )
-        .first()
+        .agg(F.inline(F.concat(frequent, F.array(every_key))))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
     )
-    return total, dict(frequent)
+    return counts.pop(None, 0), counts
 
 
 def _pieces_per_key(key_hash: Column, frequent: dict[int, int], piece_size: float) -> Column:

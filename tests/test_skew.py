@@ -116,3 +116,10 @@ def test_weighted_medians_equal_brute_force(spark):
 def test_median_of_extreme_values_neither_overflows_nor_vanishes(spark):
     rows = frame(spark, "g int, v double", [(1, 1.5e308), (1, 1.7e308), (2, 5e-324)])
     assert dict(exact_medians(rows, ["g"], "v").select("g", "median").collect()) == {1: 1.6e308, 2: 5e-324}
+
+
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_hot_keys_are_sought_safely_where_most_tasks_have_no_rows(spark, n_rows):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert joins.join_lookup(spark.range(3).where(f"id < {n_rows}"), spark.range(2), ["id"]).count() == n_rows
