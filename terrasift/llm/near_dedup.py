@@ -45,11 +45,13 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -
     if repeated.isEmpty():
         return kept
     rows = docs.join(repeated, is_listed, "left_semi").select(document_key().alias("key"), F.struct("*").alias("row"))
-    return kept.union(rows.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row")).select("row.*"))
+    lowest = F.min_by("row", F.col("row").cast("string"))
+    return kept.union(rows.groupBy("key").agg(lowest.alias("row")).select("row.*"))
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), "text")
     signature = kernel_column(docs.sparkSession, minhash.signatures, "text", SIGNATURE)
     signed = keyed.select("key", signature.alias("signature")).select("key", "signature.*")
-    return similar_groups(signed, lambda wanted: keyed.join(store(wanted), "key"), minhash)
+    # A hash join at every size: the texts are dealt out, but never sorted.
+    return similar_groups(signed, lambda wanted: keyed.join(store(wanted).hint("shuffle_hash"), "key"), minhash)
