@@ -14,7 +14,7 @@ from terrasift.llm.workers import list_array
 
 SIGNATURE = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64())})
 
-_EMPTY = np.iinfo(np.uint64).max
+_EMPTY = np.uint64(2**64 - 1)
 _ROUND_BITS = np.uint64(16)
 _MATRIX_CELLS = 1 << 21
 
