@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,92 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.llm.documents import with_results
+from terrasift.llm.hashing import Ragged
+from terrasift.llm.merge_tree import MergeRules
+from terrasift.llm.pretokenizer import Pretokenizer
 from terrasift.llm.workers import kernel_column, list_array
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# How byte-level vocabularies cut a text into pieces before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Letters and numbers added after Unicode 16, the version by which the ``tokenizers`` library cuts. To it they are signs.
-LATER_CHARACTERS = """
-558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
-10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
-16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
-1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
-1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
-"""
-# A worker remembers the tokens of at most so many pieces, of at most so many characters: about 50 MB.
-MAX_CACHED_PIECES = 300_000
-MAX_CACHED_LENGTH = 32
+# Each distinct piece is merged once per so many bytes of text.
+BYTES_AT_ONCE = 4 * 1024 * 1024
 
 TOKEN_IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct({"token_ids": TOKEN_IDS, "decoded": pa.string()})
 
-_SPLITTER = regex.compile(SPLIT_PATTERN)
-_LATER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_CHARACTERS) + "]"
-_STRICT_SPLITTER = regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--{_LATER}]", SPLIT_PATTERN), regex.VERSION1)
-
-# A node of the tree holds rank << 32 | position, so that its minimum is the leftmost pair of the lowest rank.
-_POSITION_BITS = 32
-_NO_MERGE = 1 << 62
-
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-
-def merge_tokens(tokens: Sequence[int], merges: Merges) -> list[int]:
-    """Merge the leftmost pair of the lowest rank until no pair can merge, in O(n log n) steps.
-
-    ``merges`` gives a pair's rank and merged token. Leaf i of the tree stands for the pair that starts at position
-    i. A merge changes three leaves: its own, that of the token it absorbs and that of the token before it.
-    """
-    tokens = [*tokens, None]
-    n = len(tokens) - 1
-    following, preceding = list(range(1, n + 2)), list(range(-1, n))
-
-    def leaf(position: int) -> int:
-        merge = merges.get((tokens[position], tokens[following[position]]))
-        return merge[0] << _POSITION_BITS | position if merge else _NO_MERGE
-
-    def update(position: int) -> None:
-        node, lowest = n + position, leaf(position)
-        while node and tree[node] != lowest:
-            tree[node] = lowest
-            if tree[node ^ 1] < lowest:
-                lowest = tree[node ^ 1]
-            node >>= 1
-
-    tree = [_NO_MERGE] * n + [leaf(position) for position in range(n)]
-    for node in range(n - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while n and tree[1] != _NO_MERGE:
-        left = tree[1] & ((1 << _POSITION_BITS) - 1)
-        right = following[left]
-        tokens[left], tokens[right] = merges[tokens[left], tokens[right]][1], None
-        following[left] = following[right]
-        preceding[following[right]] = left
-        update(right)
-        update(left)
-        if left:
-            update(preceding[left])
-    return [token for token in tokens if token is not None]
-
-
-class _PieceCache(dict):
-    """Packed token ids by piece, merged on first use. Most of a corpus consists of few distinct pieces."""
-
-    def __init__(self, byte_tokens: Sequence[int], merges: Merges):
-        super().__init__()
-        self.byte_tokens = byte_tokens
-        self.merges = merges
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_tokens([self.byte_tokens[byte] for byte in piece.encode()], self.merges)).tobytes()
-        if len(piece) <= MAX_CACHED_LENGTH:
-            if len(self) >= MAX_CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
 
 class Vocabulary:
     """A byte-level BPE vocabulary, read from a file in the JSON format of the ``tokenizers`` library."""
@@ -117,8 +41,9 @@ class Vocabulary:
         _require_plain_byte_level(content)
         ids, alphabet = content["model"]["vocab"], _byte_alphabet()
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in content["model"]["merges"])
-        merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self._pieces = _PieceCache([ids[letter] for letter in alphabet], merges)
+        self._rules = MergeRules([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._byte_tokens = np.array([ids[letter] for letter in alphabet], np.int32)
+        self._pretokenizer = Pretokenizer()
 
         self._added = {token["content"]: token["id"] for token in content["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -130,9 +55,13 @@ class Vocabulary:
         self._spellings = pa.array([spelled.get(number) for number in range(max(spelled) + 1)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        splitters = [_STRICT_SPLITTER if late else _SPLITTER for late in pc.match_substring_regex(texts, _LATER).tolist()]
-        packed = list(map(self._encode_text, texts.fill_null("").to_pylist(), splitters))
-        return list_array(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+        parts_by_text = [self._added_pattern.split(text or "") for text in texts.to_pylist()]
+        parts = [part for own in parts_by_text for part in own]
+        pieces, n_pieces = self._pretokenizer.split(parts, [part in self._added for part in parts])
+        pieces = pieces.dictionary_encode()
+        by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        n_by_part = Ragged(by_piece.value_lengths().to_numpy(), n_pieces).sums()
+        return list_array(by_piece.flatten(), Ragged(n_by_part, np.array([len(own) for own in parts_by_text])).sums())
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
@@ -145,14 +74,14 @@ class Vocabulary:
         token_ids = self.encode(texts)
         return pa.StructArray.from_arrays([token_ids, self.decode(token_ids)], type=_ROUND_TRIP)
 
-    def _encode_text(self, text: str, splitter: regex.Pattern) -> bytes:
-        packed: list[bytes] = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                packed += map(self._pieces.__getitem__, splitter.findall(part, concurrent=False))
-        return b"".join(packed)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        data = np.frombuffer(pieces.buffers()[2], np.uint8, lengths.sum())
+        merged = list_array(*self._rules.apply(Ragged(self._byte_tokens[data], lengths)))
+        added = pc.index_in(pieces, pa.array(list(self._added), pa.binary()))
+        if added.null_count == len(added):
+            return merged
+        return pc.coalesce(pa.array([[number] for number in self._added.values()], TOKEN_IDS).take(added), merged)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -160,7 +89,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special token is added, and nothing is cut or padded. A special token spelled out in a text becomes its id.
     """
-    return docs.withColumn("token_ids", kernel_column(docs.sparkSession, vocabulary.encode, "text", TOKEN_IDS))
+    token_ids = kernel_column(docs.sparkSession, vocabulary.encode, "text", TOKEN_IDS, BYTES_AT_ONCE)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -171,7 +101,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``decode`` after ``encode``, in one visit to a Python worker."""
-    both = kernel_column(docs.sparkSession, vocabulary.round_trip, "text", _ROUND_TRIP)
+    both = kernel_column(docs.sparkSession, vocabulary.round_trip, "text", _ROUND_TRIP, BYTES_AT_ONCE)
     return with_results(docs, both, lambda found: {name: found[name] for name in _ROUND_TRIP.names})
 
 

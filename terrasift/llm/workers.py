@@ -46,17 +46,22 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def kernel_column(
-    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], values: Column | str, result: pa.DataType
+    spark: SparkSession,
+    kernel: Callable[[pa.Array], pa.Array],
+    values: Column | str,
+    result: pa.DataType,
+    piece_size: int = PIECE_SIZE,
 ) -> Column:
     """Apply ``kernel``, which maps an array of texts or lists to as many results, to a column.
 
-    The kernel is broadcast, so a Python worker unpacks it once and keeps whatever it caches from task to task.
+    The kernel is broadcast, so a Python worker unpacks it once, however many tasks it runs.
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
     def apply_kernel(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], result), *(shared.value(piece).cast(result) for piece in pieces(batch))])
+        results = (shared.value(piece).cast(result) for piece in pieces(batch, piece_size))
+        return pa.concat_arrays([pa.array([], result), *results])
 
     # Spark would otherwise copy the call into every filter on its result, and run the kernel once for each copy.
     return F.arrow_udf(apply_kernel, from_arrow_type(result)).asNondeterministic()(values)
@@ -81,11 +86,11 @@ def kernel_rows(rows: DataFrame, kernel: Callable[[pa.Array], tuple[Sequence, li
     return rows.mapInArrow(apply_kernel, StructType([*rows.drop("text").schema, *from_arrow_schema(result)]))
 
 
-def pieces(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``PIECE_SIZE`` bytes or list elements. A longer value is never cut."""
+def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes or list elements. A longer value is never cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     # Every row is charged a little, which bounds the rows of a piece too.
-    piece_of_row = np.cumsum(lengths.fill_null(0).to_numpy() + 64, dtype=np.int64) // PIECE_SIZE
+    piece_of_row = np.cumsum(lengths.fill_null(0).to_numpy() + 64, dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(piece_of_row, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
