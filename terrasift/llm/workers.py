@@ -22,12 +22,20 @@ from terrasift.workspace import new_folder
 
 # Kernels make temporary arrays some tens of times the size of their input; at this size those stay in the CPU's cache.
 PIECE_SIZE = 256 * 1024
+BATCH_BYTES = 8 * 1000 * 1000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this library's source to the executors, once per application, so that it need not be installed there."""
+    """Send this library's source to the executors, once per application, so that it need not be installed there.
+
+    Unless the session has its own limit, Arrow batches are also held to ``BATCH_BYTES`` from now on. A worker holds
+    several copies of a batch and of its results, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
