@@ -13,7 +13,6 @@ from terrasift.llm.license_scan import scan_licenses
 from terrasift.llm.minhash import MinHash
 from terrasift.llm.near_dedup import DOCUMENT_MINHASH, near_duplicate_groups
 from terrasift.llm.neighbours import GraphSettings, NeighbourIndex
-from terrasift.llm.pu_learning import PuModel
 from terrasift.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from terrasift.sources.tables import read_table
 
@@ -126,7 +125,7 @@ def search_embeddings(
     return NeighbourIndex.build(vectors, graph).search(vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = quality.SAMPLE_ROWS) -> PuModel:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = quality.SAMPLE_ROWS) -> quality.QualityModel:
     """A quality model that trusts the documents labelled 1 and not held out, and takes ``docs`` for unlabelled."""
     trusted_ids = labels.where((F.col("quality") == 1) & ~_is_held_out())
     return quality.fit_quality_model(quality.trusted_documents(docs, trusted_ids, sample_rows), docs, sample_rows)

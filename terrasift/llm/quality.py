@@ -7,7 +7,7 @@ It is fitted on bounded samples, and then scores every document without a shuffl
 from __future__ import annotations
 
 import string
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from terrasift.llm.workers import kernel_column, list_array
 # The most trusted texts, and the most unlabelled texts, on which a model is fitted.
 SAMPLE_ROWS = 20_000
 THRESHOLD = 0.5
+# In a text of so many words, chance doubles the variance of its statistics.
+NOISY_WORDS = 50
 
 # Kinds of byte whose shares are features; all others form one more kind.
 _BYTE_KINDS = (
@@ -43,7 +45,7 @@ N_FEATURES = len(_BYTE_KINDS) + 10
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per text: the shares of kinds of byte, the lengths of words and lines, and measures of repetition."""
+    """Per text: its log word count, shares of kinds of byte, lengths of lines and words, and repetition."""
     text = text_bytes(texts)
     kinds = Ragged(_KIND_OF_BYTE.take(text.values), text.lengths)
     byte_shares = np.array([np.bincount(row, minlength=len(_BYTE_KINDS) + 1) / len(row) for row in kinds.lists()])
@@ -63,8 +65,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     sizes = ends - starts
     return np.column_stack(
         [
-            byte_shares,
             np.log(n_words),
+            byte_shares,
             np.log(n_words / np.maximum(lines.lengths, 1)),
             np.log1p(mean(sizes)),
             mean(sizes <= 3),
@@ -77,6 +79,25 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """A classifier, and the features of a typical trusted text."""
+
+    typical: np.ndarray
+    classifier: PuModel
+
+    @classmethod
+    def fit(cls, trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
+        typical = np.median(trusted, axis=0) if len(trusted) else np.zeros(N_FEATURES)
+        return cls(typical, PuModel.fit(_steadied(trusted, typical), _steadied(unlabelled, typical), prior))
+
+    def scores(self, texts: pa.Array) -> pa.Array:
+        text = text_bytes(texts)
+        is_blank = np.logical_and.reduceat(is_space(text.values), text.starts)
+        probabilities = self.classifier.probabilities(_steadied(text_features(texts), self.typical))
+        return pa.array(np.where(is_blank, 0.0, probabilities))
+
+
 def trusted_documents(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The documents of at most ``sample_rows`` of the given ``doc_id``s. That bound lets the ids be broadcast."""
     ids = store(hash_sample(trusted_ids.select("doc_id").dropna(), sample_rows))
@@ -85,30 +106,31 @@ def trusted_documents(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int
 
 def fit_quality_model(
     trusted: DataFrame, unlabelled: DataFrame, sample_rows: int = SAMPLE_ROWS, prior: float | None = None
-) -> PuModel:
+) -> QualityModel:
     """Fit on the ``text`` of at most ``sample_rows`` rows of each table. ``prior`` is estimated unless given.
 
     Samples are drawn by a hash of the text, so they do not depend on the order of rows, and copies of a text count
     once. Texts without words are left out. With nothing to learn from, the model gives every text 0.5.
     """
-    return PuModel.fit(_sampled_features(trusted, sample_rows), _sampled_features(unlabelled, sample_rows), prior)
+    return QualityModel.fit(_sampled_features(trusted, sample_rows), _sampled_features(unlabelled, sample_rows), prior)
 
 
-def score_quality(docs: DataFrame, model: PuModel, output: str = "score") -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
     """Add the probability that ``text`` is like the trusted texts. A text without words, or none, scores 0."""
-    return docs.withColumn(output, kernel_column(docs.sparkSession, partial(_scores, model), "text", pa.float64()))
+    return docs.withColumn(output, kernel_column(docs.sparkSession, model.scores, "text", pa.float64()))
 
 
-def keep_quality(docs: DataFrame, model: PuModel, threshold: float = THRESHOLD) -> DataFrame:
+def keep_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score at least ``threshold``, with the columns of ``docs``."""
     name = unused_name(docs, "_score")
     return score_quality(docs, model, name).where(F.col(name) >= threshold).drop(name)
 
 
-def _scores(model: PuModel, texts: pa.Array) -> pa.Array:
-    text = text_bytes(texts)
-    is_blank = np.logical_and.reduceat(is_space(text.values), text.starts)
-    return pa.array(np.where(is_blank, 0.0, model.probabilities(text_features(texts))))
+def _steadied(features: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Draw the statistics of short texts towards the typical ones, so that chance alone does not make them odd."""
+    log_words = features[:, :1]
+    trust = 1 / np.sqrt(1 + NOISY_WORDS / np.exp(log_words))
+    return np.hstack([log_words, (typical + trust * (features - typical))[:, 1:]])
 
 
 def _feature_lists(texts: pa.Array) -> pa.ListArray:

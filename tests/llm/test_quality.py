@@ -80,4 +80,4 @@ def test_neither_held_out_labels_nor_row_order_shape_the_model(spark, sample_dir
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     flipped = labels.withColumn("quality", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)"))
     one, other = jobs.fit_on_labels(docs, labels, 100), jobs.fit_on_labels(docs.repartition(3), flipped, 100)
-    assert one.weights.tolist() == other.weights.tolist()
+    assert one.classifier.weights.tolist() == other.classifier.weights.tolist()
