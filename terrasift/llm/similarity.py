@@ -71,7 +71,8 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 def _components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     slots = F.ceil(F.col("n_shingles") / SHINGLES_PER_SLOT)
     members = members.withColumn("load", F.least(slots / minhash.block_slots, F.lit(0.5)))
-    large = store(members.groupBy("hub").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1"))
+    sized = members.groupBy("hub").agg(F.ceil(F.sum("load")).alias("n_blocks"), F.min("n_shingles").alias("smallest"))
+    large = store(sized.where("n_blocks > 1"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     # The hub takes part in every tile, and ties them together.
     blocks = F.when(F.col("node") == F.col("hub"), _all_blocks(n_blocks)).otherwise(F.array(_own_block(n_blocks)))
@@ -80,7 +81,7 @@ def _components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFr
     if large.isEmpty():
         return components
 
-    crowded = join_lookup(members, large, ["hub"], "left_semi").join(components, "node", "left")
+    crowded = join_lookup(members, large, ["hub"], "inner").join(components, "node", "left")
     crowded = store(crowded.withColumn("component", F.coalesce("component", "node")))
     undecided = store(_able_to_link(crowded, sets, minhash))
     if undecided.isEmpty():
@@ -92,8 +93,9 @@ def _components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFr
 def _able_to_link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Leave out the members that provably have no link to a member of another component.
 
-    Such a link needs the threshold's share of a node's shingles in common, and a node has no more in common with
-    other components than its whole component has. This clears texts that merely share a popular passage.
+    A node has no more shingles in common with other components than its whole component has, and its partner is
+    no smaller than the ``smallest`` of the neighbourhood. That bounds their similarity, and clears both the texts that
+    merely share a popular passage and the copies that were edited too much.
     """
     unpacked = kernel_column(sets.sparkSession, _unpack, "set", pa.list_(pa.int64()))
     holdings = (
@@ -110,7 +112,9 @@ def _able_to_link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
         .agg(F.sum("n").alias("n_shared"))
     )
     bounded = join_lookup(members, store(shared), ["component"], "inner")
-    return bounded.where(100 * F.col("n_shared") >= minhash.min_percent * F.col("n_shingles")).drop("n_shared")
+    most_common = F.least("n_shared", "n_shingles")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_common, F.lit(0))
+    return bounded.where(100 * most_common >= minhash.min_percent * least_union)
 
 
 def _crossing_tiles(members: DataFrame) -> DataFrame:

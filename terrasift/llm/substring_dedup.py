@@ -45,7 +45,8 @@ def repeated_passages(
         raise ValueError("window_words must be from 1 to min_words")
     keyed = docs.select(document_key().alias("doc"), "text")
     similar = store_step(docs.sparkSession, partial(_similar_paragraphs, keyed, min_words, minhash))
-    return similar.unionByName(store_step(docs.sparkSession, partial(_equal_windows, keyed, min_words, window_words)))
+    equal = store_step(docs.sparkSession, partial(_equal_windows, keyed, min_words, window_words))
+    return similar.unionByName(equal).distinct()
 
 
 def remove_repeated_passages(
