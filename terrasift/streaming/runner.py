@@ -79,7 +79,8 @@ def run_stream(stream: DataFrame, store_batch: BatchHandler, result_path: str, p
     checkpoint = f"{result_path}_checkpoint"
     owner_file = f"{result_path}/{_OWNER}"
     owner = filesystem.read_text(spark, owner_file) if filesystem.exists(spark, owner_file) else None
-    if owner not in (None, _query_id(spark, checkpoint)):
+    query_id = _query_id(spark, checkpoint)
+    if filesystem.exists(spark, result_path) and (not query_id or owner not in (None, query_id)):
         raise CheckpointMismatchError(f"{result_path} was not written from {checkpoint}; {_REMEDY}")
     if not filesystem.exists(spark, result_path) and filesystem.glob(spark, f"{checkpoint}/commits/[0-9]*"):
         raise CheckpointMismatchError(f"{checkpoint} has delivered batches, but {result_path} is gone; {_REMEDY}")
