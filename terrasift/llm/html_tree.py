@@ -65,7 +65,7 @@ _ENDS = {
 # Comments, declarations and elements without readable text, which are skipped whole; or else one tag.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|svg\b[^<>]*/>"""
-    r"""|(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+    r"""|(script|style|title|textarea|noscript|template|iframe|svg|video|audio)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -117,7 +117,7 @@ class Pages:
         prose = forest.sum_up(self.plain_lengths, is_flow) * ~is_flow * (1 + 3 * holds_title) * (n_warnings == 0)
         is_densest = (prose > 0) & (prose == np.maximum.reduceat(prose, forest.roots)[self.page])
         holds_densest = forest.sum_up(is_densest) > 0
-        holds_article = forest.sum_up(self.is_kind("article") & holds_densest) > 0
+        is_main_article = self.is_kind("article") & holds_densest
         return np.column_stack(
             [
                 np.ones(len(length)),
@@ -131,7 +131,8 @@ class Pages:
                 is_densest,
                 is_densest & holds_title,
                 holds_densest,
-                holds_article & ~self.is_kind("article"),
+                (forest.sum_up(is_main_article) > 0) & ~is_main_article,
+                (forest.sum_down(is_main_article) > 0) & holds_title,
             ]
         )
 

@@ -89,6 +89,7 @@ SENTENCES = {
     "compliance": "you may not use this file except in compliance with the license",
     "copy-available": "you (?:may obtain|should have received) a copy of the|if a copy of the mpl was not distributed",
     "see-terms": "see the .{0,40}license for (?:more details|the specific language)",
+    "terms-link": "https? .{0,60}licenses?",
     "as-is": "is provided (?:.{0,80} )?as is|on an as is basis|without any warranty",
     "no-liability": "in no event (?:shall|will) .{0,80} liable",
 }
@@ -116,7 +117,7 @@ RULES = (
     ("LicenseRef-Public-Domain", "public-domain"),
 )
 # Sentences that accompany many licences, and leave nothing in doubt if no rule uses them.
-NEUTRAL = ("all-rights-reserved", "or-later", "compliance", "copy-available", "see-terms", "as-is", "no-liability")
+NEUTRAL = "all-rights-reserved or-later compliance copy-available see-terms terms-link as-is no-liability".split()
 
 # Parts of words, one of which any notice has. Texts and sentences without them are passed over.
 KEYWORDS = (

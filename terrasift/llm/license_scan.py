@@ -24,6 +24,7 @@ _REACH = 500
 _SENTENCE_END = r"[.!?](?<!\b(?i:v|ver|inc|ltd)\.)[\"')]*+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n"
 _NORMAL_FORMS = (
     ("licence", "license"),
+    (r"creativecommons\.org/licenses/", " licensed under cc "),
     (r"(?<=\d)\+", " or later"),
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\p{N}.]+", " "),
@@ -59,7 +60,7 @@ def scan_licenses(
         is_reserved = (F.size(granted) == 0) & F.array_contains(unused, "all-rights-reserved")
         return {
             "licenses": F.when(is_reserved, F.lit([RESERVED])).otherwise(granted),
-            "needs_review": F.size(F.array_except(unused, F.lit(list(NEUTRAL)))) > 0,
+            "needs_review": F.size(F.array_except(unused, F.lit(NEUTRAL))) > 0,
         }
 
     return with_results(docs, _apply_rules(F.col("license_sentences"), rules), results)

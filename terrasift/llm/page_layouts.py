@@ -38,8 +38,8 @@ class _Layout:
 
     def article(self) -> str:
         title = self.content("h1", 1, 12) if self.maybe(0.8) else ""
-        if title and self.dialect != "bare" and self.maybe(0.25):
-            title = self.part("header", title + self.part("extra", self.words(2, 6)))
+        if title and self.dialect != "bare" and self.maybe(0.35):
+            title = self.part("header", title + self.some(lambda: self.part("extra", self.words(2, 6))))
         lengths = [2, 3, 5, 8, 14] if self.dialect == "bare" else [1, 1, 2, 3, 5, 8, 14]
         blocks = [self.block(is_first=not number) for number in range(self.chance.choice(lengths))]
         if self.maybe(0.2):
@@ -48,6 +48,8 @@ class _Layout:
         body = self.part("content", "".join(blocks), "div") if self.maybe(0.3) else "".join(blocks)
         if self.dialect != "bare":
             body += self.some(self.footer, self.comments, self.related, share=0.15)
+        if title and self.dialect == "semantic" and self.maybe(0.2):
+            return f'<article class="post tag-{self.any_hint()}">{title}{body}</article>'
         return self.part("content", title + body, self.chance.choice(["article", "article", "main"]))
 
     def block(self, is_first: bool) -> str:
@@ -121,9 +123,12 @@ class _Layout:
         return f'<div class="{name}">{inner}</div>'
 
     def wrapper(self, inner: str) -> str:
-        """Some sites put the whole page in a form, or name its frame after the sidebar in it."""
-        misleading = ["<form>{}</form>", '<div class="with-sidebar">{}</div>'] if "<h1>" in inner else []
-        return self.chance.choice(["<div>{}</div>"] * 10 + misleading).format(inner)
+        """Some sites put the whole page in a form, or name its frame after a sidebar or menu in it."""
+        misleading = ["<form>{}</form>", f'<div class="has-{self.any_hint()}">{{}}</div>'] if "<h1>" in inner else []
+        return self.chance.choice(["<div>{}</div>"] * 8 + misleading).format(inner)
+
+    def any_hint(self) -> str:
+        return self.chance.choice(" ".join(HINT_KINDS.values()).split())
 
     def words(self, fewest: int, most: int) -> str:
         sizes = self.chance.choices(range(3, 9), k=self.chance.randint(fewest, max(fewest, most)))

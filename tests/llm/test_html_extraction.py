@@ -37,6 +37,9 @@ LAYOUTS = {
         <div class="x4"><h3>More</h3>{MENU}</div></div><div class="x5">&copy; 2020 The Courier</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>&copy; 2020 The Courier</table>",
     "flat": f"<nav>{MENU}</nav>{ARTICLE}<footer>The Courier</footer>",
+    "tagged": f'<nav>{MENU}</nav><article class="post category-social tag-ads">{ARTICLE}</article><footer>x</footer>',
+    "split": f"""<article><header><h1>Flood</h1></header><div class="entry-content">{ARTICLE.partition("</h1>")[2]}
+        <aside>{CHATTER}</aside></div><div class="comments"><p>{CHATTER}</p></div></article>""",
     "fragment": ARTICLE,
 }
 ODD_PAGES = {

@@ -24,6 +24,12 @@ NAMES = "3. The name of the author may not be used to endorse or promote product
 GNU = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General
 Public License as published by the Free Software Foundation; either version {} of the License, or (at your option)
 any later version. See the GNU General Public License for more details."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Software distributed under the License is distributed on an "AS IS" BASIS."""
 
 # Text, its licences, and whether it needs review.
 CASES = {
@@ -41,6 +47,8 @@ CASES = {
     "abbreviation": ("This Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], False),
     "tag": ("// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;", ["Apache-2.0", "MIT"], False),
     "commons": ("menu | home\nLicensed under CC BY-NC-SA 4.0.\nmore", ["CC-BY-NC-SA-4.0"], False),
+    "link": ("See https://creativecommons.org/licenses/by/4.0/ for reuse.", ["CC-BY-4.0"], False),
+    "header": (APACHE, ["Apache-2.0"], False),
     "denied": ("This code is not licensed under the MIT License.", [], True),
     "unknown": ("Licensed under the Frobnicator Licence.", [], True),
     "mere words": ("She studied at MIT. The Apache fought under Geronimo.", [], False),
