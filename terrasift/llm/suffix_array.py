@@ -11,7 +11,7 @@ or a whole sequence is repeated.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,12 +38,14 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     width = slice_width(symbols.count())
     suffixes = store(_rank_by_first_symbol(symbols, width))
     settled = [suffixes.where("size = 1")]
-    depth = 1
-    while (largest := suffixes.agg(F.max("size")).first()[0] or 0) > 1:
-        suffixes = store(_double(suffixes, depth, width, largest))
+    depth, has_large_groups = 1, True
+    while not suffixes.where("size > 1").isEmpty():
+        has_large_groups = has_large_groups and not suffixes.where(F.col("size") > width).isEmpty()
+        suffixes = store(_double(suffixes, depth, width, has_large_groups))
         settled.append(suffixes.where("size = 1 AND was_tied").drop("was_tied"))
         depth *= 2
-    ranked = store(reduce(DataFrame.unionByName, settled).drop("size", "stretch").hint("rebalance"))
+    ranked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), settled)
+    ranked = store(ranked.drop("size", "stretch").hint("rebalance"))
     return store(_with_common_prefixes(ranked).where(F.col("weight").isNotNull()))
 
 
@@ -106,29 +108,31 @@ def _rank_by_first_symbol(symbols: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _double(suffixes: DataFrame, depth: int, width: int, largest: int) -> DataFrame:
+def _double(suffixes: DataFrame, depth: int, width: int, has_large_groups: bool) -> DataFrame:
     """From groups that share ``depth`` symbols to groups that share twice as many.
 
     ``parted_at`` is the depth at which a suffix's rank last rose. It then parted from the suffix that ends up before
-    it, so the two share at least that many symbols and fewer than twice as many.
+    it, so the two share at least that many symbols and fewer than twice as many. ``before`` is the symbol that
+    precedes the suffix in its stretch.
     """
     stretch = Window.partitionBy("doc", "stretch")
     keyed = suffixes.withColumns(
         {
             "key": F.lead("rank", depth, 0).over(stretch.orderBy("pos")),
             "key_size": F.lead("size", depth, 1).over(stretch.orderBy("pos")),
+            "before": F.lag("symbol").over(stretch.orderBy("pos")),
             "is_open": F.max("size").over(stretch) > 1,
             "was_tied": F.col("size") > 1,
             "old_rank": F.col("rank"),
         }
     ).where("is_open")
-    if largest > width:
+    if has_large_groups:
         split = _split_in_slices(keyed, F.when(F.col("size") > width, F.expr(f"key div {width}")), width)
     else:
         split = keyed.withColumns(_split_within("rank"))
     parted_at = F.when(F.col("rank") > F.col("old_rank"), depth).otherwise(F.col("parted_at"))
     return split.select(
-        "doc", "stretch", "pos", "weight", "symbol", "rank", "size", parted_at.alias("parted_at"), "was_tied"
+        "doc", "stretch", "pos", "weight", "symbol", "rank", "size", parted_at.alias("parted_at"), "before", "was_tied"
     )
 
 
@@ -176,10 +180,9 @@ def _with_common_prefixes(ranked: DataFrame) -> DataFrame:
     Their common prefixes sum to O(n log n). Every other prefix ends where that of the position before it ends.
     """
     in_order = Window.partitionBy("doc").orderBy("pos")
-    placed = ranked.withColumn("before", F.lag("symbol").over(in_order))
-    neighbours = placed.select((F.col("rank") + 1).alias("rank"), F.struct("doc", "pos", "before").alias("other"))
+    neighbours = ranked.select((F.col("rank") + 1).alias("rank"), F.struct("doc", "pos", "before").alias("other"))
     compared = (
-        placed.where("parted_at > 1")
+        ranked.where("parted_at > 1")
         .join(neighbours, "rank")
         .where(F.coalesce(F.col("before") != F.col("other.before"), F.lit(True)))
         .select("doc", "pos", "other", F.explode(F.sequence("parted_at", 2 * F.col("parted_at") - 1)).alias("offset"))
