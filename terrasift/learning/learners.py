@@ -34,7 +34,7 @@ class BoostedTrees:
 
     family: ClassVar[str] = "boosted"
     # Each level of each tree is a Spark job, so a task needs many rows to be worth scheduling thousands of times.
-    min_rows_per_task: ClassVar[int] = 50_000
+    min_rows_per_task: ClassVar[int] = 40_000
 
     def weights(self, counts: ByLabel) -> ByLabel:
         return ByLabel(1.0, self.positive_weight)
@@ -70,7 +70,7 @@ class RandomForest:
 
     family: ClassVar[str] = "forest"
     # All trees grow in the same few jobs, which makes for much work per row.
-    min_rows_per_task: ClassVar[int] = 5_000
+    min_rows_per_task: ClassVar[int] = 4_000
 
     def weights(self, counts: ByLabel) -> ByLabel:
         return balanced_weights(counts)
