@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already holds, word for word or with small edits.
 
 Paragraphs are clustered by MinHash banding, exact Jaccard similarity and connected components. That cannot see a
-passage pasted into the middle of a long paragraph, or spread over several short ones. So documents are also cut by
-their content: of every run of overlapping windows, the one with the minimum hash is a unit too (winnowing; Schleimer
-and others, 2003). Copies of a passage choose the same windows, wherever their line breaks fall.
+passage pasted into the middle of a long paragraph, or spread over several short ones. So every run of a paragraph's
+least length is bucketed by a MinHash too, wherever the line breaks fall, and compared within its bucket
+(``word_runs``).
 """
 
 from __future__ import annotations
@@ -11,19 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasift.llm.documents import bind, document_key, join_results
-from terrasift.llm.hashing import Ragged, ramps, shingles, spaced_words, text_bytes
 from terrasift.llm.minhash import SIGNATURE, MinHash
 from terrasift.llm.scratch import store, store_step
 from terrasift.llm.similarity import similar_groups
+from terrasift.llm.word_runs import RunHasher, shared_runs
 from terrasift.llm.workers import kernel_rows
-from terrasift.operators.joins import join_lookup
 
 MIN_WORDS = 50
 WINDOW_WORDS = 36
@@ -31,21 +28,19 @@ WINDOW_WORDS = 36
 PARAGRAPH_MINHASH = MinHash(n_bands=16, band_rows=3)
 
 _PARAGRAPH = pa.schema({"start": pa.int32(), "end": pa.int32(), **{field.name: field.type for field in SIGNATURE}})
-_WINDOW = pa.schema({"start": pa.int32(), "end": pa.int32(), "window": pa.int64()})
 
 
 def repeated_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, window_words: int = WINDOW_WORDS, minhash: MinHash = PARAGRAPH_MINHASH
 ) -> DataFrame:
-    """The paragraphs and windows whose cluster spans several ``doc_id``s.
+    """The paragraphs and runs of words whose cluster spans several ``doc_id``s.
 
     Returns ``doc``, the UTF-8 byte offsets ``start`` and ``end``, and the cluster's lowest id as ``source_id``.
     """
-    if not 0 < window_words <= min_words:
-        raise ValueError("window_words must be from 1 to min_words")
+    hasher = RunHasher(min_words, min(window_words, min_words))
     keyed = docs.select(document_key().alias("doc"), "text")
     similar = store_step(docs.sparkSession, partial(_similar_paragraphs, keyed, min_words, minhash))
-    equal = store_step(docs.sparkSession, partial(_equal_windows, keyed, min_words, window_words))
+    equal = store_step(docs.sparkSession, partial(shared_runs, keyed, hasher))
     return similar.unionByName(equal).distinct()
 
 
@@ -56,12 +51,12 @@ def remove_repeated_passages(
 
     - A paragraph, that is a line of at least ``min_words`` words, goes whole if a chain of near copies leads from
       it to such a document.
-    - Any run of at least ``min_words`` words that such a document holds goes, but for at most ``min_words -
-      window_words`` words at either end. Outside those paragraphs, a run shorter than ``window_words`` never does.
+    - Any run of at least ``min_words`` words that such a document holds goes, from its first word to its last.
+      Outside those paragraphs, a shorter run never does. ``window_words`` affects only the cost of finding them.
 
     Repeats within one ``doc_id`` stay. Adds ``shares_passage``, which is true for the earliest holder too,
     ``n_bytes_removed`` and ``removed_spans``: ``start`` and ``end`` as UTF-8 byte offsets in the old text, and the
-    lowest ``source_doc_id``. A text that loses nothing, null included, is unchanged.
+    ``source_doc_id`` of an earlier holder. A text that loses nothing, null included, is unchanged.
     """
     passages = repeated_passages(docs, min_words, window_words, minhash)
     in_order = Window.partitionBy("doc", "is_copy").orderBy("start", "end")
@@ -105,15 +100,6 @@ def _similar_paragraphs(keyed: DataFrame, min_words: int, minhash: MinHash) -> D
     return clusters.where("first.doc.id != last.doc.id").select("key.*", F.col("first.doc.id").alias("source_id"))
 
 
-def _equal_windows(keyed: DataFrame, min_words: int, window_words: int) -> DataFrame:
-    windows = store(kernel_rows(keyed, partial(_minimal_windows, min_words, window_words), _WINDOW))
-    holders = windows.groupBy("window").agg(
-        F.min("doc.id").alias("source_id"), F.max("doc.id").alias("last_id"), F.count("*").alias("size")
-    )
-    shared = store(holders.where("source_id != last_id").drop("last_id"))
-    return join_lookup(windows, shared, ["window"], "inner", "size").drop("window", "size")
-
-
 def _between(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, start + 1, end - start).cast("string")
 
@@ -138,23 +124,3 @@ def _signed_paragraphs(min_words: int, minhash: MinHash, texts: pa.Array) -> tup
             start += len(line) + 1
     rows, starts, ends, lines = zip(*found) if found else [()] * 4
     return rows, [starts, ends, *minhash.signatures(pa.array(lines, pa.string())).flatten()]
-
-
-def _minimal_windows(min_words: int, window_words: int, texts: pa.Array) -> tuple[np.ndarray, list]:
-    """In every run of ``min_words`` words the window of lowest hash, and the first and last window of each text."""
-    words = spaced_words(texts)
-    windows = shingles(words.hashes, window_words)
-    n_choices = min_words - window_words + 1
-    n_runs = np.maximum(words.hashes.lengths - min_words + 1, 0)
-    runs = np.repeat(windows.starts, n_runs) + ramps(n_runs)
-    is_chosen = np.zeros(len(windows.values), bool)
-    if len(runs):
-        is_chosen[runs + sliding_window_view(windows.values, n_choices).argmin(axis=1)[runs]] = True
-        is_chosen[windows.starts[n_runs > 0]] = is_chosen[(windows.starts + windows.lengths - 1)[n_runs > 0]] = True
-
-    chosen = Ragged(np.flatnonzero(is_chosen), Ragged(is_chosen, windows.lengths).sums())
-    rows = chosen.owners
-    first_words = chosen.values + (words.hashes.starts - windows.starts)[rows]
-    origins = text_bytes(texts).starts[rows]
-    starts, ends = words.starts[first_words] - origins, words.ends[first_words + window_words - 1] - origins
-    return rows, [starts.astype(np.int32), ends.astype(np.int32), windows.values[chosen.values].view(np.int64)]

@@ -75,23 +75,28 @@ def kernel_column(
     return F.arrow_udf(apply_kernel, from_arrow_type(result)).asNondeterministic()(values)
 
 
-def kernel_rows(rows: DataFrame, kernel: Callable[[pa.Array], tuple[Sequence, list]], result: pa.Schema) -> DataFrame:
+def kernel_rows(
+    rows: DataFrame, kernel: Callable[..., tuple[Sequence, list]], result: pa.Schema, arguments: Sequence[str] = ()
+) -> DataFrame:
     """Replace the column ``text`` by any number of rows with the columns of ``result``; other columns are repeated.
 
-    For an array of texts, ``kernel`` returns the number of the text behind each new row, and the new columns.
+    For an array of texts, ``kernel`` returns the number of the text behind each new row, and the new columns. The
+    columns named in ``arguments`` are handed to it after the texts, and are not repeated.
     """
     ship_library(rows.sparkSession)
 
     def apply_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.drop_columns("text")
+            waiting = batch.drop_columns("text")
             for piece in pieces(batch["text"]):
-                origins, columns = kernel(piece)
-                repeated, others = others.take(pa.array(origins, pa.int64())), others[len(piece) :]
+                others, waiting = waiting[: len(piece)], waiting[len(piece) :]
+                origins, columns = kernel(piece, *(others[name] for name in arguments))
+                repeated = others.drop_columns(arguments).take(pa.array(origins, pa.int64()))
                 added = [pa.array(column, kind) for column, kind in zip(columns, result.types)]
                 yield pa.record_batch([*repeated.columns, *added], names=[*repeated.schema.names, *result.names])
 
-    return rows.mapInArrow(apply_kernel, StructType([*rows.drop("text").schema, *from_arrow_schema(result)]))
+    schema = StructType([*rows.drop("text", *arguments).schema, *from_arrow_schema(result)])
+    return rows.mapInArrow(apply_kernel, schema)
 
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:

@@ -58,6 +58,17 @@ def without_repeated_lines(texts, min_lines=2, min_chars=50):
     return results
 
 
+def words_outside_earlier_runs(texts, size):
+    """For texts in order, the words of each that lie in no run of ``size`` words which an earlier text holds."""
+    seen, results = set(), []
+    for words in map(words_of, texts):
+        runs = runs_of(words, size)
+        covered = {start + offset for start, run in enumerate(runs) if run in seen for offset in range(size)}
+        results.append([word for place, word in enumerate(words) if place not in covered])
+        seen.update(runs)
+    return results
+
+
 def base_secret_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]

@@ -4,11 +4,11 @@ import pytest
 
 from terrasift.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import Writer, assert_own_columns_survive, documents, with_clashing_columns
-from tests.llm.definitions import runs_of, words_of
+from tests.llm.definitions import runs_of, words_of, words_outside_earlier_runs
 
 writer = Writer(5)
-PARAGRAPH, PASSAGE, SHORT, OWN = writer.words(200), writer.words(50), writer.words(35), writer.words(60)
-# Edits so dense that no window survives them; only the similarity of whole paragraphs links these.
+PARAGRAPH, PASSAGE, SHORT, OWN = writer.words(200), writer.words(50), writer.words(49), writer.words(60)
+# Edits so dense that no long run survives them; only the similarity of whole paragraphs links these.
 EDITED = writer.edited(PARAGRAPH, *range(32, 190, 33))
 EDITED_AGAIN = writer.edited(EDITED, *range(15, 170, 33))
 HOSTS = {doc_id: (writer.words(writer.rng.randint(0, 300)), writer.words(150)) for doc_id in range(20, 60)}
@@ -45,11 +45,9 @@ def test_a_chain_of_near_copies_keeps_only_its_first_paragraph(cleaned):
     assert cleaned[1].shares_passage and cleaned[1].n_bytes_removed == 0
 
 
-def test_a_passage_inside_other_paragraphs_goes_but_for_its_edges(cleaned):
+def test_a_passage_inside_other_paragraphs_goes_from_its_first_word_to_its_last(cleaned):
     for doc_id, (before, after) in HOSTS.items():
-        text = cleaned[doc_id].text
-        assert text.startswith(f"{before} <{doc_id} ") and text.endswith(f" {doc_id}> {after}")
-        assert not set(runs_of(words_of(text), 15)) & set(runs_of(words_of(PASSAGE), 15))
+        assert cleaned[doc_id].text == f"{before} <{doc_id}  {doc_id}> {after}"
         assert [span.source_doc_id for span in cleaned[doc_id].removed_spans] == [4]
 
 
@@ -58,5 +56,26 @@ def test_short_repeats_repeats_within_a_document_and_missing_texts_stay(cleaned)
         assert (cleaned[doc_id].text, cleaned[doc_id].shares_passage) == (dict(ROWS)[doc_id], False)
 
 
+def test_overlapping_and_periodic_excerpts_lose_just_the_runs_seen_before(spark, large_table_plans):
+    author = Writer(11)
+    sources = [author.words(300).split(), ["ha"] * 100, ["tick", "tock", "tuck"] * 40]
+
+    def excerpt():
+        words = author.rng.choices(sources, [8, 1, 1])[0]
+        start = author.rng.randrange(len(words))
+        return words[start : start + author.rng.randint(1, 30)]
+
+    # With one word a line, there are no paragraphs to match.
+    texts = ["\n".join(word for _ in range(author.rng.randint(0, 4)) for word in excerpt()) for _ in range(150)]
+    rows = [*enumerate(texts), *[(3, texts[3])] * 60]
+    found = remove_repeated_passages(documents(spark, rows), min_words=12, window_words=5).collect()
+    expected = words_outside_earlier_runs(texts, 12)
+    runs = [set(runs_of(words_of(text), 12)) for text in texts]
+    assert len(found) == len(rows)
+    for row in found:
+        others = set().union(*runs[: row.doc_id], *runs[row.doc_id + 1 :])
+        assert (words_of(row.text), row.shares_passage) == (expected[row.doc_id], bool(runs[row.doc_id] & others))
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
