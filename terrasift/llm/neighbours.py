@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,23 +62,38 @@ class NeighbourIndex:
         nodes = shards.groupBy("shard", "dims").applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)
         return cls(store(nodes))
 
-    def search(self, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 16_384) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 16_384, tasks_per_pass: int = 4096
+    ) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own id; all of them if there are fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the given vectors in
         double precision. Ties go to the smaller ``vec_id``. A wider ``beam`` finds more of the true neighbours.
+
+        Every block of queries needs its own copy of the index. So blocks are answered in passes of at most
+        ``tasks_per_pass`` tasks, or else of one block, and the copies of a pass are freed before the next begins.
         """
         ship_library(queries.sparkSession)
         queries = _usable(queries)
         n_shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
         n_blocks = max(1, math.ceil(queries.count() / block_rows))
+        at_once = max(1, tasks_per_pass // n_shards)
+        answers = []
+        for first in range(0, n_blocks, at_once):
+            count = min(at_once, n_blocks - first)
+            asked = queries.withColumn("block", _dealt(n_blocks) - first).where(F.col("block").between(0, count - 1))
+            answers.append(store(self._answer(asked, count, n_shards, k, beam)))
+        return reduce(DataFrame.union, answers)
+
+    def _answer(self, queries: DataFrame, n_blocks: int, n_shards: int, k: int, beam: int) -> DataFrame:
+        """Search every shard for every ``block`` of ``queries``, and merge what the shards found."""
 
         def by_task(rows: DataFrame, repeated_for: str, times: int):
             rows = rows.withColumn(repeated_for, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
             rows = rows.withColumn("task", F.col("block") * n_shards + F.col("shard"))
             return rows.repartitionById(n_shards * n_blocks, "task").groupBy("task", "dims")
 
-        blocks = by_task(queries.withColumn("block", _dealt(n_blocks)), "shard", n_shards)
+        blocks = by_task(queries, "shard", n_shards)
         found = blocks.cogroup(by_task(self.nodes, "block", n_blocks)).applyInArrow(
             lambda asked, nodes: _search_shard(asked, nodes, k, max(beam, k + 1)), _ANSWER
         )

@@ -44,6 +44,8 @@ def test_shards_and_query_blocks_merge_even_if_a_third_of_the_vectors_are_equal(
     found = sorted(index.search(table.where("vec_id % 20 = 0"), 20, block_rows=50).collect())
     assert recall(found, vectors, 20) >= 0.95
     assert [row.vec_id for row in found[:20]] == list(range(3, 63, 3))
+    in_two_passes = index.search(table.where("vec_id % 20 = 0"), 20, block_rows=50, tasks_per_pass=6)
+    assert sorted(in_two_passes.collect()) == found
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
