@@ -26,8 +26,9 @@ from terrasift.llm.simhash import N_BLOCKS, HammingIndex, WindowHasher, block_va
 from terrasift.llm.workers import kernel_column, kernel_rows
 from terrasift.operators.joins import join_lookup
 
-# The size that the look-up tables of one part of the benchmark may reach.
+# The size that the index of one part of the benchmark may reach, and what the weight of a shingle takes of it.
 MAX_INDEX_BYTES = 64 * 1024 * 1024
+BYTES_PER_WEIGHT = 100
 # In a fingerprint, words of up to three bytes weigh 1 and others 3. Short words are common to unrelated texts.
 SHORT_WORD_BYTES = 3
 LONG_WORD_WEIGHT = 3
@@ -61,8 +62,7 @@ def find_leaks(
     rows count once, and an item that is null or shorter than one shingle is no evidence and matches nothing.
     """
     items = _weighted_items(benchmark, test.shingle_words)
-    n_words = items.agg(F.sum("n_words")).first()[0] or 0
-    n_parts = max(1, math.ceil(n_words * N_BLOCKS * len(block_variants(test.radius)) * 4 / max_index_bytes))
+    n_parts = max(1, math.ceil(_index_bytes(items, test.radius) / max_index_bytes))
 
     def leaks(part: int) -> Column:
         some_items = items.where(F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part).collect()
@@ -97,6 +97,13 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return store(items.join(weights, "item"))
 
 
+def _index_bytes(items: DataFrame, radius: int) -> int:
+    """The size of an index of all items. An item has a fingerprint only for each offset at which its window fits."""
+    per_fingerprint = np.int32().nbytes * N_BLOCKS * len(block_variants(radius))
+    lengths = items.groupBy("n_words").count().collect()
+    return sum(count * ((n - _window_size(n) + 1) * per_fingerprint + n * BYTES_PER_WEIGHT) for n, count in lengths)
+
+
 def _item_shingles(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, list]:
     words = folded_words(texts).hashes
     held = shingles(words, shingle_words).distinct()

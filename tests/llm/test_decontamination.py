@@ -34,7 +34,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert found == set(zip(*np.nonzero(np.bitwise_count(probes[:, None] ^ indexed) <= radius)))
 
 
-@pytest.mark.parametrize("max_index_bytes", [2**26, 2**22], ids=["one part", "several parts"])
+@pytest.mark.parametrize("max_index_bytes", [2**26, 2**20], ids=["one part", "several parts"])
 def test_items_of_every_length_are_found_wherever_they_lie(spark, max_index_bytes):
     writer = Writer(6)
     items = {length: writer.words(length) for length in [*range(5, 70), 150, 400]}
