@@ -103,9 +103,8 @@ def _rank_by_first_symbol(symbols: DataFrame, width: int) -> DataFrame:
         F.lit(0).cast("bigint").alias("rank"),
     )
     ranked = _split_in_slices(store(keyed), F.pmod(F.xxhash64("key"), F.lit(width)), width)
-    return ranked.select(
-        "doc", "stretch", "pos", "weight", F.col("rank").alias("symbol"), "rank", "size", F.lit(0).alias("parted_at")
-    )
+    untouched = {"symbol": F.col("rank"), "parted_at": F.lit(0), "before": F.lit(None).cast("bigint")}
+    return ranked.select("doc", "stretch", "pos", "weight", "rank", "size").withColumns(untouched)
 
 
 def _double(suffixes: DataFrame, depth: int, width: int, has_large_groups: bool) -> DataFrame:

@@ -80,5 +80,11 @@ def test_suffixes_are_sorted_and_common_prefixes_exact(spark):
         assert places[-1] - places[0] + 1 == len(places)
 
 
+def test_a_corpus_in_which_no_line_repeats_is_unchanged(spark):
+    rows = [(1, "one\ntwo"), (2, "three"), (3, None)]
+    found = remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.text) for row in found] == rows
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
