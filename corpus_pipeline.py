@@ -7,8 +7,6 @@ describes, and an empty table passes through every stage.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +62,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter, de-duplicate, decontaminate and tokenise ``documents``.
 
-    Each stage's result is written to the shared folder as Parquet, and the next stage reads it from there.
+    Each stage's result is written to the shared folder as Parquet, and the next stage reads it from there. It is
+    removed once that stage has written its own, so no more than two versions of the corpus are stored at a time.
     """
-    docs = read_table(spark, sf_dir, DOCUMENTS, keep_extra=True)
-    for _, stage in STAGES:
-        docs = store_step(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, DOCUMENTS, keep_extra=True)
+        _, stage = STAGES[n_stages - 1]
+        return store_step(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":

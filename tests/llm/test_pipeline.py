@@ -1,6 +1,7 @@
 """Each stage of the pipeline acts on what the one before it kept. The texts, junk included, are made up."""
 
 import corpus_pipeline
+from terrasift import filesystem
 from terrasift.llm import bpe
 from terrasift.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tests.helpers import write_rows
@@ -26,9 +27,13 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     write_rows(tmp_path, LABELS, [{"doc_id": doc_id, "quality": 1} for doc_id in [*range(0, 600, 2), 0, None]] + [{}])
     write_rows(tmp_path, BENCHMARK, [{"item_id": 1, "text": item}])
 
+    inputs = []
+
     def watched(stage):
         def check_input(spark, docs, sf_dir):
             assert docs.columns == DOCUMENTS.columns + CLASHING_NAMES and docs.inputFiles()
+            assert not any(filesystem.exists(spark, path) for path in inputs[1:])
+            inputs.append(docs.inputFiles()[0])
             return stage(spark, docs, sf_dir)
 
         return check_input
@@ -36,6 +41,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     found = bpe.decode(corpus_pipeline.run(spark, str(tmp_path)), bpe.Vocabulary()).collect()
     assert len(found) == 601 and {row.doc_id: row.decoded for row in found} == {**clean, None: own_part}
+    assert len(inputs) == 5 and filesystem.exists(spark, inputs[0])
     assert all(row.round_trips for row in found)
     assert all((row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in found)
     assert_own_columns_survive(found)
