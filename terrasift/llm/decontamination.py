@@ -1,7 +1,8 @@
 """Finding benchmark items inside training documents, also when they are reformatted or lightly edited.
 
-Windows of about an item's size slide over each document. Their SimHash fingerprints are looked up in a multi-index
-of the items' fingerprints, and each hit is verified by the exact weighted share of the item's shingles.
+The shingle at every word of a document is looked up in an index of the items' rarest shingles, chosen so that no
+leak can avoid them all. For each item found, a window of its size slides over the document, and the exact weighted
+share of the item's shingles in it decides. The result is that of comparing every window with every item.
 
 The benchmark is indexed in parts of bounded size, and each part is broadcast for one pass over the corpus. With a
 single part, as is usual, the corpus is not shuffled at all.
@@ -10,7 +11,8 @@ single part, as is usual, the corpus is not shuffled at all.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,19 +22,18 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from terrasift.llm.documents import document_key, join_results, unused_name
-from terrasift.llm.hashing import Runs, folded_words, ramps, shingles
+from terrasift.llm.hashing import Ragged, folded_words, shingles
 from terrasift.llm.scratch import store
-from terrasift.llm.simhash import N_BLOCKS, HammingIndex, WindowHasher, block_variants
 from terrasift.llm.workers import kernel_column, kernel_rows
 from terrasift.operators.joins import join_lookup
 
-# The size that the index of one part of the benchmark may reach, and what the weight of a shingle takes of it.
+# The size that the index of one part of the benchmark may reach, and what a word of an item takes of it.
 MAX_INDEX_BYTES = 64 * 1024 * 1024
-BYTES_PER_WEIGHT = 100
-# In a fingerprint, words of up to three bytes weigh 1 and others 3. Short words are common to unrelated texts.
-SHORT_WORD_BYTES = 3
-LONG_WORD_WEIGHT = 3
+BYTES_PER_WORD = 400
 
+# Weights are at least log 2, so at this scale they are whole numbers, and a running sum of them does not drift.
+_WEIGHT_SCALE = 2**53
+_SLOTS_PER_SHINGLE = 32
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}))
 
 
@@ -40,12 +41,11 @@ _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(),
 class LeakTest:
     """A window with an item's number of words is a leak if it holds ``min_similarity`` of the item's shingle weight.
 
-    Only windows with a fingerprint within ``radius`` bits of the item's are tested; an unedited copy always is.
+    Windows may reach past either end of a text, so a text shorter than the item can be a leak too.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
-    radius: int = 11
 
 
 def find_leaks(
@@ -62,7 +62,7 @@ def find_leaks(
     rows count once, and an item that is null or shorter than one shingle is no evidence and matches nothing.
     """
     items = _weighted_items(benchmark, test.shingle_words)
-    n_parts = max(1, math.ceil(_index_bytes(items, test.radius) / max_index_bytes))
+    n_parts = max(1, math.ceil(_index_bytes(items) / max_index_bytes))
 
     def leaks(part: int) -> Column:
         some_items = items.where(F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part).collect()
@@ -97,11 +97,9 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return store(items.join(weights, "item"))
 
 
-def _index_bytes(items: DataFrame, radius: int) -> int:
-    """The size of an index of all items. An item has a fingerprint only for each offset at which its window fits."""
-    per_fingerprint = np.int32().nbytes * N_BLOCKS * len(block_variants(radius))
-    lengths = items.groupBy("n_words").count().collect()
-    return sum(count * ((n - _window_size(n) + 1) * per_fingerprint + n * BYTES_PER_WEIGHT) for n, count in lengths)
+def _index_bytes(items: DataFrame) -> int:
+    """The size of an index of all items."""
+    return (items.agg(F.sum("n_words")).first()[0] or 0) * BYTES_PER_WORD
 
 
 def _item_shingles(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, list]:
@@ -112,62 +110,83 @@ def _item_shingles(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, lis
     return rows, [words.lengths[rows], held.values[is_whole].view(np.int64)]
 
 
-def _stride(size: int) -> int:
-    return max(1, size // 5)
-
-
-def _window_size(n_words: int) -> int:
-    """An item's length rounded down to a ladder of sizes, so that a document needs few kinds of window.
-
-    The item has room for a whole stride of such windows, one of which falls on a document's window in any copy.
-    """
-    size = 1
-    while (larger := size + max(1, size // 2)) + _stride(larger) - 1 <= n_words:
-        size = larger
-    return size
-
-
-def _hasher(words: Runs, longest: int) -> WindowHasher:
-    weights = np.where(words.ends - words.starts > SHORT_WORD_BYTES, LONG_WORD_WEIGHT, 1)
-    return WindowHasher(words.hashes.values, weights, longest)
+def _text_shingles(texts: pa.Array, shingle_words: int) -> Ragged:
+    found = shingles(folded_words(texts).hashes, shingle_words)
+    return Ragged(found.values.view(np.int64), found.lengths)
+
+
+class _Item:
+    """An item's shingles in their order, and the weight of each distinct one."""
+
+    def __init__(self, row: Row, in_order: np.ndarray):
+        self.item_id = row.item_id
+        self._in_order = in_order
+        self._weights = {shingle: int(weight * _WEIGHT_SCALE) for shingle, weight in row.weights.items()}
+        self._total = float(sum(self._weights.values()))
+
+    def anchors(self, min_similarity: float) -> Iterator[int]:
+        """The rarest shingles, so many that all the others together fall short of ``min_similarity``."""
+        rest = sum(self._weights.values())
+        for shingle in sorted(self._weights, key=self._weights.get, reverse=True):
+            if rest / self._total < min_similarity:
+                return
+            yield shingle
+            rest -= self._weights[shingle]
+
+    def best_window(self, places: Mapping[int, list[int]]) -> tuple[float, int]:
+        """The similarity and first word of the earliest best window, given the places of a text's shingles."""
+        hits = sorted((place, shingle) for shingle in self._weights.keys() & places.keys() for place in places[shingle])
+        width, inside = len(self._in_order), Counter()
+        oldest = held = most = first = last = 0
+        for place, shingle in hits:
+            held += 0 if inside[shingle] else self._weights[shingle]
+            inside[shingle] += 1
+            while hits[oldest][0] <= place - width:
+                _, passed = hits[oldest]
+                inside[passed] -= 1
+                held -= 0 if inside[passed] else self._weights[passed]
+                oldest += 1
+            if held > most:
+                most, first, last = held, oldest, place
+        # Of the windows around these hits, take the one that best lines the first hit up with the item.
+        place, shingle = hits[first]
+        return most / self._total, max(place - int(np.argmax(self._in_order == shingle)), last - width + 1, 0)
 
 
 class _ItemIndex:
-    """One part of the benchmark: per window size, the fingerprints of its items at every offset."""
+    """One part of the benchmark: all its shingles, and the items that each of them is an anchor of."""
 
     def __init__(self, items: Sequence[Row], test: LeakTest):
         self._test = test
-        self._items = [(item.item_id, item.n_words, item.weights, math.fsum(item.weights.values())) for item in items]
-        self._indexes: dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]] = {}
-        words = folded_words(pa.array([item.text for item in items], pa.string()))
-        sizes = np.array([_window_size(item.n_words) for item in items], np.int64)
-        self._longest = int(sizes.max(initial=1))
-        hasher = _hasher(words, self._longest)
-        for size in np.unique(sizes).tolist():
-            n_offsets = np.where(sizes == size, words.hashes.lengths - size + 1, 0)
-            item, offset = np.repeat(np.arange(len(items)), n_offsets), ramps(n_offsets)
-            fingerprints = hasher.fingerprints(words.hashes.starts[item] + offset, size)
-            self._indexes[size] = HammingIndex(fingerprints, test.radius), item, offset
+        held = _text_shingles(pa.array([item.text for item in items], pa.string()), test.shingle_words)
+        self._anchored: dict[int, list[_Item]] = {}
+        for item in map(_Item, items, held.lists()):
+            for shingle in item.anchors(test.min_similarity):
+                self._anchored.setdefault(shingle, []).append(item)
+        self._known = np.unique(held.values)
+        # A table of low bits spares nearly all of a text's shingles the binary search.
+        self._is_taken = np.zeros(1 << (_SLOTS_PER_SHINGLE * len(self._known)).bit_length(), bool)
+        self._is_taken[self._slots(self._known)] = True
 
     def find(self, texts: pa.Array) -> pa.ListArray:
-        words = folded_words(texts)
-        text_shingles = shingles(words.hashes, self._test.shingle_words).lists()
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for row, item, start in sorted(self._candidates(words)):
-            item_id, n_words, weights, total = self._items[item]
-            window = text_shingles[row][max(start, 0) : max(start + n_words - self._test.shingle_words + 1, 0)]
-            similarity = math.fsum(weights[held] for held in weights.keys() & window.view(np.int64).tolist()) / total
-            if similarity >= self._test.min_similarity and (item not in best[row] or similarity > best[row][item][1]):
-                best[row][item] = item_id, similarity, max(start, 0)
-        return pa.array([sorted(row.values(), key=lambda leak: (leak[0] is not None, leak)) for row in best], _LEAKS)
-
-    def _candidates(self, words: Runs) -> set[tuple[int, int, int]]:
-        """Text, item, and the word of the text at which the item would start."""
-        hasher = _hasher(words, self._longest)
-        found = set()
-        for size, (index, item, offset) in self._indexes.items():
-            n_windows = np.maximum((words.hashes.lengths - size) // _stride(size) + 1, 0)
-            row, start = np.repeat(np.arange(len(n_windows)), n_windows), ramps(n_windows) * _stride(size)
-            for window, entry in index.within_radius(hasher.fingerprints(words.hashes.starts[row] + start, size)):
-                found.update(zip(row[window].tolist(), item[entry].tolist(), (start[window] - offset[entry]).tolist()))
-        return found
+        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for row, places in self._known_places(texts).items():
+            for item in {item for shingle in places for item in self._anchored.get(shingle, ())}:
+                similarity, first_word = item.best_window(places)
+                if similarity >= self._test.min_similarity:
+                    leaks[row].append((item.item_id, similarity, first_word))
+        return pa.array([sorted(row, key=lambda leak: (leak[0] is not None, leak)) for row in leaks], _LEAKS)
+
+    def _known_places(self, texts: pa.Array) -> dict[int, dict[int, list[int]]]:
+        """By text and by shingle of any item, the words at which that shingle starts."""
+        found = _text_shingles(texts, self._test.shingle_words)
+        at = np.flatnonzero(self._is_taken[self._slots(found.values)])
+        at = at[self._known.take(np.searchsorted(self._known, found.values[at]), mode="clip") == found.values[at]]
+        rows = found.owners[at]
+        places = defaultdict(lambda: defaultdict(list))
+        for row, shingle, place in zip(rows.tolist(), found.values[at].tolist(), (at - found.starts[rows]).tolist()):
+            places[row][shingle].append(place)
+        return places
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes & (len(self._is_taken) - 1)

@@ -51,6 +51,28 @@ def test_items_of_every_length_are_found_wherever_they_lie(spark, max_index_byte
     assert found[3000, 20].first_word == 100_000
 
 
+def test_reworded_cut_and_padded_copies_match_a_scan_of_all_windows(spark):
+    writer = Writer(12)
+    items = {length: writer.words(length) for length in range(15, 70)} | {70: "tick tock tuck " * 9 + writer.words(9)}
+    # Damaged copies, made up for the test.
+    copies = []
+    for item in items.values():
+        words = item.split()
+        for size in (1, 3, 5, 6, 8, 12):
+            at = writer.rng.randrange(len(words) - size)
+            padded = " ".join([*words[:at], writer.words(size), *words[at:]])
+            hosted = [writer.edited(item, *range(at, at + size)), padded]
+            copies += [f"{writer.words(writer.rng.randrange(20))} {copy} {writer.words(9)}" for copy in hosted]
+            copies += [" ".join(words[size:]), " ".join(words[:-size])]
+    texts = dict(enumerate([f"{writer.words(7)} {writer.edited(items[60], *range(9))} {writer.words(30)}", *copies]))
+    rows = find_leaks(documents(spark, texts.items()), frame(spark, ITEMS, items.items())).collect()
+    found = {(row.doc_id, leak.item_id): leak for row in rows for leak in row.leaks}
+    expected = {pair: share for pair, share in leak_similarities(texts, items).items() if share >= 0.75}
+    assert len(found) == len(expected) < len(texts)
+    assert {pair: leak.similarity for pair, leak in found.items()} == pytest.approx(expected)
+    assert found[0, 60].first_word == 7
+
+
 def test_a_shared_prompt_is_no_leak_and_odd_rows_have_their_defined_result(spark):
     writer = Writer(7)
     prompt, nameless = writer.words(40), writer.words(12)
