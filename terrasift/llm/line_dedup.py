@@ -10,7 +10,8 @@ from terrasift.llm.scratch import store
 from terrasift.llm.suffix_array import lcp_intervals, slice_width, suffix_array
 
 MIN_LINES = 2
-MIN_CHARS = 50
+# Boilerplate lines are often short, so a repeated line of any length is a run by itself.
+MIN_CHARS = 1
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -43,9 +44,10 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int =
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier, in the same or an earlier document.
 
-    A run has at least ``min_lines`` lines, or is a single line of at least ``min_chars`` characters; so a short line
-    such as a heading may recur. Lines are compared without the ASCII white space around them. Blank lines are skipped
-    in comparing, and go only with a run that surrounds them.
+    A run has at least ``min_lines`` lines, or is a single line of at least ``min_chars`` characters. By default that
+    is any line, so only the first copy of each stays; a higher ``min_chars`` lets short lines such as headings recur.
+    Lines are compared without the ASCII white space around them. Blank lines are skipped in comparing, and go only
+    with a run that surrounds them.
 
     Adds ``n_lines_removed`` and ``removed_runs``: each run's ``first_line`` and ``last_line`` in the old text (from
     0), its ``n_copies`` in the corpus and the ``source_doc_id`` of the earliest. A text that loses nothing, null

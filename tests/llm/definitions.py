@@ -41,7 +41,7 @@ def lowest_connected(nodes, links):
     return lowest
 
 
-def without_repeated_lines(texts, min_lines=2, min_chars=50):
+def without_repeated_lines(texts, min_lines=2, min_chars=1):
     """The texts, given in order, without each run of lines that has started before."""
     seen, results = set(), []
     for text in texts:

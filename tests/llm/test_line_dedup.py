@@ -17,7 +17,7 @@ LONG = "a line that is long enough to count as a run all by itself"
 WORKED = [
     (1, f"a\nb\nc\n{LONG}", f"a\nb\nc\n{LONG}"),
     (2, "x\na\nb\nc\ny", "x\ny"),
-    (3, "b\nnew\na", "b\nnew\na"),
+    (3, "b\nnew\na", "new"),
     (4, "\n  b\r\n\n\tc\n\nend\n", "\n\nend\n"),
     (5, f"before\n{LONG}\nafter", "before\nafter"),
     (6, f"{LONG}\nafter", ""),
@@ -29,6 +29,9 @@ WORKED = [
     (11, "same row\ntwice\na\nb", "same row\ntwice"),
     (11, "same id\nb\nc", "same id"),
     (12, "\n".join(map(str, range(30_000))) + "\na\nb", "\n".join(map(str, range(30_000)))),
+    (13, "top\nShare this.\nmiddle\n§\nbottom", "top\nShare this.\nmiddle\n§\nbottom"),
+    (14, "left\n§\nright", "left\nright"),
+    *((n, f"above {n}\nShare this.\nbelow {n}", f"above {n}\nbelow {n}") for n in range(20, 45)),
     (None, "no id\nx\na", "no id"),
 ]
 
@@ -47,7 +50,13 @@ def test_later_copies_go_and_odd_rows_have_their_defined_result(worked):
 def test_removed_runs_name_their_lines_and_source(worked):
     by_id = {row.doc_id: row for row in worked}
     assert [tuple(run) for run in by_id[5].removed_runs] == [(1, 1, 3, 1)]
-    assert [by_id[doc_id].n_lines_removed for doc_id in range(1, 11)] == [0, 3, 0, 3, 1, 2, 3, 0, 0, 0]
+    assert [by_id[doc_id].n_lines_removed for doc_id in range(1, 11)] == [0, 3, 2, 3, 1, 2, 3, 0, 0, 0]
+
+
+def test_a_short_line_goes_between_any_neighbours_however_often_it_occurs(worked):
+    runs = {row.doc_id: [tuple(run) for run in row.removed_runs] for row in worked}
+    assert runs[13] == [] and runs[14] == [(1, 1, 2, 13)]
+    assert all(runs[doc_id] == [(1, 1, 26, 13)] for doc_id in range(20, 45))
 
 
 @pytest.mark.usefixtures("large_table_plans")
