@@ -36,10 +36,9 @@ class PuModel:
         if not len(positive) or not len(unlabelled):
             ones = np.ones(positive.shape[1])
             return cls(ones, ones, np.zeros(_basis(positive, ones, ones).shape[1]), prior or 0.5)
-        low, centres, high = np.quantile(positive, [0.16, 0.5, 0.84], axis=0)
-        spreads = np.maximum((high - low) / 2, MIN_SPREAD)
-        positive, unlabelled = _basis(positive, centres, spreads), _basis(unlabelled, centres, spreads)
         prior = prior or estimate_prior(positive, unlabelled)
+        centres, spreads = _scale(positive)
+        positive, unlabelled = _basis(positive, centres, spreads), _basis(unlabelled, centres, spreads)
         return cls(centres, spreads, _minimise_risk(positive, unlabelled, prior), prior)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -62,26 +61,56 @@ def risk_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
     return negative_slope - prior * _logistic(-on_positive) @ positive / len(positive)
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+class PriorEstimator:
     """The share of positives among the unlabelled, by best-bin estimation (Garg and others, 2021).
 
     Above a score that negatives do not reach, the share of unlabelled rows is the prior times the share of positive
     rows. Scores come from models fitted on the other half of each sample, and the cut is the one with the lowest
-    upper confidence bound on that ratio.
+    upper confidence bound on that ratio. ``halves`` puts each unlabelled row in half 0 or 1.
 
-    The result errs on the low side by its sampling error. Too high a prior makes the risk of negatives look like zero
-    while some are still accepted; too low a one only makes all scores a little more cautious.
+    The estimate needs only a histogram of the unlabelled rows, so it can cover far more of them than the fit did.
     """
+
+    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray, halves: np.ndarray):
+        self._scale = _scale(positive)
+        known, mixed = _basis(positive, *self._scale), _basis(unlabelled, *self._scale)
+        self._models = np.array([_minimise_risk(known[1 - half :: 2], mixed[halves != half], 0.5) for half in (0, 1)])
+        self._cuts = np.sort(self._scores(positive, np.arange(len(positive)) % 2))
+
+    def bins(self, features: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        """For each row, the number of positives that score no higher."""
+        return np.searchsorted(self._cuts, self._scores(features, halves), side="right")
+
+    def estimate(self, bins: np.ndarray, counts: np.ndarray) -> float:
+        """The prior, given how many unlabelled rows fall in which bin.
+
+        The result errs on the low side by its sampling error. Too high a prior makes the risk of negatives look like
+        zero while some are still accepted; too low a one only makes all scores a little more cautious.
+        """
+        cuts, n_rows = self._cuts, counts.sum()
+        positive_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
+        unlabelled_above = 1 - np.cumsum(np.bincount(bins, counts, len(cuts) + 1))[:-1] / n_rows
+        slack = sum(np.sqrt(np.log(40) / (2 * n)) for n in (len(cuts), n_rows))
+        best = np.argmin((unlabelled_above + slack) / positive_above)
+        return float(np.clip(unlabelled_above[best] / positive_above[best], 0.01, 1) / (1 + min(slack, MAX_CAUTION)))
+
+    def _scores(self, features: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        return (_basis(features, *self._scale) * self._models[halves]).sum(axis=1)
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The estimate of a ``PriorEstimator`` for unlabelled rows that are all at hand."""
     if min(len(positive), len(unlabelled)) < 2:
         return 0.5
-    models = [_minimise_risk(positive[1 - half :: 2], unlabelled[1 - half :: 2], 0.5) for half in (0, 1)]
-    cuts, others = (
-        np.sort(np.concatenate([rows[half::2] @ models[half] for half in (0, 1)])) for rows in (positive, unlabelled)
-    )
-    positive_above, unlabelled_above = (1 - np.searchsorted(scores, cuts) / len(scores) for scores in (cuts, others))
-    slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (cuts, others))
-    best = np.argmin((unlabelled_above + slack) / positive_above)
-    return float(np.clip(unlabelled_above[best] / positive_above[best], 0.01, 1) / (1 + min(slack, MAX_CAUTION)))
+    halves = np.arange(len(unlabelled)) % 2
+    estimator = PriorEstimator(positive, unlabelled, halves)
+    return estimator.estimate(*np.unique(estimator.bins(unlabelled, halves), return_counts=True))
+
+
+def _scale(positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centre and the robust deviation of each feature."""
+    low, centres, high = np.quantile(positive, [0.16, 0.5, 0.84], axis=0)
+    return centres, np.maximum((high - low) / 2, MIN_SPREAD)
 
 
 def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:

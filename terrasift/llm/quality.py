@@ -1,13 +1,16 @@
 """A quality classifier learned from trusted documents and unlabelled web text, with no examples of bad text.
 
 The model sees only statistics of a whole text, which mean the same in any language that is written with spaces.
-It is fitted on bounded samples, and then scores every document without a shuffle.
+Its weights are fitted on bounded samples, with a class prior estimated from the whole corpus. It then scores every
+document without a shuffle.
 """
 
 from __future__ import annotations
 
 import string
+import zlib
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from terrasift.llm.documents import hash_sample, unused_name
 from terrasift.llm.hashing import Ragged, hash_runs, is_space, shingles, spaced_words, text_bytes
-from terrasift.llm.pu_learning import PuModel
+from terrasift.llm.pu_learning import PriorEstimator, PuModel
 from terrasift.llm.scratch import store
 from terrasift.llm.workers import kernel_column, list_array
 
@@ -107,12 +110,18 @@ def trusted_documents(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int
 def fit_quality_model(
     trusted: DataFrame, unlabelled: DataFrame, sample_rows: int = SAMPLE_ROWS, prior: float | None = None
 ) -> QualityModel:
-    """Fit on the ``text`` of at most ``sample_rows`` rows of each table. ``prior`` is estimated unless given.
+    """Fit on the ``text`` of at most ``sample_rows`` rows of each table.
+
+    Unless given, ``prior`` is estimated from all unlabelled texts, which takes one more pass over them.
 
     Samples are drawn by a hash of the text, so they do not depend on the order of rows, and copies of a text count
     once. Texts without words are left out. With nothing to learn from, the model gives every text 0.5.
     """
-    return QualityModel.fit(_sampled_features(trusted, sample_rows), _sampled_features(unlabelled, sample_rows), prior)
+    positive, _ = _sampled_features(trusted, sample_rows)
+    sample, halves = _sampled_features(unlabelled, sample_rows)
+    if prior is None and len(positive) > 1 and 0 < halves.sum() < len(halves):
+        prior = _corpus_prior(unlabelled, positive, sample, halves)
+    return QualityModel.fit(positive, sample, prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
@@ -133,12 +142,34 @@ def _steadied(features: np.ndarray, typical: np.ndarray) -> np.ndarray:
     return np.hstack([log_words, (typical + trust * (features - typical))[:, 1:]])
 
 
+def _corpus_prior(docs: DataFrame, trusted: np.ndarray, sample: np.ndarray, halves: np.ndarray) -> float:
+    """The prior from a histogram of the scores of all distinct texts. Only their hashes and bins are shuffled."""
+    typical = np.median(trusted, axis=0)
+    estimator = PriorEstimator(_steadied(trusted, typical), _steadied(sample, typical), halves)
+    bins = kernel_column(docs.sparkSession, partial(_score_bins, estimator, typical), "text", pa.int32())
+    binned = docs.where(F.col("text").rlike(r"\S")).select(F.xxhash64("text"), bins.alias("bin"))
+    histogram = binned.distinct().groupBy("bin").count().toArrow()
+    return estimator.estimate(histogram["bin"].to_numpy(), histogram["count"].to_numpy())
+
+
+def _score_bins(estimator: PriorEstimator, typical: np.ndarray, texts: pa.Array) -> pa.Array:
+    return pa.array(estimator.bins(_steadied(text_features(texts), typical), _halves(texts)))
+
+
+def _halves(texts: pa.Array) -> np.ndarray:
+    """0 or 1 by content, so that a text lies in the same half in a sample as in the corpus."""
+    return np.array([zlib.crc32(data) % 2 for data in texts.cast(pa.binary()).fill_null(b"").to_pylist()], np.int64)
+
+
 def _feature_lists(texts: pa.Array) -> pa.ListArray:
-    return list_array(text_features(texts).ravel(), np.full(len(texts), N_FEATURES))
+    rows = np.column_stack([text_features(texts), _halves(texts)])
+    return list_array(rows.ravel(), np.full(len(texts), N_FEATURES + 1))
 
 
-def _sampled_features(docs: DataFrame, sample_rows: int) -> np.ndarray:
+def _sampled_features(docs: DataFrame, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and the half of each sampled text."""
     features = kernel_column(docs.sparkSession, _feature_lists, "text", pa.list_(pa.float64()))
     of_words = F.when(F.col("text").rlike(r"\S"), features).alias("features")
     lists = hash_sample(docs.select("text"), sample_rows, of_words).toArrow()["features"]
-    return lists.combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
+    rows = lists.combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES + 1)
+    return rows[:, :-1], rows[:, -1].astype(np.int64)

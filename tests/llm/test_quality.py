@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrasift.llm import jobs, quality
+from terrasift.llm.documents import hash_sample
 from terrasift.llm.pu_learning import PuModel, risk_gradient
 from tests.llm.corpora import Writer, assert_own_columns_survive, documents, stored, with_clashing_columns
 
@@ -58,6 +59,20 @@ def test_whole_texts_are_judged_and_odd_rows_have_their_defined_result(spark):
     assert_own_columns_survive(kept)
 
 
+def test_the_prior_counts_each_text_outside_the_sample_once(spark):
+    writer = Writer(9)
+    good = [writer.prose(10) for _ in range(700)]
+    # Junk, made up for the test.
+    junk = [writer.prose(10).upper().replace(" ", "!! ") for _ in range(2100)]
+    parts = good[:300], good[300:] + junk[:100], junk[100:]
+    trusted, web, more_junk = (documents(spark, list(enumerate(texts))) for texts in parts)
+    # Samples take the lowest hashes, so none of the added junk is in one.
+    added = more_junk.orderBy(F.xxhash64("text").desc()).limit(500).collect()
+    corpus = web.union(documents(spark, added))
+    assert not {row.text for row in hash_sample(corpus.select("text"), 400).collect()} & {row.text for row in added}
+    assert 0.3 <= quality.fit_quality_model(trusted, corpus.union(web), 400).classifier.prior <= 0.4
+
+
 def test_with_nothing_to_learn_from_every_text_with_words_is_kept(spark):
     empty = documents(spark, [])
     model = quality.fit_quality_model(empty, empty)
