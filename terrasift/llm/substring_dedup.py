@@ -1,15 +1,17 @@
 """Removing passages that an earlier document already holds, word for word or with small edits.
 
-Paragraphs are clustered by MinHash banding, exact Jaccard similarity and connected components. That cannot see a
-passage pasted into the middle of a long paragraph, or spread over several short ones. So every run of a paragraph's
-least length is bucketed by a MinHash too, wherever the line breaks fall, and compared within its bucket
-(``word_runs``).
+Paragraphs are clustered by MinHash banding, exact Jaccard similarity and connected components; consecutive short
+lines are joined into paragraphs for this. That cannot see a passage pasted into the middle of a much longer paragraph.
+So every run of a paragraph's least length is bucketed by a MinHash too, wherever the line breaks fall, and compared
+within its bucket (``word_runs``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -49,8 +51,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` what a document with a lower ``doc_id`` holds too.
 
-    - A paragraph, that is a line of at least ``min_words`` words, goes whole if a chain of near copies leads from
-      it to such a document.
+    - A paragraph goes whole if a chain of near copies leads from it to such a document. It has at least
+      ``min_words`` words, and is a line, a whole stretch of shorter lines, or a block of these between blank lines.
     - Any run of at least ``min_words`` words that such a document holds goes, from its first word to its last.
       Outside those paragraphs, a shorter run never does. ``window_words`` affects only the cost of finding them.
 
@@ -113,14 +115,34 @@ def _without_spans(spans: Column) -> Column:
     return F.when(F.size(spans) > 0, remainder).otherwise(F.col("text"))
 
 
+class _Line(NamedTuple):
+    start: int
+    end: int
+    n_words: int
+
+
+def _paragraphs(data: bytes, min_words: int) -> Iterator[tuple[int, int]]:
+    """The byte offsets of each paragraph. Its last line feed counts as part of it; blank lines around it do not."""
+    lines, start = [], 0
+    for line in data.split(b"\n"):
+        lines.append(_Line(start, min(start + len(line) + 1, len(data)), len(line.split(None, min_words))))
+        start += len(line) + 1
+    for is_long, stretch in groupby(lines, lambda line: line.n_words >= min_words):
+        if is_long:
+            yield from ((line.start, line.end) for line in stretch)
+            continue
+        units = [list(block) for is_filled, block in groupby(stretch, lambda line: line.n_words > 0) if is_filled]
+        if len(units) > 1:
+            units.append([line for block in units for line in block])
+        yield from ((unit[0].start, unit[-1].end) for unit in units if sum(line.n_words for line in unit) >= min_words)
+
+
 def _signed_paragraphs(min_words: int, minhash: MinHash, texts: pa.Array) -> tuple[Sequence[int], list]:
-    """The place and signature of each long line. Its line feed counts as part of it."""
-    found = []
-    for row, data in enumerate(texts.cast(pa.binary()).fill_null(b"").to_pylist()):
-        start = 0
-        for line in data.split(b"\n"):
-            if len(line) >= 2 * min_words - 1 and len(line.split(None, min_words)) >= min_words:
-                found.append((row, start, min(start + len(line) + 1, len(data)), line))
-            start += len(line) + 1
-    rows, starts, ends, lines = zip(*found) if found else [()] * 4
-    return rows, [starts, ends, *minhash.signatures(pa.array(lines, pa.string())).flatten()]
+    """The place and signature of each paragraph."""
+    found = [
+        (row, start, end, data[start:end])
+        for row, data in enumerate(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+        for start, end in _paragraphs(data, min_words)
+    ]
+    rows, starts, ends, paragraphs = zip(*found) if found else [()] * 4
+    return rows, [starts, ends, *minhash.signatures(pa.array(paragraphs, pa.string())).flatten()]

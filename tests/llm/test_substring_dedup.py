@@ -12,6 +12,15 @@ PARAGRAPH, PASSAGE, SHORT, OWN = writer.words(200), writer.words(50), writer.wor
 EDITED = writer.edited(PARAGRAPH, *range(32, 190, 33))
 EDITED_AGAIN = writer.edited(EDITED, *range(15, 170, 33))
 HOSTS = {doc_id: (writer.words(writer.rng.randint(0, 300)), writer.words(150)) for doc_id in range(20, 60)}
+VERSE = writer.words(120)
+EDITED_VERSE = writer.edited(VERSE, 39, 79)
+
+
+def wrapped(text, width, line_end="\n"):
+    words = text.split()
+    return line_end.join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+
 ROWS = [
     (1, f"intro\n{PARAGRAPH}\noutro"),
     (2, f"𝒜 start\n{EDITED}\nfinish é"),
@@ -24,6 +33,9 @@ ROWS = [
     (8, None),
     (9, ""),
     (10, f"{writer.words(100_000)}\n{PARAGRAPH}\nlast"),
+    (11, wrapped(VERSE, 40)),
+    (12, f"{writer.words(45)}\n\n{wrapped(EDITED_VERSE, 9)}\n\n{writer.words(45)}"),
+    (13, f"{writer.words(70)}\n" + wrapped(writer.edited(VERSE, 41, 81), 30, "\n\n")),
     *((doc_id, f"{before} <{doc_id} {PASSAGE} {doc_id}> {after}") for doc_id, (before, after) in HOSTS.items()),
     (None, f"{PARAGRAPH}\nwithout an id"),
 ]
@@ -45,6 +57,14 @@ def test_a_chain_of_near_copies_keeps_only_its_first_paragraph(cleaned):
     assert cleaned[1].shares_passage and cleaned[1].n_bytes_removed == 0
 
 
+def test_an_edited_passage_on_short_lines_goes_however_it_is_wrapped(cleaned):
+    texts = dict(ROWS)
+    assert cleaned[11].text == texts[11] and cleaned[11].shares_passage
+    assert cleaned[12].text == texts[12].replace(f"{wrapped(EDITED_VERSE, 9)}\n", "")
+    assert cleaned[13].text == texts[13].splitlines(keepends=True)[0]
+    assert [span.source_doc_id for doc_id in (12, 13) for span in cleaned[doc_id].removed_spans] == [11, 11]
+
+
 def test_a_passage_inside_other_paragraphs_goes_from_its_first_word_to_its_last(cleaned):
     for doc_id, (before, after) in HOSTS.items():
         assert cleaned[doc_id].text == f"{before} <{doc_id}  {doc_id}> {after}"
@@ -65,7 +85,7 @@ def test_overlapping_and_periodic_excerpts_lose_just_the_runs_seen_before(spark,
         start = author.rng.randrange(len(words))
         return words[start : start + author.rng.randint(1, 30)]
 
-    # With one word a line, there are no paragraphs to match.
+    # Joined into paragraphs, these lines give only near copies that are covered by runs seen before anyway.
     texts = ["\n".join(word for _ in range(author.rng.randint(0, 4)) for word in excerpt()) for _ in range(150)]
     rows = [*enumerate(texts), *[(3, texts[3])] * 60]
     found = remove_repeated_passages(documents(spark, rows), min_words=12, window_words=5).collect()
