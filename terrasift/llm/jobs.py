@@ -7,12 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.llm import bpe, html_extraction, line_dedup, quality, secret_scan, substring_dedup
+from terrasift.llm import bpe, html_extraction, line_dedup, quality, secret_scan, spelling, substring_dedup, whitening
 from terrasift.llm.decontamination import LeakTest, find_leaks
+from terrasift.llm.fingerprints import fingerprint_documents, locate_edits
 from terrasift.llm.license_scan import scan_licenses
 from terrasift.llm.minhash import MinHash
 from terrasift.llm.near_dedup import DOCUMENT_MINHASH, near_duplicate_groups
 from terrasift.llm.neighbours import GraphSettings, NeighbourIndex
+from terrasift.llm.part_enum import PartEnum
+from terrasift.llm.scratch import store
 from terrasift.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from terrasift.sources.tables import read_table
 
@@ -25,8 +28,12 @@ __all__ = [
     "flag_contaminated",
     "list_licenses",
     "list_secrets",
+    "group_spellings",
+    "list_fingerprints",
+    "list_edits",
     "digest_tokens",
     "search_embeddings",
+    "whiten_embeddings",
 ]
 
 
@@ -106,6 +113,28 @@ def list_secrets(spark: SparkSession, data_dir: str, min_owners: int = secret_sc
     )
 
 
+def group_spellings(
+    spark: SparkSession,
+    data_dir: str,
+    rule: spelling.VariantRule = spelling.VariantRule(),
+    scheme: PartEnum = PartEnum(),
+) -> DataFrame:
+    """Every word of the corpus with its count, the more usual spelling that it is a variant of, and its group."""
+    return spelling.group_variants(spelling.word_occurrences(_texts(spark, data_dir)), rule, scheme)
+
+
+def list_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree and root. Keep the result to compare a later crawl with it."""
+    return fingerprint_documents(_texts(spark, data_dir)).drop("text")
+
+
+def list_edits(spark: SparkSession, data_dir: str, earlier: str | None = None) -> DataFrame:
+    """The sentences that documents have lost or gained since ``earlier``, a stored result of ``list_fingerprints``."""
+    if earlier is None:
+        raise ValueError("set the option earlier to the path of the fingerprints to compare with")
+    return locate_edits(spark.read.parquet(earlier), list_fingerprints(spark, data_dir))
+
+
 def digest_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and hashes of both, for auditing a tokenizer."""
     tokenised = bpe.round_trip(_texts(spark, data_dir), bpe.Vocabulary(vocabulary))
@@ -125,6 +154,32 @@ def search_embeddings(
     return NeighbourIndex.build(vectors, graph).search(vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
+def whiten_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    n_components: int = whitening.N_COMPONENTS,
+    grid: whitening.Grid = whitening.Grid(),
+) -> DataFrame:
+    """One row for each usable vector and leading component, from 1, with figures that show how good the fit is.
+
+    ``explained`` is the component's share of the variance, and ``identity_error`` how far the covariance of the results
+    is from the identity. ``deviation`` is null where it exceeds 64 bits; ``wide_deviation`` still holds it then.
+    """
+    vectors = read_table(spark, data_dir, EMBEDDINGS)
+    model = whitening.fit_whitening(vectors, n_components, grid)
+    rows = store(whitening.whiten(vectors, model).drop("embedding"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "index").alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = quality.SAMPLE_ROWS) -> quality.QualityModel:
     """A quality model that trusts the documents labelled 1 and not held out, and takes ``docs`` for unlabelled."""
     trusted_ids = labels.where((F.col("quality") == 1) & ~_is_held_out())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from importlib import resources
 from weakref import WeakSet
 
@@ -99,6 +100,16 @@ def kernel_rows(
     return rows.mapInArrow(apply_kernel, schema)
 
 
+def map_numbers(
+    spark: SparkSession, count: int, compute: Callable[[int], np.ndarray], element: pa.DataType
+) -> list[np.ndarray]:
+    """``compute`` of 0 to ``count`` - 1, flattened, each in a task of its own. For costly steps with small results."""
+    kernel = partial(_compute_each, compute, element)
+    result = kernel_column(spark, kernel, F.array("id"), pa.list_(element)).alias("result")
+    results = spark.range(count, numPartitions=max(count, 1)).select("id", result).toArrow().sort_by("id")
+    return [each.values.to_numpy() for each in results["result"]]
+
+
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes or list elements. A longer value is never cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -112,3 +123,7 @@ def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths, dtype=np.int64)), pa.int32()), values)
+
+
+def _compute_each(compute: Callable[[int], np.ndarray], element: pa.DataType, numbers: pa.ListArray) -> pa.ListArray:
+    return pa.array([compute(number).ravel() for (number,) in numbers.to_pylist()], pa.list_(element))

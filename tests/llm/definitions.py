@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -111,3 +112,31 @@ def nearest_ids(vectors, query_ids, k):
         ranked = ids[np.lexsort((ids, -(matrix * np.float64(vectors[query_id])).sum(axis=1)))]
         nearest[query_id] = ranked[ranked != query_id][:k].tolist()
     return nearest
+
+
+def letter_runs(text):
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
+def is_one_edit(a, b):
+    same = len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    return a != b and (a[1:] == b[1:] or a[1:] == b or a == b[1:])
+
+
+def variant_groups(occurrences):
+    """Rows of word, form, root, n, n_near and form_n, in word order, from a comparison of all words."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= 5 and n >= 3}
+    # One edit cannot touch both ends of such a word, which spares most of the comparisons.
+    by_end = defaultdict(set)
+    for word in counts:
+        by_end[word[:2]].add(word)
+        by_end[word[-2:]].add(word)
+    near = {a: [b for b in by_end[a[:2]] | by_end[a[-2:]] if is_one_edit(a, b)] for a in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), counts[w], len(near[w]), counts.get(forms.get(w))) for w in sorted(counts)]
