@@ -11,7 +11,7 @@ from terrasift.columns import LABEL, STAR_CLASS
 from terrasift.functions import habitability, physics, spectral
 from terrasift.operators import sketches
 from terrasift.operators.cleaning import compute_once, count_copies, null_non_finite, quoted
-from terrasift.operators.joins import join_lookup, repeat_rows
+from terrasift.operators.joins import join_lookup, possible_matches, repeat_rows
 from terrasift.operators.medians import exact_medians
 from terrasift.sizing import looks_broadcastable, measured
 from terrasift.workspace import materialize
@@ -61,21 +61,22 @@ def enrich(
 
 def distinct_planets(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
     """The distinct catalogue rows once non-finite numbers are null and missing spectral types are looked up."""
-    return complete_spectral_types(null_non_finite(catalog), lookup.distinct()).distinct()
+    return complete_spectral_types(null_non_finite(catalog), measured(lookup.distinct())).distinct()
 
 
 def complete_spectral_types(planets: DataFrame, host_types: DataFrame) -> DataFrame:
     """Give a planet without a spectral type one row for each row of its host in ``host_types``.
 
-    A small lookup meets all planets in one scan. A large one needs a shuffle, which the typed planets go around.
+    A small lookup meets all planets in one scan. A large one needs a shuffle, which the typed planets go around, and
+    with them nearly all whose host it does not list.
     """
     untyped = F.col("st_spectype").isNull()
     if looks_broadcastable(host_types):
         offers = host_types.select("hostname", F.lit(True).alias("_untyped"), F.col("st_spectype").alias("_offered"))
         joined = join_lookup(planets.withColumn("_untyped", untyped), offers, ["hostname", "_untyped"])
         return joined.withColumn("st_spectype", F.coalesce("st_spectype", "_offered")).drop("_untyped", "_offered")
-    looked_up = join_lookup(planets.where(untyped).drop("st_spectype"), host_types, ["hostname"])
-    return planets.where(~untyped).unionByName(looked_up)
+    candidates, settled = possible_matches(planets, host_types, ["hostname"], among=untyped)
+    return settled.unionByName(join_lookup(candidates.drop("st_spectype"), host_types, ["hostname"]))
 
 
 def trace_spectral_types(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def trace_spectral_types(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
     offers = measured(count_copies(lookup.withColumnRenamed("st_spectype", "st_spectype_new")))
     most_copies = offers.agg(F.max("n_copies")).first()[0] or 1
     own, offered = F.col("st_spectype"), F.col("st_spectype_new")
-    paired = join_lookup(catalog, offers, ["hostname"]).withColumns(
+    paired = join_lookup(catalog, offers, ["hostname"], prefilter=True).withColumns(
         {
             "st_spectype": F.coalesce(own, offered),
             "type_source": F.when(own.isNotNull(), "catalog").when(offered.isNotNull(), "lookup").otherwise("none"),
@@ -139,6 +140,12 @@ def fill_luminosity(df: DataFrame, luminosities: Mapping[str, float]) -> DataFra
     return df.withColumn("st_lum_lin_calc", F.coalesce("st_lum_lin", *of_class))
 
 
+def filled_otherwise(enriched: DataFrame, luminosities: Mapping[str, float]) -> DataFrame:
+    """The enriched rows whose filled luminosity is not the one that ``luminosities`` gives, with that one instead."""
+    refilled = fill_luminosity(enriched.withColumn("_stored", F.col("st_lum_lin_calc")), luminosities)
+    return refilled.where(~F.col("st_lum_lin_calc").eqNullSafe(F.col("_stored"))).drop("_stored")
+
+
 def complete_orbit(df: DataFrame, luminosity: Column) -> DataFrame:
     """Fill distance, flux and temperature from each other.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from terrasift.operators.bloom import BloomFilter
 from terrasift.operators.cleaning import quoted
 from terrasift.sizing import looks_broadcastable, merging_task, shuffle_partitions, unpacked_bytes
 
@@ -26,7 +27,12 @@ _SALT = "_salt"
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sizes: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sizes: str | None = None,
+    prefilter: bool = False,
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` on equally named and typed ``keys``; null matches null.
 
@@ -35,6 +41,9 @@ def join_lookup(
     their rows are spread over many tasks, and only their lookup rows are repeated. That pass is saved if ``sizes``
     names a column of ``lookup`` with each key's number of ``rows``.
 
+    With ``prefilter``, rows that cannot match go around that shuffle; see ``possible_matches``. That reads ``rows``
+    once more, and pays where they are stored, wide, and often without a partner.
+
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -42,6 +51,10 @@ def join_lookup(
     looks_small = looks_broadcastable(lookup)
     if looks_small and unpacked_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    if prefilter:
+        candidates, unmatched = possible_matches(rows, lookup, keys)
+        joined = join_lookup(candidates, lookup, keys, how, sizes)
+        return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
     key_hash = F.xxhash64(*keys)
     total, frequent = _largest_keys(lookup, key_hash, sizes) if sizes else _frequent_keys(rows, key_hash)
@@ -56,6 +69,18 @@ def join_lookup(
     return join_null_safe(rows, lookup, [*keys, _SALT], how).drop(_SALT)
 
 
+def possible_matches(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], among: Column | bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that meet ``among``, which is never null, and may have a partner in ``lookup``; then all others.
+
+    A Bloom filter tells them apart. At two bytes a key it can be broadcast where the lookup cannot. If even the filter
+    would be too large, every key counts as possible.
+    """
+    bloom, among = BloomFilter.of(lookup, keys), F.lit(among)
+    return bloom.split(rows, among) if bloom else (rows.where(among), rows.where(~among))
+
+
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per ``key``, such as one per model or star class.
 

@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from terrasift.operators import joins
+from terrasift.operators import bloom, joins
+from terrasift.operators.enrichment import complete_spectral_types
 from terrasift.operators.medians import exact_medians
 from terrasift.operators.ordering import running_totals, with_place, with_rank
+from terrasift.workspace import materialize
 from tests.helpers import assert_same_rows, frame, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
@@ -22,12 +24,34 @@ def largest_task_share(df):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_null_safe_join(spark, how):
+@pytest.mark.parametrize("prefilter", [False, True])
+def test_salted_join_equals_a_plain_null_safe_join(spark, how, prefilter):
     keys = ["hot"] * 300 + [None] * 200 + ["hot without match"] * 100 + [f"k{n}" for n in range(100)]
     rows = frame(spark, "n int, key string", [(n % 7, key) for n, key in enumerate(keys)])
     lookup = frame(spark, "key string, v int", [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("other", 5)])
     plain = rows.join(lookup.toDF("k", "v"), F.col("key").eqNullSafe(F.col("k")), how).drop("k")
-    assert_same_rows(tuples(joins.join_lookup(rows, lookup, ["key"], how)), tuples(plain))
+    assert_same_rows(tuples(joins.join_lookup(rows, lookup, ["key"], how, prefilter=prefilter)), tuples(plain))
+
+
+def test_planets_of_unlisted_hosts_go_around_the_shuffle(spark, monkeypatch):
+    host = F.concat(F.lit("host "), "id").alias("hostname")
+    planets = materialize(spark.range(50_000).select("id", host, F.when(F.col("id") < 9, "M").alias("st_spectype")))
+    lookup = materialize(spark.range(0, 50_000, 10).select(host, F.lit("G").alias("st_spectype")))
+
+    def result_and_shuffled_planets():
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            typed = complete_spectral_types(planets, lookup)
+            rows, pending = sorted(tuples(typed)), [typed._jdf.queryExecution().executedPlan()]
+        for node in pending:
+            if node.nodeName() == "Exchange" and "id" in node.schema().fieldNames():
+                return rows, node.metrics().apply("shuffleRecordsWritten").value()
+            pending += map(node.children().apply, range(node.children().size()))
+
+    filtered, n_filtered = result_and_shuffled_planets()
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 2048)
+    unfiltered, n_unfiltered = result_and_shuffled_planets()
+    assert filtered == unfiltered and Counter(row[2] for row in filtered) == {"M": 9, "G": 4999, None: 44_992}
+    assert n_unfiltered == 49_991 and 4999 <= n_filtered < 5500
 
 
 def test_join_spreads_a_hot_key_even_if_its_rows_are_exact_copies(spark):
