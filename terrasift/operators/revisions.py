@@ -8,18 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.columns import LABEL
+from terrasift.functions.numeric import holds
 from terrasift.operators.joins import join_lookup
 from terrasift.operators.ordering import latest_rows
 
+_PRECEDENCE = ("revised_at", "revision_id")
+
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Per planet the revision made last, ties going to the highest id. A winning retraction stays, flagged."""
-    return latest_rows(revisions, ["pl_name"], ["revised_at", "revision_id"])
+    return latest_rows(revisions, ["pl_name"], _PRECEDENCE)
+
+
+def superseding(revisions: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``revisions`` that beat their planet's row in ``winners``, or whose planet has none."""
+    precedence = F.struct(*_PRECEDENCE)
+    held = winners.select("pl_name", precedence.alias("_held"))
+    return join_lookup(revisions, held, ["pl_name"]).where(~holds(precedence <= F.col("_held"))).drop("_held")
 
 
 def without_revised(planets: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows of the planets that no revision touches."""
-    return join_lookup(planets, winners.select("pl_name"), ["pl_name"], "left_anti")
+    return join_lookup(planets, winners.select("pl_name"), ["pl_name"], "left_anti", prefilter=True)
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from terrasift.operators import enrichment
 from terrasift.operators.cleaning import null_non_finite
 from terrasift.operators.ordering import with_place
 from terrasift.sources.csv_export import export_csv
+from terrasift.sources.partitioned import PartitionedTable
 from terrasift.sources.schemas import HOST_SPECTYPES, PLANET_CATALOG, PLANET_EXPORT
-from terrasift.sources.stores import SnapshotTable
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder, scratch_scope
 
@@ -44,18 +44,22 @@ def enriched_planets(
     return enrichment.enrich(catalog, read_table(spark, data_dir, HOST_SPECTYPES), carry, approximate)
 
 
-def enriched_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
+def enriched_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
     """The stored enriched catalogue of ``output_dir``."""
-    return SnapshotTable(spark, f"{output_dir}/enriched_catalog")
+    return PartitionedTable(spark, f"{output_dir}/enriched_catalog", "pl_name")
 
 
-def enrich_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_partitions: int = 1
+) -> DataFrame:
     """Complete spectral types, drop copies, fill gaps, then score and label every planet.
 
     All catalogue columns pass through, followed by the 20 derived ones. Replaces the table ``enriched_catalog``.
+    More than one partition costs a shuffle, which is otherwise left to the table's first refresh.
     """
     with scratch_scope(spark):
-        return enriched_table(spark, output_folder(spark, output_dir)).replace(enriched_planets(spark, data_dir))
+        table = enriched_table(spark, output_folder(spark, output_dir))
+        return table.replace(enriched_planets(spark, data_dir), n_partitions)
 
 
 def approx_enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

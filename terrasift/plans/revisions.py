@@ -2,6 +2,9 @@
 
 Beside each catalogue lies the winning revision of every revised planet, retractions included. So revisions may
 be merged in any order, in any batches and more than once: an older one never undoes a newer one.
+
+All these tables are partitioned by a hash of the planet's name, into ``n_partitions`` parts or by default as many as
+suit their size. A run rewrites only the partitions in which something is new.
 """
 
 from __future__ import annotations
@@ -11,40 +14,50 @@ from pyspark.sql import functions as F
 
 from terrasift.operators import enrichment
 from terrasift.operators.cleaning import null_non_finite
-from terrasift.operators.revisions import verdict_changes, winning_revisions, without_revised
+from terrasift.operators.revisions import superseding, verdict_changes, winning_revisions, without_revised
 from terrasift.plans.enrichment import enrich_catalog, enriched_table
+from terrasift.sizing import measured
+from terrasift.sources.partitioned import PartitionedTable, partitions_for
 from terrasift.sources.schemas import CATALOG_REVISIONS, HOST_SPECTYPES, PLANET_CATALOG
-from terrasift.sources.stores import SnapshotTable
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import materialize, output_folder
 
 __all__ = ["upsert_catalog_revisions", "refresh_enriched_catalog"]
 
+# A winning revision bears the number of the run that recorded it, and a catalogue notes the last run that it took in.
+_RUN = "run_no"
+
 
-def upsert_catalog_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_catalog_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_partitions: int | None = None
+) -> DataFrame:
     """Merge updates, new planets and retractions into the table ``catalog``, and return it.
 
     The first run starts from the downloaded catalogue. A revised planet has one row, with its ``revision_id``.
     """
     output_dir = output_folder(spark, output_dir)
-    table = SnapshotTable(spark, f"{output_dir}/catalog")
-    if table.exists():
-        stored = table.read()
-    else:
-        download = null_non_finite(read_table(spark, data_dir, PLANET_CATALOG, keep_extra=True))
-        stored = download.withColumn("revision_id", F.lit(None).cast("bigint"))
+    table = PartitionedTable(spark, f"{output_dir}/catalog", "pl_name")
+    news, note = _news_for(table, data_dir, output_dir)
+    revised = news.where(~F.col("is_retracted")).select(*PLANET_CATALOG.columns, "revision_id")
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return without_revised(stored, news).unionByName(revised, allowMissingColumns=True)
 
-    winners = _record_winners(spark, data_dir, output_dir)
-    revised = winners.where(~F.col("is_retracted")).select(*PLANET_CATALOG.columns, "revision_id")
-    return table.replace(without_revised(stored, winners).unionByName(revised, allowMissingColumns=True))
+    if table.exists():
+        return table.update(news, merge, lambda old, new: note, n_partitions)
+    download = null_non_finite(read_table(spark, data_dir, PLANET_CATALOG, keep_extra=True))
+    return table.replace(merge(download), n_partitions or partitions_for(download), note)
 
 
-def refresh_enriched_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_enriched_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_partitions: int | None = None
+) -> DataFrame:
     """Apply the revisions to the table ``enriched_catalog``; report the planets that came, went or changed verdict.
 
     The table is built first if it is absent. Unrevised rows are already typed and distinct, so only revised ones
-    meet the lookup; after a change to the lookup itself, run ``enrich_catalog`` first. The medians and formulas are
-    redone for all rows, which makes the result that of a full rebuild.
+    meet the lookup; after a change to the lookup itself, run ``enrich_catalog`` first. The class medians are taken
+    afresh, and the partitions whose filled luminosities they move are redone too, so the result is that of a full
+    rebuild.
 
     The report is stored in ``refresh_reports`` before the new table counts. Running the latest refresh again, as
     after a stop, changes nothing and returns that report.
@@ -53,23 +66,27 @@ def refresh_enriched_catalog(spark: SparkSession, data_dir: str, output_dir: str
     table = enriched_table(spark, output_dir)
     before = table.read() if table.exists() else enrich_catalog(spark, data_dir, output_dir)
     version, delivery = table.version(), _delivery_stamp(spark, data_dir)
-    if table.note() == delivery:
+    if table.note().get("delivery") == delivery:
         return spark.read.parquet(f"{output_dir}/refresh_reports/{version}")
 
-    winners = _record_winners(spark, data_dir, output_dir)
-    revised = enrichment.complete_spectral_types(
-        winners.where(~F.col("is_retracted")).select(*PLANET_CATALOG.columns),
-        read_table(spark, data_dir, HOST_SPECTYPES).distinct(),
-    )
-    unrevised = without_revised(before.drop(*enrichment.DERIVED_COLUMNS), winners)
-    planets = unrevised.unionByName(revised, allowMissingColumns=True)
-    luminosities = enrichment.class_luminosities(materialize(planets.select("st_spectype", "st_lum")))
+    news, note = _news_for(table, data_dir, output_dir)
+    host_types = measured(read_table(spark, data_dir, HOST_SPECTYPES).distinct())
+    revised = news.where(~F.col("is_retracted")).select(*PLANET_CATALOG.columns)
+    revised = materialize(enrichment.complete_spectral_types(revised, host_types))
+    light = ["pl_name", "st_spectype", "st_lum"]
+    stars = without_revised(before.select(*light), news).union(revised.select(*light)).drop("pl_name")
+    luminosities = enrichment.class_luminosities(materialize(stars))
+    outdated = enrichment.filled_otherwise(before, luminosities)
 
-    def store_report(after: DataFrame) -> str:
-        write_table(verdict_changes(before, after), output_dir, f"refresh_reports/{version + 1}")
-        return delivery
+    def redo(stored: DataFrame) -> DataFrame:
+        unrevised = without_revised(stored.drop(*enrichment.DERIVED_COLUMNS), news)
+        return enrichment.derive_columns(unrevised.unionByName(revised, allowMissingColumns=True), luminosities)
 
-    table.replace(enrichment.derive_columns(planets, luminosities), version + 1, store_report)
+    def store_report(old: DataFrame, new: DataFrame) -> dict:
+        write_table(verdict_changes(old, new), output_dir, f"refresh_reports/{version + 1}")
+        return {**note, "delivery": delivery}
+
+    table.update(news.select("pl_name").union(outdated.select("pl_name")), redo, store_report, n_partitions)
     return spark.read.parquet(f"{output_dir}/refresh_reports/{version + 1}")
 
 
@@ -79,8 +96,19 @@ def _delivery_stamp(spark: SparkSession, data_dir: str) -> str:
     return "{} revisions with checksum {}".format(*ids.agg(F.count("*"), F.bit_xor(F.xxhash64("revision_id"))).first())
 
 
-def _record_winners(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Fold the revisions of ``data_dir`` into the table ``winning_revisions``, and return it."""
-    table = SnapshotTable(spark, f"{output_dir}/winning_revisions", CATALOG_REVISIONS.schema)
-    arrived = null_non_finite(read_table(spark, data_dir, CATALOG_REVISIONS))
-    return table.replace(winning_revisions(table.read().unionByName(arrived)))
+def _news_for(catalog: PartitionedTable, data_dir: str, output_dir: str) -> tuple[DataFrame, dict]:
+    """Fold the revisions of ``data_dir`` into ``winning_revisions``, and return the winners that ``catalog`` lacks.
+
+    Those of a run that stopped halfway are among them. The second result is the catalogue's note once it has them.
+    """
+    table = PartitionedTable(catalog.spark, f"{output_dir}/winning_revisions", "pl_name")
+    run = table.version() + 1
+    arrived = null_non_finite(read_table(catalog.spark, data_dir, CATALOG_REVISIONS))
+    arrived = winning_revisions(arrived).withColumn(_RUN, F.lit(run))
+    if table.exists():
+        newer = materialize(superseding(arrived, table.read()))
+        winners = table.update(newer, lambda stored: without_revised(stored, newer).unionByName(newer))
+    else:
+        winners = table.replace(arrived)
+    taken_in = catalog.note().get(_RUN, -1) if catalog.exists() else -1
+    return measured(winners.where(F.col(_RUN) > taken_in)), {_RUN: run}

@@ -16,6 +16,8 @@ from pyspark.sql.types import LongType, StructType
 
 from terrasift import filesystem
 
+Preparation = Callable[[DataFrame], str]
+
 _MARKER = "_COMMITTED"
 _KEY_RANGES = 32
 
@@ -39,23 +41,25 @@ class _NumberedFolders:
     def holds(self, number: int) -> bool:
         return filesystem.exists(self.spark, self._marker(number))
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
         return f"{self.path}/{number:010d}"
 
     def _marker(self, number: int) -> str:
-        return f"{self._folder(number)}/{_MARKER}"
+        return f"{self.folder(number)}/{_MARKER}"
 
-    def _write(self, df: DataFrame, number: int, prepare: Callable[[DataFrame], str] | None = None) -> DataFrame:
+    def _write(
+        self, df: DataFrame, number: int, prepare: Preparation | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         is_new = not self.holds(number)
         if is_new:
-            df.write.mode("overwrite").parquet(self._folder(number))
-        stored = self.spark.read.schema(df.schema).parquet(self._folder(number))
+            df.write.parquet(self.folder(number), mode="overwrite", partitionBy=partition_by)
+        stored = self.spark.read.schema(df.schema).parquet(self.folder(number))
         if is_new:
             filesystem.write_text(self.spark, self._marker(number), prepare(stored) if prepare else "")
         return stored
 
     def _read(self, numbers: Iterable[int]) -> DataFrame:
-        folders = [self._folder(number) for number in numbers]
+        folders = [self.folder(number) for number in numbers]
         if self.schema is None:
             if not folders:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -81,13 +85,17 @@ class SnapshotTable(_NumberedFolders):
         return self._read([number] if number >= 0 else [])
 
     def replace(
-        self, df: DataFrame, version: int | None = None, prepare: Callable[[DataFrame], str] | None = None
+        self,
+        df: DataFrame,
+        version: int | None = None,
+        prepare: Preparation | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """Make ``df``, which may be derived from this table, the current version, and read it back.
 
         ``prepare`` sees the written rows before they count, and returns a note that is committed with them.
         """
-        return self._write(df, self.version() + 1 if version is None else version, prepare)
+        return self._write(df, self.version() + 1 if version is None else version, prepare, partition_by)
 
     def note(self) -> str:
         """What was committed with the current version."""

@@ -3,13 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrasift import filesystem
 from terrasift.plans import revisions, revisions_sql
 from terrasift.plans.enrichment import enriched_table
+from terrasift.sources.partitioned import PartitionedTable
 from terrasift.sources.schemas import CATALOG_REVISIONS, HOST_SPECTYPES, PLANET_CATALOG
 from tests.awkward_tables import START, catalog_rows, lookup_rows, revision_rows
-from tests.helpers import EARTH, assert_matches_sql, tuples, write_rows
+from tests.helpers import EARTH, assert_matches_sql, session_settings, tuples, write_rows
 
 
 @pytest.fixture
@@ -69,3 +71,55 @@ def test_a_refresh_that_stopped_at_its_commit_or_is_replayed_returns_the_same_re
         ("withdrawn", "removed", 1, None),
     ]
     assert enriched_table(spark, f"{tmp_path}/out").version() == 1
+
+
+def test_an_update_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id")
+    first = table.replace(spark.range(200), n_partitions=8)
+    second = table.update(spark.range(1), lambda rows: rows.where("id != 0"), lambda old, new: {"rows": old.count()})
+    assert len(first.inputFiles()) == len(second.inputFiles()) == 8
+    assert len(set(second.inputFiles()) - set(first.inputFiles())) == 1
+    assert (first.count(), second.count()) == (200, 199) and 0 < table.note()["rows"] < 50
+
+    n_left = 200 - table.note()["rows"]
+    assert table.update(spark.range(1), lambda rows: rows.limit(0)).count() == n_left
+    with pytest.raises(ValueError, match="had not named"):
+        table.update(spark.range(1), lambda rows: spark.range(50))
+    dealt_anew = table.update(spark.range(0), lambda rows: rows, n_partitions=3)
+    assert (len(dealt_anew.inputFiles()), dealt_anew.count(), table.version()) == (3, n_left, 3)
+
+
+def test_the_partition_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 8).withColumn("key", F.lit("hot"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        assert len(PartitionedTable(spark, str(tmp_path), "key").replace(rows, 4).inputFiles()) >= 4
+
+
+def test_small_deliveries_touch_few_partitions_and_a_stopped_one_is_made_up_for(spark, tmp_path, monkeypatch):
+    data_dir, output_dir = str(tmp_path), f"{tmp_path}/out"
+    planets = [{"pl_name": f"p{n}", **EARTH, "st_lum": n / 100} for n in range(101)] + [{"pl_name": "filled", **EARTH}]
+    write_rows(tmp_path, PLANET_CATALOG, planets)
+    write_rows(tmp_path, HOST_SPECTYPES, [])
+    usual = {"revised_at": START, "received_at": START, "is_retracted": False}
+    changes = [{**planets[n], **usual, "revision_id": n, "pl_rade": 9.0} for n in range(4)]
+    # Only the last one moves the class median, and with it the luminosity of the planet that has none of its own.
+    changes[3]["st_lum"] = 5.0
+    tables = PartitionedTable(spark, f"{output_dir}/catalog", "pl_name"), enriched_table(spark, output_dir)
+
+    def new_files_after(delivery):
+        write_rows(tmp_path, CATALOG_REVISIONS, delivery)
+        earlier = {path for table in tables if table.exists() for path in table.read().inputFiles()}
+        revisions.upsert_catalog_revisions(spark, data_dir, output_dir)
+        revisions.refresh_enriched_catalog(spark, data_dir, output_dir)
+        return [len(set(table.read().inputFiles()) - earlier) for table in tables]
+
+    assert new_files_after(changes[:1]) == [16, 16]
+    assert new_files_after(changes[:2]) == [1, 1]
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="note"):
+        patch.delattr(PartitionedTable, "note")
+        new_files_after(changes[2:3])
+    in_catalog, in_enriched = new_files_after(changes[3:])
+    assert in_catalog <= 2 and in_enriched <= 3
+    write_rows(tmp_path, CATALOG_REVISIONS, changes)
+    for table, sql in zip(tables, (revisions_sql.REVISED_CATALOG, revisions_sql.REBUILT_ENRICHED_CATALOG)):
+        assert_matches_sql(table.read(), sql, data_dir)
