@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrasift.functions.numeric import not_nan
@@ -63,6 +63,38 @@ def not_null_checks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(as_rows(results)).withColumn("passed", F.col("failures") == 0)
 
 
+class NullTally:
+    """``not_null_checks`` without a scan of its own: the nulls are counted as ``rows`` pass on their way to storage.
+
+    ``columns`` maps a name for the report to the column behind it, and only the rows that meet ``among`` count. Write
+    ``rows`` with no shuffle in between, so that a retried task counts once.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Mapping[str, str], among: Column | bool = True):
+        counted = F.lit(among)
+        failures = (F.count_if(counted & F.isnull(column)).alias(f"null {name}") for name, column in columns.items())
+        self._names = list(columns)
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count_if(counted).alias("n_rows"), *failures)
+
+    def checks(self) -> DataFrame:
+        """The outcome for each column, once ``rows`` have been written."""
+        seen = {name: F.lit(count).cast("bigint") for name, count in self._observation.get.items()}
+        n_rows = seen["n_rows"]
+        results = (record(column_name=name, n_rows=n_rows, failures=seen[f"null {name}"]) for name in self._names)
+        one_row = self.rows.sparkSession.range(1, numPartitions=1)
+        return one_row.select(as_rows(results)).withColumn("passed", F.col("failures") == 0)
+
+
+def audit_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``not_null_checks`` with each column's exact number of distinct values."""
+    results = (
+        record(column_name=name, n_rows=F.count("*"), n_distinct=F.count_distinct(name), failures=F.count_if(missing))
+        for name, missing in zip(columns, map(F.isnull, columns))
+    )
+    return df.agg(as_rows(results)).withColumn("passed", F.col("failures") == 0)
+
+
 def with_failed_checks(df: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     """Add ``failed_checks``, the names of the ``failures`` conditions that the row meets."""
     names = (F.when(condition, name).otherwise("") for name, condition in failures.items())

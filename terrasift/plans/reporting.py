@@ -1,36 +1,43 @@
 """The reporting mart: a warehouse table loaded from CSV files, the fact view over it, its tests and a rollup.
 
-The table and the view are registered in the session's current database.
+The tables and the view are registered in the session's current database. Every load is a new release in a numbered
+folder, which goes live only once it is whole, so a load that fails leaves the table and the view as they were.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift import filesystem
 from terrasift.operators.enrichment import enrich
 from terrasift.operators.joins import join_null_safe
 from terrasift.operators.medians import exact_medians
-from terrasift.operators.profiling import not_null_checks
+from terrasift.operators.profiling import NullTally, audit_columns, not_null_checks
+from terrasift.plans.enrichment import enriched_planets
 from terrasift.plans.ingestion import ingest_catalog_csv
 from terrasift.sources.landed_csv import LOADED, OUTCOME, LandedCsv, loaded_records, read_lines
+from terrasift.sources.releases import Release, define_view
 from terrasift.sources.schemas import HOST_SPECTYPES, REPORT_CSV_LINES, REPORT_TABLE
-from terrasift.sources.tables import read_table, write_table
+from terrasift.sources.stores import SnapshotTable
+from terrasift.sources.tables import conform, read_table, write_table
 from terrasift.workspace import materialize, output_folder, scratch_scope
 
 __all__ = [
     "load_report_table",
     "publish_fact_view",
     "download_to_fact_view",
+    "switch_fact_release",
     "fact_not_null_checks",
     "fact_method_rollup",
 ]
 
 FACT_VIEW = "fact_mesures_planet"
 DOWNLOAD_TABLE = "enriched_download"
+CATALOG_TABLE = "catalog_release"
 
 # The columns of the fact view, under the French names that dashboards use, and the table column behind each.
 FACT_COLUMNS = {
@@ -59,24 +66,34 @@ FACT_COLUMNS = {
 REQUIRED_FACTS = ("nom_planete", "nom_etoile_hote", "methode_decouverte", "type_planete")
 
 
+class _Load(NamedTuple):
+    """A staged release, all that was written with it, and the nulls that each column of the view would have."""
+
+    release: Release
+    stored: DataFrame
+    null_counts: DataFrame
+
+
 def load_report_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the warehouse table ``dataframefinal`` with the reporting CSV files, and account for every line.
 
-    The table lies in ``report_records/outcome=loaded``. The same pass writes broken lines and unusable files, with
-    the reason, to ``report_records/outcome=rejected``.
+    The table lies in ``report_records/<release>/outcome=loaded``. The same pass writes broken lines and unusable files,
+    with the reason, to ``outcome=rejected`` beside it.
     """
     files = _landed_reports(spark, data_dir)
-    return files.account(_load(files, output_folder(spark, output_dir)))
+    load = _stage_reports(files, output_folder(spark, output_dir))
+    load.release.go_live()
+    return files.account(load.stored)
 
 
 def publish_fact_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the warehouse table, publish the view ``fact_mesures_planet`` over it, test it and return its rows.
 
-    The outcome of the not-null tests is written to ``fact_test_results``; failing rows stay in the view.
+    Nulls are counted during the load. The counts of all columns go to ``fact_null_counts``, and the outcome of the
+    not-null tests to ``fact_test_results``; failing rows stay in the view.
     """
     output_dir = output_folder(spark, output_dir)
-    _load(_landed_reports(spark, data_dir), output_dir)
-    return _publish(spark, REPORT_TABLE.name, output_dir)
+    return _publish(_stage_reports(_landed_reports(spark, data_dir), output_dir), output_dir)
 
 
 def download_to_fact_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,9 +105,37 @@ def download_to_fact_view(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_folder(spark, output_dir)
     catalog = ingest_catalog_csv(spark, data_dir, output_dir).drop("file_id", "line_no")
     with scratch_scope(spark):
-        enriched = write_table(enrich(catalog, read_table(spark, data_dir, HOST_SPECTYPES)), output_dir, DOWNLOAD_TABLE)
-    _register(enriched, DOWNLOAD_TABLE, f"{output_dir}/{DOWNLOAD_TABLE}")
-    return _publish(spark, DOWNLOAD_TABLE, output_dir)
+        load = _stage(enrich(catalog, read_table(spark, data_dir, HOST_SPECTYPES)), DOWNLOAD_TABLE, output_dir)
+    return _publish(load, output_dir)
+
+
+def switch_fact_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "catalog"
+) -> DataFrame:
+    """Stage a new release beside the live fact view, test it, switch the view over to it, and return the audit.
+
+    ``source`` is ``catalog``, which is enriched into the table ``catalog_release``, or ``reports``, the reporting
+    files. The audit, which is also kept in ``release_audits``, reads the four required columns three times: ``staged``
+    under the staging name, and the view ``live_before`` and ``live_after`` the switch. A view that does not exist yet
+    reads as empty. Failed tests neither remove rows nor block the switch.
+    """
+    output_dir = output_folder(spark, output_dir)
+    if source == "catalog":
+        with scratch_scope(spark):
+            load = _stage(conform(enriched_planets(spark, data_dir), REPORT_TABLE), CATALOG_TABLE, output_dir)
+    elif source == "reports":
+        load = _stage_reports(_landed_reports(spark, data_dir), output_dir)
+    else:
+        raise ValueError(f"unknown source {source!r}; choose catalog or reports")
+
+    def reading(name: str, facts: DataFrame) -> DataFrame:
+        return materialize(audit_columns(facts, REQUIRED_FACTS).select(F.lit(name).alias("reading"), "*"))
+
+    staged = spark.table(load.release.staging_name).selectExpr(*_renamings(REQUIRED_FACTS))
+    live = spark.table(FACT_VIEW) if spark.catalog.tableExists(FACT_VIEW) else staged.limit(0)
+    readings = [reading("staged", staged), reading("live_before", live)]
+    readings.append(reading("live_after", _publish(load, output_dir)))
+    return SnapshotTable(spark, f"{output_dir}/release_audits").replace(reduce(DataFrame.union, readings))
 
 
 def fact_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,27 +176,29 @@ def _landed_reports(spark: SparkSession, data_dir: str) -> LandedCsv:
     return LandedCsv(read_lines(spark, data_dir, REPORT_CSV_LINES), REPORT_TABLE)
 
 
-def _load(files: LandedCsv, output_dir: str) -> DataFrame:
-    """Write the warehouse table and the quarantine, and read both back."""
-    stored = write_table(files.parsed(), output_dir, "report_records", OUTCOME)
-    _register(loaded_records(stored), REPORT_TABLE.name, f"{output_dir}/report_records/{OUTCOME}={LOADED}")
-    return stored
+def _stage(rows: DataFrame, table: str, output_dir: str) -> _Load:
+    releases = SnapshotTable(rows.sparkSession, f"{output_dir}/{table}")
+    tally = NullTally(rows, FACT_COLUMNS)
+    stored = releases.replace(tally.rows)
+    return _Load(Release.stage(table, stored, releases.folder(releases.version())), stored, tally.checks())
 
 
-def _register(stored: DataFrame, name: str, folder: str) -> None:
-    """Point the external table ``name`` at the Parquet files of ``stored``, of which there may be none."""
-    spark = stored.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table; replacing it would delete its data")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, filesystem.make_folder(spark, folder), "parquet", stored.schema)
+def _stage_reports(files: LandedCsv, output_dir: str) -> _Load:
+    """Write the records and the quarantine in one pass, and stage the records."""
+    releases = SnapshotTable(files.lines.sparkSession, f"{output_dir}/report_records")
+    tally = NullTally(files.parsed(), FACT_COLUMNS, among=F.col(OUTCOME) == LOADED)
+    stored = releases.replace(tally.rows, partition_by=OUTCOME)
+    folder = f"{releases.folder(releases.version())}/{OUTCOME}={LOADED}"
+    return _Load(Release.stage(REPORT_TABLE.name, loaded_records(stored), folder), stored, tally.checks())
 
 
-def _publish(spark: SparkSession, table: str, output_dir: str) -> DataFrame:
-    spark.sql(f"CREATE OR REPLACE VIEW {FACT_VIEW} AS SELECT {', '.join(_renamings(list(FACT_COLUMNS)))} FROM {table}")
-    facts = spark.table(FACT_VIEW)
-    write_table(not_null_checks(facts, REQUIRED_FACTS), output_dir, "fact_test_results")
-    return facts
+def _publish(load: _Load, output_dir: str) -> DataFrame:
+    release = load.release
+    release.go_live()
+    define_view(release.spark, FACT_VIEW, f"SELECT {', '.join(_renamings(list(FACT_COLUMNS)))} FROM {release.table}")
+    write_table(load.null_counts.drop("passed"), output_dir, "fact_null_counts")
+    write_table(load.null_counts.where(F.col("column_name").isin(*REQUIRED_FACTS)), output_dir, "fact_test_results")
+    return release.spark.table(FACT_VIEW)
 
 
 def _renamings(facts: Sequence[str]) -> list[str]:
