@@ -7,3 +7,4 @@ SCORE = "score"
 THRESHOLD = "threshold"
 PREDICTED = "predicted"
 IS_TEST = "is_test"
+N_TREES = "n_estimators"

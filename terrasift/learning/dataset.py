@@ -3,32 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from typing import TypeVar
+from itertools import chain
+from typing import NamedTuple, TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrasift.columns import IS_TEST, LABEL, ROW_ID, SCORE
+from terrasift.columns import IS_TEST, LABEL, N_TREES, ROW_ID, SCORE
+from terrasift.concurrency import run_together
 from terrasift.functions.randomness import DEFAULT_SEED
-from terrasift.learning.learners import Learner
-from terrasift.learning.model import Classifier, fit_partitions
+from terrasift.learning.learners import BoostedTrees, Learner, fit_partitions
+from terrasift.learning.ledger import FitLedger
+from terrasift.learning.model import Classifier
 from terrasift.operators import sampling
 from terrasift.operators.features import FillValues, prepare_features
+from terrasift.session import light_broadcasts
 from terrasift.workspace import materialize
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_FITS = 32
+# Spark frees the broadcasts of finished jobs one at a time, each with a scan of all that are left. More fits than this
+# make jobs faster than that, and then every job slows down as the backlog grows.
+MAX_CONCURRENT_FITS = 8
+
+
+class Trial(NamedTuple):
+    """A model to validate. Given ``lengths``, one fit of the greatest is scored at each of those numbers of trees."""
+
+    features: Sequence[str]
+    learner: Learner
+    lengths: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
 class LearningSet:
-    """Prepared features with the holdout flag and, for training rows, a fold in each shuffle of ``repeats``."""
+    """Prepared features with the holdout flag and, for training rows, a fold in each shuffle of ``repeats``.
+
+    With a ``ledger``, every fit is recorded as it finishes, and one that is already there is not repeated.
+    """
 
     rows: DataFrame
     fill_values: FillValues
@@ -36,6 +50,7 @@ class LearningSet:
     n_partitions: int
     repeats: tuple[int, ...]
     seed: int
+    ledger: FitLedger | None = None
 
     @classmethod
     def prepare(
@@ -46,20 +61,23 @@ class LearningSet:
         test_share: float = sampling.TEST_SHARE,
         seed: int = DEFAULT_SEED,
         store: Callable[[DataFrame], DataFrame] = materialize,
+        ledger: FitLedger | None = None,
     ) -> LearningSet:
         """Prepare and split labelled ``planets`` with a unique ``row_id``, and ``store`` the result."""
         repeats = tuple(repeats)
-        fill_values = FillValues.fit(planets)
-        is_test = sampling.holdout_flag(planets, share=test_share, seed=seed) if test_share else F.lit(False)
-        folds = sampling.fold_numbers(planets.where(~is_test), repeats, seed=seed) if repeats else []
-        n_rows = planets.count()
-        n_partitions = fit_partitions(n_rows, learner)
+
+        def split() -> list[Column]:
+            held_out = sampling.holdout_flag(planets, share=test_share, seed=seed) if test_share else F.lit(False)
+            return [held_out, *(sampling.fold_numbers(planets.where(~held_out), repeats, seed=seed) if repeats else [])]
+
+        steps = [partial(FillValues.fit, planets), split, planets.count]
+        fill_values, (is_test, *folds), n_rows = run_together(planets.sparkSession, steps, len(steps))
         rows = (
             prepare_features(planets, fill_values)
             .withColumn(IS_TEST, is_test)
             .withColumns({_fold_column(repeat): F.when(~F.col(IS_TEST), fold) for repeat, fold in zip(repeats, folds)})
         )
-        return cls(store(rows), fill_values, n_rows, n_partitions, repeats, seed)
+        return cls(store(rows), fill_values, n_rows, fit_partitions(learner, n_rows), repeats, seed, ledger)
 
     @property
     def training(self) -> DataFrame:
@@ -77,42 +95,48 @@ class LearningSet:
 
     def fit(self, features: Sequence[str], learner: Learner) -> Classifier:
         """Fit on all training rows."""
-        return Classifier.fit(self.training, features, learner, self.seed)
+        return Classifier.fit(self.training, features, learner, self.seed, self.ledger)
 
-    def fold_tasks(self, features: Sequence[str], learner: Learner) -> list[Callable[[], DataFrame]]:
+    def fold_tasks(self, trial: Trial) -> list[Callable[[], DataFrame]]:
         """For ``run``: one task per repeat and fold, which scores the fold with a model fitted on the others."""
         folds = [(repeat, fold) for repeat in self.repeats for fold in range(sampling.N_FOLDS)]
-        return [partial(self._score_fold, features, learner, repeat, fold) for repeat, fold in folds]
+        return [partial(self._score_fold, trial, repeat, fold) for repeat, fold in folds]
 
-    def cross_validate_all(self, models: Sequence[tuple[Sequence[str], Learner]]) -> DataFrame:
-        """``cross_validate`` for pairs of features and learner, told apart by their place ``model_no``."""
-        numbered = [(number, task) for number, model in enumerate(models) for task in self.fold_tasks(*model)]
-        folds = self.run([task for _, task in numbered])
+    def cross_validate_all(self, trials: Sequence[Trial]) -> DataFrame:
+        """``cross_validate`` for several models, told apart by their place ``model_no``."""
+        numbered = [(number, task) for number, trial in enumerate(trials) for task in self.fold_tasks(trial)]
+        folds = self.run_mixed([(trials[number].learner, task) for number, task in numbered])
         named = (fold.withColumn("model_no", F.lit(number)) for (number, _), fold in zip(numbered, folds))
         return reduce(DataFrame.unionByName, named)
 
-    def cross_validate(self, features: Sequence[str], learner: Learner) -> DataFrame:
-        """An out-of-fold ``score`` for every training row and repeat, with its ``repeat_no`` and ``fold_no``."""
-        return reduce(DataFrame.unionByName, self.run(self.fold_tasks(features, learner)))
+    def cross_validate(self, features: Sequence[str], learner: Learner, lengths: Sequence[int] = ()) -> DataFrame:
+        """An out-of-fold ``score`` for every training row, ``repeat_no`` and ``n_estimators``, with its ``fold_no``."""
+        return reduce(DataFrame.unionByName, self.run(self.fold_tasks(Trial(features, learner, lengths))))
 
     def run(self, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
-        """Run tasks that each fit a model: side by side while one fit leaves cores idle, else one after another."""
+        """Run tasks that each fit a model, side by side while one fit leaves cores idle. One failure stops them all."""
+        with light_broadcasts(self.rows.sparkSession):
+            return run_together(self.rows.sparkSession, tasks, self.fits_at_once)
+
+    def run_mixed(self, fits: Sequence[tuple[Learner, Callable[[], Result]]]) -> list[Result]:
+        """``run`` for tasks of either family. Boosting leaves most cores idle, so some forests run beside it."""
+        boosted = [task for learner, task in fits if isinstance(learner, BoostedTrees)]
+        forests = [task for learner, task in fits if not isinstance(learner, BoostedTrees)]
+        if not (boosted and forests):
+            return self.run(boosted or forests)
         spark = self.rows.sparkSession
-        pool = ThreadPoolExecutor(self.fits_at_once)
-        try:
-            # Each task needs its own copy of the job properties, in which Spark tracks the running query.
-            futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
-
-    def _score_fold(self, features: Sequence[str], learner: Learner, repeat: int, fold: int) -> DataFrame:
+        lanes = [partial(self.run, boosted), partial(run_together, spark, forests, max(self.fits_at_once // 4, 1))]
+        results = dict(zip(boosted + forests, chain(*run_together(spark, lanes, min(self.fits_at_once, 2)))))
+        return [results[task] for _, task in fits]
+
+    def _score_fold(self, trial: Trial, repeat: int, fold: int) -> DataFrame:
         in_fold = F.col(_fold_column(repeat)) == fold
-        classifier = Classifier.fit(self.training.where(~in_fold), features, learner, self.seed)
-        scores = classifier.score(self.training.where(in_fold))
-        return materialize(
-            scores.select(ROW_ID, LABEL, F.lit(repeat).alias("repeat_no"), F.lit(fold).alias("fold_no"), SCORE)
-        )
+        lengths = trial.lengths or [trial.learner.n_estimators]
+        longest = replace(trial.learner, n_estimators=max(lengths))
+        classifier = Classifier.fit(self.training.where(~in_fold), trial.features, longest, self.seed, self.ledger)
+        scores = classifier.score_stages(self.training.where(in_fold).select(ROW_ID, LABEL, *trial.features), lengths)
+        split = F.lit(repeat).alias("repeat_no"), F.lit(fold).alias("fold_no")
+        return materialize(scores.select(ROW_ID, LABEL, *split, N_TREES, SCORE))
 
 
 def _fold_column(repeat: int) -> str:

@@ -1,10 +1,13 @@
-"""MLlib's tree ensembles, unchanged except that a fitted model wraps its trees in Python only when asked.
+"""MLlib's tree ensembles, with fitted models that can be cut short and that wrap their trees only when asked.
 
 PySpark 4.1 evaluates a model's cached ``trees`` attribute while it looks for parameters. That takes over two
 seconds for 300 trees and holds the interpreter lock, so that concurrent fits queue up behind it. A plain property
 is left alone. Saved models are ordinary MLlib models.
 """
 
+from __future__ import annotations
+
+from pyspark import SparkContext
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -13,19 +16,64 @@ from pyspark.ml.classification import (
 )
 
 
-class _BoostedModel(GBTClassificationModel):
+class Ensemble:
+    """What the fitted models of both families add to MLlib's."""
+
+    _java_name: str
+    # The attributes of the JVM model that have an entry for each tree, in the order of its constructor.
+    _per_tree: tuple[str, ...]
+
+    @classmethod
+    def of(cls, model: GBTClassificationModel | RandomForestClassificationModel) -> Ensemble:
+        """The same model as a plain MLlib one."""
+        kind = BoostedModel if isinstance(model, GBTClassificationModel) else ForestModel
+        # A wrapper releases its JVM object when it goes, so each needs one of its own.
+        return model._copyValues(kind(model._java_obj.copy(model._empty_java_param_map())))
+
+    @classmethod
+    def restore(cls, path: str) -> Ensemble:
+        """The model that ``save`` wrote."""
+        model = cls(cls._java_class().load(path))
+        model._transfer_params_from_java()
+        return model
+
+    def first_trees(self, count: int) -> Ensemble:
+        """The model of the first ``count`` trees, which it shares with this one."""
+        whole = self._java_obj
+        if not 1 <= count <= len(whole.trees()):
+            raise ValueError(f"a model of {len(whole.trees())} trees cannot be cut to {count}")
+        parts = [_array_start(getattr(whole, name)(), count) for name in self._per_tree]
+        cut = type(self)(self._java_class()(whole.uid(), *parts, whole.numFeatures(), whole.numClasses()))
+        return self._copyValues(cut)._set(**{"numTrees" if self.hasParam("numTrees") else "maxIter": count})
+
+    @classmethod
+    def _java_class(cls):
+        return getattr(SparkContext._jvm, f"org.apache.spark.ml.classification.{cls._java_name}")
+
+
+class BoostedModel(GBTClassificationModel, Ensemble):
+    _java_name, _per_tree = "GBTClassificationModel", ("trees", "treeWeights")
     trees = property(lambda model: GBTClassificationModel.trees.__get__(model))
 
 
-class _ForestModel(RandomForestClassificationModel):
+class ForestModel(RandomForestClassificationModel, Ensemble):
+    _java_name, _per_tree = "RandomForestClassificationModel", ("trees",)
     trees = property(lambda model: RandomForestClassificationModel.trees.__get__(model))
 
 
 class BoostedEstimator(GBTClassifier):
-    def _create_model(self, java_model) -> GBTClassificationModel:
-        return _BoostedModel(java_model)
+    def _create_model(self, java_model) -> BoostedModel:
+        return BoostedModel(java_model)
 
 
 class ForestEstimator(RandomForestClassifier):
-    def _create_model(self, java_model) -> RandomForestClassificationModel:
-        return _ForestModel(java_model)
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
+def _array_start(java_array, count: int):
+    """A JVM array of the same type with the first ``count`` elements. A slice would turn into plain objects."""
+    language = SparkContext._jvm.java.lang
+    start = language.reflect.Array.newInstance(java_array.getClass().getComponentType(), count)
+    language.System.arraycopy(java_array, 0, start, 0, count)
+    return start

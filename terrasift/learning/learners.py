@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
-from terrasift.learning.estimators import BoostedEstimator, ForestEstimator
+from terrasift.learning.estimators import BoostedEstimator, BoostedModel, Ensemble, ForestEstimator, ForestModel
 from terrasift.operators.features import features_of
 from terrasift.operators.sampling import ByLabel, balanced_weights
 
 # Split points per feature for boosting. The label turns on narrow bands of flux and mass, which coarse bins blur.
 BOOSTING_BINS = 128
+# Every task carries the trees since the last checkpoint of the running predictions.
+ROUNDS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,7 @@ class BoostedTrees:
 
     ``subsample`` is the share of rows that each tree sees, and ``feature_share`` the share of features tried at
     each node. ``min_split_gain`` and ``min_leaf_weight`` are totals over rows, in which a positive row weighs
-    ``positive_weight`` and a negative one 1.
+    ``positive_weight`` and a negative one 1. For ``n_partitions``, see ``fit_partitions``.
     """
 
     n_estimators: int = 300
@@ -31,10 +34,12 @@ class BoostedTrees:
     min_split_gain: float = 0.0
     min_leaf_weight: float = 1.0
     positive_weight: float = 50.0
+    n_partitions: int | None = field(default=None, kw_only=True)
 
     family: ClassVar[str] = "boosted"
-    # Each level of each tree is a Spark job, so a task needs many rows to be worth scheduling thousands of times.
-    min_rows_per_task: ClassVar[int] = 40_000
+    model_type: ClassVar[type[Ensemble]] = BoostedModel
+    # Each level of each tree is a Spark job, which does little with a row.
+    rows_per_task_start: ClassVar[int] = 2_000
 
     def weights(self, counts: ByLabel) -> ByLabel:
         return ByLabel(1.0, self.positive_weight)
@@ -51,6 +56,7 @@ class BoostedTrees:
             minInfoGain=self.min_split_gain / total_weight,
             minWeightFractionPerNode=min(self.min_leaf_weight / total_weight, 0.5) * (1 - 1e-9),
             maxBins=BOOSTING_BINS,
+            checkpointInterval=ROUNDS_PER_CHECKPOINT,
         )
 
 
@@ -59,6 +65,7 @@ class RandomForest:
     """A random forest in which both labels weigh the same in total.
 
     ``max_features`` is ``sqrt``, ``log2`` or a share such as ``0.5``; ``criterion`` is ``gini`` or ``entropy``.
+    For ``n_partitions``, see ``fit_partitions``.
     """
 
     n_estimators: int = 200
@@ -67,10 +74,12 @@ class RandomForest:
     max_features: str = "sqrt"
     criterion: str = "gini"
     min_impurity_decrease: float = 0.0
+    n_partitions: int | None = field(default=None, kw_only=True)
 
     family: ClassVar[str] = "forest"
-    # All trees grow in the same few jobs, which makes for much work per row.
-    min_rows_per_task: ClassVar[int] = 4_000
+    model_type: ClassVar[type[Ensemble]] = ForestModel
+    # All trees grow in the same few jobs, which makes for more work per row.
+    rows_per_task_start: ClassVar[int] = 800
 
     def weights(self, counts: ByLabel) -> ByLabel:
         return balanced_weights(counts)
@@ -90,6 +99,16 @@ Learner = BoostedTrees | RandomForest
 FAMILIES = {learner.family: learner for learner in (BoostedTrees, RandomForest)}
 
 
+def fit_partitions(learner: Learner, n_rows: int) -> int:
+    """Into how many partitions a fit deals its rows: the learner's ``n_partitions``.
+
+    MLlib samples per partition, so like the seed this is part of a model, and it never depends on the cluster. Left
+    unset, it is the count at which starting the tasks of a job takes as long as running one of them, where a start
+    costs as much as the family's ``rows_per_task_start``.
+    """
+    return learner.n_partitions or max(1, math.isqrt(n_rows // learner.rows_per_task_start))
+
+
 @dataclass(frozen=True)
 class Recipe:
     """A model to fit: its feature set and learner, and optionally the search it belongs to and its threshold."""

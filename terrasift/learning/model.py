@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift import filesystem
-from terrasift.columns import LABEL, ROW_ID, SCORE
-from terrasift.functions.numeric import finite
+from terrasift.columns import LABEL, N_TREES, ROW_ID, SCORE
 from terrasift.functions.randomness import DEFAULT_SEED
-from terrasift.learning.learners import Learner
-from terrasift.operators.features import FillValues, prepare_features
-from terrasift.operators.metrics import DEFAULT_THRESHOLD, with_prediction
-from terrasift.operators.sampling import count_labels
-from terrasift.sources.tables import write_table
-from terrasift.workspace import shared_folder
-
-# MLlib's trees take no gaps. A value below every measurement lets a tree split the gaps off if that helps.
-MISSING_FEATURE = -1e30
-AMPLE_PARTITIONS = 256
-MAX_ROWS_PER_TASK = 2_000_000
+from terrasift.functions.reshape import as_rows, record
+from terrasift.learning.estimators import Ensemble
+from terrasift.learning.learners import Learner, fit_partitions
+from terrasift.learning.ledger import FitKey, FitLedger
+from terrasift.learning.stages import Decision, FeatureAssembler, GapFillerModel, feature_vector, with_score
+from terrasift.operators.features import FillValues
+from terrasift.operators.metrics import DEFAULT_THRESHOLD
+from terrasift.operators.sampling import ByLabel
+from terrasift.workspace import checkpointed
 
 _VECTOR = "_features"
 # Declares two classes, so that rows with only one label still give a model with two probabilities.
@@ -34,50 +30,64 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MANIFEST = "model.json"
 
 
-def fit_partitions(n_rows: int, learner: Learner) -> int:
-    """Into how many partitions a fit deals its rows. MLlib samples per partition, so this is part of the model.
-
-    It follows from the row count alone, never from the cluster: one partition for each ``min_rows_per_task`` rows up
-    to ``AMPLE_PARTITIONS``, and more only to stay within ``MAX_ROWS_PER_TASK``.
-    """
-    return max(1, min(n_rows // learner.min_rows_per_task, AMPLE_PARTITIONS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-
-
 @dataclass(frozen=True)
 class Classifier:
     """A fitted tree ensemble, the feature columns it reads, in order, and the partitions it was fitted on."""
 
     features: tuple[str, ...]
-    ensemble: PipelineModel
-    n_partitions: int | None = None
+    ensemble: Ensemble
+    n_partitions: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], learner: Learner, seed: int = DEFAULT_SEED) -> Classifier:
-        """Learn the label from ``rows``, which also decide the class weights.
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        learner: Learner,
+        seed: int = DEFAULT_SEED,
+        ledger: FitLedger | None = None,
+    ) -> Classifier:
+        """Learn the label from ``rows``, which also decide the class weights, unless the ``ledger`` has that fit.
 
         Rows are dealt and ordered by their content, so a seed gives the same model on any machine and file layout.
         """
-        counts = count_labels(rows)
-        if not sum(counts):
-            raise ValueError("there are no rows to train on")
-        # Boosting checkpoints its running predictions every few trees, but only if Spark has a folder for that.
-        shared_folder(rows.sparkSession)
         examples = rows.select(
-            _feature_vector(features).alias(_VECTOR),
-            F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL),
-            learner.weights(counts).column().alias("weight"),
+            feature_vector(features).alias(_VECTOR),
+            LABEL,
             F.xxhash64(*features, LABEL, *{ROW_ID} & set(rows.columns)).alias("order"),
         )
-        n_partitions = fit_partitions(sum(counts), learner)
-        examples = examples.repartition(n_partitions, "order").sortWithinPartitions("order")
-        estimator = learner.estimator(counts).setParams(featuresCol=_VECTOR, weightCol="weight", seed=seed)
-        return cls(tuple(features), PipelineModel([estimator.fit(examples)]), n_partitions)
+        # The vector is hashed too, since the hash of the columns does not tell which of them is null.
+        checksum = F.sum(F.xxhash64(_VECTOR, "order").cast("decimal(38)")).cast("string")
+        *by_label, checksum = examples.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1)), checksum).first()
+        counts = ByLabel(*by_label)
+        if not sum(counts):
+            raise ValueError("there are no rows to train on")
+        learner = replace(learner, n_partitions=fit_partitions(learner, sum(counts)))
+        key = FitKey(sum(counts), checksum, tuple(features), learner, seed)
+        grow = partial(_grow_trees, examples, learner, counts, seed)
+        return cls(key.features, ledger.recall_or_fit(key, grow) if ledger else grow(), learner.n_partitions)
+
+    def first_trees(self, count: int) -> Classifier:
+        """The classifier of the first ``count`` trees. For boosting, it is the one that a fit of that length gives."""
+        return replace(self, ensemble=self.ensemble.first_trees(count))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1. Rows with gaps are scored too."""
-        scored = self.ensemble.transform(rows.withColumn(_VECTOR, _feature_vector(self.features)))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.withColumn(SCORE, probability).drop(_VECTOR, "rawPrediction", "probability", "prediction")
+        return with_score(self.ensemble.transform(self._with_vector(rows))).drop(_VECTOR)
+
+    def score_stages(self, rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        """Each row once for each of ``lengths``, as ``n_estimators``, with the ``score`` that so many trees give it.
+
+        The rows are read once.
+        """
+        scored, names = self._with_vector(rows), {length: f"_score_{length}" for length in lengths}
+        for length, name in names.items():
+            scored = with_score(self.ensemble.first_trees(length).transform(scored), name)
+        stages = as_rows(record(**{N_TREES: length, SCORE: F.col(name)}) for length, name in names.items())
+        return scored.drop(_VECTOR, N_TREES, SCORE).select("*", stages).drop(*names.values())
+
+    def _with_vector(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_VECTOR, feature_vector(self.features))
 
 
 @dataclass(frozen=True)
@@ -88,21 +98,29 @@ class HabitabilityModel:
     fill_values: FillValues
     threshold: float = DEFAULT_THRESHOLD
 
+    def pipeline(self) -> PipelineModel:
+        """All steps from enriched planets to decisions."""
+        assembler = FeatureAssembler(self.classifier.features, _VECTOR)
+        decision = Decision(self.threshold, _VECTOR)
+        return PipelineModel([GapFillerModel(self.fill_values), assembler, self.classifier.ensemble, decision])
+
     def predict(self, planets: DataFrame) -> DataFrame:
         """Prepare enriched ``planets`` as the training rows were, and add ``score`` and ``predicted``."""
-        return with_prediction(self.classifier.score(prepare_features(planets, self.fill_values)), self.threshold)
+        return self.pipeline().transform(planets)
 
     def save(self, output_dir: str) -> None:
-        """Replace the folder ``model`` of ``output_dir``. The manifest goes last and marks the model as whole."""
-        folder = f"{output_dir}/model"
-        self.classifier.ensemble.write().overwrite().save(folder)
-        stored = write_table(self.fill_values.to_table(), folder, "fill_values")
+        """Replace the folder ``model`` of ``output_dir``, which ``PipelineModel.load`` can read too.
+
+        The manifest goes last and marks the model as whole.
+        """
+        folder, spark = f"{output_dir}/model", self.fill_values.by_class.sparkSession
+        self.pipeline().write().session(spark).overwrite().save(folder)
         manifest = {
             "features": self.classifier.features,
             "threshold": self.threshold,
             "n_partitions": self.classifier.n_partitions,
         }
-        filesystem.write_text(stored.sparkSession, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=2))
+        filesystem.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=2))
 
     @staticmethod
     def is_saved(spark: SparkSession, output_dir: str) -> bool:
@@ -115,11 +133,15 @@ class HabitabilityModel:
         if not cls.is_saved(spark, output_dir):
             raise FileNotFoundError(f"{folder} holds no saved model")
         manifest = json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))
-        classifier = Classifier(tuple(manifest["features"]), PipelineModel.load(folder), manifest.get("n_partitions"))
-        fill_values = FillValues.from_table(spark.read.parquet(f"{folder}/fill_values"))
-        return cls(classifier, fill_values, manifest["threshold"])
-
-
-def _feature_vector(features: Sequence[str]) -> Column:
-    values = F.array(*features).cast("array<double>")
-    return array_to_vector(F.transform(values, lambda value: F.coalesce(finite(value), F.lit(MISSING_FEATURE))))
+        filler, assembler, trees, decision = PipelineModel.load(folder).stages
+        classifier = Classifier(tuple(assembler.getInputCols()), Ensemble.of(trees), manifest["n_partitions"])
+        return cls(classifier, filler.fill_values, decision.getThreshold())
+
+
+def _grow_trees(examples: DataFrame, learner: Learner, counts: ByLabel, seed: int) -> Ensemble:
+    label = F.col(LABEL).cast("double").alias("label", metadata=_BINARY_LABEL)
+    dealt = examples.repartition(learner.n_partitions, "order").sortWithinPartitions("order")
+    estimator = learner.estimator(counts).setParams(featuresCol=_VECTOR, weightCol="weight", seed=seed)
+    # Each of a fit's many jobs would otherwise send the whole plan of its input to every task.
+    with checkpointed(dealt.select(_VECTOR, label, learner.weights(counts).column().alias("weight"))) as stored:
+        return estimator.fit(stored)

@@ -1,9 +1,14 @@
-"""Grid search by cross-validated average precision."""
+"""Grid search by cross-validated average precision.
+
+Candidates that differ only in their number of trees share their fits: the longest is fitted, and the others are rated
+on its first trees. For boosting those are the very models that separate fits would give. For a forest they are an
+equally good draw, since its trees are independent.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 from functools import partial
 from itertools import product
 from typing import NamedTuple, get_type_hints
@@ -12,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.learning.dataset import LearningSet
+from terrasift.columns import N_TREES
+from terrasift.learning.dataset import LearningSet, Trial
 from terrasift.learning.learners import Learner
 from terrasift.learning.model import Classifier
 from terrasift.operators import curves, metrics
-from terrasift.operators.sampling import N_FOLDS
 from terrasift.sources.stores import AppendTable
 from terrasift.workspace import scratch_scope
 
@@ -50,8 +55,8 @@ BOOSTED_GRID: Grid = {
     "positive_weight": (10.0, 30.0, 50.0),
 }
 
-# Candidates are rated this many at a time, and their fold scores discarded, so scratch space does not grow.
-CANDIDATES_PER_WAVE = 4
+# Models are rated this many at a time, and their fold scores discarded, so scratch space does not grow.
+TRIALS_PER_WAVE = 4
 _ARROW_TYPES = {int: pa.int32(), float: pa.float64(), str: pa.string()}
 
 
@@ -71,14 +76,14 @@ class Outcome(NamedTuple):
     classifier: Classifier
 
 
-def grid_candidates(family: type[Learner], grid: Grid) -> list[Learner]:
+def grid_candidates(family: type[Learner], grid: Grid, n_partitions: int | None = None) -> list[Learner]:
     """All the grid's combinations. A setting left out keeps its default; one that the family lacks is an error."""
     types = _setting_types(family)
     unknown = sorted(set(grid) - set(types))
     if unknown:
         raise ValueError(f"{family.__name__} has no setting {', '.join(unknown)}; it has {', '.join(types)}")
     options = [dict.fromkeys(map(types[name], values)) for name, values in grid.items()]
-    return [family(**dict(zip(grid, values))) for values in product(*options)]
+    return [family(**dict(zip(grid, values)), n_partitions=n_partitions) for values in product(*options)]
 
 
 def find_best(
@@ -88,23 +93,12 @@ def find_best(
 
     Each wave's ratings are appended to ``progress``, and candidates that are already rated there are not fitted again.
     """
-    spark = data.rows.sparkSession
-    ratings = _stored_ratings(progress, type(candidates[0]))
-    waiting = [candidate for candidate in candidates if candidate not in ratings]
-    refits: dict[Learner, Classifier] = {}
-    while waiting:
-        wave, waiting = waiting[:CANDIDATES_PER_WAVE], waiting[CANDIDATES_PER_WAVE:]
-        # If the last wave leaves room, its candidates are refitted beside it rather than the winner alone afterwards.
-        has_room = len(wave) * (len(data.repeats) * N_FOLDS + 1) <= data.fits_at_once
-        early = wave if has_room and not waiting else []
-        with scratch_scope(spark):
-            rate = partial(_rate_wave, data, features, wave, threshold)
-            rated, *fitted = data.run([rate, *(partial(data.fit, features, candidate) for candidate in early)])
-        progress.append(ratings_table(spark, rated), len(ratings))
-        ratings |= rated
-        refits = dict(zip(early, fitted))
+    trials = _shared_fits(features, candidates)
+    # Where only the length is in question, any winner is part of the same refit, which need not wait for the ratings.
+    early_refit = [partial(data.fit, features, trials[0].learner)] if len(trials) == 1 else []
+    ratings, *refit = data.run([partial(_rate_all, data, features, candidates, threshold, progress), *early_refit])
     best = max(candidates, key=lambda candidate: ratings[candidate].mean_ap)
-    return Outcome({each: ratings[each] for each in candidates}, best, refits.get(best) or data.fit(features, best))
+    return Outcome(ratings, best, refit[0].first_trees(best.n_estimators) if refit else data.fit(features, best))
 
 
 def ratings_table(spark: SparkSession, ratings: Mapping[Learner, Rating]) -> DataFrame:
@@ -116,23 +110,46 @@ def ratings_table(spark: SparkSession, ratings: Mapping[Learner, Rating]) -> Dat
 
 
 def _setting_types(family: type[Learner]) -> dict[str, type]:
+    """The settings that a grid may vary."""
     hints = get_type_hints(family)
-    return {setting.name: hints[setting.name] for setting in fields(family)}
+    return {setting.name: hints[setting.name] for setting in fields(family) if not setting.kw_only}
 
 
-def _stored_ratings(progress: AppendTable, family: type[Learner]) -> dict[Learner, Rating]:
-    rows = progress.read().collect() if progress.committed() else []
-    n_settings = len(fields(family))
-    return {family(*row[:n_settings]): Rating(*row[n_settings:]) for row in rows}
+def _shared_fits(features: Sequence[str], candidates: Sequence[Learner]) -> list[Trial]:
+    """One trial for all candidates that differ in nothing but their length."""
+    groups: dict[Learner, list[int]] = {}
+    for candidate in candidates:
+        groups.setdefault(replace(candidate, n_estimators=0), []).append(candidate.n_estimators)
+    return [Trial(features, replace(each, n_estimators=max(lengths)), lengths) for each, lengths in groups.items()]
 
 
-def _rate_wave(
-    data: LearningSet, features: Sequence[str], wave: Sequence[Learner], threshold: float
+def _rate_all(
+    data: LearningSet, features: Sequence[str], candidates: Sequence[Learner], threshold: float, progress: AppendTable
 ) -> dict[Learner, Rating]:
-    scores = data.cross_validate_all([(features, learner) for learner in wave])
+    spark = data.rows.sparkSession
+    ratings = _stored_ratings(progress, candidates[0])
+    waiting = _shared_fits(features, [candidate for candidate in candidates if candidate not in ratings])
+    for start in range(0, len(waiting), TRIALS_PER_WAVE):
+        with scratch_scope(spark):
+            rated = _rate_wave(data, waiting[start : start + TRIALS_PER_WAVE], threshold)
+        progress.append(ratings_table(spark, rated), len(ratings))
+        ratings |= rated
+    return {candidate: ratings[candidate] for candidate in candidates}
+
+
+def _stored_ratings(progress: AppendTable, example: Learner) -> dict[Learner, Rating]:
+    rows = progress.read().collect() if progress.committed() else []
+    settings = _setting_types(type(example))
+    return {replace(example, **dict(zip(settings, row))): Rating(*row[len(settings) :]) for row in rows}
+
+
+def _rate_wave(data: LearningSet, wave: Sequence[Trial], threshold: float) -> dict[Learner, Rating]:
+    candidate = ["model_no", N_TREES]
+    predictions = metrics.with_prediction(data.cross_validate_all(wave), threshold)
     summary = (
-        curves.rate_predictions(metrics.with_prediction(scores, threshold), ["model_no", "repeat_no", "fold_no"])
+        curves.rate_predictions(predictions, [*candidate, "repeat_no", "fold_no"])
         .withColumn("f1", F.when(F.col("repeat_no") == data.repeats[0], F.col("f1")))
-        .transform(curves.summarise_folds, ["model_no"])
+        .transform(curves.summarise_folds, candidate)
+        .collect()
     )
-    return {wave[number]: Rating(*rating) for number, *rating in summary.collect()}
+    return {replace(wave[number].learner, n_estimators=length): Rating(*rating) for number, length, *rating in summary}

@@ -24,11 +24,13 @@ __all__ = ["score_catalog_with_saved_model", "catalog_to_predictions"]
 _STAGE_MARKER = "_FINISHED_FOR"
 
 
-def fit_and_save_model(export: DataFrame, learner: BoostedTrees, output_dir: str, test_share: float = 0) -> None:
+def fit_and_save_model(export: DataFrame, learner: BoostedTrees, output_dir: str, test_share: float = 0) -> Classifier:
     """Fit the 13-feature model on the labelled rows, by default holding none out, and save it in ``output_dir``."""
     with scratch_scope(export.sparkSession):
         data = LearningSet.prepare(export, learner, test_share=test_share)
-        HabitabilityModel(data.fit(FEATURE_SETS["boosted"], learner), data.fill_values).save(output_dir)
+        classifier = data.fit(FEATURE_SETS["boosted"], learner)
+        HabitabilityModel(classifier, data.fill_values).save(output_dir)
+    return classifier
 
 
 def score_catalog_with_saved_model(

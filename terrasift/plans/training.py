@@ -2,11 +2,13 @@
 
 The label is itself a rule over most of the features, so a good score shows that the rule was relearned, not
 that anything about life was discovered.
+
+A job with an output folder records each of its fits in the ledger ``fits`` there, and repeats none that it finds in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from terrasift import filesystem
 from terrasift.columns import IS_TEST, LABEL, PREDICTED, ROW_ID, SCORE, THRESHOLD
 from terrasift.learning import reports
-from terrasift.learning.dataset import LearningSet
-from terrasift.learning.learners import BoostedTrees, RandomForest, Recipe
+from terrasift.learning.dataset import LearningSet, Trial
+from terrasift.learning.learners import BoostedTrees, Learner, RandomForest, Recipe
+from terrasift.learning.ledger import FitLedger
 from terrasift.learning.model import HabitabilityModel
 from terrasift.operators import curves, metrics, synthetic, thresholds
 from terrasift.operators.features import FEATURE_SETS, complete_probe_features, with_encoded_type
@@ -106,14 +109,13 @@ def train_and_log_models(
     to, so the output folder can serve as those jobs' data folder. Returns the log as read back, with each model's
     family and feature set.
     """
-    output_dir = output_folder(spark, output_dir)
-    if filesystem.full_path(spark, output_dir) == filesystem.full_path(spark, data_dir):
+    if output_dir and filesystem.full_path(spark, output_dir) == filesystem.full_path(spark, data_dir):
         raise ValueError("the log would replace tables of the data folder; choose another output folder")
     recipes = {int(model_id): Recipe.of(model) for model_id, model in models.items()}
     if not recipes:
         raise ValueError("there are no models to train")
-    export = read_table(spark, data_dir, PLANET_EXPORT)
-    data = LearningSet.prepare(export, next(iter(recipes.values())).learner, range(N_REPEATS))
+    data = learning_set(spark, data_dir, output_dir, next(iter(recipes.values())).learner, range(N_REPEATS))
+    output_dir = output_folder(spark, output_dir)
 
     def final_scores(recipe: Recipe) -> DataFrame:
         scores = data.fit(recipe.features, recipe.learner).score(data.rows)
@@ -123,14 +125,14 @@ def train_and_log_models(
     tasks = [
         (model_id, task)
         for model_id, recipe in recipes.items()
-        for task in (partial(final_scores, recipe), *data.fold_tasks(recipe.features, recipe.learner))
+        for task in (partial(final_scores, recipe), *data.fold_tasks(Trial(recipe.features, recipe.learner)))
     ]
-    parts = data.run([task for _, task in tasks])
+    parts = data.run_mixed([(recipes[model_id].learner, task) for model_id, task in tasks])
     parts = (part.withColumn("model_id", F.lit(model_id)) for (model_id, _), part in zip(tasks, parts))
     log = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna({"stage": "cv"})
     log = log.withColumns({"score_id": F.monotonically_increasing_id(), "scored_at": F.current_timestamp()})
 
-    write_table(export, output_dir, f"{PLANET_EXPORT.name}.parquet")
+    write_table(read_table(spark, data_dir, PLANET_EXPORT), output_dir, f"{PLANET_EXPORT.name}.parquet")
     register = write_table(_register(spark, recipes), output_dir, f"{MODEL_RUNS.name}.parquet")
     scores = write_table(conform(log, MODEL_SCORES), output_dir, f"{MODEL_SCORES.name}.parquet")
     described = ["model_id", "model_family", "feature_set"]
@@ -139,6 +141,14 @@ def train_and_log_models(
     )
 
 
+def learning_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner, repeats: Iterable[int] = ()
+) -> LearningSet:
+    """The prepared and split export, whose fits go to the ledger of ``output_dir``."""
+    export = read_table(spark, data_dir, PLANET_EXPORT)
+    return LearningSet.prepare(export, learner, repeats, ledger=FitLedger.of_output(spark, output_dir))
+
+
 def probe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-labelled planets, with the features of every boosted variant."""
     return complete_probe_features(read_table(spark, data_dir, PROBE_PLANETS))
@@ -161,13 +171,13 @@ def _register(spark: SparkSession, recipes: Mapping[int, Recipe]) -> DataFrame:
 def _train_variant(
     variant: Variant, spark: SparkSession, data_dir: str, output_dir: str | None, learner: BoostedTrees
 ) -> DataFrame:
-    output_dir = output_folder(spark, output_dir)
     features = FEATURE_SETS[variant.feature_set]
     probe = probe_rows(spark, data_dir)
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, [LAST_REPEAT])
+    data = learning_set(spark, data_dir, output_dir, learner, [LAST_REPEAT])
+    output_dir = output_folder(spark, output_dir)
     stress = stress_rows(spark, data.n_rows, features)
 
-    classifier, *folds = data.run([partial(data.fit, features, learner), *data.fold_tasks(features, learner)])
+    classifier, *folds = data.run([partial(data.fit, features, learner), *data.fold_tasks(Trial(features, learner))])
     out_of_fold = reduce(DataFrame.unionByName, folds)
     final_scores = materialize(classifier.score(data.rows).select(ROW_ID, LABEL, IS_TEST, SCORE))
     scores = reports.stack_datasets(

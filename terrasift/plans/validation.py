@@ -1,24 +1,29 @@
-"""Testing a model recipe: across folds, across feature sets, and on planets from outside the training data."""
+"""Testing a model recipe: across folds, across feature sets, and on planets from outside the training data.
+
+Given an output folder, a job that fits many models records each in the ledger ``fits`` there. After a stop it makes
+only the missing fits, and jobs that share the folder share the fits that they have in common.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrasift.columns import LABEL, ROW_ID, SCORE, THRESHOLD
+from terrasift.columns import LABEL, N_TREES, ROW_ID, SCORE, THRESHOLD
 from terrasift.learning import reports
-from terrasift.learning.dataset import LearningSet
+from terrasift.learning.dataset import Trial
+from terrasift.learning.importance import N_SHUFFLES, permutation_importance
 from terrasift.learning.learners import BoostedTrees, Learner, RandomForest, Recipe
-from terrasift.learning.model import HabitabilityModel
+from terrasift.learning.model import Classifier, HabitabilityModel
 from terrasift.operators import curves, metrics, synthetic
 from terrasift.operators.features import FEATURE_SETS, features_of, prepare_features
 from terrasift.operators.sampling import LAST_REPEAT, N_REPEATS, TEST_SHARE, holdout_flag
 from terrasift.operators.thresholds import BALANCED_THRESHOLD, SCREENING_THRESHOLD
 from terrasift.plans.scoring import fit_and_save_model
-from terrasift.plans.training import probe_rows, stress_rows
+from terrasift.plans.training import learning_set, probe_rows, stress_rows
 from terrasift.sources.schemas import PLANET_EXPORT
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import materialize, output_folder
@@ -28,10 +33,12 @@ __all__ = [
     "cross_val_average_precision",
     "cross_val_f1",
     "cross_validate_models",
+    "rate_boosting_rounds",
     "compare_feature_sets",
     "evaluate_probe_set",
     "evaluate_stress_set",
     "evaluate_saved_model",
+    "rank_feature_importance",
 ]
 
 COMPARED_MODELS = {
@@ -39,26 +46,35 @@ COMPARED_MODELS = {
     "wide": Recipe("wide", BoostedTrees()),
     "compact": Recipe("compact", BoostedTrees()),
 }
+RATED_LENGTHS = range(10, 301, 10)
 
 _SPLIT = ("repeat_no", "fold_no")
 
 
 def out_of_fold_scores(
-    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(), feature_set: str = "boosted"
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = BoostedTrees(),
+    feature_set: str = "boosted",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Score every training row with a model that never saw it, as input for choosing a threshold.
 
     Of the repeated shuffles only the last one counts, so only its folds are fitted.
     """
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, [LAST_REPEAT])
+    data = learning_set(spark, data_dir, output_dir, learner, [LAST_REPEAT])
     return data.cross_validate(features_of(feature_set), learner).select(ROW_ID, LABEL, "fold_no", SCORE)
 
 
 def cross_val_average_precision(
-    spark: SparkSession, data_dir: str, learner: Learner = BoostedTrees(), feature_set: str = "boosted"
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = BoostedTrees(),
+    feature_set: str = "boosted",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Measure a model's stability: its average precision on each of 15 stratified splits."""
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, range(N_REPEATS))
+    data = learning_set(spark, data_dir, output_dir, learner, range(N_REPEATS))
     curve = curves.precision_recall_curve(data.cross_validate(features_of(feature_set), learner), _SPLIT)
     return _with_spread(curves.average_precision(curve, _SPLIT), F.col("average_precision"), "ap")
 
@@ -69,9 +85,10 @@ def cross_val_f1(
     learner: Learner = RandomForest(),
     threshold: float = BALANCED_THRESHOLD,
     feature_set: str = "forest",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Check a fixed decision threshold: a model's confusion counts and F1 on each of five stratified folds."""
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner, [0])
+    data = learning_set(spark, data_dir, output_dir, learner, [0])
     predictions = metrics.with_prediction(data.cross_validate(features_of(feature_set), learner), threshold)
     folds = metrics.binary_metrics(predictions, ["fold_no", THRESHOLD]).drop("precision", "recall")
     return _with_spread(folds, F.col("f1"), "f1")
@@ -82,6 +99,7 @@ def cross_validate_models(
     data_dir: str,
     models: Mapping[str, Recipe | Mapping] = COMPARED_MODELS,
     threshold: float = BALANCED_THRESHOLD,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Refit named models of any family and feature set on the same 15 splits, and compare them split by split.
 
@@ -91,8 +109,8 @@ def cross_validate_models(
     recipes = [Recipe.of(model) for model in models.values()]
     if not recipes:
         raise ValueError("there are no models to validate")
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), recipes[0].learner, range(N_REPEATS))
-    scores = data.cross_validate_all([(recipe.features, recipe.learner) for recipe in recipes])
+    data = learning_set(spark, data_dir, output_dir, recipes[0].learner, range(N_REPEATS))
+    scores = data.cross_validate_all([Trial(recipe.features, recipe.learner) for recipe in recipes])
     named = scores.withColumn("model_name", F.lit(list(models))[F.col("model_no")])
     splits = curves.rate_predictions(metrics.with_prediction(named, threshold), ["model_name", *_SPLIT]).select(
         "model_name", *_SPLIT, "n_rows", "n_positive", "average_precision", THRESHOLD, *metrics.CONFUSION_CELLS, "f1"
@@ -101,9 +119,34 @@ def cross_validate_models(
     return _with_spread(splits, F.when(F.col("repeat_no") == 0, F.col("f1")), "f1", "model_name")
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()) -> DataFrame:
+def rate_boosting_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    learner: BoostedTrees = BoostedTrees(),
+    lengths: Sequence[int] = RATED_LENGTHS,
+    feature_set: str = "boosted",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Show how many boosting rounds are worth running: each fold's average precision after each of ``lengths``.
+
+    Per fold of ``out_of_fold_scores``, one model of the greatest length is fitted; its first rounds rate as a separate,
+    shorter fit would. ``is_best`` marks the length with the highest mean, the shortest on ties.
+    """
+    if min(lengths, default=0) < 1:
+        raise ValueError("name at least one length, and none below 1")
+    data = learning_set(spark, data_dir, output_dir, learner, [LAST_REPEAT])
+    scores = data.cross_validate(features_of(feature_set), learner, lengths).withColumnRenamed(N_TREES, "n_rounds")
+    stage = ["fold_no", "n_rounds"]
+    rated = curves.average_precision(curves.precision_recall_curve(scores, stage), stage)
+    is_best = F.rank().over(Window.orderBy(F.desc("mean_ap"), "n_rounds")) == 1
+    return _with_spread(rated, F.col("average_precision"), "ap", "n_rounds").withColumn("is_best", is_best)
+
+
+def compare_feature_sets(
+    spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees(), output_dir: str | None = None
+) -> DataFrame:
     """Train the same boosted model on each named feature set, and compare the sets on one holdout."""
-    data = LearningSet.prepare(read_table(spark, data_dir, PLANET_EXPORT), learner)
+    data = learning_set(spark, data_dir, output_dir, learner)
 
     def held_out_scores(features: tuple[str, ...]) -> DataFrame:
         return materialize(data.fit(features, learner).score(data.held_out).select(LABEL, SCORE))
@@ -135,7 +178,7 @@ def evaluate_probe_set(
     """
     output_dir = output_folder(spark, output_dir)
     probe = probe_rows(spark, data_dir)
-    classifier = _saved_model(spark, data_dir, output_dir, model_dir, learner).classifier
+    classifier = _classifier(spark, data_dir, output_dir, model_dir, learner)
     scores = classifier.score(probe)
     return _report_outside_set(reports.PROBE, scores.select("pl_name", LABEL, SCORE), threshold, output_dir)
 
@@ -154,7 +197,7 @@ def evaluate_stress_set(
     """
     output_dir = output_folder(spark, output_dir)
     n_rows = read_table(spark, data_dir, PLANET_EXPORT).count()
-    classifier = _saved_model(spark, data_dir, output_dir, model_dir, learner).classifier
+    classifier = _classifier(spark, data_dir, output_dir, model_dir, learner)
     scores = classifier.score(stress_rows(spark, n_rows, classifier.features))
     return _report_outside_set(reports.STRESS, scores.select(synthetic.SAMPLE_ID, LABEL, SCORE), threshold, output_dir)
 
@@ -197,6 +240,34 @@ def evaluate_saved_model(
     )
 
 
+def rank_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: BoostedTrees = BoostedTrees(),
+    n_shuffles: int = N_SHUFFLES,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Explain a saved model: rank its features by the held-out average precision that is lost when each is shuffled.
+
+    ``model_dir`` is the output folder of a training or search job on the same export, and is only read. Without it, a
+    model is first fitted and saved.
+    """
+    export = read_table(spark, data_dir, PLANET_EXPORT)
+    model = _saved_model(spark, data_dir, output_folder(spark, output_dir), model_dir, learner)
+    held_out = prepare_features(export.where(holdout_flag(export)), model.fill_values)
+    return permutation_importance(model.classifier, held_out, n_shuffles)
+
+
+def _classifier(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None, learner: BoostedTrees
+) -> Classifier:
+    """That of ``_saved_model``, without reading back a model that was only just fitted."""
+    if model_dir is None:
+        return fit_and_save_model(read_table(spark, data_dir, PLANET_EXPORT), learner, output_dir, TEST_SHARE)
+    return HabitabilityModel.load(spark, model_dir).classifier
+
+
 def _saved_model(
     spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None, learner: BoostedTrees
 ) -> HabitabilityModel:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_BLOCK_SIZE = "spark.broadcast.blockSize"
+
 DEFAULT_SETTINGS = {
+    # Boosting runs thousands of tiny stages. Each fills a new block to broadcast its task, which is freed later.
+    _BLOCK_SIZE: "256k",
+    "spark.cleaner.referenceTracking.blocking": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -25,3 +31,17 @@ def build_session(
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def light_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Use the small broadcast blocks of ``DEFAULT_SETTINGS`` for a while, unless the application sets a size."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    if settings.contains(_BLOCK_SIZE):
+        yield
+        return
+    settings.set(_BLOCK_SIZE, DEFAULT_SETTINGS[_BLOCK_SIZE])
+    try:
+        yield
+    finally:
+        settings.remove(_BLOCK_SIZE)

@@ -59,6 +59,18 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> Data
         return _store(step(), path)
 
 
+@contextmanager
+def checkpointed(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` from a checkpoint in the shared folder, which keeps its partitions and order and is removed on exit."""
+    shared_folder(df.sparkSession)
+    stored = df.checkpoint()
+    try:
+        yield stored
+    finally:
+        system, target = filesystem.resolve(df.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        system.delete(target, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on exit, the tables that ``materialize`` made inside the block. Nothing may read them afterwards."""

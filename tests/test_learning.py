@@ -3,11 +3,13 @@
 import math
 import shutil
 import threading
+from dataclasses import replace
 from functools import partial
 
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from terrasift.learning import search
@@ -63,7 +65,7 @@ def test_gaps_can_be_learned_from_and_one_label_is_enough(spark, learner):
 @pytest.mark.parametrize("learner", [BOOSTED, FOREST], ids=["boosted", "forest"])
 def test_single_trees_are_wrapped_only_on_request(spark, learner):
     rows = frame(spark, "x double, pt_habitable int", [(0, 0), (1, 1)] * 5).coalesce(1)
-    (ensemble,) = Classifier.fit(rows, ["x"], learner).ensemble.stages
+    ensemble = Classifier.fit(rows, ["x"], learner).ensemble
     assert "trees" not in vars(ensemble)
     assert len(ensemble.trees) == learner.n_estimators
 
@@ -112,8 +114,10 @@ def test_model_job_tunes_reports_and_saves(spark, learning_dir, tmp_path, monkey
 
     model = HabitabilityModel.load(spark, str(tmp_path))
     assert (model.classifier.features, model.threshold) == (FEATURE_SETS[feature_set], threshold)
-    rescored = model.predict(export).toPandas().set_index("row_id").loc[held_out.row_id]
-    assert rescored.score.tolist() == held_out.score.tolist()
+    for scored in (model.predict(export), PipelineModel.load(f"{tmp_path}/model").transform(export)):
+        rescored = scored.toPandas().set_index("row_id").loc[held_out.row_id]
+        assert rescored.score.tolist() == held_out.score.tolist()
+        assert rescored.predicted.tolist() == held_out.predicted.tolist()
 
     measures = pd.read_parquet(tmp_path / "metrics").set_index(["dataset", "threshold_name"])
     assert measures.average_precision["held_out", "default"] == pytest.approx(average_precision(held_out))
@@ -207,7 +211,7 @@ def test_an_absent_probe_table_or_model_is_an_error_and_an_empty_probe_gives_zer
 
 @pytest.mark.parametrize("learner", [BoostedTrees(n_estimators=3, subsample=0.8), FOREST], ids=["boosted", "forest"])
 def test_a_fit_over_several_partitions_is_the_same_on_any_number_of_cores(spark, learning_dir, monkeypatch, learner):
-    monkeypatch.setattr(type(learner), "min_rows_per_task", 1000)
+    learner = replace(learner, n_partitions=3)
 
     def scores_on(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
@@ -269,7 +273,7 @@ def test_search_refits_and_keeps_its_best_candidate(spark, learning_dir, tmp_pat
     assert deep.mean_ap > stump.mean_ap and (deep.is_best, stump.is_best) == (True, False)
     assert deep.n_splits == stump.n_splits == 15
     assert deep.test_ap >= 0.5 and math.isnan(stump.test_ap)
-    assert HabitabilityModel.load(spark, str(tmp_path)).classifier.ensemble.stages[0].getMaxDepth() == 5
+    assert HabitabilityModel.load(spark, str(tmp_path)).classifier.ensemble.getMaxDepth() == 5
     assert pd.read_parquet(tmp_path / "candidates").mean_f1.between(0, 1).all()
     assert set(pd.read_parquet(tmp_path / "thresholds").dataset) == {"training", "held_out"}
 
@@ -278,21 +282,23 @@ def test_a_search_covers_its_whole_grid_and_resumes_without_repeating_fits(spark
     grid = {"n_estimators": [2, 3], "max_depth": [1, 2, 3]}
     validated, cuts = [], ["power cut"]
 
-    def scores_without_fitting(data, features, learner, repeat, fold):
-        if (learner.n_estimators, learner.max_depth) == (3, 3) and cuts:
+    def scores_without_fitting(data, trial, repeat, fold):
+        if trial.learner.max_depth == 3 and cuts:
             raise OSError(cuts[0])
-        validated.append(learner)
-        score = "id" if (learner.n_estimators, learner.max_depth) == (2, 2) else "0.5"
+        validated.append(trial)
+        score = f"if(n_estimators = 2 AND {trial.learner.max_depth} = 2, id, 0.5)"
         named = ["int(id) AS pt_habitable", f"double({score}) AS score", f"{repeat} AS repeat_no", f"{fold} AS fold_no"]
-        return spark.range(0, 2, 1, 1).selectExpr(*named)
+        stages = spark.range(0, 2, 1, 1).withColumn("n_estimators", F.explode(F.lit(trial.lengths)))
+        return stages.selectExpr("n_estimators", *named)
 
+    monkeypatch.setattr(search, "TRIALS_PER_WAVE", 2)
     monkeypatch.setattr(LearningSet, "_score_fold", scores_without_fitting)
     with pytest.raises(OSError, match="power cut"):
         search_jobs.forest_grid_search(spark, sample_dir, str(tmp_path), grid)
     validated.clear()
     cuts.clear()
     found = search_jobs.forest_grid_search(spark, sample_dir, str(tmp_path), grid)
-    assert sorted((each.n_estimators, each.max_depth) for each in validated) == [(3, 2)] * 15 + [(3, 3)] * 15
+    assert [(each.lengths, each.learner.max_depth) for each in validated] == [([2, 3], 3)] * 15
     assert sorted(tuples(found.select("n_estimators", "max_depth", "mean_ap", "is_best"))) == [
         (trees, depth, *((1.0, True) if (trees, depth) == (2, 2) else (0.5, False)))
         for trees in (2, 3)
