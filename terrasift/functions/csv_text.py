@@ -10,13 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
 from terrasift.functions.numeric import finite
 
 # Spellings of a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL")
 
+# The types that a column without a declared one can take, from the narrowest to the widest.
+INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
+
 BYTE_ORDER_MARK = "\ufeff"
 
 # Quantifiers are possessive, so matching takes linear time and no stack however long a field is.
@@ -54,11 +57,21 @@ def is_integer(text: Column) -> Column:
     return text.rlike(_INTEGER)
 
 
+def is_bigint(text: Column) -> Column:
+    return is_integer(text) & text.try_cast("bigint").isNotNull()
+
+
 def is_decimal(text: Column) -> Column:
     """Stricter than a cast, which also takes ``1d``, ``0x1p3`` and ``Infinity``."""
     return text.rlike(_DECIMAL)
 
 
+def narrowest_type(n_records: Column, n_values: Column, n_integers: Column, n_decimals: Column) -> Column:
+    """The name of a column's type. Whole numbers with a gap count as double, as does a column without values."""
+    is_whole = (n_records > 0) & (n_integers == n_records)
+    return F.when(is_whole, "bigint").when(n_decimals == n_values, "double").otherwise("string")
+
+
 def parsing_steps(data_type: DataType) -> list[Callable[[Column], Column]]:
     """The conversions that lead, in order, from a field's text to a value of ``data_type``.
 

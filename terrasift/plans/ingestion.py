@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terrasift.operators.cleaning import null_non_finite
+from terrasift.functions.csv_text import INFERRED_TYPES
+from terrasift.functions.reshape import record
+from terrasift.operators.cleaning import null_non_finite, quoted
 from terrasift.operators.revisions import compare_versions
 from terrasift.sources.landed_csv import OUTCOME, LandedCsv, loaded_records, read_lines
-from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG
+from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG, Table
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
 
-__all__ = ["ingest_catalog_csv", "rejected_catalog_lines", "infer_csv_schema", "compare_old_export"]
+__all__ = [
+    "ingest_catalog_csv",
+    "load_csv_inferred_types",
+    "rejected_catalog_lines",
+    "infer_csv_schema",
+    "compare_old_export",
+]
 
 COMPARED_MEASURES = ("pl_rade", "pl_bmasse", "pl_dens", "pl_orbsmax", "pl_insol", "pl_eqt")
 
+_CELL = "struct<column_name:string,inferred_type:string,bigint_value:bigint,double_value:double,string_value:string>"
+
 
 def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn landed catalogue CSV files of differing layouts into one typed table.
@@ -26,6 +37,18 @@ def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return loaded_records(write_table(parsed, output_folder(spark, output_dir), "catalog_records", OUTCOME))
 
 
+def load_csv_inferred_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the landed files without a declared schema: every column that they name, in one type inferred from them all.
+
+    A column is bigint, double or string, whichever is the widest that any file needs, so one unreadable number makes it
+    a string. Records go to ``inferred_records/outcome=loaded`` and the quarantine to ``outcome=rejected``; a rerun
+    replaces both, whatever their columns were. Since the columns vary, the stored records are returned cell by cell.
+    """
+    files = LandedCsv(read_lines(spark, data_dir, CATALOG_CSV_LINES))
+    stored = write_table(files.parsed(), output_folder(spark, output_dir), "inferred_records", OUTCOME)
+    return _as_cells(loaded_records(stored), files.table)
+
+
 def rejected_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that a load would set aside, and why, so that a download can be checked before it is loaded."""
     return _landed_catalog(spark, data_dir).rejected()
@@ -46,3 +69,14 @@ def compare_old_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_catalog(spark: SparkSession, data_dir: str) -> LandedCsv:
     return LandedCsv(read_lines(spark, data_dir, CATALOG_CSV_LINES), PLANET_CATALOG)
+
+
+def _as_cells(records: DataFrame, table: Table) -> DataFrame:
+    """One row per record and column, with the value under the name of its type."""
+
+    def cell(name: str, kind: str) -> Column:
+        values = {f"{each}_value": F.col(quoted(name)) if each == kind else None for each in INFERRED_TYPES}
+        return record(column_name=table.spellings_of(name)[0], inferred_type=kind, **values).cast(_CELL)
+
+    cells = F.array(*(cell(name, kind.simpleString()) for name, kind in table.types.items()))
+    return records.select("file_id", "line_no", F.inline(cells.cast(f"array<{_CELL}>")))

@@ -75,6 +75,27 @@ LEFT JOIN accepted USING (file_id)
 GROUP BY file_id, column_no, column_name
 """
 
+_TEXT_AS_DOUBLE = finite("try_cast(text AS DOUBLE)")
+CELLS_IN_INFERRED_TYPES = f"""
+WITH {parsed_lines("catalog_csv_lines")}, texts AS (
+    SELECT file_id, line_no, column_name, column_name IN header AS is_named,
+        cells[list_position(header, column_name)] AS text
+    FROM accepted, (SELECT DISTINCT unnest(header) AS column_name FROM headers)
+), types AS (
+    SELECT column_name,
+        CASE WHEN bool_or(NOT regexp_full_match(text, '{_DECIMAL}')) THEN 'string'
+            WHEN bool_and(try_cast(text AS BIGINT) NOT NULL AND regexp_full_match(text, ' *[+-]?[0-9]+ *'))
+                FILTER (is_named) THEN 'bigint'
+            ELSE 'double' END AS inferred_type
+    FROM texts GROUP BY column_name
+)
+SELECT file_id, line_no, column_name, inferred_type,
+    if(inferred_type = 'bigint', try_cast(text AS BIGINT), NULL) AS bigint_value,
+    if(inferred_type = 'double', {_TEXT_AS_DOUBLE}, NULL) AS double_value,
+    if(inferred_type = 'string', text, NULL) AS string_value
+FROM texts JOIN types USING (column_name)
+"""
+
 _VERSIONS = f"pl_name, count(*) AS n, list_sort(list(DISTINCT [{', '.join(COMPARED_MEASURES)}])) AS measures"
 PLANET_CHANGES = f"""
 SELECT pl_name,

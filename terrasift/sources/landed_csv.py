@@ -6,8 +6,9 @@ field spans lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType, StructType
 
 from terrasift import filesystem
 from terrasift.functions import csv_text
-from terrasift.operators.cleaning import compute_once
+from terrasift.operators.cleaning import compute_once, quoted
 from terrasift.operators.joins import join_lookup
 from terrasift.operators.ordering import number_in_blocks
 from terrasift.sizing import measured
@@ -29,18 +30,25 @@ TOO_MANY_FIELDS = "too_many_fields"
 
 OUTCOME, LOADED, REJECTED = "outcome", "loaded", "rejected"
 
+# Files that together name more columns than this are not one table.
+MAX_INFERRED_COLUMNS = 10_000
+
 
 class LandedCsv:
     """The records of ``table`` in a table of CSV lines.
 
     A file is accepted if its header is intact and names ``key_column``. Empty lines are skipped, and fields that
     a line or a whole file lacks are null.
+
+    Without a ``table``, one is inferred in a pass over all records. It has every column of an accepted header, in the
+    widest type that a file with records gives it. Since Spark's names ignore case, a name that is taken, also by
+    ``file_id`` or another column of ``parsed``, gets a number; ``table.spellings`` keeps it as it was written.
     """
 
-    def __init__(self, lines: DataFrame, table: Table, key_column: str = "pl_name"):
+    def __init__(self, lines: DataFrame, table: Table | None = None, key_column: str = "pl_name"):
         self.lines = lines
-        self.table = table
         self._headers = measured(self._accepted_headers(key_column))
+        self.table = table or self._inferred_table()
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:
         """``file_id``, ``line_no`` and the typed ``columns`` (by default all) of every accepted line."""
@@ -68,7 +76,7 @@ class LandedCsv:
             array = f"_{data_type.typeName()}s"
             positions[array] = F.array(*(self._position_of(name) for name in names))
             values[array] = F.when(is_loaded, _read_fields(F.col(array), data_type))
-            picks.update({name: f"{array}[{index}] AS `{name}`" for index, name in enumerate(names)})
+            picks.update({name: f"{array}[{index}] AS {quoted(name)}" for index, name in enumerate(names)})
         values["line_text"] = F.when(~is_loaded, F.col("line_text"))
         values[OUTCOME] = F.when(is_loaded, LOADED).otherwise(REJECTED)
 
@@ -93,7 +101,7 @@ class LandedCsv:
             *(F.count_if(in_body & (outcome == name)).alias(f"n_{name}") for name in (LOADED, REJECTED, "empty")),
         )
 
-    def inferred_types(self) -> DataFrame:
+    def inferred_types(self, is_integer: Callable[[Column], Column] = csv_text.is_integer) -> DataFrame:
         """The narrowest of bigint, double and string that holds each column of each accepted file.
 
         A column of whole numbers with a gap counts as double, as does a column without values.
@@ -107,15 +115,10 @@ class LandedCsv:
         tallies = cells.groupBy("file_id", "index").agg(
             F.count("*").alias("n_fields"),
             F.count("text").alias("n_non_null"),
-            F.count_if(csv_text.is_integer(F.col("text"))).alias("n_integers"),
+            F.count_if(is_integer(F.col("text"))).alias("n_integers"),
             F.count_if(csv_text.is_decimal(F.col("text"))).alias("n_decimals"),
         )
-        n_records = F.col("n_records")
-        inferred = (
-            F.when((n_records > 0) & (F.col("n_integers") == n_records), "bigint")
-            .when(F.col("n_decimals") == F.col("n_non_null"), "double")
-            .otherwise("string")
-        )
+        inferred = csv_text.narrowest_type(*map(F.col, ["n_records", "n_non_null", "n_integers", "n_decimals"]))
         return (
             self._headers.select("file_id", F.posexplode("header").alias("index", "column_name"))
             .join(tallies, ["file_id", "index"], "left")
@@ -132,6 +135,28 @@ class LandedCsv:
             )
         )
 
+    def _inferred_table(self) -> Table:
+        own_type = F.when(F.col("n_records") > 0, F.col("inferred_type"))
+        width = F.array_position(F.lit(list(csv_text.INFERRED_TYPES)), F.col("own_type"))
+        columns = (
+            self.inferred_types(csv_text.is_bigint)
+            .groupBy("file_id", "column_name")
+            .agg(F.min_by(own_type, "column_no").alias("own_type"), F.min("column_no").alias("column_no"))
+            .groupBy("column_name")
+            .agg(F.max_by("own_type", width), F.min("column_no").alias("column_no"))
+            .orderBy("column_no", "column_name")
+            .take(MAX_INFERRED_COLUMNS + 1)
+        )
+        if len(columns) > MAX_INFERRED_COLUMNS:
+            raise ValueError(f"the files name more than {MAX_INFERRED_COLUMNS} columns; declare the ones to load")
+        types, spellings, taken = {}, {}, set(parsed_schema(Table("", {})).names)
+        for written, widest, _ in columns:
+            choices = chain([written], (f"{written}_{number}" for number in count(2)))
+            name = next(choice for choice in choices if choice and choice.casefold() not in taken)
+            taken.add(name.casefold())
+            types[name], spellings[name] = csv_text.INFERRED_TYPES[widest or "double"], (written,)
+        return Table("inferred", types, spellings)
+
     def _accepted_headers(self, key_column: str) -> DataFrame:
         fields = csv_text.split_fields(csv_text.strip_byte_order_mark(F.col("line_text")))
         return (

@@ -5,6 +5,7 @@ A table lives in the data folder as ``<name>.parquet`` or ``<name>.csv``, either
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from terrasift import filesystem
-from terrasift.functions.csv_text import MISSING_VALUES, parsing_steps
+from terrasift.functions import csv_text
 from terrasift.operators.cleaning import quoted
 from terrasift.sources.schemas import STRING, Table
 
@@ -41,10 +42,24 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, keep_extra: boo
 def read_csv(spark: SparkSession, path: str, table: Table, keep_extra: bool = False) -> DataFrame:
     """Read well-formed CSV files that share one header, matching columns by name. Unreadable numbers are null.
 
-    Files of differing layouts, or with broken lines, go through ``terrasift.sources.landed_csv`` instead.
+    Extra columns take the narrowest type that holds all their values, which costs a pass over the files. Files of
+    differing layouts, or with broken lines, go through ``terrasift.sources.landed_csv`` instead.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return conform(text.replace(list(MISSING_VALUES), None), table, keep_extra)
+    rows = conform(text.replace(list(csv_text.MISSING_VALUES), None), table, keep_extra)
+    return with_inferred_types(rows, rows.columns[len(table.columns) :])
+
+
+def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Convert text ``columns`` to bigint or double where every row allows it."""
+
+    def narrowest(text: Column) -> Column:
+        numbers = F.count_if(csv_text.is_bigint(text)), F.count_if(csv_text.is_decimal(text))
+        return csv_text.narrowest_type(F.count("*"), F.count(text), *numbers)
+
+    names = rows.agg(*(narrowest(F.col(quoted(name))) for name in columns)).first() if columns else ()
+    types = {column: csv_text.INFERRED_TYPES[name] for column, name in zip(columns, names)}
+    return rows.withColumns({column: _converted(rows.schema[column], kind) for column, kind in types.items()})
 
 
 def conform(df: DataFrame, table: Table, keep_extra: bool = False) -> DataFrame:
@@ -76,4 +91,4 @@ def _converted(field: StructField, data_type: DataType) -> Column:
     column = F.col(quoted(field.name))
     if field.dataType != STRING:
         return column.cast(data_type)
-    return reduce(lambda value, step: step(value), parsing_steps(data_type), column)
+    return reduce(lambda value, step: step(value), csv_text.parsing_steps(data_type), column)

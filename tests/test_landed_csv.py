@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from terrasift.functions import csv_text
-from terrasift.plans import ingestion, reporting
+from terrasift.plans import ingestion, ingestion_sql, reporting
 from terrasift.sources.landed_csv import LandedCsv, read_lines
 from terrasift.sources.schemas import CATALOG_CSV_LINES, PLANET_CATALOG
-from tests.helpers import assert_same_rows, frame, session_settings, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, session_settings, tuples, write_rows
 
 
 def landed(spark, *files):
@@ -82,6 +82,42 @@ def test_ingesting_again_loads_nothing_twice_and_every_line_is_placed(spark, sam
     assert_same_rows(placed, expected)
 
 
+def load_without_schema(spark, folder, *files):
+    lines = [(file_id, no, text) for file_id, lines in enumerate(files) for no, text in enumerate(lines, start=1)]
+    write_rows(folder, CATALOG_CSV_LINES, (dict(zip(CATALOG_CSV_LINES.columns, line)) for line in lines))
+    cells = ingestion.load_csv_inferred_types(spark, str(folder), f"{folder}/out")
+    assert_matches_sql(cells, ingestion_sql.CELLS_IN_INFERRED_TYPES, folder)
+    return spark.read.parquet(f"{folder}/out/inferred_records").orderBy("file_id", "line_no")
+
+
+def test_types_widen_across_files_and_a_rerun_may_change_them(spark, tmp_path):
+    integers = ["pl_name,whole,real,text,gap,huge,own,whole", 'a, +7 ,1,007,1,1,"9007199254740993",ignored']
+    doubles = ["text,real,pl_name,whole,gap,huge", "1.50,2.5,b,-8,NA,9223372036854775808", "2,1e999,c,9"]
+    texts = ["pl_name,text", "d, <0.5", 'e,"cut']
+    unused = [["pl_name,whole,unseen"], ["whole,other", "words,words"]]
+    stored = load_without_schema(spark, tmp_path, integers, doubles, texts, *unused)
+    records = stored.where("outcome = 'loaded'").select("whole", "real", "text", "gap", "huge", "own", "unseen")
+    assert " ".join(kind for _, kind in records.dtypes) == "bigint double string double double bigint double"
+    assert tuples(records) == [
+        (7, 1.0, "007", 1.0, 1.0, 2**53 + 1, None),
+        (-8, 2.5, "1.50", None, 2.0**63, None, None),
+        (9, None, "2", None, None, None, None),
+        (None, None, " <0.5", None, None, None, None),
+    ]
+    reasons = [row.reason for row in stored.where("outcome = 'rejected'").collect()]
+    assert reasons == ["unclosed_quote", "no_usable_header", "no_usable_header"] and "other" not in stored.columns
+
+    again = load_without_schema(spark, tmp_path, ["pl_name,text", "a,1"])
+    assert again.drop("line_text", "reason", "outcome").dtypes[2:] == [("pl_name", "string"), ("text", "bigint")]
+    assert load_without_schema(spark, tmp_path, ["<html>"]).count() == 1
+
+
+def test_inferred_columns_may_bear_any_name(spark, tmp_path):
+    stored = load_without_schema(spark, tmp_path, ["pl_name,PL_NAME,file_id,Outcome,,a.b `c`", "1,2,3,4,5,6"])
+    assert stored.columns[2:8] == ["pl_name", "PL_NAME_2", "file_id_2", "Outcome_2", "_2", "a.b `c`"]
+    assert stored.first()[:8] == (0, 2, 1, 2, 3, 4, 5, 6)
+
+
 def test_publishing_again_replaces_the_table_and_records_the_tests(spark, sample_dir, awkward_dir, tmp_path):
     reporting.publish_fact_view(spark, awkward_dir, str(tmp_path))
     n_facts = reporting.publish_fact_view(spark, sample_dir, str(tmp_path)).count()

@@ -28,6 +28,15 @@ def test_csv_input_is_typed_by_name(spark, tmp_path):
     assert tuples(stars) == [('a, "b"', 1000.0, 2, "x"), (None, None, None, None)]
 
 
+def test_extra_csv_columns_take_the_narrowest_type_that_all_files_allow(spark, tmp_path):
+    (tmp_path / "stars.csv").mkdir()
+    for name, line in (("a", "1,1,1,1,1"), ("b", "-2,2.5,x,NA,99999999999999999999")):
+        (tmp_path / "stars.csv" / name).write_text(f"name,mass,planets,whole,a.real,text,gap,huge\n{name},1,1,{line}\n")
+    stars = read_table(spark, str(tmp_path), STARS, keep_extra=True).orderBy("name").drop(*STARS.columns)
+    assert [kind for _, kind in stars.dtypes] == ["bigint", "double", "string", "double", "double"]
+    assert tuples(stars) == [(1, 1.0, "1", 1.0, 1.0), (-2, 2.5, "x", None, 1e20)]
+
+
 def test_missing_columns_and_tables_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="stars.parquet"):
         read_table(spark, str(tmp_path), STARS)
@@ -109,6 +118,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
     assert outer.exists() and not inner.exists()
 
 
+def test_a_checkpoint_keeps_partitions_and_order_and_is_removed_afterwards(spark):
+    rows = spark.range(50).repartition(3, "id").sortWithinPartitions(F.desc("id"))
+    with workspace.checkpointed(rows) as stored:
+        folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+        during = set(folder.iterdir())
+        assert tuples(stored.select("id", F.spark_partition_id())) == tuples(rows.select("id", F.spark_partition_id()))
+    assert len(during - set(folder.iterdir())) == 1
+
+
 def session_stub(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
