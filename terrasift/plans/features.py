@@ -11,15 +11,18 @@ from terrasift.functions.reshape import as_rows, record
 from terrasift.operators import enrichment, profiling, sketches
 from terrasift.operators.cleaning import null_non_finite
 from terrasift.operators.correlation import pairwise_correlations
+from terrasift.operators.drift import compare_distributions
 from terrasift.operators.features import (
     ECCENTRICITY,
     FEATURE_SETS,
     FILLED_BY_CLASS,
+    LOG_LUMINOSITY,
     STAR_MEASURES,
     FillValues,
     prepare_features,
 )
 from terrasift.operators.ordering import top_rows
+from terrasift.plans.enrichment import enriched_planets
 from terrasift.sources.schemas import PLANET_CATALOG, PLANET_EXPORT
 from terrasift.sources.tables import read_table, write_table
 from terrasift.workspace import output_folder
@@ -30,6 +33,7 @@ __all__ = [
     "imputation_medians",
     "approx_class_medians",
     "impute_catalog_from_export",
+    "check_feature_drift",
     "correlation_matrix",
     "label_value_counts",
     "top_similarity",
@@ -38,6 +42,7 @@ __all__ = [
 
 CATEGORICAL_COLUMNS = (LABEL, "eau_possible", "pl_type", STAR_CLASS)
 CORRELATED_COLUMNS = (*FEATURE_SETS["wide"], LABEL)
+UNFILLED_FEATURES = tuple(LOG_LUMINOSITY if name == "st_lum_calc" else name for name in FEATURE_SETS["boosted"])
 CANDIDATE_SETS = ("physical", "forest", "physical_flags", "forest_flags")
 
 
@@ -93,6 +98,16 @@ def impute_catalog_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_values.apply(catalog).select("pl_name", STAR_CLASS, ECCENTRICITY, *STAR_MEASURES)
 
 
+def check_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the enriched catalogue's features differ from the export's, before a model is trusted on it.
+
+    Features are compared as they are before any median fills their gaps, so that a change in the gaps shows too.
+    """
+    catalog = enriched_planets(spark, data_dir, carry=[ECCENTRICITY, *STAR_MEASURES])
+    export = read_table(spark, data_dir, PLANET_EXPORT)
+    return compare_distributions(export, catalog, UNFILLED_FEATURES, ("export", "catalog"))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the 17 prepared features and the label with each other, each pair over the rows that have both."""
     return pairwise_correlations(prepare_features(read_table(spark, data_dir, PLANET_EXPORT)), CORRELATED_COLUMNS)

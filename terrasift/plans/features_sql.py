@@ -1,8 +1,8 @@
 """DuckDB definitions of the results of ``features``."""
 
 from terrasift.operators.features import FEATURE_SETS, STAR_MEASURES
-from terrasift.plans.enrichment_sql import ATMOSPHERE_SCORE, CATALOG, finite_rows, star_class
-from terrasift.plans.features import CATEGORICAL_COLUMNS, CORRELATED_COLUMNS
+from terrasift.plans.enrichment_sql import ATMOSPHERE_SCORE, CATALOG, ENRICHED, finite_rows, star_class
+from terrasift.plans.features import CATEGORICAL_COLUMNS, CORRELATED_COLUMNS, UNFILLED_FEATURES
 from terrasift.sources.schemas import PLANET_EXPORT
 
 
@@ -97,3 +97,24 @@ FROM (
 )
 WHERE pt_habitable <> rule_label
 """
+
+_FEATURE_CELLS = f"unnest({list(UNFILLED_FEATURES)}) AS feature, unnest([{', '.join(UNFILLED_FEATURES)}]) AS x"
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT true AS is_export, {_FEATURE_CELLS} FROM {_EXPORT}
+    UNION ALL SELECT false, {_FEATURE_CELLS} FROM {ENRICHED}
+    UNION ALL SELECT NULL, unnest({list(UNFILLED_FEATURES)}), NULL
+), sides AS (
+    SELECT *, if(is_export, x, NULL) AS e, if(NOT is_export, x, NULL) AS c FROM cells
+), steps AS (
+    SELECT *, c < min(e) OVER whole OR c > max(e) OVER whole AS is_outside,
+        count(e) OVER so_far / nullif(count(e) OVER whole, 0) AS e_share,
+        count(c) OVER so_far / nullif(count(c) OVER whole, 0) AS c_share
+    FROM sides WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature, count(e) AS n_export, count(c) AS n_catalog,
+    avg((x IS NULL)::INT) FILTER (is_export) AS export_missing_share,
+    avg((x IS NULL)::INT) FILTER (NOT is_export) AS catalog_missing_share,
+    max(abs(e_share - c_share)) AS distance, sum(is_outside::INT)::BIGINT AS n_outside
+FROM steps GROUP BY feature
+"""

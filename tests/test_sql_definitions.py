@@ -56,6 +56,7 @@ DEFINITIONS = {
     revisions.upsert_catalog_revisions: revisions_sql.REVISED_CATALOG,
     revisions.refresh_enriched_catalog: revisions_sql.VERDICT_CHANGES,
     ingestion.ingest_catalog_csv: ingestion_sql.CATALOG_RECORDS,
+    ingestion.load_csv_inferred_types: ingestion_sql.CELLS_IN_INFERRED_TYPES,
     ingestion.rejected_catalog_lines: ingestion_sql.REJECTED_LINES,
     ingestion.infer_csv_schema: ingestion_sql.INFERRED_COLUMN_TYPES,
     ingestion.compare_old_export: ingestion_sql.PLANET_CHANGES,
@@ -68,6 +69,7 @@ DEFINITIONS = {
     features.prepare_feature_sets: features_sql.FOREST_FLAGS_SET,
     features.imputation_medians: features_sql.FILL_VALUES,
     features.impute_catalog_from_export: features_sql.IMPUTED_CATALOG,
+    features.check_feature_drift: features_sql.FEATURE_DRIFT,
     features.correlation_matrix: features_sql.CORRELATIONS,
     features.label_value_counts: features_sql.VALUE_COUNTS,
     features.top_similarity: features_sql.MOST_SIMILAR,
