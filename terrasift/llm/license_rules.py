@@ -1,6 +1,6 @@
 """The sentences of common licence notices, and the sequences of them that make a licence.
 
-Patterns are Java regular expressions over normalised sentences: lower case, single spaces, no punctuation but the
+Patterns are regular expressions over normalised sentences: lower case, single spaces, no punctuation but the
 dots of version numbers, the spelling "license", and "version 2" for "v2" or "v. 2". Licences bear their SPDX names.
 """
 
@@ -21,10 +21,11 @@ _NAMES = {
     "EPL": "eclipse public license|epl",
     **_CC_NAMES,
     "CC0-1.0": "cc0|creative commons zero",
-    "MIT": "(?<=the |under |license |identifier |or |and )mit|mit(?= license)",
+    "MIT": "(?<=the |under |license |or |and )mit(?! 0| no attribution)|mit(?= license)",
+    "MIT-0": "mit 0|mit no attribution",
     "ISC": "isc",
-    "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
-    "BSD-3-Clause": "bsd 3 clause|3 clause bsd|new bsd|modified bsd",
+    "BSD-2-Clause": "bsd 2 clause(?! patent| plus| views)|2 clause bsd|simplified bsd",
+    "BSD-3-Clause": "bsd 3 clause(?! clear| attribution| no)|3 clause bsd|new bsd|modified bsd",
     "BSL-1.0": r"boost software license|bsl 1\.0",
     "Unlicense": "unlicense",
     "Zlib": "zlib",
@@ -41,11 +42,15 @@ _VERSIONS = {
 }
 _GNU_FAMILIES = ("AGPL", "LGPL", "GPL", "GFDL")
 
-# A licence's name counts only after words that grant it, or as a title.
+_GRANT = (
+    "(?:(?:licensed|released|distributed|published|available|provided|covered|governed|subject) (?:under|by|to)"
+    "|(?:modify it|this document|to you) under)"
+)
+_DENIAL = r"\b(?:not|never|neither|nor|nothing|none of|no longer|formerly|previously|a work)"
+# A licence's name counts only as a title, or shortly after words that grant it and that nothing denies.
 _GRANTED = (
-    r"(?:^(?:the |gnu )?(?=(?:\S+ ){1,4}license(?: version|$))|^license |spdx license identifier (?:\S+ ){0,12}?"
-    r"|(?<!not |not be |never |longer )(?:licensed|released|distributed|published|available|provided|covered|governed"
-    r"|subject|modify it|this document|to you) (?:under|by|to) (?:\S+ ){0,12}?)"
+    r"(?<=^(?:the |gnu )?(?=(?:\S+ ){1,4}license(?: version| copyright|$))|^license "
+    rf"|(?<!{_DENIAL} (?:\S+ ){{0,3}})\b{_GRANT} (?:(?!not |nor |except |than |instead )\S+ ){{0,12}})"
 )
 _BEFORE_VERSION = "(?: software| license| as published by the free software foundation| either| version){0,4}"
 
@@ -55,14 +60,19 @@ def _any_version(versions: list[str]) -> str:
     return rf"{_BEFORE_VERSION} (?:{numbers})(?![.\d])"
 
 
+def _granted(name: str) -> str:
+    """A match starts at the name itself, so that the licences of one sentence are found in their order."""
+    return rf"(?=(?:{name})\b){_GRANTED}(?:{name})"
+
+
 _GRANTS = {
     **{
-        f"{family}-{version}": f"{_GRANTED}(?:{_NAMES[family]}){_any_version([version])}"
+        f"{family}-{version}": _granted(_NAMES[family]) + _any_version([version])
         for family, versions in _VERSIONS.items()
         for version in versions
     },
     **{
-        family: f"{_GRANTED}(?:{name})" + (f"(?!{_any_version(_VERSIONS[family])})" if family in _VERSIONS else "")
+        family: _granted(name) + (f"(?!{_any_version(_VERSIONS[family])})" if family in _VERSIONS else "")
         for family, name in _NAMES.items()
     },
 }
@@ -70,7 +80,8 @@ _GRANTS = {
 # Identifier and pattern of each known sentence. A sentence that grants a licence by name has that name for identifier.
 SENTENCES = {
     **_GRANTS,
-    "or-later": r"or (?:at your option )?any later version|\d or later",
+    "or-later": r"or (?:at your option )?any later version|(?<=\d )or later",
+    "denial": rf"{_DENIAL} (?:\S+ ){{0,3}}{_GRANT} (?:\S+ ){{0,6}}?(?:license|{'|'.join(_NAMES.values())})",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-condition": "the above copyright notice and this permission notice (?:.{0,40} )?shall be included in all",
     "boost-permission": "permission is hereby granted free of charge to any person or organization obtaining a copy",
@@ -94,9 +105,7 @@ SENTENCES = {
     "no-liability": "in no event (?:shall|will) .{0,80} liable",
 }
 
-# Licence and the identifiers that it needs one after the other. Rules apply in this order, and each one
-# uses up its sentences, so that a licence is not also taken for a shorter one within it.
-RULES = (
+_NOTICE_RULES = (
     ("BSD-4-Clause", "bsd-permission bsd-source bsd-binary bsd-advertising bsd-endorsement"),
     ("BSD-3-Clause", "bsd-permission bsd-source bsd-binary bsd-endorsement"),
     ("BSD-2-Clause", "bsd-permission bsd-source bsd-binary"),
@@ -116,13 +125,29 @@ RULES = (
     *((name, name) for name in _GRANTS if name.rpartition("-")[0] not in _GNU_FAMILIES),
     ("LicenseRef-Public-Domain", "public-domain"),
 )
+# Each identifier in an SPDX tag is a sentence of its own, named in lower case after this prefix.
+TAG_PREFIX = "spdx:"
+_TAG_SPELLINGS = {
+    spelling: name
+    for name, _ in _NOTICE_RULES
+    for spelling in (name, name.removesuffix("-only").replace("-or-later", "+"))
+}
+# Licence and the identifiers that it needs one after the other. Rules apply in this order, and each one
+# uses up its sentences, so that a licence is not also taken for a shorter one within it.
+RULES = (*_NOTICE_RULES, *((name, TAG_PREFIX + spelling.lower()) for spelling, name in _TAG_SPELLINGS.items()))
 # Sentences that accompany many licences, and leave nothing in doubt if no rule uses them.
 NEUTRAL = "all-rights-reserved or-later compliance copy-available see-terms terms-link as-is no-liability".split()
 
-# Parts of words, one of which any notice has. Texts and sentences without them are passed over.
+# Parts of words, one of which is in every known sentence. They only save time.
 KEYWORDS = (
-    "licen right permission distribut warrant liable public advertising endorse misrepresent provided later under "
-    "governed covered subject sold used"
+    "licen right permission distribut warrant liable publi advertising endorse misrepresent provided later under "
+    "governed covered subject sold used released available copy basis"
 ).split()
 # A sentence that has one of these, and is not known, may change the terms.
-LEGAL_WORDS = r"\b(?:(?:sub)?licens\w+|permission is|redistribut\w+|(?:may|must|shall) not be (?:used|sold))\b"
+LEGAL_WORDS = r"(?:sub)?licens\w+|permission is|redistribut\w+|(?:may|must|shall) not be (?:used|sold)"
+# Wording that narrows a licence or joins another to it, wherever it is no part of a known sentence.
+CONDITIONS = (
+    r"prohibited|forbidden|restricted to|not (?:permitted|allowed)|(?:may|must|shall|can) not \w+|non ?commercial"
+    r"|(?:no|not for) (?:commercial|resale|military|production)|(?:uses?|purposes?) only|(?:only|solely|except) for"
+    r"|do not (?:use|copy|sell|distribute|modify)|(?:and|or|with) (?:the )?(?:\S+ ){1,3}?(?:license|clause|exception)"
+)

@@ -1,97 +1,123 @@
 """Recognising licences by their sentences (German, Manabe and Inoue, 2010).
 
-A text is cut into normalised sentences, each sentence is mapped to the identifiers of the known licence sentences
-in it, and ordered rules are matched against that sequence. It is one projection of Spark's own functions.
+A whole text is cut into normalised sentences, each sentence is mapped to the identifiers of the known licence sentences
+in it, and ordered rules are matched against that sequence. Documents are independent, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from pyspark.sql import DataFrame
 
-from terrasift.llm.documents import bind, whole_text, with_results
-from terrasift.llm.license_rules import KEYWORDS, LEGAL_WORDS, NEUTRAL, RULES, SENTENCES
+from terrasift.llm.documents import with_results
+from terrasift.llm.license_rules import CONDITIONS, KEYWORDS, LEGAL_WORDS, NEUTRAL, RULES, SENTENCES, TAG_PREFIX
+from terrasift.llm.workers import kernel_column
 
-UNKNOWN = "unknown"
+UNKNOWN, CONDITION = "unknown", "added-condition"
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# A known sentence holds a keyword, and is far shorter than so many characters.
-_REACH = 500
+_NAMES = pa.list_(pa.string())
+_FINDINGS = pa.struct({"license_sentences": _NAMES, "licenses": _NAMES, "needs_review": pa.bool_()})
+
+_SPDX_ID = r"[ \t(]*+\w(?:[\w.:-]*\w)?\+?[ \t)]*+"
+_SPDX_TAG = regex.compile(rf"(?i)spdx-licen[cs]e-identifier:({_SPDX_ID}(?:(?:,|/|(?:and|or|with)\b){_SPDX_ID})*+)")
 # A sentence ends at a full stop that is no abbreviation's, or at a line without letters or digits. A mere line break
 # does not end it, since notices are wrapped and set in comments.
-_SENTENCE_END = r"[.!?](?<!\b(?i:v|ver|inc|ltd)\.)[\"')]*+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n"
-_NORMAL_FORMS = (
-    ("licence", "license"),
-    (r"creativecommons\.org/licenses/", " licensed under cc "),
-    (r"(?<=\d)\+", " or later"),
-    (r"(?<!\d)\.|\.(?!\d)", " "),
-    (r"[^\p{L}\p{N}.]+", " "),
-    (r"(?:\b|(?<=gpl))(?:v|ver) ?(?=\d)", " version "),
-    (" +", " "),
-)
-
-
-def scan_licenses(
-    docs: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
-    rules: Sequence[tuple[str, str]] = RULES,
-    keywords: Sequence[str] = KEYWORDS,
-) -> DataFrame:
+_SENTENCE_END = regex.compile(r"[.!?](?<!\b(?i:v|ver|inc|ltd)\.)[\"')]*+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n")
+_NORMAL_FORMS = [
+    (regex.compile(pattern), replacement)
+    for pattern, replacement in (
+        ("licence", "license"),
+        (r"n['’]t\b|(?<=\bcan)not\b", " not"),
+        (r"creativecommons\.org/licenses/", " licensed under cc "),
+        (r"(?<=\d)\+", " or later"),
+        (r"(?<!\d)\.|\.(?!\d)", " "),
+        (r"[^\p{L}\p{N}.]+", " "),
+        (r"(?:\b|(?<=gpl))(?:v|ver) ?(?=\d)", " version "),
+    )
+]
+
+
+class LicenseMatcher:
+    """The known ``sentences`` and ``rules``. Each of the sentences must hold one of the ``keywords``."""
+
+    def __init__(
+        self,
+        sentences: Mapping[str, str] = SENTENCES,
+        rules: Sequence[tuple[str, str]] = RULES,
+        keywords: Sequence[str] = KEYWORDS,
+    ):
+        self._sentences = {name: _whole_words(pattern) for name, pattern in sentences.items()}
+        self._rules = [(name, _as_text(needed.split())) for name, needed in rules]
+        self._keyword = regex.compile("|".join(keywords))
+        self._legal_word, self._condition = _whole_words(LEGAL_WORDS), _whole_words(CONDITIONS)
+
+    def scan(self, texts: pa.Array) -> pa.StructArray:
+        may_be_notice = pc.match_substring_regex(texts, self._keyword.pattern, ignore_case=True)
+        notices = (text.as_py() if may_be else None for text, may_be in zip(texts, may_be_notice.to_pylist()))
+        return pa.array(map(self.findings, notices), _FINDINGS)
+
+    def findings(self, text: str | None) -> tuple[list[str], list[str], bool]:
+        """The identifiers of the text's licence sentences, its licences, and whether it needs review."""
+        identifiers = list(self._identifiers(text)) if text else []
+        if set(identifiers) <= {CONDITION}:
+            return [], [], False
+        rest, granted = _as_text(identifiers), set()
+        for name, needed in self._rules:
+            if needed in rest:
+                granted.add(name)
+                rest = rest.replace(needed, " ")
+        unused = set(regex.findall("<(.*?)>", rest))
+        if not granted:
+            unused.discard(CONDITION)
+            granted = {RESERVED} if "all-rights-reserved" in unused else set()
+        return identifiers, sorted(granted), not unused.issubset(NEUTRAL)
+
+    def _identifiers(self, text: str) -> Iterator[str]:
+        pieces = _SPDX_TAG.split(text)
+        for prose, expression in zip(pieces[::2], [*pieces[1::2], ""]):
+            for sentence in _SENTENCE_END.split(prose):
+                yield from self._identify(_normalised(sentence))
+            names = regex.findall(r"[^\s(),/]+", expression.lower())
+            yield from (TAG_PREFIX + name for name in names if name not in ("and", "or", "with"))
+
+    def _identify(self, sentence: str) -> list[str]:
+        """By place, then by length and name: a title or list item without a full stop runs into the next sentence."""
+        candidates = self._sentences.items() if self._keyword.search(sentence) else ()
+        known = [(*match.span(), name) for name, pattern in candidates for match in pattern.finditer(sentence)]
+        if not known and self._legal_word.search(sentence):
+            return [UNKNOWN]
+        explained = {place for start, end, _ in known for place in range(start, end)}
+        conditions = (match.span() for match in self._condition.finditer(sentence))
+        added = [(*span, CONDITION) for span in conditions if explained.isdisjoint(range(*span))]
+        return [name for _, _, name in sorted(known + added)]
+
+
+def scan_licenses(docs: DataFrame, matcher: LicenseMatcher | None = None) -> DataFrame:
     """Add ``licenses`` (sorted SPDX names), the ``license_sentences`` behind them in text order, and ``needs_review``.
 
     "All rights reserved" is reported only where no licence is granted. ``needs_review`` says that a sentence about
-    terms is unknown, or part of no whole licence; an unknown one also interrupts a rule. A null or empty text has
-    no licence and needs no review.
+    terms or an SPDX identifier is unknown or part of no whole licence, or that the text adds a condition to a licence.
+    Such a sentence also interrupts a rule. A null or empty text has no licence and needs no review.
     """
-    # Testing for possible first letters before trying the words makes the search several times faster.
-    initials = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*keywords))
-    before_keyword = f"(?i)(?={initials})(?={'|'.join(keywords)})"
-    nearby = F.array_join(F.transform(F.split(whole_text(), before_keyword), _both_ends), "")
-    relevant = F.filter(F.split(nearby, _SENTENCE_END), lambda sentence: sentence.rlike(before_keyword))
-    identified = F.transform(F.transform(relevant, _normalised), lambda sentence: _identifiers(sentence, sentences))
-    sequence = F.when(whole_text().rlike(before_keyword), F.flatten(identified)).otherwise(F.array())
-    docs = docs.withColumn("license_sentences", sequence)
-
-    def results(matched: Column) -> dict[str, Column]:
-        granted = F.array_sort(F.array_distinct(F.regexp_extract_all(matched, F.lit(r"\[(.*?)\]"))))
-        unused = F.regexp_extract_all(matched, F.lit("<(.*?)>"))
-        is_reserved = (F.size(granted) == 0) & F.array_contains(unused, "all-rights-reserved")
-        return {
-            "licenses": F.when(is_reserved, F.lit([RESERVED])).otherwise(granted),
-            "needs_review": F.size(F.array_except(unused, F.lit(NEUTRAL))) > 0,
-        }
-
-    return with_results(docs, _apply_rules(F.col("license_sentences"), rules), results)
-
-
-def _both_ends(stretch: Column) -> Column:
-    """A stretch from one keyword to the next without its middle, which no known sentence reaches."""
-    ends = F.concat_ws("\n\n", F.left(stretch, F.lit(_REACH)), F.right(stretch, F.lit(_REACH)))
-    return F.when(F.length(stretch) > 2 * _REACH, ends).otherwise(stretch)
-
-
-def _normalised(sentence: Column) -> Column:
-    sentence = F.lower(sentence)
+    findings = kernel_column(docs.sparkSession, (matcher or LicenseMatcher()).scan, "text", _FINDINGS)
+    return with_results(docs, findings, lambda found: {name: found[name] for name in _FINDINGS.names})
+
+
+def _whole_words(pattern: str) -> regex.Pattern:
+    return regex.compile(rf"\b(?:{pattern})\b")
+
+
+def _as_text(identifiers: Sequence[str]) -> str:
+    return "".join(f"<{name}>" for name in identifiers)
+
+
+def _normalised(sentence: str) -> str:
+    sentence = sentence.lower()
     for pattern, replacement in _NORMAL_FORMS:
-        sentence = F.regexp_replace(sentence, pattern, replacement)
-    return F.trim(sentence)
-
-
-def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    """In order of appearance: a title or list item without a full stop runs into the sentence after it."""
-    places = F.array(*(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")) for pattern in sentences.values()))
-    named = F.arrays_zip(places.alias("place"), F.lit(list(sentences)).alias("name"))
-    known = F.sort_array(F.filter(named, lambda found: found["place"] > 0))["name"]
-    is_legal = sentence.rlike(LEGAL_WORDS)
-    return bind(known, lambda names: F.when((F.size(names) == 0) & is_legal, F.lit([UNKNOWN])).otherwise(names))
-
-
-def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """The sequence as text: ``[licence]`` for the sentences of each matched rule, ``<identifier>`` for others."""
-    patterns = ["".join(f"<{name}>" for name in needed.split()) for _, needed in rules]
-    ordered = F.arrays_zip(F.lit(patterns).alias("pattern"), F.lit([f"[{name}]" for name, _ in rules]).alias("license"))
-    sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    matched = F.aggregate(ordered, sequence, lambda rest, rule: F.replace(rest, rule["pattern"], rule["license"]))
-    return F.when(F.size(identifiers) > 0, matched).otherwise("")
+        sentence = pattern.sub(replacement, sentence)
+    return " ".join(sentence.split())

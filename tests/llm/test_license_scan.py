@@ -1,11 +1,12 @@
 """Licence notices, and texts that only resemble them."""
 
+import random
 import textwrap
 
 import pytest
 
 from terrasift.llm import jobs
-from terrasift.llm.license_scan import scan_licenses
+from terrasift.llm.license_scan import LicenseMatcher, scan_licenses
 from tests.llm.corpora import assert_own_columns_survive, documents, stored, with_clashing_columns
 
 MIT = """Copyright (c) 2020 Someone. Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -30,6 +31,7 @@ compliance with the License. You may obtain a copy of the License at
     http://www.apache.org/licenses/LICENSE-2.0
 
 Software distributed under the License is distributed on an "AS IS" BASIS."""
+TAG = "SPDX-License-Identifier: "
 
 # Text, its licences, and whether it needs review.
 CASES = {
@@ -46,6 +48,21 @@ CASES = {
     "short form": ("Licence: GPLv3+", ["GPL-3.0-or-later"], False),
     "abbreviation": ("This Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], False),
     "tag": ("// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;", ["Apache-2.0", "MIT"], False),
+    "later first": (TAG + "GPL-2.0-or-later OR MIT", ["GPL-2.0-or-later", "MIT"], False),
+    "later last": (TAG + "(LGPL-2.1-only OR GPL-3.0-or-later) */", ["GPL-3.0-or-later", "LGPL-2.1-only"], False),
+    "older tags": (f"<!-- {TAG}GPL-2.0+-->\n{TAG}LGPL-2.1", ["GPL-2.0-or-later", "LGPL-2.1-only"], False),
+    "unknown tag": (TAG + "MIT AND SSPL-1.0", ["MIT"], True),
+    "exception": (TAG + "GPL-2.0-only WITH Classpath-exception-2.0", ["GPL-2.0-only"], True),
+    "longer tag": (TAG + "MIT-0", ["MIT-0"], False),
+    "unknown longer tag": (TAG + "BSD-3-Clause-Clear", [], True),
+    "two in prose": ("Licensed under the LGPL v2.1 or the GPL v3+.", ["GPL-3.0-or-later", "LGPL-2.1-only"], False),
+    "second unknown": ("Released under the MIT License with the Commons Clause.", ["MIT"], True),
+    "restricted": (f"{MIT} Commercial use is prohibited.", ["MIT"], True),
+    "restricted at once": ("Licensed under the MIT License for research purposes only.", ["MIT"], True),
+    "no licence to restrict": ("Smoking is prohibited under this roof.", [], False),
+    "contraction": ("This code isn't licensed under the MIT License.", [], True),
+    "one but not the other": ("Released under the MIT License, not the GPL.", ["MIT"], False),
+    "padded": (MIT.replace(" ", " " * 2000), ["MIT"], False),
     "commons": ("menu | home\nLicensed under CC BY-NC-SA 4.0.\nmore", ["CC-BY-NC-SA-4.0"], False),
     "link": ("See https://creativecommons.org/licenses/by/4.0/ for reuse.", ["CC-BY-4.0"], False),
     "header": (APACHE, ["Apache-2.0"], False),
@@ -75,6 +92,14 @@ def test_the_sentences_are_reported_in_order(scanned):
     assert_own_columns_survive(scanned)
 
 
+def test_keywords_hide_nothing_that_matching_every_sentence_finds(spark):
+    rng = random.Random(0)
+    lines = [line for text, _, _ in CASES.values() if text and len(text) < 1000 for line in text.splitlines()]
+    texts = [*lines, *(rng.choice(" \n").join(rng.choices(lines, k=rng.randint(2, 5))) for _ in range(400))]
+    found = scan_licenses(documents(spark, enumerate(texts))).drop("doc_id", "text").collect()
+    assert list(map(tuple, found)) == list(map(LicenseMatcher(keywords=[""]).findings, texts))
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
