@@ -4,36 +4,39 @@ The shingle at every word of a document is looked up in an index of the items' r
 leak can avoid them all. For each item found, a window of its size slides over the document, and the exact weighted
 share of the item's shingles in it decides. The result is that of comparing every window with every item.
 
-The benchmark is indexed in parts of bounded size, and each part is broadcast for one pass over the corpus. With a
-single part, as is usual, the corpus is not shuffled at all.
+An index of bounded size is broadcast, and the corpus is then not shuffled at all. Of a larger benchmark only a bit
+table is broadcast: the shingles that pass it are joined to their items, and those documents are fetched to be verified.
+That takes two passes over the corpus, however large the benchmark is.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasift.llm.documents import document_key, join_results, unused_name
 from terrasift.llm.hashing import Ragged, folded_words, shingles
-from terrasift.llm.scratch import store
-from terrasift.llm.workers import kernel_column, kernel_rows
+from terrasift.llm.scratch import store, store_step
+from terrasift.llm.workers import kernel_column, kernel_rows, list_array
 from terrasift.operators.joins import join_lookup
 
-# The size that the index of one part of the benchmark may reach, and what a word of an item takes of it.
+# The size that a broadcast index or bit table may reach, and what a word of an item takes of an index.
 MAX_INDEX_BYTES = 64 * 1024 * 1024
 BYTES_PER_WORD = 400
+# A document is verified against at most so many of its candidate items in one row.
+ITEMS_PER_ROW = 1000
 
 # Weights are at least log 2, so at this scale they are whole numbers, and a running sum of them does not drift.
 _WEIGHT_SCALE = 2**53
 _SLOTS_PER_SHINGLE = 32
+_BITS_PER_ANCHOR = 1024
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}))
 
 
@@ -41,11 +44,17 @@ _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(),
 class LeakTest:
     """A window with an item's number of words is a leak if it holds ``min_similarity`` of the item's shingle weight.
 
-    Windows may reach past either end of a text, so a text shorter than the item can be a leak too.
+    Windows may reach past either end of a text, so a text shorter than the item can be a leak too. An item shorter than
+    a shingle is matched as one whole sequence. With fewer than ``min_words`` words it would turn up by chance, and then
+    only a text that says nothing else is a leak of it.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
+    min_words: int = 3
+
+    def shingle_size(self, n_words: int) -> int:
+        return n_words if self.min_words <= n_words < self.shingle_words else self.shingle_words
 
 
 def find_leaks(
@@ -59,20 +68,14 @@ def find_leaks(
 
     Words are runs of letters and digits, compared without case. A shingle weighs log(1 + items / items that have
     it), so the wording of a shared prompt counts for little. ``benchmark`` has ``item_id`` and ``text``; its repeated
-    rows count once, and an item that is null or shorter than one shingle is no evidence and matches nothing.
+    rows count once, and an item without words matches nothing.
     """
-    items = _weighted_items(benchmark, test.shingle_words)
-    n_parts = max(1, math.ceil(_index_bytes(items) / max_index_bytes))
-
-    def leaks(part: int) -> Column:
-        some_items = items.where(F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part).collect()
-        return kernel_column(docs.sparkSession, _ItemIndex(some_items, test).find, "text", _LEAKS)
-
-    if n_parts == 1:
-        return docs.withColumn(output, leaks(0))
-    passes = (docs.select(document_key().alias("doc"), leaks(part).alias("leaks")) for part in range(n_parts))
-    found = reduce(DataFrame.union, (store(one.select("doc", F.explode("leaks").alias("leak"))) for one in passes))
-    by_document = store(found.groupBy("doc").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    spark, items = docs.sparkSession, _weighted_items(benchmark, test)
+    if (items.agg(F.sum("n_words")).first()[0] or 0) * BYTES_PER_WORD <= max_index_bytes:
+        index = _ItemIndex(items.toArrow().to_pylist(), test)
+        return docs.withColumn(output, kernel_column(spark, index.find, "text", _LEAKS))
+    texts = docs.select(document_key().alias("doc"), "text")
+    by_document = store_step(spark, partial(_leaks_by_join, texts, items, test, max_index_bytes))
     return join_results(docs, by_document, lambda row: {output: F.coalesce(row["leaks"], F.array())})
 
 
@@ -82,12 +85,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, test: LeakTest = Le
     return find_leaks(docs, benchmark, test, name).where(F.size(name) == 0).drop(name)
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+def _weighted_items(benchmark: DataFrame, test: LeakTest) -> DataFrame:
     """``item_id``, ``text``, ``n_words`` and the ``weights`` of the item's shingles, counted over all items."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     items = store(items.withColumn("item", F.struct("item_id", F.md5("text"))))
     columns = pa.schema({"n_words": pa.int64(), "shingle": pa.int64()})
-    held = store(kernel_rows(items.select("item", "text"), partial(_item_shingles, shingle_words), columns))
+    held = store(kernel_rows(items.select("item", "text"), partial(_distinct_shingles, test), columns))
     rarity = held.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     weights = (
         join_lookup(held, store(rarity), ["shingle"])
@@ -97,31 +100,96 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return store(items.join(weights, "item"))
 
 
-def _index_bytes(items: DataFrame) -> int:
-    """The size of an index of all items."""
-    return (items.agg(F.sum("n_words")).first()[0] or 0) * BYTES_PER_WORD
+def _leaks_by_join(texts: DataFrame, items: DataFrame, test: LeakTest, max_table_bytes: int) -> DataFrame:
+    """``doc`` and ``leaks`` of the texts that have any."""
+    described = items.select("item", "item_id", "text", "weights")
+    columns = pa.schema({"shingle": pa.int64()})
+    anchors = store(kernel_rows(described, partial(_anchor_rows, test), columns, ["item_id", "weights"]))
+    passing = partial(_passing_shingles, _bit_table(anchors, max_table_bytes), _shingle_sizes(items, test))
+    hits = texts.withColumn("hits", kernel_column(texts.sparkSession, passing, "text", pa.list_(pa.int64())))
+    hits = store(hits.select("doc", F.explode("hits").alias("shingle")))
+    pairs = store(join_lookup(hits, anchors, ["shingle"], "inner").select("doc", "item").distinct())
+
+    share = F.floor(F.row_number().over(Window.partitionBy("doc").orderBy("item")) / ITEMS_PER_ROW)
+    candidates = (
+        join_lookup(pairs, described, ["item"], "inner")
+        .withColumn("share", share)
+        .groupBy("doc", "share")
+        .agg(F.collect_list(F.struct("item_id", "text", "weights")).alias("items"))
+    )
+    suspects = join_lookup(texts, store(candidates.drop("share")), ["doc"], "inner", prefilter=True)
+    found = kernel_rows(suspects, partial(_verified, test), pa.schema({"leak": _LEAKS.value_type}), ["items"])
+    return found.groupBy("doc").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+
+
+def _shingle_sizes(items: DataFrame, test: LeakTest) -> set[int]:
+    lengths = items.select(F.least("n_words", F.lit(test.shingle_words))).distinct().collect()
+    return {test.shingle_size(length) for (length,) in lengths}
+
 
+def _bit_table(anchors: DataFrame, max_bytes: int) -> np.ndarray:
+    """64-bit words, in which the bit that the low end of each anchor numbers is set."""
+    n_words = 1 << min(anchors.count() * _BITS_PER_ANCHOR // 64, max_bytes // 16).bit_length()
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("shingle", F.lit(64)).cast("int"))
+    words = anchors.groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(n_words))).agg(F.bit_or(bit)).toArrow()
+    table = np.zeros(n_words, np.int64)
+    table[words[0].to_numpy()] = words[1].to_numpy()
+    return table
 
-def _item_shingles(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, list]:
+
+def _passing_shingles(table: np.ndarray, sizes: set[int], texts: pa.Array) -> pa.ListArray:
     words = folded_words(texts).hashes
-    held = shingles(words, shingle_words).distinct()
-    is_whole = words.lengths[held.owners] >= shingle_words
-    rows = held.owners[is_whole]
-    return rows, [words.lengths[rows], held.values[is_whole].view(np.int64)]
+    found = [_signed_shingles(words, size) for size in sizes]
+    values, owners = (np.concatenate(parts) for parts in zip(*((each.values, each.owners) for each in found)))
+    passes = np.flatnonzero(table[(values >> 6) & (len(table) - 1)] >> (values & 63) & 1)
+    passes = passes[np.argsort(owners[passes], kind="stable")]
+    return list_array(*Ragged(values[passes], np.bincount(owners[passes], minlength=len(texts))).distinct())
+
 
+def _verified(test: LeakTest, texts: pa.Array, items: pa.ListArray) -> tuple[np.ndarray, list]:
+    indexes = (_ItemIndex(own.as_py(), test) for own in items)
+    leaks = pa.concat_arrays([index.find(texts[row : row + 1]) for row, index in enumerate(indexes)])
+    return leaks.value_parent_indices().to_numpy(), [leaks.flatten()]
 
-def _text_shingles(texts: pa.Array, shingle_words: int) -> Ragged:
-    found = shingles(folded_words(texts).hashes, shingle_words)
+
+def _signed_shingles(words: Ragged, size: int) -> Ragged:
+    found = shingles(words, size)
     return Ragged(found.values.view(np.int64), found.lengths)
 
 
+def _item_shingles(texts: pa.Array, test: LeakTest) -> list[tuple[int, np.ndarray]]:
+    """The number of words of each item, and its shingles in order."""
+    words = folded_words(texts).hashes
+    lengths = words.lengths.tolist()
+    by_size = {size: _signed_shingles(words, size).lists() for size in set(map(test.shingle_size, lengths))}
+    return [(length, by_size[test.shingle_size(length)][row]) for row, length in enumerate(lengths)]
+
+
+def _distinct_shingles(test: LeakTest, texts: pa.Array) -> tuple[np.ndarray, list]:
+    lengths, held = zip(*((length, np.unique(own)) for length, own in _item_shingles(texts, test)))
+    rows = np.repeat(np.arange(len(texts)), [len(own) for own in held])
+    return rows, [np.array(lengths)[rows], np.concatenate(held)]
+
+
+def _anchor_rows(test: LeakTest, texts: pa.Array, item_ids: pa.Array, weights: pa.Array) -> tuple[list, list]:
+    items = _as_items(pa.table({"item_id": item_ids, "text": texts, "weights": weights}).to_pylist(), test)
+    rows, anchors = zip(*((row, each) for row, item in enumerate(items) for each in item.anchors(test.min_similarity)))
+    return rows, [anchors]
+
+
+def _as_items(rows: Sequence[Mapping], test: LeakTest) -> list[_Item]:
+    held = _item_shingles(pa.array([row["text"] for row in rows], pa.string()), test)
+    return [_Item(row, in_order, test.shingle_size(length)) for row, (length, in_order) in zip(rows, held)]
+
+
 class _Item:
-    """An item's shingles in their order, and the weight of each distinct one."""
+    """An item's shingles of ``size`` words in their order, and the weight of each distinct one."""
 
-    def __init__(self, row: Row, in_order: np.ndarray):
-        self.item_id = row.item_id
-        self._in_order = in_order
-        self._weights = {shingle: int(weight * _WEIGHT_SCALE) for shingle, weight in row.weights.items()}
+    def __init__(self, row: Mapping, in_order: np.ndarray, size: int):
+        self.item_id = row["item_id"]
+        self.in_order = in_order
+        self.size = size
+        self._weights = {shingle: int(weight * _WEIGHT_SCALE) for shingle, weight in row["weights"]}
         self._total = float(sum(self._weights.values()))
 
     def anchors(self, min_similarity: float) -> Iterator[int]:
@@ -136,7 +204,7 @@ class _Item:
     def best_window(self, places: Mapping[int, list[int]]) -> tuple[float, int]:
         """The similarity and first word of the earliest best window, given the places of a text's shingles."""
         hits = sorted((place, shingle) for shingle in self._weights.keys() & places.keys() for place in places[shingle])
-        width, inside = len(self._in_order), Counter()
+        width, inside = len(self.in_order), Counter()
         oldest = held = most = first = last = 0
         for place, shingle in hits:
             held += 0 if inside[shingle] else self._weights[shingle]
@@ -150,20 +218,21 @@ class _Item:
                 most, first, last = held, oldest, place
         # Of the windows around these hits, take the one that best lines the first hit up with the item.
         place, shingle = hits[first]
-        return most / self._total, max(place - int(np.argmax(self._in_order == shingle)), last - width + 1, 0)
+        return most / self._total, max(place - int(np.argmax(self.in_order == shingle)), last - width + 1, 0)
 
 
 class _ItemIndex:
-    """One part of the benchmark: all its shingles, and the items that each of them is an anchor of."""
+    """All the shingles of some items, and the items that each of them is an anchor of."""
 
-    def __init__(self, items: Sequence[Row], test: LeakTest):
+    def __init__(self, rows: Sequence[Mapping], test: LeakTest):
+        items = _as_items(rows, test)
         self._test = test
-        held = _text_shingles(pa.array([item.text for item in items], pa.string()), test.shingle_words)
+        self._sizes = {item.size for item in items}
         self._anchored: dict[int, list[_Item]] = {}
-        for item in map(_Item, items, held.lists()):
+        for item in items:
             for shingle in item.anchors(test.min_similarity):
                 self._anchored.setdefault(shingle, []).append(item)
-        self._known = np.unique(held.values)
+        self._known = np.unique(np.concatenate([np.empty(0, np.int64), *(item.in_order for item in items)]))
         # A table of low bits spares nearly all of a text's shingles the binary search.
         self._is_taken = np.zeros(1 << (_SLOTS_PER_SHINGLE * len(self._known)).bit_length(), bool)
         self._is_taken[self._slots(self._known)] = True
@@ -179,13 +248,14 @@ class _ItemIndex:
 
     def _known_places(self, texts: pa.Array) -> dict[int, dict[int, list[int]]]:
         """By text and by shingle of any item, the words at which that shingle starts."""
-        found = _text_shingles(texts, self._test.shingle_words)
-        at = np.flatnonzero(self._is_taken[self._slots(found.values)])
-        at = at[self._known.take(np.searchsorted(self._known, found.values[at]), mode="clip") == found.values[at]]
-        rows = found.owners[at]
-        places = defaultdict(lambda: defaultdict(list))
-        for row, shingle, place in zip(rows.tolist(), found.values[at].tolist(), (at - found.starts[rows]).tolist()):
-            places[row][shingle].append(place)
+        words, places = folded_words(texts).hashes, defaultdict(lambda: defaultdict(list))
+        for size in self._sizes:
+            found = _signed_shingles(words, size)
+            at = np.flatnonzero(self._is_taken[self._slots(found.values)])
+            at = at[self._known.take(np.searchsorted(self._known, found.values[at]), mode="clip") == found.values[at]]
+            rows, hits = found.owners[at], found.values[at]
+            for row, shingle, place in zip(rows.tolist(), hits.tolist(), (at - found.starts[rows]).tolist()):
+                places[row][shingle].append(place)
         return places
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:

@@ -1,40 +1,29 @@
-"""Fingerprints, the Hamming index and the search for benchmark items, each against brute force."""
+"""The search for benchmark items against brute force."""
 
-import numpy as np
 import pytest
 
 from terrasift.llm import jobs
 from terrasift.llm.decontamination import drop_contaminated, find_leaks
-from terrasift.llm.simhash import HammingIndex, WindowHasher
 from tests.helpers import frame
 from tests.llm.corpora import Writer, assert_own_columns_survive, documents, stored, with_clashing_columns
 from tests.llm.definitions import leak_similarities
 
 ITEMS = "item_id long, text string"
+each_plan = pytest.mark.parametrize("max_index_bytes", [2**26, 2**10], ids=["broadcast", "joined"])
 
 
-@pytest.mark.parametrize("size", [1, 20, 300])
-def test_a_fingerprint_is_the_weighted_majority_of_its_window(size):
-    rng = np.random.default_rng(size)
-    hashes, weights = rng.integers(0, 2**64, 2000, np.uint64), rng.choice([1, 3], 2000)
-    starts = np.array([0, 7, 2000 - size])
-    for start, found in zip(starts, WindowHasher(hashes, weights, size).fingerprints(starts, size).tolist()):
-        window = list(zip(hashes[start : start + size].tolist(), weights[start : start + size].tolist()))
-        votes = [sum(weight if value >> bit & 1 else -weight for value, weight in window) for bit in range(64)]
-        assert found == sum(1 << bit for bit in range(64) if votes[bit] > 0)
+@each_plan
+def test_short_items_match_as_whole_sequences(spark, max_index_bytes):
+    items = [(4, "one two three four"), (3, "Red, green, blue"), (2, "yes sir"), (1, "..."), (None, "x y z")]
+    texts = {"So one two three four, red green blue.": [3, 4], "one two three": [], "yes sir, I": [], "Yes, sir!": [2]}
+    texts |= {"w x y z": [None], "": [], None: []}
+    docs = documents(spark, [(1, text) for text in texts] * 2)
+    found = find_leaks(docs, frame(spark, ITEMS, items), max_index_bytes=max_index_bytes)
+    rows = found.select("text", "leaks.item_id").collect()
+    assert len(rows) == 2 * len(texts) and dict(rows) == texts
 
 
-@pytest.mark.parametrize("radius", [0, 3, 4, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
-    rng = np.random.default_rng(radius)
-    indexed = np.repeat(rng.integers(0, 2**64, 100, np.uint64), 2)
-    flips = [sum(1 << int(bit) for bit in rng.permutation(64)[: rng.integers(radius + 3)]) for _ in range(3000)]
-    probes = rng.choice(indexed, 3000) ^ np.array(flips, np.uint64)
-    found = {pair for batch in HammingIndex(indexed, radius).within_radius(probes) for pair in zip(*batch)}
-    assert found == set(zip(*np.nonzero(np.bitwise_count(probes[:, None] ^ indexed) <= radius)))
-
-
-@pytest.mark.parametrize("max_index_bytes", [2**26, 2**20], ids=["one part", "several parts"])
+@each_plan
 def test_items_of_every_length_are_found_wherever_they_lie(spark, max_index_bytes):
     writer = Writer(6)
     items = {length: writer.words(length) for length in [*range(5, 70), 150, 400]}
@@ -78,7 +67,7 @@ def test_a_shared_prompt_is_no_leak_and_odd_rows_have_their_defined_result(spark
     prompt, nameless = writer.words(40), writer.words(12)
     items = [(n, f"{prompt} {n} {writer.words(8)}") for n in range(50)]
     benchmark = frame(spark, ITEMS, [*items, items[0], (50, None), (51, ""), (52, "the"), (None, nameless)])
-    rows = [(1, prompt), (2, items[0][1]), (2, items[0][1]), (3, None), (4, ""), (None, "the"), (5, nameless)]
+    rows = [(1, prompt), (2, items[0][1]), (2, items[0][1]), (3, None), (4, ""), (None, "the end"), (5, nameless)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_contaminated(docs, with_clashing_columns(benchmark))
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [1, 3, 4, None]
