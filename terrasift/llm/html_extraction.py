@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from terrasift.llm.documents import hash_sample
 from terrasift.llm.html_tree import CLUTTER, FLOW, Pages
@@ -24,9 +23,8 @@ from terrasift.llm.workers import kernel_column
 
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 
-# A model is fitted on at most so many labelled pages of at most so many characters, and on so many stock layouts.
+# A model is fitted on at most so many labelled pages, each of them whole, and on so many stock layouts.
 SAMPLE_PAGES = 200
-MAX_SAMPLE_CHARS = 200_000
 N_LAYOUTS = 500
 
 
@@ -54,8 +52,7 @@ def fit_content_model(
     labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, n_layouts: int = N_LAYOUTS
 ) -> ContentModel:
     """Fit on a sample of the rows that have ``html`` and ``main_text``, together with ``n_layouts`` stock layouts."""
-    usable = labelled.select("html", "main_text").dropna().where(F.length("html") <= MAX_SAMPLE_CHARS)
-    sample = sorted(map(tuple, hash_sample(usable, sample_pages).collect()))
+    sample = sorted(map(tuple, hash_sample(labelled.select("html", "main_text").dropna(), sample_pages).collect()))
     return ContentModel.fit(sample + labelled_layouts(n_layouts))
 
 
@@ -72,8 +69,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     """Add ``text``: the content blocks of ``html`` in page order, with a blank line between them.
 
     Character references are decoded, and white space within a block, ``<br>`` included, becomes one space. Scripts,
-    styles and hidden elements never count. Broken markup is read as far as it goes; a null page, or one without
-    content, gives an empty text. Other columns pass through.
+    styles, embedded media and hidden elements never count. An element that is left open ends with its parent; only a
+    script, style, title or text area runs on to the end, as in a browser. A null page, or one without content, gives an
+    empty text. Each row, repeated or not, gives one row; other columns pass through, and a ``text`` is replaced.
     """
     return pages.withColumn("text", kernel_column(pages.sparkSession, model.main_texts, "html", pa.string()))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 from html import unescape
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 
@@ -41,7 +43,7 @@ HINT_KINDS = {
     "form": "form search login signup subscribe newsletter",
     "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle banner promo sponsor sponsored",
     "extra": "related recommended popular trending teaser share sharing social tags byline meta",
-    "comments": "comment comments reply replies respond responses discussion feedback",
+    "comments": "comment comments reply replies respond responses discussion feedback disqus",
 }
 KINDS = ("text", "hidden", *(TAG_KINDS | HINT_KINDS))
 FLOW = ("text", "paragraph", "title", "heading", "list", "item")
@@ -62,10 +64,20 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
     "option": ("option",),
 }
-# Comments, declarations and elements without readable text, which are skipped whole; or else one tag.
+# Elements whose content is no text of the page.
+_EMBEDS = frozenset("noscript template iframe svg video audio canvas object".split())
+# Inline elements with these hints interrupt their block. Other hints, such as "brand", often mark words of the article.
+_INTERRUPTING = _BIT["advert"] | _BIT["comments"]
+# What headings call reader comments, in some widespread languages.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ (replies|responses)( to .*)?|\d+ (comments|thoughts) on .*|(leave|add|post) a (reply|comment)"
+    r"|(\d+ |readers?'? )?(comments|kommentare?|commentaires?|coment[aá]rios?|commenti|reacties|комментарии))[\W\d]*",
+    re.IGNORECASE,
+)
+# Comments, declarations and elements whose content is not markup, which are skipped whole; or else one tag.
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|svg\b[^<>]*/>"""
-    r"""|(script|style|title|textarea|noscript|template|iframe|svg|video|audio)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?"""
+    r"""|(script|style|title|textarea)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))"""
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -89,6 +101,7 @@ class Pages:
         is_layout = self.forest.sum_up(3 * self.is_kind("title") + self.is_kind("paragraph")) >= 3
         is_layout &= self.is_kind("list", "item")
         self._kinds[is_layout] = self._kinds[is_layout] & ~(_BIT["list"] | _BIT["item"]) | _BIT["box"]
+        self._kinds[self._under_comments_heading()] |= _BIT["comments"]
         self._lengths = np.fromiter(map(len, self.texts), np.int64)
         self.plain_lengths = np.maximum(self._lengths - np.array(link_lengths), 0)
 
@@ -107,14 +120,24 @@ class Pages:
         return ["\n\n".join(page) for page in blocks]
 
     def features(self) -> np.ndarray:
-        """One row per node: its kinds, its amounts of text and links, and its relation to the page's densest prose."""
+        """One row per node: its kinds, its text and links, and its relation to the title and the densest prose."""
         forest = self.forest
         length, plain = forest.sum_up(self._lengths), forest.sum_up(self.plain_lengths)
         link_share = (length - plain) / np.maximum(length, 1)
         holds_title = forest.sum_up(self.is_kind("title") & (link_share < 1)) > 0
         is_flow = self.is_kind(*FLOW)
         n_warnings = forest.sum_down(self.is_kind(*CLUTTER) & ~holds_title)
-        prose = forest.sum_up(self.plain_lengths, is_flow) * ~is_flow * (1 + 3 * holds_title) * (n_warnings == 0)
+
+        n_paragraphs = forest.sum_up(self.is_kind("paragraph") & (n_warnings == 0))
+        is_titled_article = self.is_kind("article") & holds_title & (n_paragraphs > 0)
+        is_related = forest.sum_up(is_titled_article) + forest.sum_down(is_titled_article) > 0
+        is_outside = (self.page_totals(is_titled_article) > 0) & ~is_related
+        is_story = holds_title & ~is_flow & ~self.is_kind("header") & (n_paragraphs > 0)
+        follows_story = forest.sum_down(forest.sum_left(is_story)) > 0
+        in_thread = follows_story & (forest.sum_down(self._is_thread(length)) > 0)
+
+        is_candidate = ~is_flow & (n_warnings == 0) & ~is_outside & ~in_thread
+        prose = forest.sum_up(self.plain_lengths * (n_warnings == 0), is_flow) * (1 + 3 * holds_title) * is_candidate
         is_densest = (prose > 0) & (prose == np.maximum.reduceat(prose, forest.roots)[self.page])
         holds_densest = forest.sum_up(is_densest) > 0
         is_main_article = self.is_kind("article") & holds_densest
@@ -133,16 +156,45 @@ class Pages:
                 holds_densest,
                 (forest.sum_up(is_main_article) > 0) & ~is_main_article,
                 (forest.sum_down(is_main_article) > 0) & holds_title,
+                is_outside,
+                follows_story,
+                in_thread,
             ]
         )
 
+    def _under_comments_heading(self) -> np.ndarray:
+        """A heading that announces reader comments and all its later siblings, unless another heading is among them."""
+        forest, is_heading = self.forest, self.is_kind("heading")
+        announces = np.zeros(len(self.texts), bool)
+        for leaf in np.flatnonzero(is_heading[forest.parents]).tolist():
+            announces[forest.parents[leaf]] |= bool(_COMMENTS_HEADING.fullmatch(self.texts[leaf]))
+        announces &= forest.sum_left(is_heading) + 1 == forest.sum_children(is_heading)[forest.parents]
+        return announces | (forest.sum_left(announces) > 0)
+
+    def _is_thread(self, length: np.ndarray) -> np.ndarray:
+        """Whether most of a node's text lies in repeated posts: boxes that open with a short line, such as a name."""
+        forest = self.forest
+        is_line = self.is_kind("text", "box", "header") & (length > 0) & (length <= 40)
+        is_signed = forest.sum_children(is_line & (forest.sum_left(length) == 0)) > 0
+        is_post = is_signed & (forest.sum_children(length > 0) > 1) & self.is_kind("box", "article", "item")
+        return (forest.sum_children(is_post) > 1) & (2 * forest.sum_children(length * is_post) > length)
+
+
+class _Open(NamedTuple):
+    """An open element, the node that takes its text, and the run of text that it has interrupted, if any."""
+
+    tag: str
+    node: int
+    is_hidden: bool
+    interrupted: tuple[list[str], int] | None = None
+
 
 class _TreeBuilder:
     """Appends (parent, depth, kinds, text, length of links) for the nodes of one page. Any input gives a tree."""
 
     def __init__(self, nodes: list[tuple]):
         self.nodes = nodes
-        self.open = [("", len(nodes), False)]
+        self.open = [_Open("", len(nodes), False)]
         self.n_open: dict[str, int] = defaultdict(int)
         self.run: list[str] = []
         self.link_length = 0
@@ -151,15 +203,21 @@ class _TreeBuilder:
 
     def read(self, html: str) -> None:
         parts = [*_MARKUP.split(html), None, None, None, None]
-        for text, slash, tag, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5]):
-            if text and not self.open[-1][2]:
+        slashes, tags = parts[2::5], [tag and tag.lower() for tag in parts[3::5]]
+        ends_to_come = Counter(compress(tags, slashes))
+        for text, slash, tag, attributes in zip(parts[0::5], slashes, tags, parts[4::5]):
+            if text and not self.open[-1].is_hidden:
                 self.run.append(unescape(text))
                 if self.in_link:
                     self.link_length += len(self.run[-1].strip()) + 1
             if slash:
-                self.end(tag.lower())
-            elif tag:
-                self.start(tag.lower(), attributes)
+                ends_to_come[tag] -= 1
+                self.end(tag)
+            # An embed that closes itself, or never does, has no content to hide.
+            elif tag and not (tag in _EMBEDS and (attributes.endswith("/") or not ends_to_come[tag])):
+                self.start(tag, attributes)
+        while len(self.open) > 1:
+            self.close()
         self.end_run()
 
     def start(self, tag: str, attributes: str) -> None:
@@ -169,43 +227,54 @@ class _TreeBuilder:
             elif tag == "br":
                 self.run.append(" ")
             return
-        self.in_link |= tag == "a"
-        kinds = _TAG_BITS.get(tag, 0)
-        hints = _hints(attributes) if attributes else 0
+        kinds, hints, interrupted = _TAG_BITS.get(tag, 0), _hints(tag, attributes), None
+        is_hidden = self.open[-1].is_hidden
+        if not kinds and "-" in tag and hints & ~_BIT["content"] and not hints & _BIT["hidden"]:
+            kinds = _BIT["box"]
         if kinds:
-            self.end_run()
-            while (top := self.open[-1][0]) in _ENDS.get(tag, ()) or (top == "p" and kinds != _BIT["control"]):
+            while (top := self.open[-1].tag) in _ENDS.get(tag, ()) or (top == "p" and kinds != _BIT["control"]):
                 self.end(top)
-        elif not (hints & _BIT["hidden"] or self.n_open[tag]):
-            return
-        _, node, is_hidden = self.open[-1]
-        if kinds:
+            if not (is_hidden := self.open[-1].is_hidden):
+                self.end_run()
+        elif hints & _INTERRUPTING and not (is_hidden or self.n_open["pre"] or self.n_open["code"]):
+            kinds, interrupted, self.run, self.link_length = _BIT["box"], (self.run, self.link_length), [], 0
+        self.in_link |= tag == "a"
+        node = self.open[-1].node
+        if kinds and not is_hidden:
             self.nodes.append((node, self.nodes[node][1] + 1, kinds | hints, "", 0))
             node = len(self.nodes) - 1
-        self.open.append((tag, node, is_hidden or bool(hints & _BIT["hidden"])))
-        self.n_open[tag] += 1
+        if kinds or hints & _BIT["hidden"] or self.n_open[tag] or tag == "code":
+            self.open.append(_Open(tag, node, is_hidden or bool(hints & _BIT["hidden"]), interrupted))
+            self.n_open[tag] += 1
 
     def end(self, tag: str) -> None:
         self.in_link &= tag not in ("a", "li", "td", "nav")
-        if self.n_open[tag]:
-            if tag in _TAG_BITS:
-                self.end_run()
-            while (closed := self.open.pop()[0]) != tag:
-                self.n_open[closed] -= 1
-            self.n_open[tag] -= 1
+        while self.n_open[tag] and self.close() != tag:
+            pass
+
+    def close(self) -> str:
+        """End the innermost open element, and return its tag."""
+        if self.open[-1].node != self.open[-2].node:
+            self.end_run()
+        element = self.open.pop()
+        self.n_open[element.tag] -= 1
+        if element.interrupted:
+            self.run, self.link_length = element.interrupted
+        return element.tag
 
     def end_run(self) -> None:
         if self.run:
-            parent = self.open[-1][1]
+            parent = self.open[-1].node
             if text := " ".join("".join(self.run).split()):
                 self.nodes.append((parent, self.nodes[parent][1] + 1, _BIT["text"], text, self.link_length))
             self.run, self.link_length = [], 0
 
 
 @lru_cache(maxsize=1024)
-def _hints(attributes: str) -> int:
-    kinds = 0
-    for name, value in _ATTRIBUTE.findall(attributes):
+def _hints(tag: str, attributes: str) -> int:
+    """The name of a custom element counts like a class."""
+    kinds = _BIT["hidden"] if tag in _EMBEDS else 0
+    for name, value in [("class", tag if "-" in tag else ""), *_ATTRIBUTE.findall(attributes)]:
         if name.lower() in ("class", "id", "role", "itemprop"):
             for word in _NAME_WORD.findall(value):
                 kinds |= _HINT_BITS.get(word.lower(), 0)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import string
+from functools import partial
 
 from terrasift.llm.html_tree import HINT_KINDS, TAG_KINDS
 
@@ -27,7 +28,8 @@ class _Layout:
     def page(self) -> tuple[str, str]:
         before = self.some(self.header, self.menu, self.notice, self.advert)
         middle = self.article() if self.maybe(0.92) else ""
-        middle += self.some(self.comments, self.related, self.form, self.advert, share=0.35)
+        comments = partial(self.comments, may_be_foreign="<h1>" in middle)
+        middle += self.some(comments, self.related, self.form, self.advert, share=0.35)
         if self.maybe(0.5):
             middle = self.part("content", middle, "main")
         middle = "".join(self.chance.sample([middle, self.some(self.sidebar)], 2))
@@ -71,7 +73,8 @@ class _Layout:
         text = self.words(fewest, most)
         link = self.words(1, 3) if tag in ("p", "li") and len(text) > 15 and self.maybe(0.3) else ""
         self.main_blocks.append(f"{text} {link}".strip())
-        return f"<{tag}>{text} {link and f'<a>{link}</a>'}</{tag}>"
+        advert = f'<span class="ad">{self.words(2, 12)}</span>' if tag == "p" and self.maybe(0.1) else ""
+        return f"<{tag}>{text} {advert}{link and f'<a>{link}</a>'}</{tag}>"
 
     def header(self) -> str:
         name = self.chance.choice(["<a>{}</a>", "<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>"])
@@ -98,12 +101,18 @@ class _Layout:
     def footer(self) -> str:
         return self.part("footer", self.some(self.links) + self.remark(50))
 
-    def comments(self) -> str:
+    def comments(self, may_be_foreign: bool = False) -> str:
+        """Known by their names, by their heading, or by nothing but their shape and place."""
+        clue = self.chance.choice(["name", "name", "heading", *["shape"] * 2 * may_be_foreign])
+
+        def box(inner: str, semantic_tag: str = "") -> str:
+            return self.part("comments", inner, semantic_tag) if clue == "name" else f"<div>{inner}</div>"
+
         def comment() -> str:
-            text = f"<div>{self.words(1, 2)}</div>{self.remark(120)}"
-            return self.part("comments", text, self.chance.choice(["div", "li", "article"]))
+            return box(f"<div>{self.words(1, 2)}</div>{self.remark(120)}", self.chance.choice(["div", "li", "article"]))
 
-        return self.part("comments", f"<h3>{self.words(1, 2)}</h3>{self.several(comment)}")
+        thread = f"<h3>{'Comments' if clue == 'heading' else self.words(1, 2)}</h3>"
+        return box(thread + self.several(self.chance.choice([comment, self.remark]) if clue == "heading" else comment))
 
     def remark(self, most: int = 25) -> str:
         return self.chance.choice(["{}", "<p>{}</p>"]).format(self.words(2, 25 if self.dialect == "bare" else most))

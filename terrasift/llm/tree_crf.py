@@ -37,6 +37,19 @@ class Forest:
             totals[nodes] += totals[self.parents[nodes]]
         return totals
 
+    def sum_children(self, values: np.ndarray) -> np.ndarray:
+        """Totals over each node's children."""
+        return np.bincount(self.parents, values * (self.parents != np.arange(len(values))), len(values))
+
+    def sum_left(self, values: np.ndarray) -> np.ndarray:
+        """Totals over the siblings that come before each node."""
+        order = np.argsort(self.parents, kind="stable")
+        parents, totals = self.parents[order], np.zeros(len(values))
+        counted = values[order] * (parents != order)
+        before = np.cumsum(counted) - counted
+        totals[order] = before - before[np.searchsorted(parents, parents)]
+        return totals
+
 
 def edge_marginals(forest: Forest, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The probability of each state of the parent (first axis) with each state of the node (second), per node."""

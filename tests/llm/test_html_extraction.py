@@ -42,6 +42,28 @@ LAYOUTS = {
         <aside>{CHATTER}</aside></div><div class="comments"><p>{CHATTER}</p></div></article>""",
     "fragment": ARTICLE,
 }
+THREAD = "".join(f"<div><span>{name}, 3 May</span><p>{CHATTER}</p></div>" for name in ("Ann", "Bo", "Cy"))
+INSERTS = {
+    "closed video": '<video src="a.mp4"/>',
+    "audio": "<audio><p>Cannot be played.</p></audio>",
+    "frame never closed": '<iframe src="map.html">',
+    "nested drawing": "<svg><svg><text>Axis</text></svg><text>Label of the chart</text></svg>",
+    "inline advert": '<span class="ad">Buy one pump, <span>get one</span> free.</span>',
+    "served advert": '<ins class="adsbygoogle">Buy one pump, get one free.</ins>',
+}
+COMMENTS = {
+    "hosted": f'<div id="disqus_thread"><p>{CHATTER}</p></div>',
+    "foreign": f'<div class="kommentare">{THREAD}</div>',
+    "nameless": f'<ol class="q7">{THREAD.replace("div>", "li>")}</ol>',
+    "custom": f'<comment-list class="comments"><p>{CHATTER}</p></comment-list>',
+    "headed": f"<section><h2>Comments</h2><p>{CHATTER}</p><p>{CHATTER}</p><p>{CHATTER}</p></section>",
+}
+for tag in ("article", "div"):
+    LAYOUTS |= {f"{name} in {tag}": f"<{tag}>{ARTICLE.replace('hurt', one + 'hurt')}" for name, one in INSERTS.items()}
+    LAYOUTS |= {f"{name} comments after {tag}": f"<{tag}>{ARTICLE}</{tag}>{each}" for name, each in COMMENTS.items()}
+LAYOUTS |= {f"{name} between": ARTICLE.replace("<p>Nob", f"{each}<p>Nob") for name, each in INSERTS.items()}
+LAYOUTS |= {f"{name} comments inside": f"<article>{ARTICLE}{COMMENTS[name]}" for name in ("hosted", "custom", "headed")}
+LAYOUTS["unsigned comments"] = f'<article>{ARTICLE}</article><div class="kommentare"><p>{CHATTER * 9}</p></div>'
 ODD_PAGES = {
     None: "",
     "": "",
@@ -49,6 +71,8 @@ ODD_PAGES = {
     "<article><p>a&nbsp;&amp;\n b&#233;<B>o</B>ld<br>x": "a & béold x",
     "<article><p>&lt;p&gt; 1 < 2<P title='>'>next": "<p> 1 < 2\n\nnext",
     '<article><p>a<script>"</p>"</script><!-- <p>b --><span hidden><span>c</span>d</span>e<style>f': "ae",
+    '<article><pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
+    '<article><p>a<audio src="a.mp3">x</p><p>b<audio>y</audio>': "a\n\nb",
     "Just words, and no markup at all.": "Just words, and no markup at all.",
     "<div>" * 3000 + ARTICLE: MAIN_TEXT,
     f"<article>{ARTICLE * 3000}</article>": "\n\n".join([MAIN_TEXT] * 3000),
@@ -91,9 +115,10 @@ def test_odd_rows(spark, model):
     assert extract_main_text(pages.limit(0), model).collect() == []
 
 
-def test_labels_decide_what_is_content(spark):
+@pytest.mark.parametrize("padding", [0, 300_000])
+def test_labels_decide_what_is_content(spark, padding):
     def page(word):
-        return f"<article><p>{FIRST}</p></article><aside><p>{word}</p></aside>"
+        return f"<article><p>{FIRST}</p></article>{' ' * padding}<aside><p>{word}</p></aside>"
 
     labelled = frame(spark, "html string, main_text string", [(page(word), word) for word in SECOND.split()])
     assert fit_content_model(labelled, n_layouts=0).main_texts(pa.array([page("new")])).to_pylist() == ["new"]
