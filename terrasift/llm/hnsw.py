@@ -14,7 +14,7 @@ from terrasift.llm.hashing import ramps
 NO_NODE = -1
 
 # Walks that advance together, and how many of its best unexplored nodes each explores per step.
-_WAVE = 256
+WAVE = 256
 _EXPLORED_PER_STEP = 4
 
 
@@ -32,12 +32,15 @@ class Graph:
         self.slots = np.full(self.n_slots.sum(), NO_NODE, np.int32) if slots is None else slots
         self.levels = levels
         self._first_slots = np.cumsum(self.n_slots) - self.n_slots
+        # Per walk and node, the stamp of the last search that met it. The last column stands for NO_NODE.
+        self._met = np.zeros((WAVE, len(vectors) + 1), np.uint8)
+        self._stamp = 0
 
     def build(self, beam: int) -> None:
         """Insert all nodes, in waves that are never larger than the graph so far."""
         done = 1
         while done < len(self.vectors):
-            wave = np.arange(done, min(done + min(done, _WAVE), len(self.vectors)))
+            wave = np.arange(done, min(done + min(done, WAVE), len(self.vectors)))
             entries = np.zeros((len(wave), 1), np.int32)
             for layer in range(self.levels[0], -1, -1):
                 joining = wave[self.levels[wave] >= layer]
@@ -47,7 +50,7 @@ class Graph:
             done += len(wave)
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each query the best ``beam`` nodes found, in no order and padded with ``NO_NODE``."""
+        """For each of at most ``WAVE`` queries the best ``beam`` nodes found, in no order, padded with ``NO_NODE``."""
         queries = _single_precision(queries, np.abs(queries).max(axis=1, keepdims=True))
         entries = np.zeros((len(queries), 1), np.int32)
         for layer in range(self.levels[0], -1, -1):
@@ -69,17 +72,17 @@ class Graph:
         nodes = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
         scores = self._scores(queries, nodes)
         is_open = nodes != NO_NODE
-        # The last column stands for NO_NODE.
-        seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
-        seen[:, NO_NODE] = True
-        np.put_along_axis(seen, nodes, True, axis=1)
+        # A new stamp takes the place of clearing the table, so that a search does not cost more in a larger graph.
+        met, stamp = self._met, self._next_stamp()
+        met[:, NO_NODE] = stamp
+        np.put_along_axis(met[: len(nodes)], nodes, stamp, axis=1)
 
         while len(walks := np.flatnonzero(is_open.any(axis=1))):
             reached = []
             for place in _best(np.where(is_open[walks], scores[walks], -np.inf), _EXPLORED_PER_STEP).T:
                 around = self.slots[self._places(np.maximum(nodes[walks, place], 0), layer)]
-                around[seen[walks[:, None], around] | ~is_open[walks, place, None]] = NO_NODE
-                seen[walks[:, None], around] = True
+                around[(met[walks[:, None], around] == stamp) | ~is_open[walks, place, None]] = NO_NODE
+                met[walks[:, None], around] = stamp
                 is_open[walks, place] = False
                 reached.append(around)
             fresh = np.sort(np.hstack(reached), axis=1)
@@ -91,6 +94,12 @@ class Graph:
             is_open[walks] = np.take_along_axis(np.hstack([is_open[walks], fresh != NO_NODE]), kept, axis=1)
         return nodes
 
+    def _next_stamp(self) -> int:
+        if self._stamp == np.iinfo(self._met.dtype).max:
+            self._met[:] = self._stamp = 0
+        self._stamp += 1
+        return self._stamp
+
     def _insert(self, wave: np.ndarray, found: np.ndarray, layer: int) -> None:
         """Link each new node to ``degree`` of the nodes found or inserted just before it, and those back to it."""
         candidates = np.hstack([found, np.where(wave < wave[:, None], wave, NO_NODE)])
@@ -104,7 +113,7 @@ class Graph:
         offers = np.full((len(targets), counts.max()), NO_NODE, np.int32)
         offers[np.repeat(np.arange(len(targets)), counts), ramps(counts)] = wave[rows[order]]
         # Targets with like numbers of offers are handled together, so that one hub does not widen all the arrays.
-        for part in np.array_split(np.argsort(counts), -(-len(targets) // _WAVE)):
+        for part in np.array_split(np.argsort(counts), -(-len(targets) // WAVE)):
             places = self._places(targets[part], layer)
             candidates = np.sort(np.hstack([self.slots[places], offers[part, : counts[part].max()]]), axis=1)[:, ::-1]
             room = places.shape[1]

@@ -1,18 +1,21 @@
 """Approximate nearest neighbours by inner product: one small-world graph per shard, and a merge of their answers.
 
-Rows are dealt to shards by a hash of their id, so shards are even however the vectors cluster. Each task holds one
-shard and one block of queries, both of bounded size; nothing is broadcast or collected.
+Rows are dealt to shards by a hash of their id, so shards are even however the vectors cluster. A search moves each
+shard once, to a task that holds it while all queries stream past; nothing is broadcast or collected.
 
 Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id is null, or its
 vector is null, empty, zero, or holds a null or non-finite component. Of several rows with one id, that with the
-greatest vector counts. Vectors are compared only with those of the same length.
+greatest vector counts. Vectors are compared only with those of the same length. An empty table gives an empty index,
+and searching it, or searching for no queries, gives no rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +23,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.llm.hashing import Ragged, ramps
-from terrasift.llm.hnsw import NO_NODE, Graph, draw_levels
-from terrasift.llm.scratch import store
+from terrasift.llm.hnsw import NO_NODE, WAVE, Graph, draw_levels
+from terrasift.llm.scratch import store, store_step
 from terrasift.llm.workers import list_array, ship_library
 from terrasift.operators.ordering import top_rows
 
 _NODE = "dims int, shard int, node int, level int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
 _ANSWER = "query_id long, vec_id long, score double"
-_QUERIES_PER_WAVE = 256
+# A shard holds so many times the root of the table's rows, so a larger table has both more and larger shards.
+_SHARD_ROWS_PER_ROOT = 32
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``degree`` links per inserted node, chosen from ``build_beam`` candidates, in shards of about ``shard_rows``."""
+    """``degree`` links per inserted node, chosen from ``build_beam`` candidates.
+
+    Every query visits every shard, so fewer are better. They grow with the table up to ``shard_rows``, for which a task
+    needs about 1 KB and 40 bytes a dimension for each row.
+    """
 
     degree: int = 16
     build_beam: int = 64
-    shard_rows: int = 8192
+    shard_rows: int = 50_000
 
     def __post_init__(self):
         if not 2 <= self.degree <= self.build_beam or self.shard_rows < 1:
@@ -57,48 +65,48 @@ class NeighbourIndex:
         """Index every usable row. The shards depend on the data alone, not on the cluster."""
         ship_library(vectors.sparkSession)
         vectors = _usable(vectors)
-        n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
+        n_rows = vectors.count()
+        n_shards = max(1, math.isqrt(n_rows) // _SHARD_ROWS_PER_ROOT, math.ceil(n_rows / settings.shard_rows))
         shards = vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
         nodes = shards.groupBy("shard", "dims").applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)
         return cls(store(nodes))
 
-    def search(
-        self, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 16_384, tasks_per_pass: int = 4096
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = 128, visits_per_pass: int = 2**26) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own id; all of them if there are fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the given vectors in
         double precision. Ties go to the smaller ``vec_id``. A wider ``beam`` finds more of the true neighbours.
 
-        Every block of queries needs its own copy of the index. So blocks are answered in passes of at most
-        ``tasks_per_pass`` tasks, or else of one block, and the copies of a pass are freed before the next begins.
+        Every shard needs its own copy of the queries. So shards are searched in passes of about ``visits_per_pass``
+        such rows, or else of one shard, and only the best answers so far outlast a pass.
         """
-        ship_library(queries.sparkSession)
+        spark = queries.sparkSession
+        ship_library(spark)
         queries = _usable(queries)
         n_shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
-        n_blocks = max(1, math.ceil(queries.count() / block_rows))
-        at_once = max(1, tasks_per_pass // n_shards)
-        answers = []
-        for first in range(0, n_blocks, at_once):
-            count = min(at_once, n_blocks - first)
-            asked = queries.withColumn("block", _dealt(n_blocks) - first).where(F.col("block").between(0, count - 1))
-            answers.append(store(self._answer(asked, count, n_shards, k, beam)))
-        return reduce(DataFrame.union, answers)
-
-    def _answer(self, queries: DataFrame, n_blocks: int, n_shards: int, k: int, beam: int) -> DataFrame:
-        """Search every shard for every ``block`` of ``queries``, and merge what the shards found."""
-
-        def by_task(rows: DataFrame, repeated_for: str, times: int):
-            rows = rows.withColumn(repeated_for, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
-            rows = rows.withColumn("task", F.col("block") * n_shards + F.col("shard"))
-            return rows.repartitionById(n_shards * n_blocks, "task").groupBy("task", "dims")
-
-        blocks = by_task(queries, "shard", n_shards)
-        found = blocks.cogroup(by_task(self.nodes, "block", n_blocks)).applyInArrow(
-            lambda asked, nodes: _search_shard(asked, nodes, k, max(beam, k + 1)), _ANSWER
+        at_once = max(1, visits_per_pass // max(queries.count(), 1))
+
+        def nearest(shards: range) -> DataFrame:
+            if len(shards) <= at_once:
+                found = self._visit(shards, queries, k, max(beam, k + 1))
+            else:
+                halves = shards[: len(shards) // 2], shards[len(shards) // 2 :]
+                found = DataFrame.union(*(store_step(spark, partial(nearest, half)).drop("rank") for half in halves))
+            best = top_rows(found, [F.desc("score"), F.asc("vec_id")], k, ["query_id"])
+            return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+        return store_step(spark, partial(nearest, range(n_shards)))
+
+    def _visit(self, shards: range, queries: DataFrame, k: int, beam: int) -> DataFrame:
+        """What each of the ``shards`` finds for each query. A task reads a graph's nodes first, then its queries."""
+        visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(shards[0]), F.lit(shards[-1]))))
+        return (
+            self.nodes.where(F.col("shard").between(shards[0], shards[-1]))
+            .unionByName(visits, allowMissingColumns=True)
+            .repartitionById(len(shards), F.col("shard") - shards[0])
+            .sortWithinPartitions("shard", "dims", F.asc_nulls_last("node"))
+            .mapInArrow(partial(_answer_queries, k, beam), _ANSWER)
         )
-        nearest = top_rows(found, [F.desc("score"), F.asc("vec_id")], k, ["query_id"])
-        return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -145,17 +153,36 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     )
 
 
-def _search_shard(queries: pa.Table, nodes: pa.Table, k: int, beam: int) -> pa.Table:
-    answers = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not len(nodes):
-        return answers[0]
-    nodes = nodes.sort_by("node")
-    vectors, ids, slots = _matrix(nodes), _lists(nodes, "vec_ids"), _lists(nodes, "neighbours")
-    levels = nodes["level"].to_numpy()
-    graph = Graph(vectors, levels, slots.lengths[0] // (levels[0] + 2), slots.values)
+def _answer_queries(k: int, beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    loaded = shard = None
+    for (*graph, is_query), runs in groupby(_runs(batches), lambda run: run[0]):
+        tables = (table for _, table in runs)
+        if not is_query:
+            loaded, shard = graph, _Shard(pa.concat_tables(tables))
+        elif graph == loaded:
+            for table in tables:
+                yield from (shard.answer(table.slice(start, WAVE), k, beam) for start in range(0, len(table), WAVE))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Table]]:
+    """The batches, cut wherever the shard, the vectors' length or the kind of row changes, each with those three."""
+    for batch in batches:
+        keys = np.column_stack([batch["shard"], batch["dims"], batch["node"].is_null()])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)).tolist()
+        for start, end in pairwise([*starts, len(batch)]):
+            yield keys[start].tolist(), pa.Table.from_batches([batch[start:end]])
+
+
+class _Shard:
+    """The graph of some ``nodes``, which are in order."""
+
+    def __init__(self, nodes: pa.Table):
+        self._vectors, self._ids = _matrix(nodes), _lists(nodes, "vec_ids")
+        levels, slots = nodes["level"].to_numpy(), _lists(nodes, "neighbours")
+        self._graph = Graph(self._vectors, levels, slots.lengths[0] // (levels[0] + 2), slots.values)
 
-    for start in range(0, len(queries), _QUERIES_PER_WAVE):
-        wave = queries.slice(start, _QUERIES_PER_WAVE)
+    def answer(self, wave: pa.Table, k: int, beam: int) -> pa.RecordBatch:
+        vectors, ids, graph = self._vectors, self._ids, self._graph
         asked, query_ids = _matrix(wave), wave["vec_id"].to_numpy()
         found = graph.search(asked, beam)
         query, node = np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
@@ -168,5 +195,4 @@ def _search_shard(queries: pa.Table, nodes: pa.Table, k: int, beam: int) -> pa.T
         order = np.lexsort((vec_id, -score, query))
         order = order[(vec_id != query_ids[query])[order]]
         best = order[ramps(np.bincount(query[order])) < k]
-        answers.append(pa.table({"query_id": query_ids[query[best]], "vec_id": vec_id[best], "score": score[best]}))
-    return pa.concat_tables(answers)
+        return pa.record_batch({"query_id": query_ids[query[best]], "vec_id": vec_id[best], "score": score[best]})

@@ -8,7 +8,7 @@ import pytest
 from terrasift.llm import jobs
 from terrasift.llm.hnsw import NO_NODE, Graph, draw_levels
 from terrasift.llm.neighbours import GraphSettings, NeighbourIndex
-from tests.helpers import frame, tuples
+from tests.helpers import frame, session_settings, tuples
 from tests.llm.corpora import stored, with_clashing_columns
 from tests.llm.definitions import nearest_ids
 
@@ -34,17 +34,18 @@ def test_a_graph_has_layers_and_finds_neighbours_among_clusters_of_unequal_lengt
     assert np.mean([np.isin(*pair).mean() for pair in zip(true, graph.search(vectors[:200], 128))]) >= 0.9
 
 
-def test_shards_and_query_blocks_merge_even_if_a_third_of_the_vectors_are_equal(spark):
+def test_many_shards_and_passes_merge_even_if_a_third_of_the_vectors_are_equal(spark):
     matrix = np.random.default_rng(1).normal(size=(2400, 32))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     table = frame(spark, VECTORS, vectors.items())
-    index = NeighbourIndex.build(table, GraphSettings(shard_rows=800))
+    index = NeighbourIndex.build(table, GraphSettings(shard_rows=200))
     assert sorted(tuples(index.nodes.selectExpr("explode(vec_ids)"))) == [(vec_id,) for vec_id in vectors]
-    found = sorted(index.search(table.where("vec_id % 20 = 0"), 20, block_rows=50).collect())
+    found = sorted(index.search(table.where("vec_id % 20 = 0"), 20).collect())
     assert recall(found, vectors, 20) >= 0.95
     assert [row.vec_id for row in found[:20]] == list(range(3, 63, 3))
-    in_two_passes = index.search(table.where("vec_id % 20 = 0"), 20, block_rows=50, tasks_per_pass=6)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        in_two_passes = index.search(table.where("vec_id % 20 = 0"), 20, visits_per_pass=6 * 120)
     assert sorted(in_two_passes.collect()) == found
 
 
