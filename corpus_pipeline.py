@@ -3,6 +3,9 @@
 A stage takes a session, the documents that the stage before it kept, and the folder with the other tables. All but
 the last return the columns that they were given. Null ids and repeated rows are treated as ``terrasift.llm``
 describes, and an empty table passes through every stage.
+
+Deleting repeated lines can hide a near copy or a benchmark item. So the two stages after it judge each document both as
+it now is and as it stands in the folder's ``documents``.
 """
 
 from __future__ import annotations
@@ -13,11 +16,12 @@ from pyspark.sql import functions as F
 from terrasift.cli import main
 from terrasift.llm import bpe
 from terrasift.llm.decontamination import drop_contaminated
-from terrasift.llm.documents import whole_text
+from terrasift.llm.documents import unused_name, whole_text
 from terrasift.llm.jobs import fit_on_labels
 from terrasift.llm.line_dedup import strip_repeated_lines
 from terrasift.llm.near_dedup import drop_near_duplicates
 from terrasift.llm.quality import keep_quality
+from terrasift.llm.remainders import drop_remainders_of_copies, drop_remainders_of_leaks
 from terrasift.llm.scratch import store_step
 from terrasift.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from terrasift.sources.tables import read_table
@@ -29,25 +33,28 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs and recount ``n_chars``. A document that consists of such copies goes."""
-    return strip_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Delete later copies of line runs and recount ``n_chars`` (null: 0). A document of nothing but copies goes."""
+    return strip_repeated_lines(docs).withColumn("n_chars", F.length(whole_text()).cast("bigint"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Texts without words are no copies of each other."""
-    return drop_near_duplicates(docs)
+    return drop_remainders_of_copies(drop_near_duplicates(docs), read_table(spark, sf_dir, DOCUMENTS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
+    originals, benchmark = (read_table(spark, sf_dir, table) for table in (DOCUMENTS, BENCHMARK))
+    return drop_contaminated(drop_remainders_of_leaks(docs, originals, benchmark), benchmark)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` (null: empty) by ``token_ids`` and ``n_tokens``; ``round_trips`` says that they decode to it."""
-    tokenised = bpe.round_trip(docs, bpe.Vocabulary())
+    # A caller's own column ``decoded`` steps aside for that of the round trip.
+    own = {name: unused_name(docs, "_decoded") for name in docs.columns if name.lower() == "decoded"}
+    tokenised = bpe.round_trip(docs.withColumnsRenamed(own), bpe.Vocabulary())
     checks = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": F.col("decoded") == whole_text()}
-    return tokenised.withColumns(checks).drop("text", "decoded")
+    return tokenised.withColumns(checks).drop("text", "decoded").withColumnsRenamed(dict(map(reversed, own.items())))
 
 
 STAGES = [
