@@ -1,5 +1,7 @@
 """Each stage of the pipeline acts on what the one before it kept. The texts, junk included, are made up."""
 
+import pytest
+
 import corpus_pipeline
 from terrasift import filesystem
 from terrasift.llm import bpe
@@ -13,7 +15,13 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     clean = {doc_id: writer.prose(writer.rng.randint(3, 40)) for doc_id in range(600)}
     clean[1] = writer.prose(12).replace("\n", " ")
     item, own_part = writer.words(30), writer.prose(10)
+    question, answer = writer.words(25), writer.words(25)
+    clean[3] = "\n".join(writer.prose(6).replace("\n", " ") for _ in range(6))
+    clean[4] = f"{writer.prose(8)}\n{question}"
     doomed = [
+        # Once their repeated lines are gone, these two no longer show what they were.
+        writer.edited(clean[3], 5, 200),
+        f"{writer.prose(8)}\n{question}\n{answer}",
         *(text.upper().replace(" ", "!! ") for text in list(clean.values())[:90]),
         None,
         "",
@@ -25,7 +33,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "'web' AS source", "bigint(NULL) AS n_chars")
     with_clashing_columns(docs).write.parquet(f"{tmp_path}/documents.parquet")
     write_rows(tmp_path, LABELS, [{"doc_id": doc_id, "quality": 1} for doc_id in [*range(0, 600, 2), 0, None]] + [{}])
-    write_rows(tmp_path, BENCHMARK, [{"item_id": 1, "text": item}])
+    write_rows(tmp_path, BENCHMARK, [{"item_id": 1, "text": item}, {"item_id": 2, "text": f"{question} {answer}"}])
 
     inputs = []
 
@@ -47,6 +55,23 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     assert_own_columns_survive(found)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_odd_rows_and_ignores_other_texts_under_their_ids(spark, tmp_path, name):
+    writer = Writer(14)
+    item = writer.words(20)
+    write_rows(tmp_path, DOCUMENTS, [{"doc_id": doc_id, "text": item} for doc_id in range(5)])
+    write_rows(tmp_path, BENCHMARK, [{"item_id": 1, "text": item}])
+    write_rows(tmp_path, LABELS, [])
+    texts = {1: None, 2: "", 3: writer.words(100_000), 4: item[:60], None: writer.words(30)}
+    docs = with_clashing_columns(documents(spark, texts.items())).selectExpr("*", "0L AS n_chars", "7 AS decoded")
+    found = {row.doc_id: row for row in dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()}
+    assert set(found) == {key for key, text in texts.items() if text or name != "quality_classifier"}
+    assert_own_columns_survive(list(found.values()))
+    for key, row in found.items():
+        assert row.decoded == 7 and (row.round_trips if name == "bpe_encoding" else row.text == texts[key])
+        assert row.n_chars == (len(texts[key] or "") if name == "line_dedup" else 0)
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     for table in (DOCUMENTS, LABELS, BENCHMARK):
         write_rows(tmp_path, table, [])
