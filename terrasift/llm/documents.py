@@ -53,15 +53,14 @@ def join_results(docs: DataFrame, found: DataFrame, results: Callable[[Column],
     return joined.withColumns(results(F.col(name))).drop(name)
 
 
-def hash_sample(rows: DataFrame, size: int, reduced: Column | None = None) -> DataFrame:
+def hash_sample(rows: DataFrame, size: int, by: str | None = None) -> DataFrame:
     """At most ``size`` distinct rows: those of lowest hash, whatever their order and partitions.
 
-    A filter first passes few more than those. ``reduced``, if given, then stands in for a row's columns.
+    ``by`` names a column that is such a 64-bit hash already. A filter first passes few more than the rows wanted.
     """
-    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    draw = (F.col(by) if by else F.xxhash64(*rows.columns)) / 2.0**64 + 0.5
     drawn = rows.where(draw <= 1.25 * size / max(rows.count(), 1))
-    kept = drawn.select(draw.alias("_draw"), "*" if reduced is None else reduced)
-    return kept.distinct().orderBy("_draw").limit(size).drop("_draw")
+    return drawn.withColumn("_draw", draw).distinct().orderBy("_draw").limit(size).drop("_draw")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

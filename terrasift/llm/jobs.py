@@ -1,8 +1,12 @@
-"""Each corpus operator applied to its whole table, with production settings: ``python -m terrasift.llm --help``."""
+"""Each corpus operator applied to its whole table, with production settings: ``python -m terrasift.llm --help``.
+
+A job with the option ``model_path`` applies the model in that file, and fits and saves one if the file is absent.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from terrasift.llm.minhash import MinHash
 from terrasift.llm.near_dedup import DOCUMENT_MINHASH, near_duplicate_groups
 from terrasift.llm.neighbours import GraphSettings, NeighbourIndex
 from terrasift.llm.part_enum import PartEnum
+from terrasift.llm.saved_models import load_or_fit
 from terrasift.llm.scratch import store
 from terrasift.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from terrasift.sources.tables import read_table
@@ -37,18 +42,30 @@ __all__ = [
 ]
 
 
-def extract_pages(spark: SparkSession, data_dir: str, sample_pages: int = html_extraction.SAMPLE_PAGES) -> DataFrame:
+def extract_pages(
+    spark: SparkSession, data_dir: str, sample_pages: int = html_extraction.SAMPLE_PAGES, model_path: str | None = None
+) -> DataFrame:
     """The main text of every page, by a model trained on stock layouts and on pages whose markup labels them."""
     pages = read_table(spark, data_dir, PAGES)
-    model = html_extraction.fit_content_model(html_extraction.label_by_markup(pages, sample_pages), sample_pages)
+
+    def fit() -> html_extraction.ContentModel:
+        return html_extraction.fit_content_model(html_extraction.label_by_markup(pages, sample_pages), sample_pages)
+
+    model = load_or_fit(spark, model_path, html_extraction.ContentModel, fit)
     extracted = html_extraction.extract_main_text(pages, model)
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def classify_quality(spark: SparkSession, data_dir: str, sample_rows: int = quality.SAMPLE_ROWS) -> DataFrame:
+def classify_quality(
+    spark: SparkSession, data_dir: str, sample_rows: int = quality.SAMPLE_ROWS, model_path: str | None = None
+) -> DataFrame:
     """Score every document for quality. The labels of a third of them are held out, for measuring the model."""
     docs = read_table(spark, data_dir, DOCUMENTS)
-    model = fit_on_labels(docs, read_table(spark, data_dir, LABELS), sample_rows)
+
+    def fit() -> quality.QualityModel:
+        return fit_on_labels(docs, read_table(spark, data_dir, LABELS), sample_rows)
+
+    model = load_or_fit(spark, model_path, quality.QualityModel, fit)
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -159,6 +176,7 @@ def whiten_embeddings(
     data_dir: str,
     n_components: int = whitening.N_COMPONENTS,
     grid: whitening.Grid = whitening.Grid(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """One row for each usable vector and leading component, from 1, with figures that show how good the fit is.
 
@@ -166,7 +184,8 @@ def whiten_embeddings(
     is from the identity. ``deviation`` is null where it exceeds 64 bits; ``wide_deviation`` still holds it then.
     """
     vectors = read_table(spark, data_dir, EMBEDDINGS)
-    model = whitening.fit_whitening(vectors, n_components, grid)
+    fit = partial(whitening.fit_whitening, vectors, n_components, grid)
+    model = load_or_fit(spark, model_path, whitening.Whitening, fit)
     rows = store(whitening.whiten(vectors, model).drop("embedding"))
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
         "vec_id",

@@ -1,8 +1,12 @@
-"""Learning from positive and unlabelled rows by the non-negative risk estimator (Kiryo and others, 2017)."""
+"""Learning from positive and unlabelled rows by the non-negative risk estimator (Kiryo and others, 2017).
+
+The unlabelled rows enter the risk only through their mean loss. A fit therefore starts from a sample of them, and is
+then refined with that loss and its slope over all rows, which take one pass for many steps (Johnson and Zhang, 2013).
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,6 +21,13 @@ MAX_CAUTION = 0.15
 WEIGHT_DECAY = 6e-3
 STEPS = 300
 RATE = 0.1
+REFINING_STEPS = 60
+REFINING_RATE = 0.02
+# The last feature measures novelty. No sample holds every kind of negative, so the weight of its highest ramp decays
+# towards this value and not towards zero: a row far stranger than the positives is doubted until the data vouch for it.
+NOVELTY_WEIGHT = -8.0
+# Losses are summed as whole multiples of this, so that their total does not depend on the order of the rows.
+LOSS_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -41,21 +52,46 @@ class PuModel:
         positive, unlabelled = _basis(positive, centres, spreads), _basis(unlabelled, centres, spreads)
         return cls(centres, spreads, _minimise_risk(positive, unlabelled, prior), prior)
 
+    def refined(self, positive: np.ndarray, sample: np.ndarray, mean_loss: np.ndarray) -> PuModel:
+        """Steps towards the minimum of the risk over all unlabelled rows, whose mean ``loss_totals`` is ``mean_loss``.
+
+        The ``sample`` of them only tells how loss and slope change on the way.
+        """
+        value, *slope = (mean_loss - self.loss_totals(sample) / len(sample)) * LOSS_UNIT
+        slope = np.array(slope, np.float32)
+        positive, sample = (_basis(rows, self.centres, self.spreads) for rows in (positive, sample))
+
+        def gradient(at: np.ndarray) -> np.ndarray:
+            missed = value + slope @ (at - self.weights), slope
+            return risk_gradient(at, positive, sample, self.prior, missed) + _decay(at)
+
+        return replace(self, weights=minimise(gradient, self.weights, REFINING_STEPS, REFINING_RATE))
+
+    def loss_totals(self, features: np.ndarray) -> np.ndarray:
+        """In ``LOSS_UNIT``s, the loss of taking all these rows for negatives, followed by its slope."""
+        basis = _basis(features, self.centres, self.spreads)
+        margins = (basis * self.weights).sum(axis=1).astype(np.float64)
+        terms = np.column_stack([np.logaddexp(0, margins), _logistic(margins)[:, None] * basis])
+        return np.rint(terms / LOSS_UNIT).astype(np.int64).sum(axis=0)
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         # Summed row by row: a matrix product may round a row differently depending on its place in the batch.
         return _logistic((_basis(features, self.centres, self.spreads) * self.weights).sum(axis=1))
 
 
-def risk_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def risk_gradient(
+    weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, missed: tuple = (0, 0)
+) -> np.ndarray:
     """The slope of prior * R+(P) + max(0, R-(U) - prior * R-(P)) under the logistic loss.
 
     R-(U) - prior * R-(P) is an unbiased estimate of the loss on the negatives, which nobody has labelled. If it falls
-    below zero the model has begun to memorise the positives, and the step raises it again.
+    below zero the model has begun to memorise the positives, and the step raises it again. ``missed`` is what the
+    given ``unlabelled`` rows lack of the true R-(U), and of its slope.
     """
     on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-    negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
+    negative_risk = np.logaddexp(0, on_unlabelled).mean() + missed[0] - prior * np.logaddexp(0, on_positive).mean()
     as_negative = prior * _logistic(on_positive) @ positive / len(positive)
-    negative_slope = _logistic(on_unlabelled) @ unlabelled / len(unlabelled) - as_negative
+    negative_slope = _logistic(on_unlabelled) @ unlabelled / len(unlabelled) + missed[1] - as_negative
     if negative_risk < 0:
         return -negative_slope
     return negative_slope - prior * _logistic(-on_positive) @ positive / len(positive)
@@ -115,9 +151,19 @@ def _scale(positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     positive, unlabelled = np.ascontiguousarray(positive), np.ascontiguousarray(unlabelled)
-    decay = np.full(positive.shape[1], WEIGHT_DECAY, positive.dtype)
-    decay[0] = 0
-    return minimise(lambda at: risk_gradient(at, positive, unlabelled, prior) + decay * at, 0 * decay, STEPS, RATE)
+    start = _resting_weights(positive.shape[1])
+    return minimise(lambda at: risk_gradient(at, positive, unlabelled, prior) + _decay(at), start, STEPS, RATE)
+
+
+def _resting_weights(size: int) -> np.ndarray:
+    return np.append(np.zeros(size - 1), NOVELTY_WEIGHT).astype(np.float32)
+
+
+def _decay(weights: np.ndarray) -> np.ndarray:
+    """The slope of the penalty on all weights but the constant's."""
+    slope = WEIGHT_DECAY * (weights - _resting_weights(len(weights)))
+    slope[0] = 0
+    return slope
 
 
 def _basis(features: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:

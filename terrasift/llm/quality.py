@@ -1,19 +1,19 @@
 """A quality classifier learned from trusted documents and unlabelled web text, with no examples of bad text.
 
-The model sees only statistics of a whole text, which mean the same in any language that is written with spaces.
-Its weights are fitted on bounded samples, with a class prior estimated from the whole corpus. It then scores every
-document without a shuffle.
+The model sees statistics of a whole text's form, which mean the same in any language that is written with spaces, and
+how many of its hashed letter trigrams are foreign to the trusted texts. Only the trusted texts are sampled. The class
+prior and the risk cover every unlabelled text, whose features are stored once for that. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
 import string
-import zlib
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +21,18 @@ from terrasift.llm.documents import hash_sample, unused_name
 from terrasift.llm.hashing import Ragged, hash_runs, is_space, shingles, spaced_words, text_bytes
 from terrasift.llm.pu_learning import PriorEstimator, PuModel
 from terrasift.llm.scratch import store
-from terrasift.llm.workers import kernel_column, list_array
+from terrasift.llm.workers import kernel_column, list_array, sum_batches
+from terrasift.workspace import scratch_scope
 
-# The most trusted texts, and the most unlabelled texts, on which a model is fitted.
+# The most trusted texts from which a model learns.
 SAMPLE_ROWS = 20_000
+# Passes over the features of all unlabelled texts, each of which corrects the fit by their exact loss.
+RISK_PASSES = 3
 THRESHOLD = 0.5
 # In a text of so many words, chance doubles the variance of its statistics.
 NOISY_WORDS = 50
+# Trigrams are foreign if they are among the rarest, which together make up this share of those in trusted texts.
+FOREIGN_SHARE = 0.002
 
 # Kinds of byte whose shares are features; all others form one more kind.
 _BYTE_KINDS = (
@@ -44,11 +49,16 @@ _BYTE_KINDS = (
     b"<>{}[]=_",
 )
 _KIND_OF_BYTE = np.array([[*(byte in kind for kind in _BYTE_KINDS), True].index(True) for byte in range(256)], np.uint8)
-N_FEATURES = len(_BYTE_KINDS) + 10
+N_FEATURES = len(_BYTE_KINDS) + 11
 
+_TRIGRAM_BITS = 18
+# Knuth's multiplier, and each byte of a letter in lower case; any other byte is 0.
+_TRIGRAM_MULTIPLIER = np.uint32(2654435761)
+_LETTER_OF_BYTE = np.frombuffer(bytes(range(256)).lower(), np.uint8) * (_KIND_OF_BYTE <= 1)
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text: its log word count, shares of kinds of byte, lengths of lines and words, and repetition."""
+
+def text_features(texts: pa.Array, is_foreign: np.ndarray) -> np.ndarray:
+    """Per text: log word count, shares of kinds of byte, lengths of lines and words, repetition, foreign trigrams."""
     text = text_bytes(texts)
     kinds = Ragged(_KIND_OF_BYTE.take(text.values), text.lengths)
     byte_shares = np.array([np.bincount(row, minlength=len(_BYTE_KINDS) + 1) / len(row) for row in kinds.lists()])
@@ -66,6 +76,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
         return (items.lengths - items.distinct().lengths) / np.maximum(items.lengths, 1)
 
     sizes = ends - starts
+    trigrams, in_word = _trigrams(text)
+    n_foreign, n_trigrams = (Ragged(flags, text.lengths).sums() for flags in (is_foreign[trigrams] & in_word, in_word))
     return np.column_stack(
         [
             np.log(n_words),
@@ -78,26 +90,23 @@ def text_features(texts: pa.Array) -> np.ndarray:
             repeated_share(words),
             repeated_share(shingles(words, 3)),
             repeated_share(lines),
+            n_foreign / np.maximum(n_trigrams, 1),
         ]
-    )
+    ).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A classifier, and the features of a typical trusted text."""
+    """A classifier, the features of a typical trusted text, and which hashes of trigrams are foreign."""
 
-    typical: np.ndarray
     classifier: PuModel
-
-    @classmethod
-    def fit(cls, trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-        typical = np.median(trusted, axis=0) if len(trusted) else np.zeros(N_FEATURES)
-        return cls(typical, PuModel.fit(_steadied(trusted, typical), _steadied(unlabelled, typical), prior))
+    typical: np.ndarray
+    is_foreign: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
         text = text_bytes(texts)
         is_blank = np.logical_and.reduceat(is_space(text.values), text.starts)
-        probabilities = self.classifier.probabilities(_steadied(text_features(texts), self.typical))
+        probabilities = self.classifier.probabilities(_steadied(text_features(texts, self.is_foreign), self.typical))
         return pa.array(np.where(is_blank, 0.0, probabilities))
 
 
@@ -110,18 +119,21 @@ def trusted_documents(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int
 def fit_quality_model(
     trusted: DataFrame, unlabelled: DataFrame, sample_rows: int = SAMPLE_ROWS, prior: float | None = None
 ) -> QualityModel:
-    """Fit on the ``text`` of at most ``sample_rows`` rows of each table.
-
-    Unless given, ``prior`` is estimated from all unlabelled texts, which takes one more pass over them.
+    """Fit on the ``text`` of at most ``sample_rows`` trusted rows, and of all unlabelled ones.
 
-    Samples are drawn by a hash of the text, so they do not depend on the order of rows, and copies of a text count
-    once. Texts without words are left out. With nothing to learn from, the model gives every text 0.5.
+    Unless given, ``prior`` is estimated from all unlabelled texts. The order of rows does not matter, copies of a text
+    count once, and texts without words are left out. With nothing to learn from, the model gives every text 0.5.
     """
-    positive, _ = _sampled_features(trusted, sample_rows)
-    sample, halves = _sampled_features(unlabelled, sample_rows)
-    if prior is None and len(positive) > 1 and 0 < halves.sum() < len(halves):
-        prior = _corpus_prior(unlabelled, positive, sample, halves)
-    return QualityModel.fit(positive, sample, prior)
+    with scratch_scope(trusted.sparkSession):
+        hashed = trusted.select("text", F.xxhash64("text").alias("hash"))
+        drawn = store(hash_sample(store(hashed.select("hash").distinct()), sample_rows, by="hash"))
+        trusted = store(hashed.join(F.broadcast(drawn), "hash").select("text").distinct())
+        is_foreign = _rarest(sum_batches(trusted, _trigram_counts, 1 << _TRIGRAM_BITS))
+        positive = _matrix(_feature_table(trusted, is_foreign).toArrow().sort_by("hash"))
+        typical = np.median(positive, axis=0) if len(positive) else np.zeros(N_FEATURES, np.float32)
+        corpus = store(_feature_table(unlabelled, is_foreign).distinct())
+        classifier = _fit_classifier(_steadied(positive, typical), corpus, typical, sample_rows, prior)
+    return QualityModel(classifier, typical, is_foreign)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
@@ -142,34 +154,64 @@ def _steadied(features: np.ndarray, typical: np.ndarray) -> np.ndarray:
     return np.hstack([log_words, (typical + trust * (features - typical))[:, 1:]])
 
 
-def _corpus_prior(docs: DataFrame, trusted: np.ndarray, sample: np.ndarray, halves: np.ndarray) -> float:
-    """The prior from a histogram of the scores of all distinct texts. Only their hashes and bins are shuffled."""
-    typical = np.median(trusted, axis=0)
-    estimator = PriorEstimator(_steadied(trusted, typical), _steadied(sample, typical), halves)
-    bins = kernel_column(docs.sparkSession, partial(_score_bins, estimator, typical), "text", pa.int32())
-    binned = docs.where(F.col("text").rlike(r"\S")).select(F.xxhash64("text"), bins.alias("bin"))
-    histogram = binned.distinct().groupBy("bin").count().toArrow()
-    return estimator.estimate(histogram["bin"].to_numpy(), histogram["count"].to_numpy())
+def _trigrams(text: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, the hash of the three from there on, and whether they all belong to letters."""
+    letters = np.pad(_LETTER_OF_BYTE.take(text.values), (0, 3))
+    three_bytes = np.ndarray(len(text.values), "<u4", letters, strides=(1,)) & np.uint32(0xFFFFFF)
+    is_letter = letters > 0
+    hashes = three_bytes * _TRIGRAM_MULTIPLIER >> np.uint32(32 - _TRIGRAM_BITS)
+    return hashes, is_letter[:-3] & is_letter[1:-2] & is_letter[2:-1]
+
+
+def _trigram_counts(batch: pa.RecordBatch) -> np.ndarray:
+    hashes, in_word = _trigrams(text_bytes(batch["text"]))
+    return np.bincount(hashes[in_word])
+
 
+def _rarest(counts: np.ndarray) -> np.ndarray:
+    ascending = np.sort(counts)
+    return counts < max(ascending[np.searchsorted(np.cumsum(ascending), FOREIGN_SHARE * counts.sum())], 1)
 
-def _score_bins(estimator: PriorEstimator, typical: np.ndarray, texts: pa.Array) -> pa.Array:
-    return pa.array(estimator.bins(_steadied(text_features(texts), typical), _halves(texts)))
 
+def _feature_table(docs: DataFrame, is_foreign: np.ndarray) -> DataFrame:
+    """The ``hash`` and the ``features`` of each text with words."""
+    features = kernel_column(docs.sparkSession, partial(_feature_lists, is_foreign), "text", pa.list_(pa.float32()))
+    return docs.where(F.col("text").rlike(r"\S")).select(F.xxhash64("text").alias("hash"), features.alias("features"))
 
-def _halves(texts: pa.Array) -> np.ndarray:
+
+def _feature_lists(is_foreign: np.ndarray, texts: pa.Array) -> pa.ListArray:
+    return list_array(text_features(texts, is_foreign).ravel(), np.full(len(texts), N_FEATURES))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows["features"]), np.float32).reshape(-1, N_FEATURES)
+
+
+def _halves(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """0 or 1 by content, so that a text lies in the same half in a sample as in the corpus."""
-    return np.array([zlib.crc32(data) % 2 for data in texts.cast(pa.binary()).fill_null(b"").to_pylist()], np.int64)
+    return rows["hash"].to_numpy() % 2
+
+
+def _fit_classifier(
+    positive: np.ndarray, corpus: DataFrame, typical: np.ndarray, start_rows: int, prior: float | None
+) -> PuModel:
+    """Start from a fit on ``start_rows`` of the ``corpus``, and go on to the minimum of the risk over all of it."""
+    drawn = hash_sample(corpus, start_rows, by="hash").toArrow()
+    sample, halves = _steadied(_matrix(drawn), typical), _halves(drawn)
+    if prior is None and len(positive) > 1 and 0 < halves.sum() < len(halves):
+        estimator = PriorEstimator(positive, sample, halves)
+        counts = sum_batches(corpus, partial(_score_histogram, estimator, typical), len(positive) + 1)
+        prior = estimator.estimate(np.arange(len(counts)), counts)
+    model, n_rows = PuModel.fit(positive, sample, prior), corpus.count()
+    for _ in range(RISK_PASSES if len(positive) and len(sample) else 0):
+        totals = sum_batches(corpus, partial(_loss_totals, model, typical), 1 + len(model.weights))
+        model = model.refined(positive, sample, totals / n_rows)
+    return model
 
 
-def _feature_lists(texts: pa.Array) -> pa.ListArray:
-    rows = np.column_stack([text_features(texts), _halves(texts)])
-    return list_array(rows.ravel(), np.full(len(texts), N_FEATURES + 1))
+def _score_histogram(estimator: PriorEstimator, typical: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return np.bincount(estimator.bins(_steadied(_matrix(batch), typical), _halves(batch)))
 
 
-def _sampled_features(docs: DataFrame, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features and the half of each sampled text."""
-    features = kernel_column(docs.sparkSession, _feature_lists, "text", pa.list_(pa.float64()))
-    of_words = F.when(F.col("text").rlike(r"\S"), features).alias("features")
-    lists = hash_sample(docs.select("text"), sample_rows, of_words).toArrow()["features"]
-    rows = lists.combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES + 1)
-    return rows[:, :-1], rows[:, -1].astype(np.int64)
+def _loss_totals(model: PuModel, typical: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return model.loss_totals(_steadied(_matrix(batch), typical))

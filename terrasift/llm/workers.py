@@ -100,6 +100,22 @@ def kernel_rows(
     return rows.mapInArrow(apply_kernel, schema)
 
 
+def sum_batches(rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The total, as ``size`` doubles, of the at most so many integers that ``kernel`` gives for each batch of rows.
+
+    They are added up exactly, so the result does not depend on how the rows are batched.
+    """
+    ship_library(rows.sparkSession)
+
+    def apply_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in map(kernel, batches):
+            yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts != 0]})
+
+    parts = rows.mapInArrow(apply_kernel, "place long, count long")
+    sums = parts.groupBy("place").agg(F.sum(F.col("count").cast("decimal(38)")).cast("double")).toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
+
+
 def map_numbers(
     spark: SparkSession, count: int, compute: Callable[[int], np.ndarray], element: pa.DataType
 ) -> list[np.ndarray]:

@@ -1,5 +1,7 @@
 """Positive-unlabelled learning, measured on rows whose labels it never saw."""
 
+import random
+import re
 import zlib
 
 import numpy as np
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from terrasift.llm import jobs, quality
 from terrasift.llm.documents import hash_sample
 from terrasift.llm.pu_learning import PuModel, risk_gradient
+from terrasift.llm.tables import DOCUMENTS
+from tests.helpers import write_rows
 from tests.llm.corpora import Writer, assert_own_columns_survive, documents, stored, with_clashing_columns
 
 
@@ -73,6 +77,42 @@ def test_the_prior_counts_each_text_outside_the_sample_once(spark):
     assert 0.3 <= quality.fit_quality_model(trusted, corpus.union(web), 400).classifier.prior <= 0.4
 
 
+def test_refining_a_fit_on_a_sample_reaches_the_fit_on_all_rows():
+    rng = np.random.default_rng(2)
+    positive, unlabelled = rng.normal(size=(1000, 3)), rng.normal(size=(5000, 3))
+    # The second kind of negative lies wholly outside the sample.
+    unlabelled[::5, 0] += 7
+    unlabelled[4500:, 1] += 7
+    sample, whole = unlabelled[:1000], PuModel.fit(positive, unlabelled, 0.6)
+    model = PuModel.fit(positive, sample, 0.6)
+    assert np.abs(model.probabilities(unlabelled) - whole.probabilities(unlabelled)).max() > 0.5
+    for _ in range(quality.RISK_PASSES):
+        model = model.refined(positive, sample, model.loss_totals(unlabelled) / len(unlabelled))
+    assert np.abs(model.probabilities(unlabelled) - whole.probabilities(unlabelled)).max() < 0.1
+
+
+def test_one_text_outside_the_sample_changes_the_weights(spark):
+    writer = Writer(13)
+    texts = documents(spark, enumerate(writer.prose(5) for _ in range(200)))
+    *others, last = texts.orderBy(F.xxhash64("text")).collect()
+    corpora = documents(spark, others), documents(spark, [*others, last])
+    one, other = (quality.fit_quality_model(texts, corpus, 50, prior=0.8).classifier.weights for corpus in corpora)
+    assert one.tolist() != other.tolist()
+
+
+def test_random_letters_are_rejected_though_the_corpus_holds_none(spark, learning_dir, tmp_path):
+    texts = stored(learning_dir, "documents", "doc_id", "text")
+    labels = stored(learning_dir, "labels", "doc_id", "quality")
+    good = [texts[doc_id] for doc_id, label in labels.items() if label and len(texts[doc_id].split()) >= 20]
+    # Gibberish in the shape of good texts, made up for the test.
+    rng = random.Random(0)
+    gibberish = [re.sub("[a-z]", lambda _: rng.choice("bcdfghjklmnpqrstvwxz"), text) for text in good]
+    write_rows(tmp_path, DOCUMENTS, [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(good + gibberish)])
+    jobs.classify_quality(spark, learning_dir, model_path=f"{tmp_path}/model.json")
+    predicted = jobs.classify_quality(spark, str(tmp_path), model_path=f"{tmp_path}/model.json").toPandas().predicted
+    assert predicted[: len(good)].mean() >= 0.99 and predicted[len(good) :].sum() == 0
+
+
 def test_with_nothing_to_learn_from_every_text_with_words_is_kept(spark):
     empty = documents(spark, [])
     model = quality.fit_quality_model(empty, empty)

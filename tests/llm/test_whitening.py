@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrasift.llm import jobs
 from terrasift.llm.exact_spectrum import characteristic_polynomial, isolate_root, leading_eigenpairs
+from terrasift.llm.saved_models import load_or_fit
 from terrasift.llm.tables import EMBEDDINGS
 from terrasift.llm.whitening import Grid, Whitening, fit_whitening, identity_error, whiten
 from tests.helpers import frame, write_rows
@@ -82,8 +83,8 @@ def test_odd_vectors_take_no_part_and_a_huge_mean_costs_no_precision(spark, tmp_
     model = fit_whitening(rows)
     assert (model.n, len(model.components)) == (50, 4)
     assert model == fit_whitening(embeddings(spark, good[::-1]).repartition(3))
-    model.save(spark, f"{tmp_path}/whitening.json")
-    assert Whitening.load(spark, f"{tmp_path}/whitening.json") == model
+    for fit in (lambda: model, pytest.fail):
+        assert load_or_fit(spark, f"{tmp_path}/whitening.json", Whitening, fit) == model
 
     whitened = whiten(rows, model)
     found = whitened.orderBy("vec_id").collect()
