@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrasift.llm.scratch import store
+
 _LAST_ID = 2**63 - 1
 
 
@@ -53,6 +55,22 @@ def join_results(docs: DataFrame, found: DataFrame, results: Callable[[Column],
     return joined.withColumns(results(F.col(name))).drop(name)
 
 
+def excerpts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and ``text`` for each ``node`` of ``wanted``, whose ``key`` names a ``doc`` and byte offsets in it."""
+
+    def cut_out(data: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("text", bytes_between(data, at["start"], at["end"])))
+
+    places = F.collect_list(F.struct("node", "key.start", "key.end")).alias("wanted")
+    by_document = store(wanted.groupBy("key.doc").agg(places)).hint("shuffle_hash")
+    cut = keyed.join(by_document, "doc").select(F.inline(bind(F.col("text").cast("binary"), cut_out)))
+    return cut.select("node", "text")
+
+
+def bytes_between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start).cast("string")
+
+
 def hash_sample(rows: DataFrame, size: int, by: str | None = None) -> DataFrame:
     """At most ``size`` distinct rows: those of lowest hash, whatever their order and partitions.
 

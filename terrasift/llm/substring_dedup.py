@@ -3,7 +3,7 @@
 Paragraphs are clustered by MinHash banding, exact Jaccard similarity and connected components; consecutive short
 lines are joined into paragraphs for this. That cannot see a passage pasted into the middle of a much longer paragraph.
 So every run of a paragraph's least length is bucketed by a MinHash too, wherever the line breaks fall, and compared
-within its bucket (``word_runs``).
+within its bucket (``word_runs``). A passage that is both pasted and edited is left to ``edited_passages``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrasift.llm.documents import bind, document_key, join_results
+from terrasift.llm.documents import bind, bytes_between, document_key, excerpts, join_results
+from terrasift.llm.edited_passages import edited_passages
 from terrasift.llm.minhash import SIGNATURE, MinHash
 from terrasift.llm.scratch import store, store_step
 from terrasift.llm.similarity import similar_groups
@@ -35,15 +36,17 @@ _PARAGRAPH = pa.schema({"start": pa.int32(), "end": pa.int32(), **{field.name: f
 def repeated_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, window_words: int = WINDOW_WORDS, minhash: MinHash = PARAGRAPH_MINHASH
 ) -> DataFrame:
-    """The paragraphs and runs of words whose cluster spans several ``doc_id``s.
+    """The paragraphs and passages whose cluster spans several ``doc_id``s, merged where they overlap.
 
     Returns ``doc``, the UTF-8 byte offsets ``start`` and ``end``, and the cluster's lowest id as ``source_id``.
     """
     hasher = RunHasher(min_words, min(window_words, min_words))
     keyed = docs.select(document_key().alias("doc"), "text")
-    similar = store_step(docs.sparkSession, partial(_similar_paragraphs, keyed, min_words, minhash))
-    equal = store_step(docs.sparkSession, partial(shared_runs, keyed, hasher))
-    return similar.unionByName(equal).distinct()
+    step = partial(store_step, docs.sparkSession)
+    similar = step(partial(_similar_paragraphs, keyed, min_words, minhash))
+    known = step(lambda: _merged(similar.unionByName(step(partial(shared_runs, keyed, hasher)))))
+    edited = step(partial(edited_passages, keyed, known.where("doc.id != source_id"), min_words, minhash))
+    return _merged(known.unionByName(edited))
 
 
 def remove_repeated_passages(
@@ -54,26 +57,18 @@ def remove_repeated_passages(
     - A paragraph goes whole if a chain of near copies leads from it to such a document. It has at least
       ``min_words`` words, and is a line, a whole stretch of shorter lines, or a block of these between blank lines.
     - Any run of at least ``min_words`` words that such a document holds goes, from its first word to its last.
-      Outside those paragraphs, a shorter run never does. ``window_words`` affects only the cost of finding them.
+      ``window_words`` affects only the cost of finding them.
+    - A stretch of that length goes in the same way if it is a near copy of one in such a document. Outside all of
+      these, a shorter run never does.
 
     Repeats within one ``doc_id`` stay. Adds ``shares_passage``, which is true for the earliest holder too,
     ``n_bytes_removed`` and ``removed_spans``: ``start`` and ``end`` as UTF-8 byte offsets in the old text, and the
     ``source_doc_id`` of an earlier holder. A text that loses nothing, null included, is unchanged.
     """
     passages = repeated_passages(docs, min_words, window_words, minhash)
-    in_order = Window.partitionBy("doc", "is_copy").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_doc_id"))
-    found = store(
-        passages.withColumn("is_copy", F.col("doc.id") != F.col("source_id"))
-        .repartition("doc")
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("number", F.count_if("opens").over(in_order))
-        .groupBy("doc", "is_copy", "number")
-        .agg(span.alias("span"))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("is_copy"), F.col("span")))).alias("spans"))
-    )
+    span = F.struct("start", "end", F.col("source_id").alias("source_doc_id"))
+    copies = F.collect_list(F.when(F.col("doc.id") != F.col("source_id"), span))
+    found = store(passages.groupBy("doc").agg(F.sort_array(copies).alias("spans")))
 
     def results(row: Column) -> dict[str, Column]:
         spans = F.coalesce(row["spans"], F.array())
@@ -87,29 +82,33 @@ def remove_repeated_passages(
     return join_results(docs, found, results)
 
 
-def _similar_paragraphs(keyed: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        def cut_out(data: Column) -> Column:
-            return F.transform("wanted", lambda at: at.withField("text", _between(data, at["start"], at["end"])))
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the overlapping spans of a document, keeping those of which it is the source apart from its copies."""
+    in_order = Window.partitionBy("doc", "is_copy").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.distinct()
+        .withColumn("is_copy", F.col("doc.id") != F.col("source_id"))
+        .repartition("doc")
+        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy("doc", "is_copy", "number")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+        .drop("is_copy", "number")
+    )
 
-        places = F.collect_list(F.struct("node", "key.start", "key.end")).alias("wanted")
-        by_document = store(wanted.groupBy("key.doc").agg(places)).hint("shuffle_hash")
-        return keyed.join(by_document, "doc").select(F.inline(bind(F.col("text").cast("binary"), cut_out)))
 
+def _similar_paragraphs(keyed: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     signed = kernel_rows(keyed, partial(_signed_paragraphs, min_words, minhash), _PARAGRAPH)
     signed = signed.select(F.struct("doc", "start", "end").alias("key"), *SIGNATURE.names)
-    clusters = similar_groups(signed, texts_of, minhash)
+    clusters = similar_groups(signed, partial(excerpts, keyed), minhash)
     return clusters.where("first.doc.id != last.doc.id").select("key.*", F.col("first.doc.id").alias("source_id"))
 
 
-def _between(data: Column, start: Column, end: Column) -> Column:
-    return F.substring(data, start + 1, end - start).cast("string")
-
-
 def _without_spans(spans: Column) -> Column:
     def gaps(data: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
-        return F.zip_with(starts, ends, lambda start, end: _between(data, start, end))
+        return F.zip_with(starts, ends, lambda start, end: bytes_between(data, start, end))
 
     remainder = F.array_join(bind(F.col("text").cast("binary"), gaps), "")
     return F.when(F.size(spans) > 0, remainder).otherwise(F.col("text"))

@@ -6,10 +6,11 @@ from itertools import pairwise, takewhile
 
 import pytest
 
+from terrasift.llm import jobs
 from terrasift.llm.line_dedup import remove_repeated_lines
 from terrasift.llm.suffix_array import suffix_array
 from tests.helpers import frame
-from tests.llm.corpora import assert_own_columns_survive, documents, with_clashing_columns
+from tests.llm.corpora import assert_own_columns_survive, documents, stored, with_clashing_columns
 from tests.llm.definitions import without_repeated_lines
 
 LONG = "a line that is long enough to count as a run all by itself"
@@ -95,5 +96,11 @@ def test_a_corpus_in_which_no_line_repeats_is_unchanged(spark):
     assert [(row.doc_id, row.text) for row in found] == rows
 
 
+def test_the_job_matches_the_definition_on_the_samples(spark, sample_dir):
+    texts = stored(sample_dir, "documents", "doc_id", "text").values()
+    found = jobs.dedup_lines(spark, sample_dir).orderBy("doc_id").collect()
+    assert [row.text for row in found] == without_repeated_lines(texts)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

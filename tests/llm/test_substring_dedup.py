@@ -1,10 +1,14 @@
 """Repeated paragraphs and passages are cut from later documents, and nothing else is."""
 
+from collections import defaultdict
+
 import pytest
 
-from terrasift.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import Writer, assert_own_columns_survive, documents, with_clashing_columns
-from tests.llm.definitions import runs_of, words_of, words_outside_earlier_runs
+from terrasift.llm import jobs
+from terrasift.llm.documents import document_key
+from terrasift.llm.substring_dedup import PARAGRAPH_MINHASH, _similar_paragraphs, remove_repeated_passages
+from tests.llm.corpora import Writer, assert_own_columns_survive, documents, stored, with_clashing_columns
+from tests.llm.definitions import lowest_linked, runs_of, words_of, words_outside_earlier_runs
 
 writer = Writer(5)
 PARAGRAPH, PASSAGE, SHORT, OWN = writer.words(200), writer.words(50), writer.words(49), writer.words(60)
@@ -97,5 +101,49 @@ def test_overlapping_and_periodic_excerpts_lose_just_the_runs_seen_before(spark,
         assert (words_of(row.text), row.shares_passage) == (expected[row.doc_id], bool(runs[row.doc_id] & others))
 
 
+def test_edited_passages_inside_longer_paragraphs_go_and_their_surroundings_stay(spark):
+    author = Writer(15)
+    rows, expected = [], {}
+    for doc_id in range(100):
+        passage, before, after = author.words(200), f"{author.words(300)} <𝒜", f"é> {author.words(300)}"
+        places = [author.rng.randrange(at - 4, at + 4) for at in (40, 80, 120, 160)]
+        rewritten = f"{author.words(99)} {author.edited(passage, *range(10, 200, 20))}"
+        rows += [(doc_id, f"{author.words(300)} {passage} {author.words(300)}"), (doc_id + 200, rewritten)]
+        rows += [(doc_id + 100, f"{before} {author.edited(passage, *places)} {after}")]
+        expected[doc_id + 100] = f"{before}  {after}"
+    found = dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect())
+    assert sum(found[doc_id] == text for doc_id, text in expected.items()) >= 90
+    assert all(found[doc_id] == text for doc_id, text in rows if doc_id not in expected)
+
+
+def test_paragraphs_cluster_as_a_comparison_of_all_pairs_has_them(spark):
+    author = Writer(16)
+    paragraphs = []
+    for _ in range(25):
+        paragraph = author.words(author.rng.randint(50, 200))
+        for _ in range(6):
+            places = author.rng.sample(range(len(paragraph.split())), author.rng.randint(1, 5))
+            paragraph = author.edited(paragraph, *places)
+            paragraphs.append(paragraph)
+    texts = dict(enumerate(author.rng.sample(paragraphs, len(paragraphs))))
+    keyed = documents(spark, texts.items()).select(document_key().alias("doc"), "text")
+    found = dict(_similar_paragraphs(keyed, 50, PARAGRAPH_MINHASH).select("doc.id", "source_id").collect())
+    assert {doc_id: found.get(doc_id, doc_id) for doc_id in texts} == lowest_linked(texts) and 50 < len(found) < 140
+
+
+def test_the_job_cuts_every_long_run_of_the_samples_and_little_else(spark, learning_dir):
+    texts = stored(learning_dir, "documents", "doc_id", "text")
+    found = jobs.dedup_passages(spark, learning_dir).orderBy("doc_id").collect()
+    holders = defaultdict(set)
+    for doc_id, text in texts.items():
+        for run in runs_of(words_of(text), 16):
+            holders[run].add(doc_id)
+    sharing = set().union(*(ids for ids in holders.values() if len(ids) > 1))
+    for row, at_most in zip(found, words_outside_earlier_runs(texts.values(), 50), strict=True):
+        remaining = iter(at_most)
+        assert all(word in remaining for word in words_of(row.text))
+        assert row.doc_id in sharing or (row.text, row.shares_passage) == (texts[row.doc_id], False)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
