@@ -19,14 +19,13 @@ from terrasift.learning.ledger import FitLedger
 from terrasift.learning.model import Classifier
 from terrasift.operators import sampling
 from terrasift.operators.features import FillValues, prepare_features
-from terrasift.session import light_broadcasts
+from terrasift.session import tuned_for_many_jobs
 from terrasift.workspace import materialize
 
 Result = TypeVar("Result")
 
-# Spark frees the broadcasts of finished jobs one at a time, each with a scan of all that are left. More fits than this
-# make jobs faster than that, and then every job slows down as the backlog grows.
-MAX_CONCURRENT_FITS = 8
+# So many boosted fits keep Spark's one scheduler thread busy.
+MAX_CONCURRENT_FITS = 16
 
 
 class Trial(NamedTuple):
@@ -115,7 +114,7 @@ class LearningSet:
 
     def run(self, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
         """Run tasks that each fit a model, side by side while one fit leaves cores idle. One failure stops them all."""
-        with light_broadcasts(self.rows.sparkSession):
+        with tuned_for_many_jobs(self.rows.sparkSession):
             return run_together(self.rows.sparkSession, tasks, self.fits_at_once)
 
     def run_mixed(self, fits: Sequence[tuple[Learner, Callable[[], Result]]]) -> list[Result]:
@@ -125,7 +124,7 @@ class LearningSet:
         if not (boosted and forests):
             return self.run(boosted or forests)
         spark = self.rows.sparkSession
-        lanes = [partial(self.run, boosted), partial(run_together, spark, forests, max(self.fits_at_once // 4, 1))]
+        lanes = [partial(self.run, boosted), partial(run_together, spark, forests, max(self.fits_at_once // 8, 1))]
         results = dict(zip(boosted + forests, chain(*run_together(spark, lanes, min(self.fits_at_once, 2)))))
         return [results[task] for _, task in fits]
 

@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_BLOCK_SIZE = "spark.broadcast.blockSize"
+_BLOCKING_CLEANUP = "spark.cleaner.referenceTracking.blocking"
+
+# Boosting runs thousands of tiny stages, and each takes a whole block to broadcast its task. A cleaner that waits for
+# each removal falls behind. Since a removal scans all blocks, every job then slows down as the backlog grows.
+MANY_JOBS_SETTINGS = {"spark.broadcast.blockSize": "256k", _BLOCKING_CLEANUP: "false"}
 
 DEFAULT_SETTINGS = {
-    # Boosting runs thousands of tiny stages. Each fills a new block to broadcast its task, which is freed later.
-    _BLOCK_SIZE: "256k",
-    "spark.cleaner.referenceTracking.blocking": "false",
+    **MANY_JOBS_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -34,14 +36,28 @@ def build_session(
 
 
 @contextmanager
-def light_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Use the small broadcast blocks of ``DEFAULT_SETTINGS`` for a while, unless the application sets a size."""
-    settings = spark.sparkContext._jsc.sc().conf()
-    if settings.contains(_BLOCK_SIZE):
-        yield
-        return
-    settings.set(_BLOCK_SIZE, DEFAULT_SETTINGS[_BLOCK_SIZE])
+def tuned_for_many_jobs(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, apply those ``MANY_JOBS_SETTINGS`` that the application has left unset. They change no result.
+
+    A session from ``build_session`` has them all, and is not touched.
+    """
+    context = spark.sparkContext._jsc.sc()
+    settings, cleaner = context.conf(), context.cleaner()
+    missing = [name for name in MANY_JOBS_SETTINGS if not settings.contains(name)]
+
+    def inform_cleaner() -> None:
+        """It reads its setting only once, when the application starts."""
+        if _BLOCKING_CLEANUP in missing and cleaner.isDefined():
+            field = cleaner.get().getClass().getDeclaredField("blockOnCleanupTasks")
+            field.setAccessible(True)
+            field.setBoolean(cleaner.get(), settings.getBoolean(_BLOCKING_CLEANUP, True))
+
     try:
+        for name in missing:
+            settings.set(name, MANY_JOBS_SETTINGS[name])
+        inform_cleaner()
         yield
     finally:
-        settings.remove(_BLOCK_SIZE)
+        for name in missing:
+            settings.remove(name)
+        inform_cleaner()
