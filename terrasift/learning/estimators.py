@@ -68,7 +68,8 @@ class BoostedEstimator(GBTClassifier):
 
 class ForestEstimator(RandomForestClassifier):
     def _create_model(self, java_model) -> ForestModel:
-        return ForestModel(java_model)
+        # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has had an Observation.
+        return ForestModel(java_model.setSummary(SparkContext._jvm.scala.Option.empty()))
 
 
 def _array_start(java_array, count: int):

@@ -21,6 +21,7 @@ from terrasift.learning.ledger import FitLedger
 from terrasift.learning.model import Classifier, HabitabilityModel
 from terrasift.learning.stages import Decision, FeatureAssembler, GapFiller
 from terrasift.operators.features import FEATURE_SETS, prepare_features
+from terrasift.operators.profiling import NullTally
 from terrasift.plans import search, validation
 from terrasift.plans.training import learning_set
 from terrasift.sources.schemas import PLANET_EXPORT
@@ -133,6 +134,12 @@ def test_the_first_trees_of_a_forest_vote_alone(rows):
         assert row.score == pytest.approx(sum(votes) / 2)
 
 
+@each_family
+def test_a_model_scores_in_a_session_that_has_observed_a_write(rows, learner):
+    materialize(NullTally(rows, {"x": "x"}).rows)
+    assert len(Classifier.fit(rows, ["x"], learner).score(rows).collect()) == 200
+
+
 def test_a_grid_over_lengths_makes_one_fit_per_split_and_rates_like_separate_fits(spark, sample_dir, tmp_path, fitted):
     grid = {"n_estimators": [1, 3], "max_depth": [2], "learning_rate": [0.3], "subsample": [0.8]}
     found = search.boosted_grid_search(spark, sample_dir, str(tmp_path), grid).toPandas().set_index("n_estimators")
