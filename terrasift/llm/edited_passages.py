@@ -80,8 +80,9 @@ def _seeds(reach_words: int, texts: pa.Array) -> tuple[np.ndarray, list]:
     words, starts, ends = spaced_words(texts)
     runs = shingles(words, SEED_WORDS)
     chosen = np.flatnonzero(runs.values < 2**64 // RUNS_PER_SEED)
-    chosen = chosen[words.lengths[runs.owners[chosen]] >= SEED_WORDS]
-    rows = runs.owners[chosen]
+    rows = np.searchsorted(np.cumsum(runs.lengths), chosen, side="right")
+    is_whole = words.lengths[rows] >= SEED_WORDS
+    chosen, rows = chosen[is_whole], rows[is_whole]
     place, first_word, origin = chosen - runs.starts[rows], words.starts[rows], text_bytes(texts).starts[rows]
     low, high = np.maximum(place - reach_words, 0), np.minimum(place + SEED_WORDS + reach_words, words.lengths[rows])
     offsets = np.array([starts[first_word + place], starts[first_word + low], ends[first_word + high - 1]]) - origin
@@ -105,7 +106,8 @@ class _Surroundings(NamedTuple):
 
     def lined_up_with(self, other: _Surroundings) -> _Surroundings:
         """The part around the seed in which the shingles shared with ``other`` most outnumber the rest."""
-        gains = 2 * np.isin(self.shingles, other.shingles) - 1
+        theirs = np.sort(other.shingles)
+        gains = 2 * (theirs.take(theirs.searchsorted(self.shingles), mode="clip") == self.shingles) - 1
         low = self.seed - np.cumsum(gains[self.seed :: -1]).argmax()
         high = self.seed + np.cumsum(gains[self.seed :]).argmax() + 1
         words = slice(low, high + len(self.starts) - len(self.shingles))

@@ -125,11 +125,12 @@ def shingles(words: Ragged, size: int) -> Ragged:
     # Zeros after each text pad a short one, and keep its shingle from reaching into the next.
     spaced = np.zeros(len(words.values) + size * (len(words.lengths) + 1), np.uint64)
     spaced[np.arange(len(words.values)) + size * words.owners] = words.values
-    n = len(spaced) - size
-    rolled = spaced[:n].copy()
-    for offset in range(1, size):
-        rolled *= GOLDEN
-        rolled += spaced[offset : offset + n]
+    # A run is twice a run of half its length, and perhaps one word more.
+    rolled, width = spaced, 1
+    for bit in bin(size)[3:]:
+        rolled, width = rolled[:-width] * np.uint64(pow(int(GOLDEN), width, 2**64)) + rolled[width:], 2 * width
+        if bit == "1":
+            rolled, width = rolled[:-1] * GOLDEN + spaced[width:], width + 1
     counts = np.where(words.lengths > 0, np.maximum(words.lengths - size + 1, 1), 0)
     firsts = words.starts + size * np.arange(len(counts))
     return Ragged(mix(rolled[np.repeat(firsts, counts) + ramps(counts)]), counts)

@@ -30,6 +30,7 @@ WINDOW_WORDS = 36
 # Short bands favour recall: a pair exactly at the threshold is missed once in 6,000, one at 0.85 once in four million.
 PARAGRAPH_MINHASH = MinHash(n_bands=16, band_rows=3)
 
+_CELL_BYTES = 256
 _PARAGRAPH = pa.schema({"start": pa.int32(), "end": pa.int32(), **{field.name: field.type for field in SIGNATURE}})
 
 
@@ -86,14 +87,19 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Join the overlapping spans of a document, keeping those of which it is the source apart from its copies."""
     in_order = Window.partitionBy("doc", "is_copy").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    extent = F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id")
+    # Spans that start in one cell and reach its end overlap, so most are joined before anything is sorted.
+    cell = F.floor(F.col("start") / _CELL_BYTES)
+    reaches_its_end = F.col("end") >= (cell + 1) * _CELL_BYTES
     return (
-        spans.distinct()
-        .withColumn("is_copy", F.col("doc.id") != F.col("source_id"))
+        spans.withColumn("is_copy", F.col("doc.id") != F.col("source_id"))
+        .groupBy("doc", "is_copy", F.when(reaches_its_end, cell).otherwise(-1 - F.col("start")))
+        .agg(*extent)
         .repartition("doc")
         .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("number", F.count_if("opens").over(in_order))
         .groupBy("doc", "is_copy", "number")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+        .agg(*extent)
         .drop("is_copy", "number")
     )
 

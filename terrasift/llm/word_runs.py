@@ -11,11 +11,10 @@ Stretches and runs are identified by 128 bits: their bucket, and a digest of all
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +59,7 @@ class RunHasher:
 
         lowest = windows.starts[rows] + places
         if len(rows):
-            lowest += sliding_window_view(windows.values, self.run_words - self.window_words + 1).argmin(axis=1)[lowest]
+            lowest += _offsets_of_lowest(windows.values, self.run_words - self.window_words + 1)[lowest]
         stretch_sizes = np.diff(np.flatnonzero(np.diff(lowest, prepend=-1)), append=len(rows))
         digests = Ragged(runs.values[runs.starts[rows] + places].view(np.int64), stretch_sizes)
 
@@ -76,24 +75,25 @@ def shared_runs(keyed: DataFrame, hasher: RunHasher) -> DataFrame:
     ``source_id``. Every run that a lower id holds lies in a span with a lower ``source_id``. Spans may overlap.
     """
     colliding = store_step(keyed.sparkSession, partial(_colliding_stretches, keyed, hasher))
-    stretches = store(_with_sources(colliding, "left"))
-    unsettled = stretches.where("is_mixed AND doc.id = coalesce(source_id, doc.id)")
+    mixed = store(_with_sources(colliding.where("is_mixed").drop("is_mixed", "source_id"), "left"))
+    unsettled = mixed.where("doc.id = coalesce(source_id, doc.id)")
     wanted = store(unsettled.groupBy("doc").agg(F.collect_set("digest").alias("wanted"))).hint("shuffle_hash")
     runs = store(kernel_rows(keyed.join(wanted, "doc"), hasher.runs_within, _SPAN, ["wanted"]))
-    columns = ["doc", "start", "end", "source_id"]
-    return stretches.where("source_id IS NOT NULL").select(columns).union(_with_sources(runs, "inner").select(columns))
+    parts = colliding.where("NOT is_mixed"), mixed.where("source_id IS NOT NULL"), _with_sources(runs, "inner")
+    return reduce(DataFrame.union, (part.select("doc", "start", "end", "source_id") for part in parts))
 
 
 def _colliding_stretches(keyed: DataFrame, hasher: RunHasher) -> DataFrame:
-    """The stretches whose bucket spans several ids, and whether it ``is_mixed`` of different ones."""
+    """The stretches whose bucket spans several ids, its lowest as ``source_id``, and whether it ``is_mixed``."""
     stretches = store(kernel_rows(keyed, hasher.stretches, _SPAN))
     buckets = stretches.groupBy("bucket").agg(
-        (F.min("doc.id") != F.max("doc.id")).alias("is_shared"),
+        F.min("doc.id").alias("source_id"),
+        F.max("doc.id").alias("last_id"),
         (F.min("digest") != F.max("digest")).alias("is_mixed"),
         F.count("*").alias("size"),
     )
-    shared = store(buckets.where("is_shared").drop("is_shared"))
-    return join_lookup(stretches, shared, ["bucket"], "inner", "size").drop("size")
+    shared = store(buckets.where("source_id != last_id").drop("last_id"))
+    return join_lookup(stretches, shared, ["bucket"], "inner", "size", prefilter=True).drop("size")
 
 
 def _with_sources(spans: DataFrame, how: str) -> DataFrame:
@@ -103,3 +103,12 @@ def _with_sources(spans: DataFrame, how: str) -> DataFrame:
     )
     shared = store(holders.where("source_id != last_id").drop("last_id"))
     return join_lookup(spans, shared, ["bucket", "digest"], how, "size").drop("size")
+
+
+def _offsets_of_lowest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, the place among them of the first with the lowest upper half."""
+    places = np.arange(len(hashes), dtype=np.uint64)
+    lowest, covered = hashes >> np.uint64(32) << np.uint64(32) | places, 1
+    while step := min(covered, width - covered):
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return (lowest - places[: len(lowest)]).astype(np.uint32)
