@@ -32,6 +32,7 @@ _NODE = "dims int, shard int, node int, level int, vec_ids array<long>, embeddin
 _ANSWER = "query_id long, vec_id long, score double"
 # A shard holds so many times the root of the table's rows, so a larger table has both more and larger shards.
 _SHARD_ROWS_PER_ROOT = 32
+_MIN_BEAM, _BEAM_PER_ROOT = 128, 1.5
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,12 @@ class NeighbourIndex:
         nodes = shards.groupBy("shard", "dims").applyInArrow(lambda rows: _build_shard(rows, settings), _NODE)
         return cls(store(nodes))
 
-    def search(self, queries: DataFrame, k: int, beam: int = 128, visits_per_pass: int = 2**26) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int | None = None, visits_per_pass: int = 2**26) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own id; all of them if there are fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the given vectors in
-        double precision. Ties go to the smaller ``vec_id``. A wider ``beam`` finds more of the true neighbours.
+        double precision. Ties go to the smaller ``vec_id``. A wider ``beam`` finds more of the true neighbours; by
+        default it grows with the shards, since the same beam finds less in a larger graph.
 
         Every shard needs its own copy of the queries. So shards are searched in passes of about ``visits_per_pass``
         such rows, or else of one shard, and only the best answers so far outlast a pass.
@@ -83,7 +85,8 @@ class NeighbourIndex:
         spark = queries.sparkSession
         ship_library(spark)
         queries = _usable(queries)
-        n_shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
+        n_shards, n_nodes = ((last or 0) + 1 for last in self.nodes.agg(F.max("shard"), F.max("node")).first())
+        beam = beam or max(_MIN_BEAM, int(_BEAM_PER_ROOT * math.sqrt(n_nodes)))
         at_once = max(1, visits_per_pass // max(queries.count(), 1))
 
         def nearest(shards: range) -> DataFrame:
