@@ -19,7 +19,7 @@ _CANCEL_EVERY_SECONDS = 0.01
 def run_together(spark: SparkSession, tasks: Sequence[Callable[[], Result]], at_once: int) -> list[Result]:
     """The results of ``tasks``, which start in the order given, ``at_once`` at a time.
 
-    Their Spark jobs carry a common tag. When one task fails or the caller is interrupted, waiting tasks never start and
+    Their Spark jobs carry a common tag. When one task fails or the caller is interrupted, waiting tasks are dropped and
     the tagged jobs are cancelled; other jobs of the session go on. The first failure is raised once all have stopped.
     """
     context, tag = spark.sparkContext, f"terrasift-{uuid.uuid4().hex}"
