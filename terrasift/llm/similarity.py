@@ -32,13 +32,15 @@ SHINGLES_PER_SLOT = 1024
 _LINKS_PER_BATCH = 50_000
 
 
-def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], minhash: MinHash) -> DataFrame:
+def similar_groups(
+    signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], minhash: MinHash, prefilter: bool = False
+) -> DataFrame:
     """Group texts by chains of links. A text without words is in no link.
 
     ``signed`` has the fields of ``MinHash.signatures`` and a ``key``, which identifies the text, is of any ordered
     type and is not null. ``texts_of`` takes a table of ``node`` and ``key``, and gives ``node`` and ``text``; it is
     asked only for the texts that need verifying. Returns for each row its ``key``, ``n_shingles``, and the ``first``
-    and ``last`` key of its group.
+    and ``last`` key of its group. With ``prefilter``, bands that no two texts share are shuffled once and not twice.
     """
     signed = store(signed)
     nodes = store(
@@ -47,7 +49,7 @@ def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame]
         .agg(F.min("key").alias("first"), F.max("key").alias("last"), F.any_value("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _neighbourhoods(nodes)
+    members = _neighbourhoods(nodes, prefilter)
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", F.col("first").alias("key"))
     packed = kernel_column(signed.sparkSession, minhash.packed_sets, "text", pa.binary())
     sets = store(texts_of(candidates).select("node", packed.alias("set")).distinct())
@@ -60,12 +62,12 @@ def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame]
     return grouped.select("key", "n_shingles", *(F.coalesce(end, "key").alias(end) for end in ("first", "last")))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, prefilter: bool) -> DataFrame:
     """The distinct pairs of ``hub`` and ``node``, with the node's ``n_shingles``. A hub is its own member too."""
     entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     shared = store(buckets.where("size > 1"))
-    return store(join_lookup(entries, shared, ["bucket"], "inner", "size").drop("bucket", "size").distinct())
+    return store(join_lookup(entries, shared, ["bucket"], "inner", "size", prefilter).drop("bucket", "size").distinct())
 
 
 def _components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:

@@ -107,7 +107,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _similar_paragraphs(keyed: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     signed = kernel_rows(keyed, partial(_signed_paragraphs, min_words, minhash), _PARAGRAPH)
     signed = signed.select(F.struct("doc", "start", "end").alias("key"), *SIGNATURE.names)
-    clusters = similar_groups(signed, partial(excerpts, keyed), minhash)
+    clusters = similar_groups(signed, partial(excerpts, keyed), minhash, prefilter=True)
     return clusters.where("first.doc.id != last.doc.id").select("key.*", F.col("first.doc.id").alias("source_id"))
 
 
