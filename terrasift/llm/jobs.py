@@ -72,10 +72,14 @@ def classify_quality(
 
 
 def dedup_lines(
-    spark: SparkSession, data_dir: str, min_lines: int = line_dedup.MIN_LINES, min_chars: int = line_dedup.MIN_CHARS
+    spark: SparkSession,
+    data_dir: str,
+    min_lines: int = line_dedup.MIN_LINES,
+    min_chars: int = line_dedup.MIN_CHARS,
+    spare_own_repeats: bool = False,
 ) -> DataFrame:
     """Every document without the runs of lines that occur earlier in the corpus, and what it lost."""
-    return line_dedup.remove_repeated_lines(_texts(spark, data_dir), min_lines, min_chars)
+    return line_dedup.remove_repeated_lines(_texts(spark, data_dir), min_lines, min_chars, spare_own_repeats)
 
 
 def dedup_passages(

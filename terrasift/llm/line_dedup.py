@@ -14,7 +14,9 @@ MIN_LINES = 2
 MIN_CHARS = 1
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, spare_own_repeats: bool = False
+) -> DataFrame:
     """The later copies of repeated runs, without those that lie inside another.
 
     Returns ``doc``, the run's ``pos`` and ``length`` among the document's non-blank lines, the number of places
@@ -31,47 +33,53 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int =
     depths = F.array_distinct(F.array(F.lit(min_lines), F.when(F.col("weight") >= min_chars, 1).otherwise(min_lines)))
     copies = lcp_intervals(suffix_array(lines).withColumn("depth", F.explode(depths)), slice_width(lines.count()))
 
+    is_later = F.col("doc") != F.col("first.doc") if spare_own_repeats else F.struct("doc", "pos") != F.col("first")
     end = F.col("pos") + F.col("length")
     earlier = Window.partitionBy("doc").orderBy("pos", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        copies.where(F.struct("doc", "pos") != F.col("first"))
+        copies.where(is_later)
         .withColumn("covered", F.coalesce(F.max(end).over(earlier), F.lit(0)))
         .where(end > F.col("covered"))
         .drop("covered")
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, spare_own_repeats: bool = False
+) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier, in the same or an earlier document.
 
     A run has at least ``min_lines`` lines, or is a single line of at least ``min_chars`` characters. By default that
     is any line, so only the first copy of each stays; a higher ``min_chars`` lets short lines such as headings recur.
     Lines are compared without the ASCII white space around them. Blank lines are skipped in comparing, and go only
-    with a run that surrounds them.
+    with a run that surrounds them. With ``spare_own_repeats``, the earliest document to hold a run keeps all its copies
+    of it, such as a refrain.
 
     Adds ``n_lines_removed`` and ``removed_runs``: each run's ``first_line`` and ``last_line`` in the old text (from
     0), its ``n_copies`` in the corpus and the ``source_doc_id`` of the earliest. A text that loses nothing, null
     included, is unchanged; one that loses everything is empty, and its row stays.
     """
-    found = _runs_by_document(docs, min_lines, min_chars)
+    found = _runs_by_document(repeated_runs(docs, min_lines, min_chars, spare_own_repeats))
     marked = join_results(docs, found, lambda row: {"removed_runs": _in_line_numbers(row["runs"])})
     removed = F.col("removed_runs")
     return marked.withColumns({"text": _without_lines(removed), "n_lines_removed": _lines_covered(removed)})
 
 
-def strip_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def strip_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, spare_own_repeats: bool = False
+) -> DataFrame:
     """As ``remove_repeated_lines``, but with just the columns of ``docs`` and without the rows that lose every line."""
     name = unused_name(docs, "_runs")
-    found = _runs_by_document(docs, min_lines, min_chars)
+    found = _runs_by_document(repeated_runs(docs, min_lines, min_chars, spare_own_repeats))
     marked = join_results(docs, found, lambda row: {name: _in_line_numbers(row["runs"])})
     stripped = marked.withColumn("text", _without_lines(F.col(name)))
     return stripped.where((F.size(name) == 0) | F.col("text").rlike(r"\S")).drop(name)
 
 
-def _runs_by_document(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _runs_by_document(copies: DataFrame) -> DataFrame:
     source = document_id(F.col("first.doc")).alias("source_doc_id")
     runs = F.sort_array(F.collect_list(F.struct("pos", "length", "n_copies", source)))
-    return store(repeated_runs(docs, min_lines, min_chars).groupBy("doc").agg(runs.alias("runs")))
+    return store(copies.groupBy("doc").agg(runs.alias("runs")))
 
 
 def _lines() -> Column:

@@ -7,7 +7,7 @@ from itertools import pairwise, takewhile
 import pytest
 
 from terrasift.llm import jobs
-from terrasift.llm.line_dedup import remove_repeated_lines
+from terrasift.llm.line_dedup import remove_repeated_lines, strip_repeated_lines
 from terrasift.llm.suffix_array import suffix_array
 from tests.helpers import frame
 from tests.llm.corpora import assert_own_columns_survive, documents, stored, with_clashing_columns
@@ -60,6 +60,13 @@ def test_a_short_line_goes_between_any_neighbours_however_often_it_occurs(worked
     assert all(runs[doc_id] == [(1, 1, 26, 13)] for doc_id in range(20, 45))
 
 
+def test_the_earliest_holder_of_a_run_can_keep_its_own_repeats(spark):
+    song = "verse\nla\nla la\nbridge\nla\nla la"
+    rows = [(1, song), (2, "la\nla la\nhey\nhey\nla"), (3, "hey\nhey"), (4, None)]
+    found = strip_repeated_lines(documents(spark, rows), spare_own_repeats=True)
+    assert dict(found.collect()) == {1: song, 2: "hey\nhey", 4: None}
+
+
 @pytest.mark.usefixtures("large_table_plans")
 def test_a_corpus_of_few_lines_and_many_copies_matches_the_definition(spark):
     rng = random.Random(1)
