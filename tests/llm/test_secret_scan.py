@@ -33,6 +33,13 @@ def test_base_spans_are_those_of_leftmost_matching_in_code_points(spark, tmp_pat
     assert Counter(tuples(found.select(found.columns[:6]))) == expected
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark):
+    value = "3fa9c0" * 4
+    scanned = scan_secrets(frame(spark, FILES, [(1, f'𝒜 Token = "{value}" password=short', None, None)]))
+    found = scanned.selectExpr("inline(findings)").select("kind", "start", "end", "secret_sha256")
+    assert tuples(found) == [("assign", 2, 35, sha256(value)), ("hex", 11, 35, sha256(value))]
+
+
 def test_verdicts_follow_distinct_owners_and_repositories(spark):
     copied, own, tutorial = "token=Zq81mKx7Lw", "token=Hs62vBn9Td", "password=changeme"
     rows = [(n, f"{n} {copied}", f"project {n % 2}", f"owner {n % 3}") for n in range(12)]
