@@ -100,6 +100,21 @@ def test_one_row_is_enough_and_bad_settings_are_refused(rows, learner):
         Classifier.fit(rows, FEATURES, replace(learner, max_depth=-1))
 
 
+@pytest.mark.usefixtures("large_fits")
+@pytest.mark.parametrize(
+    ("job", "options", "n_fits", "n_rows"),
+    [
+        (validation.rate_boosting_rounds, {"learner": STUMP, "lengths": [1, 2]}, 5, 10),
+    ],
+    ids=["rounds"],
+)
+def test_a_job_boosts_all_its_models_at_once(spark, sample_dir, monkeypatch, job, options, n_fits, n_rows):
+    batches, boost = [], growth.boost
+    monkeypatch.setattr(growth, "boost", lambda *given: batches.append(len(given[-1])) or boost(*given))
+    monkeypatch.setattr(BoostedEstimator, "fit", None)
+    assert job(spark, sample_dir, **options).count() == n_rows and batches == [n_fits]
+
+
 @pytest.mark.usefixtures("large_fits")
 def test_a_large_forest_is_grown_from_histograms_and_is_accurate(spark, learning_dir, monkeypatch):
     monkeypatch.setattr(ForestEstimator, "fit", None)
