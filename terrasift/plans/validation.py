@@ -146,7 +146,8 @@ def compare_feature_sets(
     spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees(), output_dir: str | None = None
 ) -> DataFrame:
     """Train the same boosted model on each named feature set, and compare the sets on one holdout."""
-    data = learning_set(spark, data_dir, output_dir, learner)
+    trials = [Trial(features, learner) for features in FEATURE_SETS.values()]
+    data = learning_set(spark, data_dir, output_dir, learner).fitted_ahead(whole=trials)
 
     def held_out_scores(features: tuple[str, ...]) -> DataFrame:
         return materialize(data.fit(features, learner).score(data.held_out).select(LABEL, SCORE))

@@ -105,8 +105,9 @@ def test_one_row_is_enough_and_bad_settings_are_refused(rows, learner):
     ("job", "options", "n_fits", "n_rows"),
     [
         (validation.rate_boosting_rounds, {"learner": STUMP, "lengths": [1, 2]}, 5, 10),
+        (validation.compare_feature_sets, {"learner": STUMP}, 7, 7),
     ],
-    ids=["rounds"],
+    ids=["rounds", "feature sets"],
 )
 def test_a_job_boosts_all_its_models_at_once(spark, sample_dir, monkeypatch, job, options, n_fits, n_rows):
     batches, boost = [], growth.boost
