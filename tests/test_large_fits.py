@@ -106,8 +106,9 @@ def test_one_row_is_enough_and_bad_settings_are_refused(rows, learner):
     [
         (validation.rate_boosting_rounds, {"learner": STUMP, "lengths": [1, 2]}, 5, 10),
         (validation.compare_feature_sets, {"learner": STUMP}, 7, 7),
+        (training.train_compact_model, {"learner": STUMP}, 6, 400),
     ],
-    ids=["rounds", "feature sets"],
+    ids=["rounds", "feature sets", "variant"],
 )
 def test_a_job_boosts_all_its_models_at_once(spark, sample_dir, monkeypatch, job, options, n_fits, n_rows):
     batches, boost = [], growth.boost
