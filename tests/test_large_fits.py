@@ -107,8 +107,9 @@ def test_one_row_is_enough_and_bad_settings_are_refused(rows, learner):
         (validation.rate_boosting_rounds, {"learner": STUMP, "lengths": [1, 2]}, 5, 10),
         (validation.compare_feature_sets, {"learner": STUMP}, 7, 7),
         (training.train_compact_model, {"learner": STUMP}, 6, 400),
+        (training.train_and_log_models, {"models": {1: Recipe("compact", STUMP)}}, 16, 400 + 3 * 320),
     ],
-    ids=["rounds", "feature sets", "variant"],
+    ids=["rounds", "feature sets", "variant", "log"],
 )
 def test_a_job_boosts_all_its_models_at_once(spark, sample_dir, monkeypatch, job, options, n_fits, n_rows):
     batches, boost = [], growth.boost
