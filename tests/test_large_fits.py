@@ -108,8 +108,9 @@ def test_one_row_is_enough_and_bad_settings_are_refused(rows, learner):
         (validation.compare_feature_sets, {"learner": STUMP}, 7, 7),
         (training.train_compact_model, {"learner": STUMP}, 6, 400),
         (training.train_and_log_models, {"models": {1: Recipe("compact", STUMP)}}, 16, 400 + 3 * 320),
+        (search.boosted_grid_search, {"grid": {"n_estimators": [1, 2], "max_depth": [1]}}, 16, 2),
     ],
-    ids=["rounds", "feature sets", "variant", "log"],
+    ids=["rounds", "feature sets", "variant", "log", "search"],
 )
 def test_a_job_boosts_all_its_models_at_once(spark, sample_dir, monkeypatch, job, options, n_fits, n_rows):
     batches, boost = [], growth.boost
