@@ -10,6 +10,7 @@ from terrasift.functions.randomness import DEFAULT_SEED, random_bits
 from terrasift.learning.model import Classifier
 from terrasift.operators import curves
 from terrasift.operators.ordering import with_place
+from terrasift.sizing import shuffle_partitions
 from terrasift.workspace import materialize
 
 N_SHUFFLES = 5
@@ -25,7 +26,7 @@ def permutation_importance(
     """One row per feature: the mean and population deviation of the loss, and its ``place``, the greatest loss first.
 
     ``rows`` are prepared and labelled, with a unique ``row_id``. Every row of the result also has their ``n_rows``,
-    ``n_positive`` and unshuffled ``base_ap``. All features and shuffles are scored in one pass and rated in another.
+    ``n_positive`` and unshuffled ``base_ap``. All features and shuffles are scored in one pass and rated together.
     """
     if n_shuffles < 1:
         raise ValueError("importance needs at least one shuffle")
@@ -35,7 +36,7 @@ def permutation_importance(
     swapped = {name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features}
     trials = paired.withColumn("feature", F.explode_outer(tried)).withColumns(swapped)
     scores = materialize(classifier.score(trials).select(*_TRIAL, LABEL, SCORE))
-    rated = materialize(curves.average_precision(curves.precision_recall_curve(scores, _TRIAL), _TRIAL))
+    rated = materialize(curves.rate_ranking(scores, _TRIAL))
 
     n_rows, n_positive, base_ap = rated.where(F.col("shuffle_no") == 0).drop(*_TRIAL).first() or (0, 0, 0.0)
     loss = F.zeroifnull(F.round(base_ap - F.col("average_precision"), _LOSS_DECIMALS))
@@ -62,6 +63,7 @@ def with_donors(rows: DataFrame, n_shuffles: int, seed: int = DEFAULT_SEED) -> D
     """
     draws = materialize(rows.withColumn("shuffle_no", F.explode(F.sequence(F.lit(0), F.lit(n_shuffles)))))
     order = [random_bits(F.struct("shuffle_no", ROW_ID), "shuffle", seed), F.col(ROW_ID)]
-    placed = with_place(draws, ["shuffle_no"], order)
+    # Spark would size the join's tasks by their bytes, but the work lies in scoring each pair once for every feature.
+    placed = with_place(draws, ["shuffle_no"], order).repartition(shuffle_partitions(rows.sparkSession), "place")
     donors = placed.select("place", "shuffle_no", F.struct(*rows.columns).alias("donor"))
     return placed.where(F.col("shuffle_no") == 0).drop("shuffle_no").join(donors, "place").drop("place")
