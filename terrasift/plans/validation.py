@@ -75,8 +75,8 @@ def cross_val_average_precision(
 ) -> DataFrame:
     """Measure a model's stability: its average precision on each of 15 stratified splits."""
     data = learning_set(spark, data_dir, output_dir, learner, range(N_REPEATS))
-    curve = curves.precision_recall_curve(data.cross_validate(features_of(feature_set), learner), _SPLIT)
-    return _with_spread(curves.average_precision(curve, _SPLIT), F.col("average_precision"), "ap")
+    rated = curves.rate_ranking(data.cross_validate(features_of(feature_set), learner), _SPLIT)
+    return _with_spread(rated, F.col("average_precision"), "ap")
 
 
 def cross_val_f1(
