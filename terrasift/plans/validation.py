@@ -136,8 +136,7 @@ def rate_boosting_rounds(
         raise ValueError("name at least one length, and none below 1")
     data = learning_set(spark, data_dir, output_dir, learner, [LAST_REPEAT])
     scores = data.cross_validate(features_of(feature_set), learner, lengths).withColumnRenamed(N_TREES, "n_rounds")
-    stage = ["fold_no", "n_rounds"]
-    rated = curves.average_precision(curves.precision_recall_curve(scores, stage), stage)
+    rated = curves.rate_ranking(scores, ["fold_no", "n_rounds"])
     is_best = F.rank().over(Window.orderBy(F.desc("mean_ap"), "n_rounds")) == 1
     return _with_spread(rated, F.col("average_precision"), "ap", "n_rounds").withColumn("is_best", is_best)
 

@@ -33,3 +33,9 @@ def test_splits_are_rated_from_their_top_scores(spark, sorted_scores):
     rated = validation.cross_val_average_precision(spark, "unread").toPandas()
     assert rated.average_precision.tolist() == pytest.approx([EXPECTED_AP] * 4)
     assert set(rated.n_rows) == {100} and sorted_scores == [4]
+
+
+def test_lengths_are_rated_from_their_top_scores(spark, sorted_scores):
+    rated = validation.rate_boosting_rounds(spark, "unread", lengths=[1, 2]).toPandas()
+    assert rated.average_precision.tolist() == pytest.approx([EXPECTED_AP] * 4)
+    assert rated.n_rounds[rated.is_best].tolist() == [1, 1] and sorted_scores == [4]
