@@ -64,6 +64,22 @@ def distinct_planets(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
     return complete_spectral_types(null_non_finite(catalog), measured(lookup.distinct())).distinct()
 
 
+def distinct_planet_stars(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``st_spectype`` and ``st_lum`` of each row of ``distinct_planets``, without shuffling the whole catalogue.
+
+    A row that shares the hash of its name and measurements with no other is no copy, and that hash is enough to tell it
+    apart. Only the remaining rows take their other columns along, and are compared in full.
+    """
+    kept = ["hostname", "st_spectype", "st_lum", "_mark"]
+    measures = (name for name in MEASURED_COLUMNS if name != "st_spectype")
+    marked = null_non_finite(catalog).withColumn("_mark", F.xxhash64("pl_name", *measures))
+    repeated = materialize(count_copies(marked.select("_mark")).where(F.col("n_copies") > 1))
+    suspects, lone = possible_matches(marked, repeated, ["_mark"])
+    whole = suspects.select(*kept, F.struct(*map(quoted, marked.drop(*kept).columns)).alias("_rest"))
+    narrowed = materialize(whole.unionByName(lone.select(*kept), allowMissingColumns=True))
+    return distinct_planets(narrowed, lookup).select("st_spectype", "st_lum")
+
+
 def complete_spectral_types(planets: DataFrame, host_types: DataFrame) -> DataFrame:
     """Give a planet without a spectral type one row for each row of its host in ``host_types``.
 

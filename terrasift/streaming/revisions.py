@@ -172,9 +172,9 @@ def _revision_enricher(spark: SparkSession, data_dir: str, output_dir: str) -> C
     medians_file = f"{basis}/class_luminosities.json"
     if not filesystem.exists(spark, medians_file):
         lookup = write_table(read_table(spark, data_dir, HOST_SPECTYPES).distinct(), basis, "host_types")
-        planets = enrichment.distinct_planets(read_table(spark, data_dir, PLANET_CATALOG, keep_extra=True), lookup)
+        catalog = read_table(spark, data_dir, PLANET_CATALOG, keep_extra=True)
         with scratch_scope(spark):
-            medians = enrichment.class_luminosities(materialize(planets.select("st_spectype", "st_lum")))
+            medians = enrichment.class_luminosities(materialize(enrichment.distinct_planet_stars(catalog, lookup)))
         filesystem.write_text(spark, medians_file, json.dumps(medians, indent=2))
     luminosities = json.loads(filesystem.read_text(spark, medians_file))
     host_types = spark.read.parquet(f"{basis}/host_types")
