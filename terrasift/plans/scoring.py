@@ -26,9 +26,15 @@ _STAGE_MARKER = "_FINISHED_FOR"
 
 def fit_and_save_model(export: DataFrame, learner: BoostedTrees, output_dir: str, test_share: float = 0) -> Classifier:
     """Fit the 13-feature model on the labelled rows, by default holding none out, and save it in ``output_dir``."""
+    features = FEATURE_SETS["boosted"]
+
+    def store(rows: DataFrame) -> DataFrame:
+        """Only what the fit reads."""
+        return materialize(rows.where(~F.col(IS_TEST)).select(ROW_ID, LABEL, IS_TEST, *features))
+
     with scratch_scope(export.sparkSession):
-        data = LearningSet.prepare(export, learner, test_share=test_share)
-        classifier = data.fit(FEATURE_SETS["boosted"], learner)
+        data = LearningSet.prepare(export, learner, test_share=test_share, store=store)
+        classifier = data.fit(features, learner)
         HabitabilityModel(classifier, data.fill_values).save(output_dir)
     return classifier
 
