@@ -9,7 +9,7 @@ import pytest
 from terrasift.learning import growth
 from terrasift.learning.learners import BoostedTrees
 from terrasift.learning.model import Classifier
-from terrasift.learning.working_copies import WorkingCopy
+from terrasift.learning.working_copies import WorkingCopy, discard
 from tests.large_fits import FEATURES, in_row_order, large_rows
 
 
@@ -72,3 +72,17 @@ def test_many_cuts_move_the_same_rows_as_few(monkeypatch):
     expected = growth._move_rows(cells, compared, step)
     monkeypatch.setattr(growth, "_MAX_COMPARED_CUTS", 0)
     assert np.array_equal(growth._move_rows(cells, slots, step), expected) and np.array_equal(slots, compared)
+
+
+def test_a_copy_is_mapped_once_and_its_space_is_freed_while_it_is_still_open(monkeypatch, tmp_path):
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", str(tmp_path))
+    first = WorkingCopy.create("mapped", 0, [np.zeros(3)])
+    first.records()[0][:] = 7
+    first.hand_on(1)
+    monkeypatch.setattr(np, "load", None)
+    second = WorkingCopy.take("mapped", 0, range(2))
+    assert second.records()[0].tolist() == [7, 7, 7]
+    with (second.folder / "0.npy").open("rb") as still_open:
+        second.hand_on(2)
+        discard("mapped")
+        assert still_open.read() == b"" and not list(tmp_path.iterdir())
