@@ -114,12 +114,17 @@ def trace_spectral_types(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def class_luminosities(planets: DataFrame, approximate: bool = False) -> dict[str, float]:
-    """Median linear luminosity, over planet rows, of each star class that has one. There are nine classes at most."""
+    """Median linear luminosity, over planet rows, of each star class that has one. There are nine classes at most.
+
+    ``planets`` is read once. Planets share their star's luminosity and archives round it, so the several passes of an
+    exact median run over the far fewer value counts.
+    """
     stars = with_linear_luminosity(with_star_class(planets.where(F.col("st_lum").isNotNull())))
     if approximate:
         medians = sketches.estimate(stars, [STAR_CLASS], {"median": sketches.quantiles(F.col("st_lum_lin"), 0.5)})
     else:
-        medians = exact_medians(stars, [STAR_CLASS], "st_lum_lin").select(STAR_CLASS, "median")
+        counts = materialize(count_copies(stars.select(STAR_CLASS, "st_lum_lin"), "n"))
+        medians = exact_medians(counts, [STAR_CLASS], "st_lum_lin", "n").select(STAR_CLASS, "median")
     return {star_class: median for star_class, median in medians.collect() if median is not None}
 
 

@@ -73,14 +73,16 @@ def refresh_enriched_catalog(
     host_types = measured(read_table(spark, data_dir, HOST_SPECTYPES).distinct())
     revised = news.where(~F.col("is_retracted")).select(*PLANET_CATALOG.columns)
     revised = materialize(enrichment.complete_spectral_types(revised, host_types))
-    light = ["pl_name", "st_spectype", "st_lum"]
-    stars = without_revised(before.select(*light), news).union(revised.select(*light)).drop("pl_name")
-    luminosities = enrichment.class_luminosities(materialize(stars))
+    unrevised = without_revised(before.drop(*enrichment.DERIVED_COLUMNS), news)
+    light = ["st_spectype", "st_lum"]
+    luminosities = enrichment.class_luminosities(unrevised.select(*light).union(revised.select(*light)))
     outdated = enrichment.filled_otherwise(before, luminosities)
 
     def redo(stored: DataFrame) -> DataFrame:
-        unrevised = without_revised(stored.drop(*enrichment.DERIVED_COLUMNS), news)
-        return enrichment.derive_columns(unrevised.unionByName(revised, allowMissingColumns=True), luminosities)
+        # If every partition is redone, the anti-join above serves again, with its Bloom filter and hot keys.
+        is_whole = stored.sameSemantics(before)
+        kept = unrevised if is_whole else without_revised(stored.drop(*enrichment.DERIVED_COLUMNS), news)
+        return enrichment.derive_columns(kept.unionByName(revised, allowMissingColumns=True), luminosities)
 
     def store_report(old: DataFrame, new: DataFrame) -> dict:
         write_table(verdict_changes(old, new), output_dir, f"refresh_reports/{version + 1}")

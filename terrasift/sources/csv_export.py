@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -19,11 +20,16 @@ ROWS_PER_FILE = 500_000
 
 
 def export_csv(df: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Replace the folder ``name`` of ``output_dir`` with headed CSV files, check them, and return what they hold."""
+    """Replace the folder ``name`` of ``output_dir`` with headed CSV files, check them, and return what they hold.
+
+    ``df`` is computed once: its rows are counted on their way to the files.
+    """
     path = f"{output_dir}/{name}"
-    df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    tally = Observation()
+    counted = df.observe(tally, F.count("*").alias("n_rows"))
+    counted.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     read_back = read_csv_export(df.sparkSession, path, df.schema)
-    written, found = df.count(), read_back.count()
+    written, found = tally.get["n_rows"], read_back.count()
     if written != found:
         raise RuntimeError(f"{written} rows were written to {path}, but {found} were read back")
     return read_back

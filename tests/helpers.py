@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,13 @@ def tuples(df):
     return [tuple(row) for row in df.collect()]
 
 
+def with_read_count(df):
+    """The rows of ``df``, and an accumulator of how many of them have been read."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+    tally = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    return df.where(tally()), n_read
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {name: spark.conf.get(name, None) for name in settings}

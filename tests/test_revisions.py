@@ -11,7 +11,7 @@ from terrasift.plans.enrichment import enriched_table
 from terrasift.sources.partitioned import PartitionedTable
 from terrasift.sources.schemas import CATALOG_REVISIONS, HOST_SPECTYPES, PLANET_CATALOG
 from tests.awkward_tables import START, catalog_rows, lookup_rows, revision_rows
-from tests.helpers import EARTH, assert_matches_sql, session_settings, tuples, write_rows
+from tests.helpers import EARTH, assert_matches_sql, assert_same_rows, session_settings, tuples, write_rows
 
 
 @pytest.fixture
@@ -73,6 +73,26 @@ def test_a_refresh_that_stopped_at_its_commit_or_is_replayed_returns_the_same_re
     assert enriched_table(spark, f"{tmp_path}/out").version() == 1
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_refresh_of_the_whole_table_sets_up_one_anti_join(spark, tmp_path, monkeypatch):
+    hot = {**EARTH, "pl_insol": 9.0}
+    planets = [(None, EARTH), (None, hot), ("twin", EARTH), ("twin", hot), ("copied", EARTH), ("copied", EARTH)]
+    rows = [{"pl_name": name, **row, "st_lum": 0.0} for name, row in planets] + [{"pl_name": "filled", **EARTH}]
+    write_rows(tmp_path, PLANET_CATALOG, rows)
+    write_rows(tmp_path, HOST_SPECTYPES, [])
+    usual = {"revised_at": START, "received_at": START, "is_retracted": False, **hot, "st_lum": 1.0}
+    changes = [{**usual, "revision_id": 1, "pl_name": None}, {**usual, "revision_id": 2, "pl_name": "twin"}]
+    write_rows(tmp_path, CATALOG_REVISIONS, changes * 2)
+    anti_join, joined = revisions.without_revised, []
+    monkeypatch.setattr(revisions, "without_revised", lambda *given: joined.append(given) or anti_join(*given))
+
+    report = revisions.refresh_enriched_catalog(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(tuples(report), [(None, "lost", 1, 0), ("twin", "lost", 1, 0)])
+    stored = enriched_table(spark, f"{tmp_path}/out").read().select("pl_name", "st_lum_lin_calc")
+    assert_same_rows(tuples(stored), [(None, 10.0), ("twin", 10.0), ("copied", 1.0), ("filled", 10.0)])
+    assert len(joined) == 1
+
+
 def test_an_update_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id")
     first = table.replace(spark.range(200), n_partitions=8)
