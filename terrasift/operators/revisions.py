@@ -27,9 +27,9 @@ def superseding(revisions: DataFrame, winners: DataFrame) -> DataFrame:
     return join_lookup(revisions, held, ["pl_name"]).where(~holds(precedence <= F.col("_held"))).drop("_held")
 
 
-def without_revised(planets: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows of the planets that no revision touches."""
-    return join_lookup(planets, winners.select("pl_name"), ["pl_name"], "left_anti", prefilter=True)
+def without_revised(planets: DataFrame, winners: DataFrame, reread: bool = False) -> DataFrame:
+    """The rows of the planets that no revision touches. For ``reread``, see ``join_lookup``."""
+    return join_lookup(planets, winners.select("pl_name"), ["pl_name"], "left_anti", prefilter=True, reread=reread)
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -73,13 +73,13 @@ def refresh_enriched_catalog(
     host_types = measured(read_table(spark, data_dir, HOST_SPECTYPES).distinct())
     revised = news.where(~F.col("is_retracted")).select(*PLANET_CATALOG.columns)
     revised = materialize(enrichment.complete_spectral_types(revised, host_types))
-    unrevised = without_revised(before.drop(*enrichment.DERIVED_COLUMNS), news)
+    unrevised = without_revised(before.drop(*enrichment.DERIVED_COLUMNS), news, reread=True)
     light = ["st_spectype", "st_lum"]
     luminosities = enrichment.class_luminosities(unrevised.select(*light).union(revised.select(*light)))
     outdated = enrichment.filled_otherwise(before, luminosities)
 
     def redo(stored: DataFrame) -> DataFrame:
-        # If every partition is redone, the anti-join above serves again, with its Bloom filter and hot keys.
+        # If every partition is redone, the anti-join above serves again and is not run a second time.
         is_whole = stored.sameSemantics(before)
         kept = unrevised if is_whole else without_revised(stored.drop(*enrichment.DERIVED_COLUMNS), news)
         return enrichment.derive_columns(kept.unionByName(revised, allowMissingColumns=True), luminosities)

@@ -84,7 +84,9 @@ def test_a_refresh_of_the_whole_table_sets_up_one_anti_join(spark, tmp_path, mon
     changes = [{**usual, "revision_id": 1, "pl_name": None}, {**usual, "revision_id": 2, "pl_name": "twin"}]
     write_rows(tmp_path, CATALOG_REVISIONS, changes * 2)
     anti_join, joined = revisions.without_revised, []
-    monkeypatch.setattr(revisions, "without_revised", lambda *given: joined.append(given) or anti_join(*given))
+    monkeypatch.setattr(
+        revisions, "without_revised", lambda *given, **named: joined.append(given) or anti_join(*given, **named)
+    )
 
     report = revisions.refresh_enriched_catalog(spark, str(tmp_path), f"{tmp_path}/out")
     assert_same_rows(tuples(report), [(None, "lost", 1, 0), ("twin", "lost", 1, 0)])
