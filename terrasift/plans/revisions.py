@@ -113,4 +113,6 @@ def _news_for(catalog: PartitionedTable, data_dir: str, output_dir: str) -> tupl
     else:
         winners = table.replace(arrived)
     taken_in = catalog.note().get(_RUN, -1) if catalog.exists() else -1
-    return measured(winners.where(F.col(_RUN) > taken_in)), {_RUN: run}
+    # A catalogue that has taken in nothing lacks the whole stored table, whose size is known without a copy.
+    news = winners if taken_in < 0 else measured(winners.where(F.col(_RUN) > taken_in))
+    return news, {_RUN: run}

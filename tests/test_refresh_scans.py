@@ -42,3 +42,11 @@ def test_the_medians_and_the_rewrite_each_scan_the_stored_table_once(spark, data
     for planets in inputs[-2:]:
         plan = planets._jdf.queryExecution().optimizedPlan().toString()
         assert "LeftAnti" not in plan and sum("Relation [pl_name" in line for line in plan.splitlines()) == 3
+
+
+def test_a_first_merge_reads_the_winning_revisions_where_they_are_stored(spark, data_dir, monkeypatch):
+    winners = []
+    monkeypatch.setattr(revisions, "without_revised", lambda rows, news: winners.append(news) or rows)
+    revisions.upsert_catalog_revisions(spark, data_dir, f"{data_dir}/out")
+    (path,) = winners[0].inputFiles()
+    assert "/out/winning_revisions/" in path
